@@ -1,0 +1,42 @@
+"""Metadata calls on whichever Hadoop file system holds a path."""
+
+from pyspark.sql import SparkSession
+
+
+class MissingInputError(FileNotFoundError):
+    """A table, file or folder that a job needs does not exist."""
+
+
+class Location:
+    """A path on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._path_type(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def require(self) -> None:
+        """Raise `MissingInputError` unless the path exists."""
+        if not self.exists():
+            raise MissingInputError(f"input does not exist: {self.path}")
+
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def glob(self, pattern: str) -> list[str]:
+        """List the paths that match ``pattern``, relative to this folder and in name order."""
+        depth = pattern.count("/") + 1
+        matches = self._files.globStatus(self._path_type(self._path, pattern)) or []
+        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+
+    def touch(self) -> None:
+        """Create an empty file, failing if the path is taken."""
+        self._files.create(self._path, False).close()
+
+    def discard_on_exit(self) -> None:
+        """Drop the path when the application ends. Only for scratch folders made by this run."""
+        self._files.deleteOnExit(self._path)
