@@ -82,7 +82,7 @@ def address_between(html: Column, start: Column | str, end: Column | str) -> Col
 def _spans(html: Column, start: Column | str, end: Column | str) -> Column:
     """Per line, the non-empty text between the first ``start`` and the last ``end`` after it."""
     # A match always takes the rest of its line, so an unclosed marker is never tried twice.
-    pattern = F.concat(_literal(start), F.lit("(?:([^\n]+)"), _literal(end), F.lit(")?[^\n]*"))
+    pattern = F.concat(_literal(start), F.lit("(?d)(?:(.+)"), _literal(end), F.lit(")?.*"))
     return F.array_remove(F.regexp_extract_all(or_empty(html), pattern, 1), "")
 
 

@@ -62,17 +62,18 @@ def one_letter_off(text: Column) -> Column:
     )
 
 
+def shorten_road_words(street: Column) -> Column:
+    short_forms = F.map_from_arrays(F.lit(list(ROAD_WORDS)), F.lit(list(ROAD_WORDS.values())))
+    shortened = F.transform(F.split(street, " "), lambda word: F.coalesce(short_forms[word], word))
+    return F.array_join(shortened, " ")
+
+
 def street_parts(street: Column) -> dict[str, Column]:
     """``roads``, sorted, two at a corner, and the house or mile ``number`` along the road."""
-    short_forms = F.map_from_arrays(F.lit(list(ROAD_WORDS)), F.lit(list(ROAD_WORDS.values())))
-    text = F.array_join(
-        F.transform(F.split(street, " "), lambda w: F.coalesce(F.try_element_at(short_forms, w), w)),
-        " ",
-    )
 
     def part(mile_group: int, house_group: int) -> Column:
-        by_mile = F.when(text.rlike(_MILE), F.regexp_extract(text, _MILE, mile_group))
-        return by_mile.when(text.rlike(_HOUSE), F.regexp_extract(text, _HOUSE, house_group))
+        by_mile = F.when(street.rlike(_MILE), F.regexp_extract(street, _MILE, mile_group))
+        return by_mile.when(street.rlike(_HOUSE), F.regexp_extract(street, _HOUSE, house_group))
 
-    roads = F.array_remove(F.split(F.coalesce(part(1, 2), text), " (?:and|at) ", 2), "")
+    roads = F.array_remove(F.split(F.coalesce(part(1, 2), street), " (?:and|at) ", 2), "")
     return {"roads": F.sort_array(F.array_distinct(roads)), "number": part(2, 1).cast("int")}

@@ -49,7 +49,7 @@ def squeeze(text: Column) -> Column:
 
 def name_key(name: Column | str) -> Column:
     """A name's ASCII letters and digits, lower-cased."""
-    return F.lower(F.regexp_replace(or_empty(name), "[^A-Za-z0-9]+", ""))
+    return F.lower(F.regexp_replace(or_empty(name), r"\P{Alnum}+", ""))
 
 
 def address_key(address: Column | str) -> Column:
@@ -58,7 +58,7 @@ def address_key(address: Column | str) -> Column:
 
 
 def digits(text: Column | str) -> Column:
-    return F.regexp_replace(text, "[^0-9]+", "")
+    return F.regexp_replace(text, r"\D+", "")
 
 
 def trigrams(text: Column | str) -> Column:

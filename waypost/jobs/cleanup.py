@@ -9,7 +9,7 @@ from waypost.plans import details
 from waypost.plans.details import RECORD_KEYS
 from waypost.sources.editions import job_output, publish
 from waypost.sources.line_store import read_lines
-from waypost.sources.tables import read_table, table_path
+from waypost.sources.tables import read_table
 from waypost.sources.text_files import read_state_lines, write_text
 from waypost.workspace import materialize
 
@@ -26,7 +26,7 @@ def clean_detail_files(
     Lines come from the table ``detail_lines`` or from ``lines_path``, which may name text files
     or the ``details`` store itself. Files without a line in the input stay as they are.
     """
-    lines = read_lines(spark, lines_path or table_path(data_dir, "detail_lines"))
+    lines = read_lines(spark, data_dir, "detail_lines", lines_path)
     cleaned = materialize(details.clean_lines(lines).select(*RECORD_KEYS, *RECORD_FIELDS, "line"))
     detail_store(spark, out_dir, layout).replace_files(cleaned, files=cleaned)
     return cleaned
@@ -39,7 +39,7 @@ def read_detail_files(
 
     Lines come from the table ``detail_lines``, or from the table or text files at ``lines_path``.
     """
-    lines = read_lines(spark, lines_path or table_path(data_dir, "detail_lines"))
+    lines = read_lines(spark, data_dir, "detail_lines", lines_path)
     return details.parse_lines(lines)
 
 
@@ -55,7 +55,10 @@ def read_state_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def dedupe_detail_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Drop the repeats that reruns of the harvest leave, replacing the output ``detail_records``."""
+    """Drop the repeated records that reruns of the harvest leave, and write ``detail_records``.
+
+    With ``data_dir`` as ``out_dir``, the kept records replace the stored ones for all later jobs.
+    """
     kept = details.dedupe_records(read_table(spark, data_dir, "detail_records"))
     return publish(kept, out_dir, "detail_records")
 

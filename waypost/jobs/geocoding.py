@@ -1,5 +1,7 @@
 """Geocoding: from detail records and the geocoder log to places and rejects."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from waypost.plans.places import OUTCOME_COLUMNS
 from waypost.sources.editions import Editions, job_output, publish, write_parquet
 from waypost.sources.line_store import read_lines
 from waypost.sources.place_csv import write_place_csv
-from waypost.sources.tables import read_table, read_tables, table_path
-from waypost.workspace import materialize
+from waypost.sources.tables import read_table, read_tables
+from waypost.workspace import materialize, run_together
 
 GEOCODING_INPUTS = ("detail_records", "geocode_responses")
 
@@ -24,19 +26,23 @@ def publish_outcomes(
 
     ``outcomes`` holds every record. ``places`` and ``rejects`` divide it and are filed by state.
     """
-    rows = outcomes.select(*OUTCOME_COLUMNS)
+    spark, rows = output.spark, outcomes.select(*OUTCOME_COLUMNS)
+    by_state = partial(write_parquet, partition_by="state_code")
+    write_places = partial(write_place_csv, order=["site_id", "line_no"]) if as_csv else by_state
     with output.writing(tag=tag) as edition:
         write_parquet(rows, f"{edition.path}/outcomes")
-        stored = output.spark.read.schema(rows.schema).parquet(f"{edition.path}/outcomes")
-        if as_csv:
-            write_place_csv(places.places(stored), f"{edition.path}/places", ["site_id", "line_no"])
-        else:
-            write_parquet(places.places(stored), f"{edition.path}/places", "state_code")
-        write_parquet(places.rejects(stored), f"{edition.path}/rejects", "state_code")
+        stored = spark.read.schema(rows.schema).parquet(f"{edition.path}/outcomes")
+        run_together(
+            spark,
+            lambda: write_places(places.places(stored), f"{edition.path}/places"),
+            lambda: by_state(places.rejects(stored), f"{edition.path}/rejects"),
+        )
     return stored
 
 
-def geocode_lines(lines: DataFrame, lookups: DataFrame, output: Editions, tag: str = "") -> DataFrame:
+def geocode_lines(
+    lines: DataFrame, lookups: DataFrame, output: Editions, tag: str = ""
+) -> DataFrame:
     """Resolve detail lines with inherited areas, and publish them with the places as CSV."""
     records = details.parse_lines(lines).drop("field_count")
     outcomes = places.resolve(records, answers.current_answers(lookups), carry_forward=True)
@@ -56,7 +62,7 @@ def geocode_detail_files(
     Lines come from the table ``detail_lines``, or from the table or text files at ``lines_path``.
     They are not cleaned first, and a missing county or state is inherited within its file.
     """
-    lines = read_lines(spark, lines_path or table_path(data_dir, "detail_lines"))
+    lines = read_lines(spark, data_dir, "detail_lines", lines_path)
     lookups = read_table(spark, data_dir, "geocode_responses")
     return csv_places(geocode_lines(lines, lookups, job_output(spark, out_dir, "geocoded")))
 

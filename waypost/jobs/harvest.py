@@ -11,10 +11,10 @@ from waypost.functions.times import as_utc
 from waypost.plans import details, listings
 from waypost.plans.details import RECORD_KEYS
 from waypost.plans.listings import ENTRY_COLUMNS
-from waypost.sources.line_store import LineStore
+from waypost.sources.line_store import LineStore, read_lines
 from waypost.sources.states import read_states
 from waypost.sources.tables import read_table, read_tables
-from waypost.workspace import materialize, output_folder
+from waypost.workspace import materialize, output_folder, run_together
 
 LISTING_INPUTS = ("guide_sites", "state_codes", "crawl_pages")
 
@@ -44,8 +44,12 @@ def harvest_attractions(
     sites, states, crawl = read_tables(spark, data_dir, *LISTING_INPUTS)
     out_dir = output_folder(spark, out_dir)
     entries = _current_entries(sites, states, crawl, markers)
-    lines = materialize(details.format_lines(details.harvest_records(entries, crawl, markers)))
-    listing_store(spark, out_dir, layout).replace_all(entries)
+    records = details.harvest_records(entries, crawl, markers)
+    lines, _ = run_together(
+        spark,
+        lambda: materialize(details.format_lines(records)),
+        lambda: listing_store(spark, out_dir, layout).replace_all(entries),
+    )
     detail_store(spark, out_dir, layout).append(lines)
     return lines
 
@@ -57,7 +61,7 @@ def extract_listings(
     layout: str = "packed",
     markers: Markers = DEFAULT_MARKERS,
 ) -> DataFrame:
-    """Cut every site's state listing pages into one entry per attraction, replacing ``listings``."""
+    """Cut all state listing pages into one entry per attraction, replacing ``listings``."""
     entries = _current_entries(*read_tables(spark, data_dir, *LISTING_INPUTS), markers)
     listing_store(spark, out_dir, layout).replace_all(entries)
     return entries.select(*ENTRY_COLUMNS)
@@ -74,29 +78,41 @@ def extract_details(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    listings_path: str | None = None,
     layout: str = "packed",
     markers: Markers = DEFAULT_MARKERS,
 ) -> DataFrame:
-    """Give each saved listing entry its URL, name and address, and append them to ``details``."""
-    records = materialize(_saved_entry_records(spark, data_dir, markers))
+    """Give each saved listing entry its URL, name and address, and append them to ``details``.
+
+    Entries come from the table ``saved_listings``, or from the table or files at ``listings_path``.
+    """
+    records = materialize(_saved_entry_records(spark, data_dir, listings_path, markers))
     detail_store(spark, out_dir, layout).append(details.format_lines(records))
     return records
 
 
-def _saved_entry_records(spark: SparkSession, data_dir: str, markers: Markers) -> DataFrame:
-    saved, sites, crawl = read_tables(spark, data_dir, "saved_listings", "guide_sites", "crawl_pages")
+def _saved_entry_records(
+    spark: SparkSession, data_dir: str, listings_path: str | None, markers: Markers
+) -> DataFrame:
+    sites, crawl = read_tables(spark, data_dir, "guide_sites", "crawl_pages")
+    saved = read_lines(spark, data_dir, "saved_listings", listings_path)
     records = details.harvest_records(saved.join(sites, "site_id"), crawl, markers)
     return records.select(*RECORD_KEYS, *RECORD_FIELDS)
 
 
 def pending_listings(
-    spark: SparkSession, data_dir: str, states_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    states_path: str | None = None,
+    listings_path: str | None = None,
 ) -> DataFrame:
     """List the listing downloads that a stopped harvest still owes.
 
-    ``states_path`` names a text file with one code per line to use in place of the state table.
+    ``states_path`` names a text file with one code per line to use in place of the state table,
+    and ``listings_path`` listing files to use in place of the table ``saved_listings``.
     """
-    sites, crawl, saved = read_tables(spark, data_dir, "guide_sites", "crawl_pages", "saved_listings")
+    sites, crawl = read_tables(spark, data_dir, "guide_sites", "crawl_pages")
+    saved = read_lines(spark, data_dir, "saved_listings", listings_path)
     if states_path:
         states = read_states(spark, states_path)
     else:
@@ -151,6 +167,7 @@ def resume_detail_harvest(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    listings_path: str | None = None,
     markers: Markers = DEFAULT_MARKERS,
 ) -> DataFrame:
     """Finish a stopped harvest: append detail lines only for saved entries that have none yet.
@@ -158,7 +175,7 @@ def resume_detail_harvest(
     An empty store starts as the table ``detail_lines``. Returns the appended lines, each with the
     ``entry_no`` of its listing entry; a second run returns none.
     """
-    lines = details.format_lines(_saved_entry_records(spark, data_dir, markers))
+    lines = details.format_lines(_saved_entry_records(spark, data_dir, listings_path, markers))
     store = detail_store(spark, out_dir, "table")
     store.seed(read_table(spark, data_dir, "detail_lines"))
     appended = store.append(materialize(details.missing_lines(lines, store.read())))

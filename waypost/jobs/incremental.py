@@ -20,8 +20,8 @@ from waypost.plans.incremental import (
 from waypost.plans.pages import FETCH_ORDER
 from waypost.sources.editions import CHANGES, Edition, Editions
 from waypost.sources.tables import read_tables
-from waypost.sources.upsert_table import UpsertTable, newest
-from waypost.workspace import materialize, output_folder
+from waypost.sources.upsert_table import Merge, UpsertTable, newest
+from waypost.workspace import materialize, output_folder, run_together
 
 
 class IncrementalCatalog:
@@ -33,15 +33,15 @@ class IncrementalCatalog:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, schema: str, *key_and_version) -> UpsertTable:
-            return UpsertTable(spark, f"{root}/{name}", schema, newest(*key_and_version))
+        def table(name: str, schema: str, merge: Merge) -> UpsertTable:
+            return UpsertTable(spark, f"{root}/{name}", schema, merge)
 
         self.spark = spark
         self.feed = Editions(spark, f"{root}/feed")
-        self.catalog = table("catalog", f"{CATALOG_SCHEMA}, deleted boolean", CATALOG_KEYS)
-        self._listings = table("digest/listings", LISTING_SCHEMA, FILE_KEYS, FETCH_ORDER)
-        self._pages = table("digest/pages", PAGE_SCHEMA, ["url"], FETCH_ORDER)
-        self._answers = table("digest/answers", ANSWER_SCHEMA, ["address"], LOOKUP_ORDER)
+        self.catalog = table("catalog", f"{CATALOG_SCHEMA}, deleted boolean", newest(CATALOG_KEYS))
+        self._listings = table("digest/listings", LISTING_SCHEMA, newest(FILE_KEYS, FETCH_ORDER))
+        self._pages = table("digest/pages", PAGE_SCHEMA, newest(["url"], FETCH_ORDER))
+        self._answers = table("digest/answers", ANSWER_SCHEMA, newest(["address"], LOOKUP_ORDER))
 
     def update(
         self, sites: DataFrame, states: DataFrame, crawl: DataFrame, lookups: DataFrame
@@ -70,11 +70,13 @@ class IncrementalCatalog:
         return fetch_days, [row.day for row in grown if row.log == "lookups"]
 
     def _remember(self, news: Digest) -> Digest:
-        return Digest(
-            self._listings.upsert(news.listings),
-            self._pages.upsert(news.pages),
-            self._answers.upsert(news.answers),
+        stored = run_together(
+            self.spark,
+            lambda: self._listings.upsert(news.listings),
+            lambda: self._pages.upsert(news.pages),
+            lambda: self._answers.upsert(news.answers),
         )
+        return Digest(*stored)
 
     def _first_changes(self) -> DataFrame:
         entries = incremental.listed_urls(self._listings.read())
@@ -105,7 +107,7 @@ def update_catalog_incrementally(
     out_dir: str | None = None,
     first_until: datetime | str | None = "2025-05-01",
 ) -> DataFrame:
-    """Bring the catalogue in ``incremental`` up to date and return its inserts, updates and deletes.
+    """Update the catalogue in ``incremental`` and return its inserts, updates and deletes.
 
     If there is none yet, one is first built from the rows timed before ``first_until``. A rerun
     without new input writes and returns nothing.

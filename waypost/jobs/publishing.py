@@ -10,7 +10,7 @@ from waypost.plans.answers import current_answers
 from waypost.plans.details import RECORD_ORDER
 from waypost.plans.places import found_places
 from waypost.plans.published import MERGED_SCHEMA, PLACE_ORDER
-from waypost.sources.editions import job_output, publish, write_parquet
+from waypost.sources.editions import job_output, publish
 from waypost.sources.place_csv import read_place_csv, write_place_csv
 from waypost.sources.tables import read_table, read_tables
 from waypost.sources.upsert_table import UpsertTable, newest
@@ -43,17 +43,19 @@ def upsert_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def validate_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Divide the catalogue into the ``release`` and ``quarantine`` of the output ``validated``.
+    """Check the catalogue before release, and quarantine the rows that break its rules.
 
+    One pass writes ``validated``, with the folders ``verdict=release`` and ``verdict=quarantine``.
     Returns one row per place and rule that it breaks.
     """
     catalog, states = read_tables(spark, data_dir, "catalog_places", "state_codes")
-    checked = materialize(published.with_broken_rules(catalog, states))
-    passes = F.size("rules") == 0
+    verdict = F.when(F.size("rules") == 0, "release").otherwise("quarantine")
+    checked = published.with_broken_rules(catalog, states).withColumn("verdict", verdict)
     with job_output(spark, out_dir, "validated").writing() as edition:
-        write_parquet(checked.where(passes).drop("rules"), f"{edition.path}/release")
-        write_parquet(checked.where(~passes), f"{edition.path}/quarantine")
-    return checked.select("place_id", F.explode("rules").alias("rule"))
+        checked.write.parquet(edition.path, partitionBy="verdict")
+    stored = spark.read.schema(checked.schema).parquet(edition.path)
+    quarantine = stored.where(F.col("verdict") == "quarantine")
+    return quarantine.select("place_id", F.explode("rules").alias("rule"))
 
 
 def export_places_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

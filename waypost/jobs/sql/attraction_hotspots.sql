@@ -17,4 +17,5 @@ SELECT place_id,
     END AS role,
     hotspot_id
 FROM located_places
-LEFT JOIN (SELECT place_id, min(origin) AS hotspot_id FROM reached GROUP BY place_id) USING (place_id)
+LEFT JOIN (SELECT place_id, min(origin) AS hotspot_id FROM reached GROUP BY place_id)
+    USING (place_id)

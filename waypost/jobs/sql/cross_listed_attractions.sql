@@ -4,7 +4,8 @@ WITH urls AS (
     FROM detail_records WHERE url <> '' GROUP BY url HAVING len(listed_in) > 1
 ), homes AS (
     SELECT url,
-        first(state ORDER BY harvested_at DESC, site_id DESC, state_code DESC, line_no DESC) AS state
+        first(state ORDER BY harvested_at DESC, site_id DESC, state_code DESC, line_no DESC)
+            AS state
     FROM resolved_records WHERE state IS NOT NULL GROUP BY url
 )
 SELECT url, listed_in, records, state,

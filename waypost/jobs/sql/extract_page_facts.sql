@@ -1,7 +1,8 @@
 -- uses: latest_pages
 SELECT url, fact_no::INTEGER AS fact_no,
     regexp_replace(label, ':$', '') AS label,
-    trim(regexp_replace(regexp_replace(value, '<[^>]*>', '', 'g'), '[ \t]+', ' ', 'g'), ' ') AS value
+    trim(regexp_replace(regexp_replace(value, '<[^>]*>', '', 'g'), '[ \t]+', ' ', 'g'), ' ')
+        AS value
 FROM (
     SELECT url, generate_subscripts(labels, 1) AS fact_no, unnest(labels) AS label,
         unnest(texts) AS value

@@ -12,4 +12,5 @@ FROM (
     JOIN (FROM resolved_answers JOIN address_keys USING (address)) a USING (digits)
 )
 WHERE edits <= 2
-QUALIFY row_number() OVER (PARTITION BY address ORDER BY edits, requested_at DESC, lookup_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY address ORDER BY edits, requested_at DESC, lookup_id DESC) = 1

@@ -2,7 +2,8 @@
 WITH RECURSIVE keyed AS (
     SELECT *, lower(regexp_replace(name, '[^A-Za-z0-9]', '', 'g')) AS key FROM catalog_places
 ), matches AS (
-    SELECT a.place_id, b.place_id AS other_id FROM keyed a JOIN keyed b USING (link) WHERE link <> ''
+    SELECT a.place_id, b.place_id AS other_id
+    FROM keyed a JOIN keyed b USING (link) WHERE link <> ''
     UNION
     SELECT a.place_id, other_id
     FROM close_pairs JOIN keyed a USING (place_id) JOIN keyed b ON b.place_id = other_id

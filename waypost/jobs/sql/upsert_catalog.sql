@@ -12,5 +12,7 @@ FROM (
     SELECT *, harvested_at AS as_of, true AS is_fresh FROM resolved_records
 )
 WHERE link <> ''
-QUALIFY row_number() OVER (PARTITION BY link
-    ORDER BY as_of DESC, is_fresh DESC, place_id DESC, site_id DESC, state_code DESC, line_no DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY link
+    ORDER BY as_of DESC, is_fresh DESC, place_id DESC, site_id DESC, state_code DESC, line_no DESC
+) = 1

@@ -47,7 +47,8 @@ def _leaders(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
-    return lookup(rows, renamed, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
+    joined = lookup(rows, renamed, [column])
+    return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
         levels = []
         for _ in range(_HOPS_PER_PASS):
             depth += 1
-            onward = lookup(edges, frontier.select(F.col("node").alias("src")), ["src"], "left_semi")
+            onward = lookup(edges, frontier.select("node").toDF("src"), ["src"], "left_semi")
             frontier = onward.select(F.col("dst").alias("node")).distinct()
             levels.append(frontier.withColumn("depth", F.lit(depth)))
         found = reduce(DataFrame.union, levels).groupBy("node").agg(F.min("depth").alias("depth"))

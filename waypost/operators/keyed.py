@@ -62,11 +62,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts the table if it measures small. Otherwise adaptive execution splits the hot
     partitions of ``rows`` over many tasks, but only if both sides come straight from a shuffle,
     which a table that was just aggregated by ``keys`` does not. The extra join column gives each
-    side a shuffle of its own.
+    side a shuffle of its own, and sorts faster than URLs that all begin alike.
     """
     spread = F.xxhash64(*keys)
     joined = rows.withColumn("_spread", spread).join(
-        table.withColumn("_spread", spread), [*keys, "_spread"], how
+        table.withColumn("_spread", spread), ["_spread", *keys], how
     )
     return joined.drop("_spread")
 

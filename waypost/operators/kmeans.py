@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import EARTH_RADIUS_M, cartesian
 from waypost.operators.grid import AXES, cell_of, length
 
+Point = tuple[float, float]
+
 _MM_PER_M = 1_000
 _RADIUS_MM = EARTH_RADIUS_M * _MM_PER_M
 # Sides of the density map's cells. At the largest, 268 km, the globe has about 11,000 cells.
@@ -22,7 +24,7 @@ _STARTS = 4
 _STEPS_PER_START = 30
 
 
-def fit_centres(points: DataFrame, count: int, tolerance_m: float = 1_000) -> list[tuple[float, float]]:
+def fit_centres(points: DataFrame, count: int, tolerance_m: float = 1_000) -> list[Point]:
     """Latitude and longitude of ``count`` centres, or of one per distinct point if those are fewer.
 
     Every centre is the nearest for some point and lies within ``tolerance_m`` of their mean.
@@ -41,11 +43,11 @@ def fit_centres(points: DataFrame, count: int, tolerance_m: float = 1_000) -> li
         centres = means
 
 
-def with_nearest_centre(points: DataFrame, centres: Sequence[tuple[float, float]]) -> DataFrame:
+def with_nearest_centre(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add ``centre``, the index of the nearest of ``centres``."""
     lat, lng = np.radians(np.reshape(centres, (-1, 2))).T
-    directions = np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
-    assigned = _assign(points.withColumns(_millimetres()), directions * _RADIUS_MM)
+    units = np.column_stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+    assigned = _assign(points.withColumns(_millimetres()), units * _RADIUS_MM)
     return assigned.select(*points.columns, "centre")
 
 

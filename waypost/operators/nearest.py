@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
 from waypost.operators.grid import AXES, CELL, TIE_MARGIN_M, Box, cell_of, cells_touching, length
-from waypost.operators.keyed import lookup, top_rows
+from waypost.operators.keyed import top_rows
 from waypost.workspace import materialize
 
 # Cell sides are powers of this number, in metres.

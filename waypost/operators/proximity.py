@@ -87,7 +87,7 @@ def _touching(pairs: DataFrame, members: DataFrame, radius_m: int, crowd: int) -
     facing = lookup(members.withColumnRenamed("anchor", "src"), pairs, ["src"], "inner").where(
         Box.of_point().gap(_extent("b")) <= radius_m + TIE_MARGIN_M
     )
-    targets = members.select(F.col("anchor").alias("dst"), "lat", "lng", F.col("node").alias("target_id"))
+    targets = members.withColumnsRenamed({"anchor": "dst", "node": "target_id"})
     few = F.col("b.size") <= crowd
     edges = (
         facing.where(few)
@@ -100,7 +100,8 @@ def _touching(pairs: DataFrame, members: DataFrame, radius_m: int, crowd: int) -
         queries = facing.where(~few)
         wanted = lookup(targets, crowded_pairs.select("dst"), ["dst"], "left_semi")
         hits = nearest(queries, wanted, 1, radius_m, by=["dst"], crowd=crowd)
-        edges = edges.union(lookup(queries, hits, ["dst", "lat", "lng"], "left_semi").select("src", "dst"))
+        close = lookup(queries, hits, ["dst", "lat", "lng"], "left_semi")
+        edges = edges.union(close.select("src", "dst"))
     return edges.distinct()
 
 

@@ -1,4 +1,7 @@
-"""Exact similarity joins on short texts, which compare only texts that share a signature."""
+"""Exact similarity joins on short texts, which compare only texts that share a signature.
+
+Spark's size estimates do not see that a text has many signatures, so the joins rule out broadcasts.
+"""
 
 import json
 from collections.abc import Sequence
@@ -13,7 +16,8 @@ from waypost.operators.keyed import lookup
 from waypost.workspace import materialize
 
 _INTACT_SEGMENTS = 3
-_TEXTS_PER_SHARD = 4_096
+_HASH_BITS = 43
+_MAX_FREQUENCY = 2 ** (63 - _HASH_BITS) - 1
 
 
 def within_edits(
@@ -28,8 +32,7 @@ def within_edits(
     segments = max_edits + _INTACT_SEGMENTS
     probes = _signatures(queries.select(*by, "key"), segments, max_edits)
     index = _signatures(targets.select(*by, "key"), segments, 0).withColumnRenamed("key", "match")
-    # Size estimates do not see that both sides were multiplied, so neither may be broadcast.
-    candidates = probes.join(index.hint("merge"), [*by, "signature"])
+    candidates = probes.join(index.hint("merge"), ["signature", *by])
     edits = F.levenshtein("key", "match", max_edits).alias("edits")
     return candidates.select(*by, "key", "match", edits).where(F.col("edits") >= 0).distinct()
 
@@ -58,54 +61,86 @@ def _signatures(keys: DataFrame, segments: int, max_edits: int) -> DataFrame:
         return F.substring("key", start + F.col("shifts")[index] + 1, end - start)
 
     signature = F.xxhash64(target_length, "intact", *map(piece, range(_INTACT_SEGMENTS)))
-    return keys.select("*", F.inline(alignments)).select(*keys.columns, signature.alias("signature"))
+    aligned = keys.select("*", F.inline(alignments))
+    return aligned.select(*keys.columns, signature.alias("signature"))
 
 
-def similar_keys(keys: DataFrame, by: Sequence[str], min_similarity: float) -> DataFrame:
+def similar_keys(
+    keys: DataFrame, by: Sequence[str], min_similarity: float, rare_up_to: int = 200
+) -> DataFrame:
     """All pairs of distinct ``key`` values in a group whose trigram sets are similar enough.
 
-    Returns ``by, key_a, key_b, similarity`` (Jaccard). With trigrams sorted from rare to common,
-    two similar keys must share one of their first few, and early enough to leave room for the rest.
-    Keys that share a frequent trigram are spread over shards of bounded size.
+    Returns ``by, key_a, key_b, similarity`` (Jaccard). With a group's trigrams sorted from rare to
+    common, two similar keys must share one of their first few. That trigram is the signature; if
+    over ``rare_up_to`` keys have it, the next shared one is added. Common words, which sort last,
+    never make two keys candidates.
     """
     threshold = Fraction(str(min_similarity))
-    grams = keys.select(*by, "key").distinct().withColumn("gram", F.explode(trigrams("key")))
-    frequencies = grams.groupBy(*by, "gram").agg(F.count("*").alias("frequency"))
-    ranked = materialize(
-        lookup(grams, frequencies, [*by, "gram"])
-        .groupBy(*by, "key")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "gram"))).alias("ranked"))
-    )
-
-    def leading(side: str, min_overlap: Fraction) -> DataFrame:
-        """Each key once per leading trigram, if a partner must share ``min_overlap`` of its own."""
-        size = F.size("ranked")
-        spare = F.floor(size * (1 - min_overlap).numerator / (1 - min_overlap).denominator)
-        first = ranked.select("*", F.posexplode(F.slice("ranked", 1, spare + 1)).alias("skipped", "at"))
-        text = F.struct("key", F.col("ranked.gram").alias("grams"), size.alias("size"), "skipped")
-        shards = F.ceil(F.col("at.frequency") / _TEXTS_PER_SHARD).alias("shards")
-        return first.where(F.col("at.frequency") > 1).select(*by, "at.gram", shards, text.alias(side))
-
-    longer = leading("a", threshold).withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
-    shorter = leading("b", 2 * threshold / (1 + threshold)).withColumn(
-        "shard", F.pmod(F.xxhash64("b.key"), "shards") + 1
-    )
-
-    def suffices(shared: Column) -> Column:
-        either = F.col("a.size") + F.col("b.size") - shared
-        return shared / either >= min_similarity
-
-    room = F.least(F.col("a.size") - F.col("a.skipped"), F.col("b.size") - F.col("b.skipped"))
-    shared = F.size(F.array_intersect("a.grams", "b.grams"))
+    ranked = materialize(_ranked_trigrams(keys, by))
+    longer = _leading_trigrams(ranked, threshold, rare_up_to, "a")
+    shorter = _leading_trigrams(ranked, 2 * threshold / (1 + threshold), rare_up_to, "b")
+
+    def similarity(shared: Column) -> Column:
+        return shared / (F.col("a.size") + F.col("b.size") - shared)
+
+    # Each bit in which the fingerprints differ stands for a trigram that only one key has.
+    differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
+    at_most = F.least("b.size", (F.col("a.size") + F.col("b.size") - differing) / 2)
+    promising = (similarity(at_most) >= min_similarity) & (F.col("a") > F.col("b"))
+    exact = similarity(F.size(F.array_intersect(trigrams("a.key"), trigrams("b.key"))))
     return (
-        longer.join(shorter.hint("merge"), [*by, "gram", "shard"])
-        .where(F.struct("a.size", "a.key") > F.struct("b.size", "b.key"))
-        .where(suffices(room) & suffices(shared))
+        longer.join(shorter.hint("merge"), ["signature", *by])
+        .where(F.when(promising, exact >= min_similarity).otherwise(False))
         .select(
             *by,
             F.least("a.key", "b.key").alias("key_a"),
             F.greatest("a.key", "b.key").alias("key_b"),
-            (shared / (F.col("a.size") + F.col("b.size") - shared)).alias("similarity"),
+            exact.alias("similarity"),
         )
         .distinct()
     )
+
+
+def _ranked_trigrams(keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per distinct key: its ``grams`` from rare to common, and a 64-bit ``fingerprint`` of them.
+
+    A gram is one number, with its frequency in the group above its hash, because there are many
+    per key to shuffle. Equal hashes can only add candidates.
+    """
+    distinct = keys.select(*by, "key").distinct()
+    numbered = materialize(distinct.withColumn("key_no", F.monotonically_increasing_id()))
+    hashed = numbered.withColumn("trigram", F.explode(trigrams("key"))).select(
+        "key_no", F.shiftrightunsigned(F.xxhash64(*by, "trigram"), 64 - _HASH_BITS).alias("hash")
+    )
+    frequency = F.least(F.count("*"), F.lit(_MAX_FREQUENCY))
+    ranks = hashed.groupBy("hash").agg(F.shiftleft(frequency, _HASH_BITS).alias("rank"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("hash") % 64).cast("int"))
+    grams = (
+        lookup(hashed, ranks.hint("merge"), ["hash"])
+        .repartition("key_no")
+        .groupBy("key_no")
+        .agg(
+            F.sort_array(F.collect_list(F.col("rank") + F.col("hash"))).alias("grams"),
+            F.bit_or(bit).alias("fingerprint"),
+        )
+    )
+    return numbered.join(grams.hint("merge"), "key_no").drop("key_no")
+
+
+def _leading_trigrams(
+    ranked: DataFrame, min_shared: Fraction, rare_up_to: int, name: str
+) -> DataFrame:
+    """Each key's signatures, if a partner must have the share ``min_shared`` of its trigrams."""
+    size, loss = F.size("grams"), 1 - min_shared
+    spare = F.floor(size * loss.numerator / loss.denominator).cast("int")
+    first, second = F.get("grams", F.col("first")), F.get("grams", F.col("second"))
+    frequency = F.shiftright(first, _HASH_BITS)
+    seconds = F.when(frequency > rare_up_to, F.sequence(F.col("first") + 1, spare + 1))
+    return (
+        ranked.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
+        .where(frequency > 1)
+        .withColumn("second", F.explode_outer(seconds))
+        .withColumn("signature", F.xxhash64(first, second))
+        .withColumn(name, F.struct(size.alias("size"), "key", "fingerprint"))
+        .drop("key", "grams", "fingerprint", "first", "second")
+    )

@@ -1,7 +1,7 @@
 """A naive Bayes classifier for short texts.
 
-Training only adds up counts, so it takes a fixed number of passes and gives the same model on any
-partitioning. The model is an ordinary ML pipeline that reads the column ``text``.
+Training only adds up counts, so it takes a fixed number of passes and involves no chance.
+The model is an ordinary ML pipeline that reads the column ``text``.
 """
 
 from pyspark.ml import PipelineModel
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 MAX_CLASSES = 100
 _VOCABULARY_SIZE = 65_536
 _MIN_TEXTS_PER_TOKEN = 3
+# Further digits depend on the order in which tasks finish, and would make reruns differ.
+_CHANCE_DIGITS = 6
 
 
 def fit_classifier(examples: DataFrame, tokens_sql: str) -> PipelineModel | None:
@@ -30,14 +32,16 @@ def fit_classifier(examples: DataFrame, tokens_sql: str) -> PipelineModel | None
     tokenized = tokenizer.transform(examples)
     counter = CountVectorizerModel.from_vocabulary(_vocabulary(tokenized), "tokens", "features")
     index = F.array_position(F.lit(labels), F.col("label")) - 1
-    bayes = NaiveBayes(labelCol="index").fit(counter.transform(tokenized).withColumn("index", index))
+    training = counter.transform(tokenized).withColumn("index", index)
+    bayes = NaiveBayes(labelCol="index").fit(training)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return PipelineModel([tokenizer, counter, bayes, names])
 
 
 def _vocabulary(tokenized: DataFrame) -> list[str]:
     """The commonest tokens, with ties settled by spelling so that reruns agree."""
-    counts = tokenized.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
+    tokens = tokenized.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = tokens.groupBy("token").count()
     common = counts.where(F.col("count") >= _MIN_TEXTS_PER_TOKEN).orderBy(F.desc("count"), "token")
     return [row.token for row in common.take(_VOCABULARY_SIZE)] or [""]
 
@@ -49,5 +53,15 @@ def classify(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
         return texts.withColumns(
             {"predicted": nothing.cast("string"), "chances": nothing.cast("map<string, double>")}
         )
-    chances = F.map_from_arrays(F.lit(model.stages[-1].getLabels()), vector_to_array("probability"))
-    return model.transform(texts).select(*texts.columns, "predicted", chances.alias("chances"))
+    labels = F.lit(model.stages[-1].getLabels())
+    chances = F.transform(vector_to_array("probability"), lambda p: F.round(p, _CHANCE_DIGITS))
+    best = F.array_position("chances", F.array_max("chances")).cast("int")
+    return (
+        model.transform(texts)
+        .withColumn("chances", chances)
+        .select(
+            *texts.columns,
+            F.element_at(labels, best).alias("predicted"),
+            F.map_from_arrays(labels, "chances").alias("chances"),
+        )
+    )

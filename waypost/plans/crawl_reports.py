@@ -1,4 +1,4 @@
-"""What the crawl says about the harvest: pages to fetch, changes over time and extraction losses."""
+"""What the crawl says about the harvest: pages to fetch, changes over time and what it loses."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +51,8 @@ def listing_changes(sites: DataFrame, states: DataFrame, crawl: DataFrame) -> Da
     """The URLs that each download of a listing added or removed, against the one before it."""
     fetches = listings.listing_fetches(crawl)
     snapshots = fetches.select("url", *FETCH_ORDER, listings.distinct_links("html").alias("links"))
-    paired = with_previous(snapshots.distinct(), time_order(fetches, ["url"], FETCH_ORDER), ["links"])
+    ordering = time_order(fetches, ["url"], FETCH_ORDER)
+    paired = with_previous(snapshots.distinct(), ordering, ["links"])
     differences = F.create_map(
         F.lit("added"),
         F.array_except("links", "previous.links"),
@@ -95,7 +96,7 @@ def attraction_history(crawl: DataFrame) -> DataFrame:
 
 
 def dead_links(catalog: DataFrame, crawl: DataFrame) -> DataFrame:
-    """The places whose page has answered "gone" since it last loaded. Other errors prove nothing."""
+    """The places whose page has answered "gone" since it last loaded; other errors don't count."""
     order = F.struct(*FETCH_ORDER)
     loaded = pages.latest_fetch(crawl.where(pages.is_ok()).select("url", *FETCH_ORDER))
     gone = crawl.where(F.col("status").isin(*GONE_STATUSES)).select("url", "status", *FETCH_ORDER)
@@ -166,7 +167,9 @@ def markup_drift(crawl: DataFrame, min_fetches: int) -> DataFrame:
     )
 
     def before(count: str) -> Column:
-        return F.lag(count).over(Window.partitionBy("site_id").orderBy("month")).cast("decimal(18,0)")
+        """The month before, as a decimal so that products of counts cannot overflow."""
+        site_months = Window.partitionBy("site_id").orderBy("month")
+        return F.lag(count).over(site_months).cast("decimal(18,0)")
 
     def halved(count: str) -> Column:
         return 2 * F.col(count) * before("fetches") < before(count) * F.col("fetches")

@@ -76,10 +76,10 @@ def missing_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def dedupe_records(rows: DataFrame) -> DataFrame:
-    """Keep each file's latest record per URL and count its ``copies``. Rows without URL all stay."""
-    loner = F.when(~is_filled("url"), F.col("line_no"))
-    keyed = rows.withColumn("loner", loner)
-    kept = latest(keyed, [*FILE_KEYS, "url", "loner"], ["harvested_at", "line_no"], copies=F.count("*"))
+    """Keep each file's latest record per URL and count its ``copies``. All without a URL stay."""
+    keyed = rows.withColumn("loner", F.when(~is_filled("url"), F.col("line_no")))
+    keys = [*FILE_KEYS, "url", "loner"]
+    kept = latest(keyed, keys, ["harvested_at", "line_no"], copies=F.count("*"))
     return kept.select(*rows.columns, "copies")
 
 

@@ -58,15 +58,14 @@ def frequent_addresses(lookups: DataFrame, min_share: float) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Grouped by a constant, an empty log gives no row instead of an unusable sketch.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_calls"),
-    ).dropna()
-    items = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))
-    return (
-        merged.select(F.inline(items).alias("address", "calls"), "total_calls")
-        .where(F.col("calls") >= cut * F.col("total_calls"))
     )
+    items = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / cut)))
+    estimated = merged.select(F.inline(items).alias("address", "calls"), "total_calls")
+    return estimated.where(F.col("calls") >= cut * F.col("total_calls"))
 
 
 def page_size_quantiles(crawl: DataFrame) -> DataFrame:

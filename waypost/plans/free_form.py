@@ -11,190 +11,117 @@ and then placed by the best ``method`` that the town's landmarks support:
 ``town``           the middle of its town
 ``postal_code``    the middle of its postal code, where no town is recognised
 ``unlocated``      no position
-
-Within a town, positions are offsets ``north, east`` in degrees from its middle.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions import geocoder, streets
 from waypost.functions.geo import cartesian, direction, distance_m, is_valid_point, wrap_longitude
 from waypost.operators.keyed import latest, lookup
 from waypost.plans.answers import resolved_answers
+from waypost.plans.road_positions import OFFSET, TOWN, best_positions
 from waypost.workspace import materialize
 
-_TOWN = ("region", "town")
-_ROAD = (*_TOWN, "road")
-_OFFSET = ("north", "east")
 _MIN_LETTERS_FOR_TYPO = 5
-# How far landmarks are taken to stand off their road, in degrees: about 20 metres.
-_ROAD_WIDTH = 0.0002
 
 
 def landmarks(lookups: DataFrame) -> DataFrame:
-    """The resolved answers that name the town they were asked about, by town, roads and number."""
-    best = F.col("best")
-    street = F.concat_ws(" ", *(geocoder.component(best, k) for k in ("street_number", "route")))
-    named = resolved_answers(lookups).where(is_valid_point()).select(
+    """The resolved answers that lie in the town they were asked about, with roads and number."""
+
+    def part(kind: str) -> Column:
+        return geocoder.component(F.col("best"), kind)
+
+    named = resolved_answers(lookups).select(
         "lat",
         "lng",
         streets.words("address").alias("asked"),
-        streets.words(geocoder.component(best, "locality")).alias("town"),
-        streets.words(street).alias("street"),
-        geocoder.component(best, "postal_code").alias("postal_code"),
+        streets.words(part("locality")).alias("town"),
+        streets.words(F.concat_ws(" ", part("street_number"), part("route"))).alias("street"),
+        part("postal_code").alias("postal_code"),
     )
-    region = streets.split_ending(F.col("asked"))["region"]
-    confirmed = (F.col("town") != "") & F.col("asked").contains(F.col("town"))
-    described = named.withColumns(
-        {"region": region, "confirmed": confirmed, **streets.street_parts(F.col("street"))}
+    usable = is_valid_point() & (F.col("town") != "") & F.col("asked").contains(F.col("town"))
+    described = _with_street_parts(named).withColumns(
+        {"region": streets.split_ending(F.col("asked"))["region"], "usable": usable}
     )
-    return materialize(described.drop("asked", "street")).where("confirmed").drop("confirmed")
+    return materialize(described.drop("asked")).where("usable").drop("usable")
 
 
 def locate(addresses: DataFrame, known: DataFrame) -> DataFrame:
     """Add ``method``, ``town``, ``lat`` and ``lng`` to distinct addresses, given `landmarks`."""
-    towns = materialize(_middles(known, _TOWN))
-    parsed = addresses.withColumns(streets.split_ending(streets.words("address")))
-    queries = materialize(
-        parsed.join(_recognised_towns(parsed, towns), "address", "left")
-        .withColumn("region", F.col("town_region"))
-        .withColumns(streets.street_parts(F.col("street")))
+    towns = materialize(_middles(known, TOWN))
+    parsed = materialize(addresses.withColumns(streets.split_ending(streets.words("address"))))
+    in_towns = materialize(_with_street_parts(_recognised_towns(parsed, towns)))
+    offsets = lookup(known, towns, TOWN).withColumns(
+        {
+            "north": F.col("lat") - F.col("middle.lat"),
+            "east": wrap_longitude(F.col("lng") - F.col("middle.lng")),
+        }
     )
-    offsets = lookup(known, towns, _TOWN).select(
-        *_TOWN,
-        "roads",
-        "number",
-        (F.col("lat") - F.col("middle.lat")).alias("north"),
-        wrap_longitude(F.col("lng") - F.col("middle.lng")).alias("east"),
+    districts = _middles(known, ["postal_code"]).withColumnRenamed("middle", "district")
+    placed = (
+        lookup(parsed, districts, ["postal_code"])
+        .join(in_towns.select("address", "town", "middle"), "address", "left")
+        .join(best_positions(in_towns, offsets), "address", "left")
+        .fillna(0, OFFSET)
     )
-    estimates = _along_roads(queries, offsets).union(_by_roads(queries, offsets))
-    best = latest(estimates.union(_known_corners(queries, offsets)), ["address"], ["precision"])
-    districts = _middles(known, ["postal_code"]).select("postal_code", F.col("middle").alias("district"))
-    placed = lookup(queries.join(best, "address", "left"), districts, ["postal_code"]).fillna(0, _OFFSET)
-
-    in_town, in_district = F.col("middle").isNotNull(), F.col("district").isNotNull()
-    fallback = F.when(in_town, "town").when(in_district, "postal_code").otherwise("unlocated")
-    return placed.select(
-        *addresses.columns,
-        F.coalesce("method", fallback).alias("method"),
-        "town",
-        F.coalesce(F.col("middle.lat") + F.col("north"), "district.lat").alias("lat"),
-        F.coalesce(wrap_longitude(F.col("middle.lng") + F.col("east")), "district.lng").alias("lng"),
+    fallback = (
+        F.when(F.col("middle").isNotNull(), "town")
+        .when(F.col("district").isNotNull(), "postal_code")
+        .otherwise("unlocated")
     )
+    lat = F.coalesce(F.col("middle.lat") + F.col("north"), "district.lat")
+    lng = F.coalesce(wrap_longitude(F.col("middle.lng") + F.col("east")), "district.lng")
+    method = F.coalesce("method", fallback).alias("method")
+    return placed.select(*addresses.columns, method, "town", lat.alias("lat"), lng.alias("lng"))
 
 
-def _middles(known: DataFrame, keys) -> DataFrame:
+def _with_street_parts(rows: DataFrame) -> DataFrame:
+    shortened = rows.withColumn("street", streets.shorten_road_words(F.col("street")))
+    return shortened.withColumns(streets.street_parts(F.col("street"))).drop("street")
+
+
+def _middles(known: DataFrame, keys: Sequence[str]) -> DataFrame:
     lat, lng = direction(*(F.sum(coordinate) for coordinate in cartesian().values()))
     middle = F.struct(lat.alias("lat"), lng.alias("lng")).alias("middle")
     return known.groupBy(*keys).agg(middle, F.count("*").alias("landmarks"))
 
 
 def _recognised_towns(parsed: DataFrame, towns: DataFrame) -> DataFrame:
-    """Each address's likeliest town: in its state, then longest, best spelt and best known."""
-
-    def spellings(column: str) -> Column:
-        text = F.col(column)
-        tolerant = F.length(text) >= _MIN_LETTERS_FOR_TYPO
-        return F.explode(F.when(tolerant, streets.one_letter_off(text)).otherwise(F.array(text)))
-
-    readings = parsed.select("address", "region", F.inline(streets.town_readings(F.col("body"))))
-    named = towns.withColumnRenamed("region", "town_region").withColumn("spelling", spellings("town"))
-    candidates = lookup(readings.withColumn("spelling", spellings("town_text")), named, ["spelling"], "inner")
-    in_region, exact = F.col("region") == F.col("town_region"), F.col("town_text") == F.col("town")
-    preference = F.struct(in_region, F.length("town"), exact, "landmarks", "town_region", "town", "street")
-    options = candidates.where(in_region | exact).select(
-        "address", "town_region", "town", "middle", "street", preference.alias("preference")
-    )
-    return latest(options, ["address"], ["preference"]).drop("preference")
-
-
-def _estimate(rows: DataFrame, method: Column, precision: int, north: Column, east: Column) -> DataFrame:
-    columns = {"method": method, "precision": F.lit(precision), "north": north, "east": east}
-    return rows.select("address", *(value.alias(name) for name, value in columns.items()))
-
-
-def _known_corners(queries: DataFrame, offsets: DataFrame) -> DataFrame:
-    corner = [*_TOWN, "roads"]
-    corners = offsets.where(F.size("roads") == 2).groupBy(*corner)
-    matched = lookup(queries, corners.agg(*(F.avg(c).alias(c) for c in _OFFSET)), corner, "inner")
-    return _estimate(matched, F.lit("same_spot"), 2, F.col("north"), F.col("east"))
-
-
-def _along_roads(queries: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Place numbers between their neighbours. Numbers have six digits, which bounds the window."""
-
-    def numbered(rows: DataFrame) -> DataFrame:
-        on_one_road = rows.where(F.col("number").isNotNull() & (F.size("roads") == 1))
-        return on_one_road.withColumn("road", F.get("roads", 0))
-
-    spot = [*_ROAD, "number"]
-    stops = (
-        numbered(offsets)
-        .unionByName(numbered(queries).select(*spot), allowMissingColumns=True)
-        .groupBy(*spot)
-        .agg(*(F.avg(name).alias(name) for name in _OFFSET))
+    """Each address's likeliest town: in its state, then the longest, best spelt and best known."""
+    readings = parsed.select(
+        "address",
+        F.col("region").alias("asked_region"),
+        F.inline(streets.town_readings(F.col("body"))),
     )
-    landmark = F.when(F.col("north").isNotNull(), F.struct("number", *_OFFSET))
-    road = Window.partitionBy(*_ROAD)
-    below = F.last(landmark, ignorenulls=True).over(road.orderBy("number"))
-    above = F.last(landmark, ignorenulls=True).over(road.orderBy(F.desc("number")))
-    bounded = stops.select(*spot, F.coalesce(below, above).alias("low"), F.coalesce(above, below).alias("high"))
-
-    span = F.col("high.number") - F.col("low.number")
-    share = F.coalesce(F.try_divide(F.col("number") - F.col("low.number"), span), F.lit(0.0))
-    north, east = (F.col(f"low.{c}") * (1 - share) + F.col(f"high.{c}") * share for c in _OFFSET)
-    method = (
-        F.when(span > 0, "interpolated")
-        .when(F.col("number") == F.col("low.number"), "same_spot")
-        .otherwise("next_number")
+    candidates = lookup(
+        _spellings(readings, "town_text"), _spellings(towns, "town"), ["spelling"], "inner"
     )
-    matched = lookup(numbered(queries), bounded.dropna(subset=["low"]), spot, "inner")
-    return _estimate(matched, method, 2, north, east)
+    in_region = F.col("asked_region") == F.col("region")
+    exact = F.col("town_text") == F.col("town")
+    preference = [in_region, F.length("town"), exact, "landmarks", *TOWN, "street"]
+    best = latest(candidates.where(in_region | exact), ["address"], preference)
+    return best.select("address", *TOWN, "middle", "street")
 
 
-def _by_roads(queries: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Place addresses by their roads alone.
-
-    A road is the mean and covariance of its landmarks. Weighting the means of an address's roads
-    by their inverse covariances gives the middle of a single road and the crossing of two.
-    """
-    roads = (
-        offsets.withColumn("road", F.explode("roads"))
-        .groupBy(*_ROAD)
-        .agg(
-            *(F.avg(name).alias(name) for name in _OFFSET),
-            (F.var_pop("north") + _ROAD_WIDTH**2).alias("nn"),
-            F.covar_pop("north", "east").alias("ne"),
-            (F.var_pop("east") + _ROAD_WIDTH**2).alias("ee"),
-        )
-    )
-    nn, ne, ee = _inverse(F.col("nn"), F.col("ne"), F.col("ee"))
-    north = nn * F.col("north") + ne * F.col("east")
-    east = ne * F.col("north") + ee * F.col("east")
-    weighted = {"nn": nn, "ne": ne, "ee": ee, "north": north, "east": east}
-    summed = (
-        lookup(queries.withColumn("road", F.explode("roads")), roads, _ROAD, "inner")
-        .groupBy("address")
-        .agg(F.count("*").alias("roads"), *(F.sum(v).alias(name) for name, v in weighted.items()))
-    )
-    return _estimate(summed, F.when(F.col("roads") == 2, "corner").otherwise("road"), 1, north, east)
-
-
-def _inverse(a: Column, b: Column, d: Column) -> tuple[Column, Column, Column]:
-    """Invert the symmetric matrix ``[[a, b], [b, d]]``."""
-    determinant = a * d - b * b
-    return d / determinant, -b / determinant, a / determinant
+def _spellings(rows: DataFrame, column: str) -> DataFrame:
+    text = F.col(column)
+    tolerant = F.when(F.length(text) >= _MIN_LETTERS_FOR_TYPO, streets.one_letter_off(text))
+    return rows.withColumn("spelling", F.explode(tolerant.otherwise(F.array(text))))
 
 
 def holdout_errors(lookups: DataFrame, known_until: datetime) -> DataFrame:
     """Per method: how far off `locate` is for addresses first asked since ``known_until``."""
     earlier = lookups.where(F.col("requested_at") < known_until)
-    later = resolved_answers(lookups.where(F.col("requested_at") >= known_until)).where(is_valid_point())
-    unseen = later.join(earlier.select("address").distinct(), "address", "anti")
-    truth = materialize(unseen.select("address", F.struct("lat", "lng").alias("actual")))
+    truth = (
+        resolved_answers(lookups.where(F.col("requested_at") >= known_until))
+        .where(is_valid_point())
+        .join(earlier.select("address").distinct(), "address", "left_anti")
+        .select("address", F.struct("lat", "lng").alias("actual"))
+    )
     error = F.when(F.col("lat").isNotNull(), distance_m("lat", "lng", "actual.lat", "actual.lng"))
     return (
         locate(truth, landmarks(earlier))

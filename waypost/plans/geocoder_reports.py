@@ -12,9 +12,6 @@ from waypost.plans.answers import LOOKUP_ORDER
 from waypost.plans.details import RECORD_KEYS, RECORD_ORDER
 from waypost.plans.places import found_places, resolve
 
-# Statuses that blame the service and not the address, so that asking again may help.
-SERVICE_FAILURES = ("no_answer", "unreadable")
-
 
 def address_demand(records: DataFrame) -> DataFrame:
     """Per non-null address: its number of ``records`` and the time the first was harvested."""
@@ -32,7 +29,7 @@ def pending_requests(records: DataFrame, lookups: DataFrame) -> DataFrame:
     return (
         address_demand(records.where(is_filled("address")))
         .join(statuses.join(attempts, "address"), "address", "left")
-        .where(F.col("reason").isNull() | F.col("reason").isin(*SERVICE_FAILURES))
+        .where(F.col("reason").isNull() | F.col("reason").isin(*geocoder.SERVICE_FAILURES))
         .fillna({"reason": "never_asked", "attempts": 0})
         .select("address", "reason", "records", "waiting_since", "attempts")
     )
@@ -60,7 +57,7 @@ def ambiguous_answers(records: DataFrame, lookups: DataFrame, min_spread_m: int)
 
 
 def answer_drift(lookups: DataFrame, min_move_m: int) -> DataFrame:
-    """The resolved lookups that moved over ``min_move_m``, or changed area, since the one before."""
+    """The resolved lookups that moved over ``min_move_m``, or changed area, since the last."""
     located = ["lookup_id", "lat", "lng", "county", "state"]
     resolved = answers.read_responses(lookups).where(answers.is_resolved())
     calls = resolved.select("address", "requested_at", *located).distinct()

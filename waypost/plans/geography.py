@@ -1,6 +1,6 @@
 """The catalogue on the map: neighbours, duplicates, clusters, regions and tiles."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.geo import distance_m, is_valid_point, map_tile
@@ -84,7 +84,7 @@ def outliers(catalog: DataFrame, min_places: int, min_distance_m: int) -> DataFr
 def tile_counts(catalog: DataFrame, zooms: tuple[int, ...]) -> DataFrame:
     """The number and mean point of the places in each map tile."""
 
-    def tile(zoom: int):
+    def tile(zoom: int) -> Column:
         x, y = map_tile(F.col("lat"), F.col("lng"), zoom)
         return F.struct(F.lit(zoom).alias("zoom"), x.alias("tile_x"), y.alias("tile_y"))
 
@@ -109,7 +109,9 @@ def attractions(catalog: DataFrame, radius_m: int) -> DataFrame:
     first_of_link = linked.groupBy("link").agg(F.min("src").alias("dst"))
     by_link = lookup(linked, first_of_link, ["link"]).select("src", "dst")
 
-    named = located(catalog).select(F.col("place_id").alias("node"), name_key("name").alias("key"), *_POINT)
+    named = located(catalog).select(
+        F.col("place_id").alias("node"), name_key("name").alias("key"), *_POINT
+    )
     members, between_cells = link_close_points(named.where(F.col("key") != ""), radius_m, ["key"])
     edges = by_link.union(members.select("node", "anchor")).union(between_cells)
 
@@ -121,7 +123,8 @@ def attractions(catalog: DataFrame, radius_m: int) -> DataFrame:
         F.count("*").alias("members"), F.max(F.struct(*PLACE_ORDER)).alias("newest")
     )
     chosen = (F.col("place_id") == F.col("newest.place_id")).alias("chosen")
-    return lookup(grouped, groups, ["attraction_id"]).select("place_id", "attraction_id", "members", chosen)
+    sized = lookup(grouped, groups, ["attraction_id"])
+    return sized.select("place_id", "attraction_id", "members", chosen)
 
 
 def similar_names(catalog: DataFrame, min_similarity: float) -> DataFrame:
@@ -141,7 +144,7 @@ def region_centres(catalog: DataFrame, count: int) -> DataFrame:
     """``count`` compact regions, each with its centre and its lowest place as ``region_id``."""
     places = located(catalog).select("place_id", *_POINT)
     centres = kmeans.fit_centres(places, count)
-    point = F.lit([list(centre) for centre in centres]).cast("array<array<double>>")[F.col("centre")]
+    point = F.lit(list(map(list, centres))).cast("array<array<double>>")[F.col("centre")]
     return (
         kmeans.with_nearest_centre(places, centres)
         .groupBy("centre")

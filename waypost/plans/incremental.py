@@ -101,7 +101,9 @@ def change_feed(old: DataFrame, new: DataFrame) -> DataFrame:
         new.select(*CATALOG_KEYS, values.alias("new")), list(CATALOG_KEYS), "full"
     )
     change = (
-        F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .otherwise("update")
     )
     return (
         both.where(~F.col("old").eqNullSafe(F.col("new")))

@@ -63,8 +63,9 @@ def redirect_ends(crawl: DataFrame, max_hops: int) -> DataFrame:
     results = last.select(
         F.col("url").alias("final_url"), F.when(is_ok(), "page").otherwise("failed").alias("result")
     )
-    outcome = F.when(F.col("hops").isNull(), "endless").otherwise(F.coalesce("result", F.lit("unfetched")))
-    return lookup(ends, results, ["final_url"]).select("url", outcome.alias("outcome"), "final_url", "hops")
+    missing = F.when(F.col("hops").isNull(), "endless").otherwise("unfetched")
+    outcome = F.coalesce("result", missing).alias("outcome")
+    return lookup(ends, results, ["final_url"]).select("url", outcome, "final_url", "hops")
 
 
 def moved_attractions(

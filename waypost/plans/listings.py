@@ -38,11 +38,14 @@ def attach_owners(pages: DataFrame, sites: DataFrame, states: DataFrame) -> Data
     The URL is taken apart, which avoids building one for every pair of site and state.
     """
     pattern = rf"(?s)^(.*){LISTING_PATH}(.*){LISTING_ENDING}\z"
-    parsed = pages.where(F.col("url").rlike(pattern)).withColumns(
-        {"base_url": F.regexp_extract("url", pattern, 1), "code": F.regexp_extract("url", pattern, 2)}
+    base_url, code = (F.regexp_extract("url", pattern, group) for group in (1, 2))
+    return (
+        pages.where(F.col("url").rlike(pattern))
+        .withColumns({"base_url": base_url, "code": code})
+        .join(states.select("state_code", F.lower("state_code").alias("code")), "code")
+        .join(sites.select("site_id", "base_url"), "base_url")
+        .drop("code")
     )
-    codes = states.select("state_code", F.lower("state_code").alias("code"))
-    return parsed.join(codes, "code").join(sites.select("site_id", "base_url"), "base_url").drop("code")
 
 
 def listing_pages(sites: DataFrame, states: DataFrame, crawl: DataFrame) -> DataFrame:
@@ -74,7 +77,8 @@ def distinct_links(html: Column | str, markers: Markers = DEFAULT_MARKERS) -> Co
 
 def with_entry_urls(entries: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFrame:
     """Add ``url``: ``base_url`` followed by the entry's link, neither resolved nor escaped."""
-    return entries.withColumn("url", F.concat("base_url", markup.entry_link(F.col("entry"), markers)))
+    link = markup.entry_link(F.col("entry"), markers)
+    return entries.withColumn("url", F.concat("base_url", link))
 
 
 def not_yet_saved(rows: DataFrame, saved: DataFrame) -> DataFrame:

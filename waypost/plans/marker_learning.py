@@ -35,7 +35,8 @@ def field_states(crawl: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFr
         {"name": markup.page_name(html, markers), "address": markup.page_address(html, markers)}
     )
     needed_html = F.when(is_blank("name") | is_blank("address"), html).alias("html")
-    pages = fetches.select("url", "site_id", *FETCH_ORDER, *_FIELDS, needed_html).groupBy("url").agg(
+    narrow = fetches.select("url", "site_id", *FETCH_ORDER, *_FIELDS, needed_html)
+    pages = narrow.groupBy("url").agg(
         F.max_by(F.struct("site_id", "fetched_at", "html", *_FIELDS), order).alias("now"),
         *(F.max_by(field, F.when(~is_blank(field), order)).alias(field) for field in _FIELDS),
     )
@@ -47,7 +48,9 @@ def field_states(crawl: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFr
         )
         for field in _FIELDS
     )
-    per_field = pages.select("url", "now.site_id", "now.fetched_at", "now.html", F.inline(F.array(*states)))
+    per_field = pages.select(
+        "url", "now.site_id", "now.fetched_at", "now.html", F.inline(F.array(*states))
+    )
     return materialize(per_field.withColumn("html", F.when(F.col("lost"), html)))
 
 
@@ -72,7 +75,7 @@ def learned_markers(
         )
     )
     preference = ["confirmed", "likeness", "start_marker", "end_marker"]
-    best = latest(votes, _SITE_FIELD, preference).where(F.col("confirmed") >= min_examples).drop("likeness")
+    best = latest(votes, _SITE_FIELD, preference).where(F.col("confirmed") >= min_examples)
     return (
         lookup(examples.select(*_SITE_FIELD, "fetched_at"), best, _SITE_FIELD, "inner")
         .groupBy(*_SITE_FIELD, "start_marker", "end_marker", "changed_at", "confirmed")
@@ -100,8 +103,9 @@ def _suggestions(examples: DataFrame, markers: Markers) -> DataFrame:
     start, end = F.col("start_marker"), F.col("end_marker")
     likeness = F.struct(
         (start.startswith("<") == old_start.startswith("<")).alias("same_kind"),
-        (-F.levenshtein(end, old_end)).alias("end"),
-        (-F.levenshtein(F.left(start, F.length(old_start)), old_start)).alias("start"),
+        (end == old_end).alias("same_end"),
+        (-F.length(end)).alias("short_end"),
+        (-F.levenshtein(F.left(start, F.length(old_start)), old_start)).alias("similar_start"),
     )
     return (
         examples.withColumn("line", F.explode(F.filter(lines, lambda text: text.contains(known))))
@@ -119,6 +123,10 @@ def _extract() -> Column:
 
 def recovered_fields(states: DataFrame, learned: DataFrame) -> DataFrame:
     """The values that `learned_markers` find on the pages where the old markers find none."""
-    found = lookup(states.where("lost"), learned, _SITE_FIELD, "inner").withColumn("value", _extract())
     is_new = ~squeeze(F.col("value")).eqNullSafe(F.col("known"))
-    return found.where(~is_blank("value")).select("url", *_SITE_FIELD, "value", is_new.alias("is_new"))
+    return (
+        lookup(states.where("lost"), learned, _SITE_FIELD, "inner")
+        .withColumn("value", _extract())
+        .where(~is_blank("value"))
+        .select("url", *_SITE_FIELD, "value", is_new.alias("is_new"))
+    )

@@ -16,7 +16,8 @@ from waypost.workspace import materialize
 
 def unasked_addresses(records: DataFrame, lookups: DataFrame) -> DataFrame:
     """The addresses that were never looked up, with their non-empty ``key`` and ``records``."""
-    unasked = address_demand(records).join(lookups.select("address").distinct(), "address", "anti")
+    asked = lookups.select("address").distinct()
+    unasked = address_demand(records).join(asked, "address", "left_anti")
     keyed = unasked.select("address", address_key("address").alias("key"), "records")
     return keyed.where(F.col("key") != "")
 
@@ -37,7 +38,8 @@ def _answers_by_key(lookups: DataFrame) -> DataFrame:
 
 def normalized_matches(records: DataFrame, lookups: DataFrame) -> DataFrame:
     """Unasked addresses that differ from a resolved one only in case, punctuation or spacing."""
-    matched = lookup(unasked_addresses(records, lookups), _answers_by_key(lookups), ["key"], "inner")
+    unasked = unasked_addresses(records, lookups)
+    matched = lookup(unasked, _answers_by_key(lookups), ["key"], "inner")
     return matched.select("address", "matched_address", "lat", "lng", "county", "state", "records")
 
 
@@ -58,7 +60,9 @@ def misspelt_matches(records: DataFrame, lookups: DataFrame, max_edits: int) ->
 def town_positions(records: DataFrame, lookups: DataFrame, states: DataFrame) -> DataFrame:
     """For records that were not found, the median point of the resolved addresses in their town."""
     locality = geocoder.component(F.col("best"), "locality").alias("town")
-    resolved = materialize(resolved_answers(lookups).select("address", locality, "state", "lat", "lng"))
+    resolved = materialize(
+        resolved_answers(lookups).select("address", locality, "state", "lat", "lng")
+    )
     centres = median_points(resolved.dropna(subset=["town", "state"]), ["town", "state"])
 
     addressed = records.where(is_filled("address")).select(*RECORD_KEYS, "address")

@@ -65,7 +65,7 @@ def page_facts(crawl: DataFrame) -> DataFrame:
 
 
 def numbered_lines(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by one row per line, with ``line_no`` from 1. Null html is one empty line."""
+    """Replace ``html`` by one row per line, with ``line_no`` from 1. Null is one empty line."""
     lines = F.posexplode(markup.page_lines(or_empty("html"))).alias("index", "line")
     return (
         pages.select("*", lines)

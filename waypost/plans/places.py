@@ -64,7 +64,9 @@ def _has_areas() -> Column:
 
 def _with_outcome(answered: DataFrame, found: Column) -> DataFrame:
     outcome = (
-        F.when(F.col("address") == "", "invalid_address").when(found, "place").otherwise("not_found")
+        F.when(F.col("address") == "", "invalid_address")
+        .when(found, "place")
+        .otherwise("not_found")
     )
     fields = {name: F.when(found, F.col(name)) for name in PLACE_FIELDS}
     return answered.withColumns({"outcome": outcome, **fields}).drop("status")
@@ -96,7 +98,8 @@ def rejects(outcomes: DataFrame) -> DataFrame:
 
 def inherited_areas(records: DataFrame, answers: DataFrame) -> DataFrame:
     """What carrying forward does to each place that lacks an area, and which line supplies it."""
-    sourced = _with_area_sources(attach_answers(records, answers).select(*RECORD_KEYS, "status", *_AREAS))
+    answered = attach_answers(records, answers).select(*RECORD_KEYS, "status", *_AREAS)
+    sourced = _with_area_sources(answered)
     filled = sourced.where(is_resolved() & ~_has_areas()).select(
         *RECORD_KEYS,
         *(F.col(f"{area}_source.value").alias(area) for area in _AREAS),

@@ -40,7 +40,7 @@ _ADDRESS_TOKENS = r"""array_distinct(regexp_extract_all(
 
 @dataclass(frozen=True)
 class Forecast:
-    """A model, what it says about the rows it has not seen, and how well it did on labelled ones."""
+    """A model, what it says about rows it has not seen, and how well it did on labelled ones."""
 
     model: PipelineModel | None
     predictions: DataFrame
@@ -90,11 +90,12 @@ def forecast_misses(records: DataFrame, lookups: DataFrame, learn_until: datetim
     examples = asked.where("learned").select("address", F.col("missed").cast("string"))
     model = fit_classifier(examples.toDF("text", "label"), _ADDRESS_TOKENS)
 
-    known = asked.join(records.select("address").distinct(), "address", "full").fillna({"learned": False})
+    waiting = records.select("address").distinct()
+    known = asked.join(waiting, "address", "full").fillna({"learned": False})
     unseen = known.where(is_filled("address") & ~F.col("learned")).drop("learned")
     predictions = materialize(miss_risk(unseen, model))
-    judged = predictions.dropna(subset=["missed"]).withColumn("label", F.col("missed").cast("double"))
-    rows, classes = judged.agg(F.count("*"), F.count_distinct("missed")).first()
+    judged = predictions.select(F.col("missed").cast("double").alias("label"), "risk").dropna()
+    rows, classes = judged.agg(F.count("*"), F.count_distinct("label")).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(judged) if classes == 2 else None
     return Forecast(model, predictions, "area_under_roc", area, rows)

@@ -84,12 +84,12 @@ def area_rollup(places: DataFrame) -> DataFrame:
 
 
 def top_types(catalog: DataFrame, count: int) -> DataFrame:
-    """Each state's ``count`` commonest types, their ``share`` and its ``lift`` over the catalogue."""
+    """Each state's ``count`` commonest types, their ``share`` and its ``lift`` over the whole."""
     # Every row also counts under a null type, so one pass gives the states' sizes as well.
     types = F.array_union(F.coalesce("types", F.array()), F.array(F.lit(None).cast("string")))
     typed = catalog.dropna(subset=["state"]).select("state", F.explode(types).alias("place_type"))
     counts = materialize(typed.groupBy("state", "place_type").agg(F.count("*").alias("places")))
-    sizes = counts.where(F.col("place_type").isNull()).select("state", F.col("places").alias("size"))
+    sizes = counts.where(F.isnull("place_type")).select("state", F.col("places").alias("size"))
     overall = counts.groupBy("place_type").agg(F.sum("places").alias("everywhere"))
     catalog_size = sizes.agg(F.sum("size")).scalar()
 

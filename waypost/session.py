@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 partitions Spark reports average block sizes, which would hide the hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Compressed html and JSON are costly per byte, so even small shuffles deserve every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # One folder per state is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

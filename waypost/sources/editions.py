@@ -102,9 +102,13 @@ def job_output(spark: SparkSession, out_dir: str | None, name: str) -> Editions:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder. Large partitions are split and small ones share a task."""
-    if partition_by:
-        rows = rows.hint("rebalance", partition_by)
-    rows.write.parquet(path, partitionBy=partition_by)
+    if not partition_by:
+        rows.write.parquet(path)
+        return
+    rows.hint("rebalance", partition_by).write.parquet(path, partitionBy=partition_by)
+    if not Location(rows.sparkSession, path).glob(f"{partition_by}=*"):
+        # Without rows there is no file either, and readers could not tell the columns.
+        rows.limit(0).write.parquet(path, mode="append")
 
 
 def publish(
@@ -114,7 +118,9 @@ def publish(
     spark = rows.sparkSession
     with job_output(spark, out_dir, name).writing() as edition:
         write_parquet(rows, edition.path, partition_by)
-    return spark.read.schema(rows.schema).parquet(edition.path).select(*rows.columns)
+    stored = spark.read.schema(rows.schema).parquet(edition.path).select(*rows.columns)
+    # Spark reads an empty partition value back as null.
+    return stored.fillna("", [partition_by]) if partition_by else stored
 
 
 def read_published(spark: SparkSession, out_dir: str, name: str, part: str = "") -> DataFrame:

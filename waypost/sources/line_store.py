@@ -21,8 +21,10 @@ from waypost.operators.keyed import lookup
 from waypost.operators.ordered import FILE_KEYS, file_order, number_rows
 from waypost.sources.editions import CHANGES, FULL, Edition, Editions
 from waypost.sources.storage import Location
-from waypost.sources.tables import SCHEMAS, read_checked
+from waypost.sources.tables import SCHEMAS, read_checked, read_table
 from waypost.sources.text_files import (
+    DETAILS_SUFFIX,
+    LISTING_SUFFIX,
     file_owner,
     folder_value,
     number_scanned_rows,
@@ -36,6 +38,11 @@ LINE_COLUMNS = (*FILE_KEYS, "line_no", "line")
 _REPLACEMENT = "replacement"
 _REPLACED_FILES = "_replaced/files"
 _LAYOUT_MARKER = "_LAYOUT."
+# The text column of each table of lines, and what follows the state code in its files' names.
+_LINE_TABLES = {
+    "saved_listings": ("entry", LISTING_SUFFIX),
+    "detail_lines": ("line", DETAILS_SUFFIX),
+}
 
 
 class _TableLayout:
@@ -53,7 +60,9 @@ class _PackedLayout:
         write_text(lines, path, text, ["state_code"], ["site_id", "line_no"])
 
     def scan(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
-        text = output.scan(editions, "value string, state_code string", "text", lineSep="\n")
+        # Without any state's folder, the text reader would reject the partition columns.
+        filled = [e for e in editions if Location(output.spark, e.path).glob("state_code=*")]
+        text = output.scan(filled, "value string, state_code string", "text", lineSep="\n")
         parts = F.split("value", "\t", 3)
         return text.withColumns(
             {"site_id": parts[0].cast("long"), "line_no": parts[1].cast("long"), "line": parts[2]}
@@ -164,10 +173,16 @@ class LineStore:
         LAYOUTS[self.layout].write(stored, edition.path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read detail lines from a ``.parquet`` table, a `LineStore` or plain per-state text files."""
+def read_lines(spark: SparkSession, data_dir: str, table: str, path: str | None) -> DataFrame:
+    """Read the table ``saved_listings`` or ``detail_lines``, or the same columns from ``path``.
+
+    ``path`` may name a ``.parquet`` table, a `LineStore` or plain per-state text files.
+    """
+    column, suffix = _LINE_TABLES[table]
+    if path is None:
+        return read_table(spark, data_dir, table)
     if path.rstrip("/").endswith(".parquet"):
-        return read_checked(spark, path, SCHEMAS["detail_lines"])
+        return read_checked(spark, path, SCHEMAS[table])
     if Location(spark, path).glob(f"{_LAYOUT_MARKER}*"):
-        return LineStore(spark, path).read().drop("edition")
-    return read_state_lines(spark, path)
+        return LineStore(spark, path, column=column).read().drop("edition")
+    return read_state_lines(spark, path, suffix).withColumnRenamed("line", column)

@@ -46,6 +46,7 @@ def read_place_csv(spark: SparkSession, path: str) -> DataFrame:
         path,
         schema=", ".join(f"{name} {kind}" for name, kind in CSV_COLUMNS.items()),
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep=_ROW_END,
         mode="FAILFAST",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
+from waypost.sources.editions import Editions
 from waypost.sources.storage import Location
 
 SCHEMAS = {
@@ -40,8 +41,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table after checking that it exists and has its declared columns."""
-    return read_checked(spark, table_path(data_dir, name), SCHEMAS[name])
+    """Read one input table after checking that it exists and has its declared columns.
+
+    It lies at `table_path`, unless a job has replaced it by publishing ``name`` in ``data_dir``.
+    """
+    replacements = Editions(spark, f"{data_dir.rstrip('/')}/{name}").finished()
+    path = replacements[-1].path if replacements else table_path(data_dir, name)
+    return read_checked(spark, path, SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -53,14 +53,15 @@ def stream_new_attractions(
     sites, states = read_tables(spark, data_dir, "guide_sites", "state_codes")
     job = StreamJob(spark, out_dir, "new_attractions")
     register = job.table("register", _REGISTER_SCHEMA, _merge_sightings)
-    snapshots = listings.listing_fetches(job.source(data_dir, "crawl_pages", files_per_batch)).select(
+    crawl = job.source(data_dir, "crawl_pages", files_per_batch)
+    snapshots = listings.listing_fetches(crawl).select(
         "url", *FETCH_ORDER, listings.distinct_links("html", markers).alias("paths")
     )
 
     def handle(batch: DataFrame, tag: str) -> None:
-        entries = listings.attach_owners(batch, sites, states).withColumn("path", F.explode("paths"))
+        owned = listings.attach_owners(batch, sites, states)
         seen_at = F.col("fetched_at")
-        sightings = entries.withColumns(
+        sightings = owned.withColumn("path", F.explode("paths")).withColumns(
             {"url": F.concat("base_url", "path"), "first_seen_at": seen_at, "last_seen_at": seen_at}
         )
         register.upsert(_merge_sightings(sightings), tag)
@@ -96,7 +97,8 @@ def stream_crawl_runs(
             stored = runs.read(only=fetches.select("site_id")).drop("deleted")
             runs.upsert(_run_changes(stored, _short_runs(fetches, gap_seconds), gap_seconds), tag)
 
-    job.run(job.source(data_dir, "crawl_pages", files_per_batch).drop("html", "redirect_to"), handle)
+    crawl = job.source(data_dir, "crawl_pages", files_per_batch)
+    job.run(crawl.drop("html", "redirect_to"), handle)
     return runs.read().drop("last_id", "deleted")
 
 

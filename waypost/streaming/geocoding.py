@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.functions.geocoder import STATUSES
+from waypost.functions.geocoder import SERVICE_FAILURES, STATUSES
 from waypost.functions.text import is_filled
 from waypost.functions.times import utc_hour
 from waypost.operators.keyed import latest, lookup
@@ -85,7 +85,8 @@ def stream_live_catalog(
         revised = lookup(stored, news.select("address"), ["address"], "left_semi")
         arrived = batch.where(~is_lookup).select(*records.columns)
         with cached(latest(arrived.unionByName(revised), ["url"], RECORD_ORDER)) as touched:
-            catalog.upsert(places.resolve(touched, answers.read(only=touched.select("address"))), tag)
+            known = answers.read(only=touched.select("address"))
+            catalog.upsert(places.resolve(touched, known), tag)
 
     job.run(records.unionByName(lookups, allowMissingColumns=True), handle)
     return catalog.read().select("link", "outcome", "address", "name", *PLACE_FIELDS)
@@ -105,13 +106,14 @@ def stream_geocoder_health(
     def handle(batch: DataFrame, tag: str) -> None:
         with ledger.first_deliveries(batch, tag) as calls:
             counts = (F.count_if(F.col("status") == status).alias(status) for status in STATUSES)
-            hours.upsert(calls.groupBy(utc_hour("requested_at").alias("hour_start")).agg(*counts), tag)
+            by_hour = calls.groupBy(utc_hour("requested_at").alias("hour_start"))
+            hours.upsert(by_hour.agg(*counts), tag)
 
     calls = read_responses(job.source(data_dir, "geocode_responses", files_per_batch))
     job.run(calls.select("lookup_id", "requested_at", "status"), handle)
     total = sum(F.col(status) for status in STATUSES)
-    outage = (F.col("no_answer") + F.col("unreadable")) * 2 > total
-    return hours.read().select("hour_start", total.alias("lookups"), *STATUSES, outage.alias("outage"))
+    outage = (sum(F.col(status) for status in SERVICE_FAILURES) * 2 > total).alias("outage")
+    return hours.read().select("hour_start", total.alias("lookups"), *STATUSES, outage)
 
 
 def _add_counts(hours: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ from waypost.workspace import output_folder
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 _PARTS_PER_SINGLE_FILE = 12
+# For the stream's own session: batches vary in size and skew, so their plans adapt, cached or not.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 class StreamJob:
@@ -50,8 +55,14 @@ class StreamJob:
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Pass every batch not yet done to ``handle``, with a tag that a restart will repeat."""
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            for key, value in _BATCH_SETTINGS.items():
+                batch.sparkSession.conf.set(key, value)
+            handle(batch, f"batch-{number}")
+
         query = (
-            stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+            stream.writeStream.foreachBatch(run_batch)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(availableNow=True)
             .start()
