@@ -1,12 +1,15 @@
 """Comparing DataFrames with expected rows and with SQL definitions."""
 
+import io
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from tests import samples
 from waypost.definitions import sql_definition
 from waypost.sources.tables import SCHEMAS, table_path
 
@@ -17,6 +20,14 @@ def rows(frame, *columns):
     return in_order(tuple(row) for row in selected.collect())
 
 
+def evaluate(spark, function, values, kind="string"):
+    """Map each value to what a column function makes of it."""
+    values = list(values)
+    numbered = samples.frame(spark, f"number int, value {kind}", enumerate(values))
+    results = numbered.select("number", function(F.col("value"))).collect()
+    return {values[number]: result for number, result in results}
+
+
 def in_order(tuples):
     return sorted(tuples, key=_sort_key)
 
@@ -29,6 +40,12 @@ def _sort_key(value):
     return (1, value)
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def query(data_dir, sql):
     """Run SQL in DuckDB over the tables of a folder and return an Arrow table."""
     with duckdb.connect() as connection:
@@ -78,4 +95,7 @@ def settings(spark, values):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,8 +1,10 @@
 import os
+import re
 
 import pytest
 
 from waypost.session import build_session
+from waypost.sources.storage import Location
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +13,6 @@ def spark():
         "waypost-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -29,3 +30,25 @@ def data_root():
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Run a job that dies with an edition fully written but not yet marked as finished.
+
+    ``pattern`` is searched for in the path of the marker, like ``details/edition=00000002``.
+    """
+
+    def run(pattern, job, *arguments, **options):
+        touch = Location.touch
+
+        def dying_touch(marker):
+            if "_FINISHED" in marker.path and re.search(pattern, marker.path):
+                raise RuntimeError("stopped by the test")
+            touch(marker)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Location, "touch", dying_touch)
+            job(*arguments, **options)
+
+    return run
