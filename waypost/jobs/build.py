@@ -6,6 +6,7 @@ from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.jobs.geocoding import csv_places, geocode_lines, publish_outcomes
 from waypost.jobs.harvest import LISTING_INPUTS, detail_store, listing_store
 from waypost.plans import catalog, details, listings
+from waypost.plans.pages import page_fields
 from waypost.sources.editions import job_output, read_published
 from waypost.sources.tables import read_tables
 from waypost.workspace import materialize, output_folder
@@ -52,8 +53,8 @@ def build_catalog_through_files(
         listing_files.replace_all(listings.listing_entries(pages, markers), tag="listed")
     if not detail_files.editions.tagged("harvested"):
         entries = listing_files.read().join(sites, "site_id")
-        lines = details.format_lines(details.harvest_records(entries, crawl, markers))
-        detail_files.append(materialize(lines), tag="harvested")
+        records = details.entry_records(entries, page_fields(crawl, markers), markers)
+        detail_files.append(materialize(details.format_lines(records)), tag="harvested")
     if not detail_files.editions.tagged("cleaned"):
         detail_files.replace_all(details.clean_lines(detail_files.read()), tag="cleaned")
     if not geocoded.tagged("geocoded"):

@@ -11,6 +11,7 @@ from waypost.functions.times import as_utc
 from waypost.plans import details, listings
 from waypost.plans.details import RECORD_KEYS
 from waypost.plans.listings import ENTRY_COLUMNS
+from waypost.plans.pages import page_fields
 from waypost.sources.line_store import LineStore, read_lines
 from waypost.sources.states import read_states
 from waypost.sources.tables import read_table, read_tables
@@ -41,16 +42,15 @@ def harvest_attractions(
     A second run replaces ``listings`` but appends to ``details`` again; `resume_detail_harvest`
     appends only what is missing. Returns the new lines under their entries' line numbers.
     """
-    sites, states, crawl = read_tables(spark, data_dir, *LISTING_INPUTS)
+    inputs = read_tables(spark, data_dir, *LISTING_INPUTS)
     out_dir = output_folder(spark, out_dir)
-    entries = _current_entries(sites, states, crawl, markers)
-    records = details.harvest_records(entries, crawl, markers)
-    lines, _ = run_together(
+    records = materialize(details.harvest(*inputs, markers))
+    lines = details.format_lines(records)
+    run_together(
         spark,
-        lambda: materialize(details.format_lines(records)),
-        lambda: listing_store(spark, out_dir, layout).replace_all(entries),
+        lambda: listing_store(spark, out_dir, layout).replace_all(records),
+        lambda: detail_store(spark, out_dir, layout).append(lines),
     )
-    detail_store(spark, out_dir, layout).append(lines)
     return lines
 
 
@@ -62,16 +62,10 @@ def extract_listings(
     markers: Markers = DEFAULT_MARKERS,
 ) -> DataFrame:
     """Cut all state listing pages into one entry per attraction, replacing ``listings``."""
-    entries = _current_entries(*read_tables(spark, data_dir, *LISTING_INPUTS), markers)
+    pages = listings.listing_pages(*read_tables(spark, data_dir, *LISTING_INPUTS))
+    entries = materialize(listings.listing_entries(pages, markers).select(*ENTRY_COLUMNS))
     listing_store(spark, out_dir, layout).replace_all(entries)
-    return entries.select(*ENTRY_COLUMNS)
-
-
-def _current_entries(
-    sites: DataFrame, states: DataFrame, crawl: DataFrame, markers: Markers
-) -> DataFrame:
-    entries = listings.listing_entries(listings.listing_pages(sites, states, crawl), markers)
-    return materialize(entries.select(*ENTRY_COLUMNS, "base_url"))
+    return entries
 
 
 def extract_details(
@@ -96,7 +90,8 @@ def _saved_entry_records(
 ) -> DataFrame:
     sites, crawl = read_tables(spark, data_dir, "guide_sites", "crawl_pages")
     saved = read_lines(spark, data_dir, "saved_listings", listings_path)
-    records = details.harvest_records(saved.join(sites, "site_id"), crawl, markers)
+    entries = saved.join(sites, "site_id")
+    records = details.entry_records(entries, page_fields(crawl, markers), markers)
     return records.select(*RECORD_KEYS, *RECORD_FIELDS)
 
 

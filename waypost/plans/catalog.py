@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.plans.answers import current_answers
-from waypost.plans.details import clean_records, harvest_records
-from waypost.plans.listings import attach_owners, listing_entries, listing_fetches, listing_pages
+from waypost.plans.details import clean_records, harvest
+from waypost.plans.listings import attach_owners, listing_fetches
 from waypost.plans.places import is_place, resolve
 
 
@@ -22,8 +22,7 @@ def catalog_outcomes(
 
     Fields stay columns throughout, so a pipe or ``::`` in a name does not cost the address.
     """
-    entries = listing_entries(listing_pages(sites, states, crawl), markers)
-    records = clean_records(harvest_records(entries, crawl, markers))
+    records = clean_records(harvest(sites, states, crawl, markers).drop("entry"))
     return resolve(records, current_answers(lookups), carry_forward)
 
 

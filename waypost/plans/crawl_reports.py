@@ -16,17 +16,13 @@ from waypost.workspace import materialize
 GONE_STATUSES = (404, 410)
 
 
-def _listed_entries(sites: DataFrame, states: DataFrame, crawl: DataFrame) -> DataFrame:
-    entries = listings.listing_entries(listings.listing_pages(sites, states, crawl))
-    return listings.with_entry_urls(entries)
-
-
 def fetch_queue(
     sites: DataFrame, states: DataFrame, crawl: DataFrame, max_age_seconds: int
 ) -> DataFrame:
     """The listed URLs that have no page, or one over ``max_age_seconds`` older than the listing."""
+    entries = listings.listing_entries(listings.listing_pages(sites, states, crawl))
     listed = (
-        _listed_entries(sites, states, crawl)
+        listings.with_entry_urls(entries)
         .groupBy("url")
         .agg(F.count("*").alias("entries"), F.max("fetched_at").alias("listed_at"))
     )
@@ -42,8 +38,10 @@ def fetch_queue(
 
 def unharvested(sites: DataFrame, states: DataFrame, crawl: DataFrame) -> DataFrame:
     """The pages with an address that no current listing entry leads to."""
-    listed = _listed_entries(sites, states, crawl).select("url").distinct()
-    missed = pages.page_fields(crawl).where(~is_blank("address")).join(listed, "url", "left_anti")
+    listing_pages, fields = listings.listings_and_fields(sites, states, crawl)
+    entries = listings.listing_entries(listing_pages)
+    listed = listings.with_entry_urls(entries).select("url").distinct()
+    missed = fields.where(~is_blank("address")).join(listed, "url", "left_anti")
     return missed.select("url", "site_id", "name", "address", "fetched_at")
 
 

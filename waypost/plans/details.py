@@ -9,20 +9,27 @@ from waypost.functions.records import RECORD_FIELDS
 from waypost.functions.text import is_filled, occurrences
 from waypost.operators.keyed import latest, lookup
 from waypost.operators.ordered import FILE_KEYS
-from waypost.plans.listings import with_entry_urls
-from waypost.plans.pages import page_fields
+from waypost.plans.listings import listing_entries, listings_and_fields, with_entry_urls
 
 RECORD_KEYS = (*FILE_KEYS, "line_no")
 # Which of two records is the later one, wherever they were filed.
 RECORD_ORDER = ("harvested_at", *RECORD_KEYS)
 
 
-def harvest_records(
-    entries: DataFrame, crawl: DataFrame, markers: Markers = DEFAULT_MARKERS
+def harvest(
+    sites: DataFrame, states: DataFrame, crawl: DataFrame, markers: Markers = DEFAULT_MARKERS
 ) -> DataFrame:
-    """One uncleaned record per listing entry, which must carry its site's ``base_url``."""
-    linked = with_entry_urls(entries, markers).select(*RECORD_KEYS, "url")
-    return attach_fields(linked, page_fields(crawl, markers))
+    """`entry_records` for the current listings of all sites and states."""
+    pages, fields = listings_and_fields(sites, states, crawl, markers)
+    return entry_records(listing_entries(pages, markers), fields, markers)
+
+
+def entry_records(
+    entries: DataFrame, fields: DataFrame, markers: Markers = DEFAULT_MARKERS
+) -> DataFrame:
+    """Each ``entry``, which must carry its site's ``base_url``, with its uncleaned record."""
+    linked = with_entry_urls(entries, markers).select(*RECORD_KEYS, "entry", "url")
+    return attach_fields(linked, fields)
 
 
 def attach_fields(links: DataFrame, fields: DataFrame) -> DataFrame:

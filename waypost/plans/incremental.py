@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.records import clean_field
 from waypost.functions.times import as_utc, utc_day
-from waypost.operators.keyed import latest, lookup
+from waypost.operators.keyed import latest, matching
 from waypost.operators.ordered import FILE_KEYS
 from waypost.plans.answers import PLACE_FIELDS, PLACE_FIELDS_SCHEMA, current_answers
 from waypost.plans.listings import listing_pages, numbered_links
@@ -81,9 +81,9 @@ def affected_files(news: Digest, listings: DataFrame, pages: DataFrame) -> DataF
     ``listings`` and ``pages`` may hold outdated rows too, which only widens the answer.
     """
     addressed = pages.select("url", clean_field(F.col("address")).alias("address"))
-    reanswered = lookup(addressed, news.answers.select("address"), ["address"], "left_semi")
-    urls = news.pages.select("url").union(reanswered.select("url")).distinct()
-    linking = lookup(listed_urls(listings), urls, ["url"], "left_semi")
+    reanswered = matching(addressed, news.answers.select("address"))
+    urls = news.pages.select("url").union(reanswered.select("url"))
+    linking = matching(listed_urls(listings), urls)
     return news.listings.select(*FILE_KEYS).union(linking.select(*FILE_KEYS)).distinct()
 
 

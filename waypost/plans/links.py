@@ -8,7 +8,7 @@ from waypost.operators import graphs
 from waypost.operators.keyed import lookup
 from waypost.plans import details, listings
 from waypost.plans.details import RECORD_KEYS
-from waypost.plans.pages import FETCH_ORDER, is_ok, latest_fetch, page_fields
+from waypost.plans.pages import FETCH_ORDER, is_ok, latest_fetch
 from waypost.workspace import materialize
 
 
@@ -72,12 +72,13 @@ def moved_attractions(
     sites: DataFrame, states: DataFrame, crawl: DataFrame, max_hops: int
 ) -> DataFrame:
     """Cleaned records for the listing entries whose URL now redirects to a readable page."""
-    entries = listings.listing_entries(listings.listing_pages(sites, states, crawl))
+    listing_pages, fields = listings.listings_and_fields(sites, states, crawl)
+    entries = listings.listing_entries(listing_pages)
     listed = listings.with_entry_urls(entries).select(*RECORD_KEYS, "url")
     moves = redirect_ends(crawl, max_hops).where(F.col("outcome") == "page")
     moved = lookup(listed, moves, ["url"], "inner").withColumnsRenamed(
         {"url": "listed_url", "final_url": "url"}
     )
-    records = details.clean_records(details.attach_fields(moved, page_fields(crawl)))
+    records = details.clean_records(details.attach_fields(moved, fields))
     readable = records.where((F.col("name") != "") | (F.col("address") != ""))
     return readable.select(*RECORD_KEYS, "listed_url", "url", "hops", "name", "address")

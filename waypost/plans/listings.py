@@ -8,7 +8,14 @@ from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import or_empty
 from waypost.operators.keyed import lookup
 from waypost.operators.ordered import FILE_KEYS
-from waypost.plans.pages import FETCH_ORDER, fetched_urls, is_ok, latest_fetch, numbered_lines
+from waypost.plans.pages import (
+    FETCH_ORDER,
+    fetch_fields,
+    fetched_urls,
+    is_ok,
+    latest_fetch,
+    numbered_lines,
+)
 
 # A state's listing lies at the site's base URL, this path, the lower-case code and this ending.
 LISTING_PATH = "/location/"
@@ -53,6 +60,20 @@ def listing_pages(sites: DataFrame, states: DataFrame, crawl: DataFrame) -> Data
     return attach_owners(latest_fetch(listing_fetches(crawl)), sites, states)
 
 
+def listings_and_fields(
+    sites: DataFrame, states: DataFrame, crawl: DataFrame, markers: Markers = DEFAULT_MARKERS
+) -> tuple[DataFrame, DataFrame]:
+    """`listing_pages` and `waypost.plans.pages.page_fields` from a single scan of the html.
+
+    Both come from one aggregate, whose shuffle Spark reuses within a query. A listing carries its
+    own copy of the URL, so that no filter on it can move into the scan and make the two differ.
+    """
+    listing = F.when(looks_like_listing(), F.struct("url", "html")).alias("listing")
+    current = latest_fetch(fetch_fields(crawl.where(F.col("url").isNotNull()), markers, listing))
+    pages = current.select("listing.*", *FETCH_ORDER)
+    return attach_owners(pages, sites, states), current.drop("listing")
+
+
 def listing_entries(pages: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFrame:
     """Replace ``html`` by one row per marked line, with its ``line_no`` and ``entry``."""
     items = numbered_lines(pages).where(F.col("line").contains(markers.item))

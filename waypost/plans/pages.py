@@ -40,7 +40,7 @@ def fetched_urls(crawl: DataFrame) -> DataFrame:
     return crawl.where(is_ok()).select("url").distinct().withColumn("has_page", F.lit(True))
 
 
-def fetch_fields(crawl: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFrame:
+def fetch_fields(crawl: DataFrame, markers: Markers = DEFAULT_MARKERS, *extra: Column) -> DataFrame:
     """The uncleaned ``name`` and ``address`` of every successful fetch, in place of its html."""
     return crawl.where(is_ok()).select(
         "url",
@@ -48,6 +48,7 @@ def fetch_fields(crawl: DataFrame, markers: Markers = DEFAULT_MARKERS) -> DataFr
         *FETCH_ORDER,
         markup.page_name(F.col("html"), markers).alias("name"),
         markup.page_address(F.col("html"), markers).alias("address"),
+        *extra,
     )
 
 

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One folder per state is listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Jobs with many stages or passes would otherwise compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

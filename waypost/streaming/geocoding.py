@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from waypost.functions.geocoder import SERVICE_FAILURES, STATUSES
 from waypost.functions.text import is_filled
 from waypost.functions.times import utc_hour
-from waypost.operators.keyed import latest, lookup
+from waypost.operators.keyed import latest, matching
 from waypost.plans import details, places
 from waypost.plans.answers import (
     ANSWER_SCHEMA,
@@ -49,7 +49,8 @@ def stream_resolve_lines(
     found, rejected = (Editions(spark, f"{job.root}/{name}") for name in ("places", "rejects"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        with cached(places.resolve(batch, answers).select(*OUTCOME_COLUMNS)) as outcomes:
+        needed = matching(answers, batch.select("address"))
+        with cached(places.resolve(batch, needed).select(*OUTCOME_COLUMNS)) as outcomes:
             for output, wanted in ((found, places.is_place()), (rejected, ~places.is_place())):
                 if not output.tagged(tag):
                     with output.writing(CHANGES, tag) as edition:
@@ -82,7 +83,7 @@ def stream_live_catalog(
         is_lookup = F.col("lookup_id").isNotNull()
         news = answers.upsert(current_answers(batch.where(is_lookup).select(*lookups.columns)), tag)
         stored = catalog.versions().withColumnRenamed("link", "url").select(*records.columns)
-        revised = lookup(stored, news.select("address"), ["address"], "left_semi")
+        revised = matching(stored, news.select("address"))
         arrived = batch.where(~is_lookup).select(*records.columns)
         with cached(latest(arrived.unionByName(revised), ["url"], RECORD_ORDER)) as touched:
             known = answers.read(only=touched.select("address"))
