@@ -4,7 +4,7 @@ import re
 import pytest
 
 from waypost.session import build_session
-from waypost.sources.storage import Location
+from waypost.storage import Location
 
 
 @pytest.fixture(scope="session")

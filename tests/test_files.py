@@ -14,8 +14,8 @@ from tests.samples import frame, place, table
 from waypost.sources.line_store import LAYOUTS, LineStore, read_lines
 from waypost.sources.place_csv import CSV_COLUMNS, read_place_csv, write_place_csv
 from waypost.sources.states import read_states
-from waypost.sources.storage import MissingInputError
 from waypost.sources.text_files import read_state_lines, write_text
+from waypost.storage import MissingInputError
 
 TINY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order, plan_of, rows, settings
 from tests.samples import frame
+from waypost.model import FILE_KEYS
 from waypost.operators import keyed, ordered
 from waypost.operators.ordered import Ordering
 from waypost.plans import answers, places
@@ -57,8 +58,9 @@ def test_a_hot_address_is_resolved_by_many_tasks(spark):
 
 def test_a_hot_file_is_numbered_by_many_tasks(spark):
     lines = skewed(spark).toDF("line_no", "site_id").withColumn("state_code", F.lit("AL"))
+    numbered = ordered.number_rows(lines, ordered.line_order(FILE_KEYS), "rank")
     with settings(spark, MINIATURE_CLUSTER):
-        assert largest_task_share(ordered.number_rows(lines, ordered.file_order(), "rank")) < 0.1
+        assert largest_task_share(numbered) < 0.1
 
 
 def test_only_hot_keys_are_cut_into_hours(spark):

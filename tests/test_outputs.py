@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.samples import frame
 from waypost.sources.editions import job_output, publish, read_published
-from waypost.sources.storage import MissingInputError
 from waypost.sources.tables import SchemaError, read_table, table_path
 from waypost.sources.upsert_table import UpsertTable, newest
+from waypost.storage import MissingInputError
 from waypost.workspace import materialize, run_together, shared_folder
 
 

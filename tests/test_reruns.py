@@ -10,8 +10,8 @@ from waypost.jobs import build, cleanup, geocoding, geography, harvest, publishi
 from waypost.jobs.incremental import IncrementalCatalog, update_catalog_incrementally
 from waypost.sources.editions import job_output, read_published
 from waypost.sources.place_csv import read_place_csv
-from waypost.sources.storage import MissingInputError
 from waypost.sources.tables import read_table
+from waypost.storage import MissingInputError
 
 EGG, TIN, LOST = (f"{BASE}/{name}" for name in ("egg", "tin", "lost"))
 HARVESTED = [

@@ -3,10 +3,9 @@
 import re
 
 from tests.compare import plan_of, settings
-from waypost.jobs.build import BUILD_INPUTS
 from waypost.jobs.crawl_reports import dead_links
 from waypost.plans.catalog import catalog_outcomes
-from waypost.sources.tables import read_tables
+from waypost.sources.tables import BUILD_INPUTS, read_tables
 
 
 def crawl_scans(frame):

@@ -9,8 +9,8 @@ from dataclasses import fields, replace
 from waypost.functions.markup import Markers
 from waypost.registry import all_jobs
 from waypost.session import build_session
-from waypost.sources.storage import MissingInputError
 from waypost.sources.tables import SchemaError
+from waypost.storage import MissingInputError
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from waypost.functions.text import after_last, or_empty, squeeze, without
 
-RECORD_FIELDS = ("url", "name", "address")
-
 # The field separator, the one that early harvests used, and the end of a linked town before a name.
 SEPARATOR = "|"
 LEGACY_SEPARATOR = "::"

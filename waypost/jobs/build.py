@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.jobs.geocoding import csv_places, geocode_lines, publish_outcomes
-from waypost.jobs.harvest import LISTING_INPUTS, detail_store, listing_store
+from waypost.jobs.harvest import detail_store, listing_store
 from waypost.plans import catalog, details, listings
 from waypost.plans.pages import page_fields
 from waypost.sources.editions import job_output, read_published
-from waypost.sources.tables import read_tables
+from waypost.sources.tables import BUILD_INPUTS, read_tables
 from waypost.workspace import materialize, output_folder
 
-BUILD_INPUTS = (*LISTING_INPUTS, "geocode_responses")
-
 
 def build_catalog(
     spark: SparkSession,

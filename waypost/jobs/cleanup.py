@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.functions.records import RECORD_FIELDS
 from waypost.jobs.harvest import detail_store
+from waypost.model import RECORD_FIELDS, RECORD_KEYS
 from waypost.plans import details
-from waypost.plans.details import RECORD_KEYS
 from waypost.sources.editions import job_output, publish
 from waypost.sources.line_store import read_lines
 from waypost.sources.tables import read_table

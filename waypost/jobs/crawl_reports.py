@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.times import DAY_SECONDS
-from waypost.jobs.harvest import LISTING_INPUTS
 from waypost.plans import crawl_reports
 from waypost.sources.editions import publish
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import LISTING_INPUTS, read_table, read_tables
 
 
 def detail_fetch_queue(

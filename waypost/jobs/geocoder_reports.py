@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.jobs.geocoding import GEOCODING_INPUTS
 from waypost.plans import geocoder_reports
 from waypost.sources.editions import publish
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
 
 
 def pending_geocode_requests(

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from waypost.functions.records import types_text
 from waypost.functions.times import HOUR_SECONDS
+from waypost.model import RECORD_KEYS
 from waypost.plans import answers, details, places
-from waypost.plans.details import RECORD_KEYS
 from waypost.plans.places import OUTCOME_COLUMNS
 from waypost.sources.editions import Editions, job_output, publish, write_parquet
 from waypost.sources.line_store import read_lines
 from waypost.sources.place_csv import write_place_csv
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
 from waypost.workspace import materialize, run_together
 
-GEOCODING_INPUTS = ("detail_records", "geocode_responses")
-
 
 def publish_outcomes(
     outcomes: DataFrame, output: Editions, as_csv: bool = False, tag: str = ""

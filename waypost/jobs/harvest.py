@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
-from waypost.functions.records import RECORD_FIELDS
 from waypost.functions.times import as_utc
+from waypost.model import RECORD_FIELDS, RECORD_KEYS
 from waypost.plans import details, listings
-from waypost.plans.details import RECORD_KEYS
 from waypost.plans.listings import ENTRY_COLUMNS
 from waypost.plans.pages import page_fields
 from waypost.sources.line_store import LineStore, read_lines
 from waypost.sources.states import read_states
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import LISTING_INPUTS, read_table, read_tables
 from waypost.workspace import materialize, output_folder, run_together
 
-LISTING_INPUTS = ("guide_sites", "state_codes", "crawl_pages")
-
 
 def listing_store(spark: SparkSession, out_dir: str | None, layout: str = "table") -> LineStore:
     """The listing files in an output folder."""

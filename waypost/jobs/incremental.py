@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.times import as_utc
-from waypost.jobs.build import BUILD_INPUTS
-from waypost.operators.ordered import FILE_KEYS
+from waypost.model import FETCH_ORDER, FILE_KEYS, LOOKUP_ORDER
 from waypost.plans import details, incremental
-from waypost.plans.answers import ANSWER_SCHEMA, LOOKUP_ORDER
-from waypost.plans.incremental import (
-    CATALOG_KEYS,
-    CATALOG_SCHEMA,
-    LISTING_SCHEMA,
-    PAGE_SCHEMA,
-    Digest,
-)
-from waypost.plans.pages import FETCH_ORDER
+from waypost.plans.answers import ANSWER_SCHEMA, current_answers
+from waypost.plans.incremental import CATALOG_KEYS, CATALOG_SCHEMA, PAGE_SCHEMA
+from waypost.plans.listings import attach_owners
 from waypost.sources.editions import CHANGES, Edition, Editions
-from waypost.sources.tables import read_tables
+from waypost.sources.tables import BUILD_INPUTS, read_tables
 from waypost.sources.upsert_table import Merge, UpsertTable, newest
 from waypost.workspace import materialize, output_folder, run_together
 
@@ -39,14 +32,16 @@ class IncrementalCatalog:
         self.spark = spark
         self.feed = Editions(spark, f"{root}/feed")
         self.catalog = table("catalog", f"{CATALOG_SCHEMA}, deleted boolean", newest(CATALOG_KEYS))
-        self._listings = table("digest/listings", LISTING_SCHEMA, newest(FILE_KEYS, FETCH_ORDER))
         self._pages = table("digest/pages", PAGE_SCHEMA, newest(["url"], FETCH_ORDER))
         self._answers = table("digest/answers", ANSWER_SCHEMA, newest(["address"], LOOKUP_ORDER))
 
     def update(
         self, sites: DataFrame, states: DataFrame, crawl: DataFrame, lookups: DataFrame
     ) -> DataFrame:
-        """Take in what the append-only logs have gained, however late, and return the changes."""
+        """Take in what the append-only logs have gained, however late, and return the changes.
+
+        A change to ``sites`` or ``states`` alone is no news; it calls for a new folder.
+        """
         previous = self.feed.finished()[-1:]
         reach = materialize(incremental.progress(crawl, lookups))
         if previous:
@@ -57,8 +52,16 @@ class IncrementalCatalog:
             crawl = incremental.on_days(crawl, "fetched_at", fetch_days)
             lookups = incremental.on_days(lookups, "requested_at", lookup_days)
 
-        news = self._remember(incremental.digest(sites, states, crawl, lookups))
-        changes = self._changes(news) if previous else self._first_changes()
+        news = run_together(
+            self.spark,
+            lambda: self._pages.upsert(incremental.page_digest(crawl)),
+            lambda: self._answers.upsert(current_answers(lookups)),
+        )
+        if previous:
+            affected = incremental.affected_listings(sites, states, self._pages.versions(), *news)
+            changes = self._changes_of(materialize(affected))
+        else:
+            changes = self._first_changes(sites, states)
         with self.feed.writing(CHANGES) as edition:
             changes.write.parquet(f"{edition.path}/changes")
             reach.write.parquet(f"{edition.path}/progress")
@@ -69,30 +72,21 @@ class IncrementalCatalog:
         fetch_days = [row.day for row in grown if row.log == "fetches"]
         return fetch_days, [row.day for row in grown if row.log == "lookups"]
 
-    def _remember(self, news: Digest) -> Digest:
-        stored = run_together(
-            self.spark,
-            lambda: self._listings.upsert(news.listings),
-            lambda: self._pages.upsert(news.pages),
-            lambda: self._answers.upsert(news.answers),
-        )
-        return Digest(*stored)
-
-    def _first_changes(self) -> DataFrame:
-        entries = incremental.listed_urls(self._listings.read())
-        records = details.clean_records(details.attach_fields(entries, self._pages.read()))
+    def _first_changes(self, sites: DataFrame, states: DataFrame) -> DataFrame:
+        pages = self._pages.read()
+        entries = incremental.listed_urls(attach_owners(pages, sites, states))
+        records = details.clean_records(details.attach_fields(entries, pages))
         rows = incremental.catalog_rows(records, self._answers.read())
         return incremental.change_feed(self.catalog.read(), rows)
 
-    def _changes(self, news: Digest) -> DataFrame:
-        files = materialize(
-            incremental.affected_files(news, self._listings.versions(), self._pages.versions())
-        )
-        entries = materialize(incremental.listed_urls(self._listings.read(only=files)))
+    def _changes_of(self, listings: DataFrame) -> DataFrame:
+        """Resolve some listings again, reading only their share of each stored table."""
+        current = listings.join(self._pages.read(only=listings.select("url")), "url")
+        entries = materialize(incremental.listed_urls(current).drop("listing_url"))
         pages = self._pages.read(only=entries.select("url"))
         records = materialize(details.clean_records(details.attach_fields(entries, pages)))
         rows = incremental.catalog_rows(records, self._answers.read(only=records.select("address")))
-        return incremental.change_feed(self.catalog.read(only=files), rows)
+        return incremental.change_feed(self.catalog.read(only=listings.select(*FILE_KEYS)), rows)
 
     def _apply(self, edition: Edition) -> DataFrame:
         changes = self.spark.read.parquet(f"{edition.path}/changes")

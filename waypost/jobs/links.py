@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.jobs.harvest import LISTING_INPUTS
 from waypost.plans import links
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import LISTING_INPUTS, read_table, read_tables
 
 
 def follow_redirects(spark: SparkSession, data_dir: str, max_hops: int = 20) -> DataFrame:

@@ -5,9 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.times import as_utc
-from waypost.jobs.geocoding import GEOCODING_INPUTS
 from waypost.plans import free_form, matching
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
 
 
 def match_normalized_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

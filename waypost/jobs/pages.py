@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
-from waypost.functions.records import RECORD_FIELDS
 from waypost.functions.text import or_empty
+from waypost.model import RECORD_FIELDS
 from waypost.plans import pages
 from waypost.sources.editions import publish
 from waypost.sources.tables import read_table

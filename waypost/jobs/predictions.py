@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.times import as_utc
-from waypost.jobs.geocoding import GEOCODING_INPUTS
 from waypost.plans import predictions
 from waypost.plans.predictions import Forecast
 from waypost.sources.editions import Editions, job_output
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
 
 _log = logging.getLogger(__name__)
 

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.text import is_filled
-from waypost.jobs.geocoding import GEOCODING_INPUTS
+from waypost.model import PLACE_ORDER, RECORD_ORDER
 from waypost.plans import published
 from waypost.plans.answers import current_answers
-from waypost.plans.details import RECORD_ORDER
 from waypost.plans.places import found_places
-from waypost.plans.published import MERGED_SCHEMA, PLACE_ORDER
+from waypost.plans.published import MERGED_SCHEMA
 from waypost.sources.editions import job_output, publish
 from waypost.sources.place_csv import read_place_csv, write_place_csv
-from waypost.sources.tables import read_table, read_tables
+from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
 from waypost.sources.upsert_table import UpsertTable, newest
 from waypost.workspace import materialize, output_folder
 

@@ -71,7 +71,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_spread")
 
 
-def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` that agree with some row of ``keys`` in all of its columns.
 
     With few keys this is a scan, so it spares a large table the shuffle of a later join.

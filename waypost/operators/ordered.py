@@ -15,7 +15,6 @@ from waypost.functions.times import HOUR_SECONDS
 from waypost.operators.keyed import hot_keys, lookup
 from waypost.workspace import materialize
 
-FILE_KEYS = ("site_id", "state_code")
 _LINE_BLOCK_BITS = 14
 _BLOCKS_PER_DEGREE = 256
 
@@ -42,9 +41,9 @@ class Ordering:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def file_order() -> Ordering:
-    """The lines of each site and state. Line numbers are unique, so a block has 16,384 at most."""
-    return Ordering(FILE_KEYS, ["line_no"], F.shiftright("line_no", _LINE_BLOCK_BITS), F.lit(True))
+def line_order(keys: Sequence[str]) -> Ordering:
+    """Lines by ``line_no``. Their numbers are unique in a file, so a block has 16,384 at most."""
+    return Ordering(keys, ["line_no"], F.shiftright("line_no", _LINE_BLOCK_BITS), F.lit(True))
 
 
 def time_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:

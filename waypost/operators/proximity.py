@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waypost.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
 from waypost.operators.graphs import connected_components
 from waypost.operators.grid import AXES, CELL, TIE_MARGIN_M, Box, cell_of, cells_touching
-from waypost.operators.keyed import lookup, matching
+from waypost.operators.keyed import lookup, restrict
 from waypost.operators.nearest import nearest
 from waypost.workspace import materialize
 
@@ -98,7 +98,7 @@ def _touching(pairs: DataFrame, members: DataFrame, radius_m: int, crowd: int) -
     crowded_pairs = pairs.where(~few)
     if not crowded_pairs.isEmpty():
         queries = facing.where(~few)
-        wanted = matching(targets, crowded_pairs.select("dst"))
+        wanted = restrict(targets, crowded_pairs.select("dst"))
         hits = nearest(queries, wanted, 1, radius_m, by=["dst"], crowd=crowd)
         close = lookup(queries, hits, ["dst", "lat", "lng"], "left_semi")
         edges = edges.union(close.select("src", "dst"))

@@ -4,14 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions import geocoder
+from waypost.model import LOOKUP_ORDER, PLACE_FIELDS, PLACE_FIELDS_SCHEMA
 from waypost.operators.keyed import latest
 
-LOOKUP_ORDER = ("requested_at", "lookup_id")
-PLACE_FIELDS = ("formatted_address", "lat", "lng", "types", "county", "state")
-PLACE_FIELDS_SCHEMA = (
-    "formatted_address string, lat double, lng double, types array<string>, "
-    "county string, state string"
-)
 ANSWER_SCHEMA = (
     "address string, lookup_id bigint, requested_at timestamp, status string, "
     + PLACE_FIELDS_SCHEMA

@@ -7,10 +7,10 @@ from waypost.functions import markup
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import is_blank, occurrences
 from waypost.functions.times import seconds_later, utc_month
+from waypost.model import FETCH_ORDER, FILE_KEYS
 from waypost.operators.keyed import lookup
-from waypost.operators.ordered import FILE_KEYS, running_total, time_order, with_previous
+from waypost.operators.ordered import running_total, time_order, with_previous
 from waypost.plans import listings, pages
-from waypost.plans.pages import FETCH_ORDER
 from waypost.workspace import materialize
 
 GONE_STATUSES = (404, 410)

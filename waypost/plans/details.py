@@ -5,16 +5,11 @@ from pyspark.sql import functions as F
 
 from waypost.functions import records
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
-from waypost.functions.records import RECORD_FIELDS
 from waypost.functions.text import is_filled, occurrences
+from waypost.model import FILE_KEYS, RECORD_FIELDS, RECORD_KEYS
 from waypost.operators.keyed import latest, lookup
-from waypost.operators.ordered import FILE_KEYS
 from waypost.plans.listings import listing_entries, listings_and_fields, with_entry_urls
 
-RECORD_KEYS = (*FILE_KEYS, "line_no")
-# Which of two records is the later one, wherever they were filed.
-RECORD_ORDER = ("harvested_at", *RECORD_KEYS)
-
 
 def harvest(
     sites: DataFrame, states: DataFrame, crawl: DataFrame, markers: Markers = DEFAULT_MARKERS

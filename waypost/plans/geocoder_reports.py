@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from waypost.functions import geocoder
 from waypost.functions.geo import distance_m
 from waypost.functions.text import is_filled
+from waypost.model import LOOKUP_ORDER, RECORD_KEYS, RECORD_ORDER
 from waypost.operators.ordered import time_order, with_previous
 from waypost.plans import answers
-from waypost.plans.answers import LOOKUP_ORDER
-from waypost.plans.details import RECORD_KEYS, RECORD_ORDER
 from waypost.plans.places import found_places, resolve
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions.geo import distance_m, is_valid_point, map_tile
 from waypost.functions.text import is_filled, name_key
+from waypost.model import PLACE_ORDER
 from waypost.operators import kmeans
 from waypost.operators.graphs import connected_components
 from waypost.operators.keyed import lookup
@@ -12,7 +13,6 @@ from waypost.operators.nearest import nearest
 from waypost.operators.ordered import median_points
 from waypost.operators.proximity import dense_clusters, link_close_points
 from waypost.operators.similarity import similar_keys
-from waypost.plans.published import PLACE_ORDER
 
 _POINT = ("lat", "lng")
 _AREA = ("state", "county")

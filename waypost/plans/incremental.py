@@ -1,49 +1,37 @@
 """Keeping a built catalogue current without parsing old pages and responses again.
 
-Three narrow tables remember what the logs said so far: each listing's entries, each page's fields
-and each address's answer. New log rows update them, and only the listings that an update can
-affect are resolved again and compared with the catalogue.
+Two narrow tables remember what the logs said so far: each page's fields and listing links, and each
+address's answer. New log rows update them, and only the listings that an update can affect are
+resolved again and compared with the catalogue.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.markup import DEFAULT_MARKERS
 from waypost.functions.records import clean_field
 from waypost.functions.times import as_utc, utc_day
-from waypost.operators.keyed import latest, matching
-from waypost.operators.ordered import FILE_KEYS
-from waypost.plans.answers import PLACE_FIELDS, PLACE_FIELDS_SCHEMA, current_answers
-from waypost.plans.listings import listing_pages, numbered_links
-from waypost.plans.pages import FETCH_ORDER, page_fields
+from waypost.model import FILE_KEYS, PLACE_FIELDS, PLACE_FIELDS_SCHEMA, RECORD_KEYS
+from waypost.operators.keyed import latest, restrict
+from waypost.plans.listings import attach_owners, looks_like_listing, numbered_links
+from waypost.plans.pages import fetch_fields, latest_fetch
 from waypost.plans.places import is_place, resolve
 
 CATALOG_KEYS = (*FILE_KEYS, "link")
 CATALOG_VALUES = ("name", *PLACE_FIELDS)
 
-_FETCH = "fetched_at timestamp, fetch_id bigint"
-LISTING_SCHEMA = (
-    f"site_id bigint, state_code string, base_url string, {_FETCH}, "
+PAGE_SCHEMA = (
+    "url string, fetched_at timestamp, fetch_id bigint, name string, address string, "
     "links array<struct<line_no: bigint, path: string>>"
 )
-PAGE_SCHEMA = f"url string, {_FETCH}, name string, address string"
 CATALOG_SCHEMA = (
     f"site_id bigint, state_code string, link string, name string, {PLACE_FIELDS_SCHEMA}"
 )
 
 
-@dataclass(frozen=True)
-class Digest:
-    """What a stretch of the logs says about listings, pages and answers, one row per key."""
-
-    listings: DataFrame
-    pages: DataFrame
-    answers: DataFrame
-
-
 def progress(crawl: DataFrame, lookups: DataFrame) -> DataFrame:
     """How far the logs reach: their rows per day. A late row shows as a change in its day."""
     times = crawl.select(F.lit("fetches").alias("log"), F.col("fetched_at").alias("moment")).union(
@@ -62,29 +50,37 @@ def on_days(log: DataFrame, time_column: str, days: Sequence[date]) -> DataFrame
     return log.where(since & utc_day(time_column).isin(list(days)))
 
 
-def digest(sites: DataFrame, states: DataFrame, crawl: DataFrame, lookups: DataFrame) -> Digest:
-    listings = listing_pages(sites, states, crawl).select(
-        *FILE_KEYS, "base_url", *FETCH_ORDER, numbered_links("html").alias("links")
-    )
-    return Digest(listings, page_fields(crawl), current_answers(lookups))
+def page_digest(crawl: DataFrame) -> DataFrame:
+    """Each URL's current name and address and, if it may be a listing, its entries' ``links``."""
+    links = F.when(looks_like_listing(), numbered_links("html")).alias("links")
+    return latest_fetch(fetch_fields(crawl, DEFAULT_MARKERS, links))
 
 
 def listed_urls(listings: DataFrame) -> DataFrame:
-    """One row per entry of digested ``listings``, with its ``line_no`` and ``url``."""
-    entries = listings.select(*FILE_KEYS, "base_url", F.inline("links"))
-    return entries.select(*FILE_KEYS, "line_no", F.concat("base_url", "path").alias("url"))
-
-
-def affected_files(news: Digest, listings: DataFrame, pages: DataFrame) -> DataFrame:
-    """The sites and states whose places ``news`` may change.
-
-    ``listings`` and ``pages`` may hold outdated rows too, which only widens the answer.
+    """One row per entry of digested ``listings`` that know their owners, with its ``url``."""
+    entries = listings.withColumnRenamed("url", "listing_url").select("*", F.inline("links"))
+    url = F.concat("base_url", "path").alias("url")
+    return entries.select(*RECORD_KEYS, "listing_url", url)
+
+
+def affected_listings(
+    sites: DataFrame,
+    states: DataFrame,
+    pages: DataFrame,
+    new_pages: DataFrame,
+    new_answers: DataFrame,
+) -> DataFrame:
+    """The ``url``, site and state of the listings whose places new pages or answers may change.
+
+    ``pages`` is the whole digest. It may hold outdated rows too, which only widens the result.
     """
     addressed = pages.select("url", clean_field(F.col("address")).alias("address"))
-    reanswered = matching(addressed, news.answers.select("address"))
-    urls = news.pages.select("url").union(reanswered.select("url"))
-    linking = matching(listed_urls(listings), urls)
-    return news.listings.select(*FILE_KEYS).union(linking.select(*FILE_KEYS)).distinct()
+    reanswered = restrict(addressed, new_answers.select("address"))
+    changed = new_pages.select("url").union(reanswered.select("url"))
+    entries = listed_urls(attach_owners(pages.where(looks_like_listing()), sites, states))
+    linking = restrict(entries, changed).select("listing_url")
+    urls = new_pages.where(looks_like_listing()).select("url").union(linking).distinct()
+    return attach_owners(urls, sites, states)
 
 
 def catalog_rows(records: DataFrame, answers: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions import markup
+from waypost.model import FETCH_ORDER, RECORD_KEYS
 from waypost.operators import graphs
 from waypost.operators.keyed import lookup
 from waypost.plans import details, listings
-from waypost.plans.details import RECORD_KEYS
-from waypost.plans.pages import FETCH_ORDER, is_ok, latest_fetch
+from waypost.plans.pages import is_ok, latest_fetch
 from waypost.workspace import materialize
 
 

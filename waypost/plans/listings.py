@@ -6,16 +6,9 @@ from pyspark.sql import functions as F
 from waypost.functions import markup
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import or_empty
+from waypost.model import FETCH_ORDER, FILE_KEYS
 from waypost.operators.keyed import lookup
-from waypost.operators.ordered import FILE_KEYS
-from waypost.plans.pages import (
-    FETCH_ORDER,
-    fetch_fields,
-    fetched_urls,
-    is_ok,
-    latest_fetch,
-    numbered_lines,
-)
+from waypost.plans.pages import fetch_fields, fetched_urls, is_ok, latest_fetch, numbered_lines
 
 # A state's listing lies at the site's base URL, this path, the lower-case code and this ending.
 LISTING_PATH = "/location/"

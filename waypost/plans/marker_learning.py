@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from waypost.functions import markup
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import collapse, is_blank, squeeze
+from waypost.model import FETCH_ORDER
 from waypost.operators.keyed import latest, lookup
 from waypost.plans.listings import looks_like_listing
-from waypost.plans.pages import FETCH_ORDER, is_ok
+from waypost.plans.pages import is_ok
 from waypost.workspace import materialize
 
 _FIELDS = ("name", "address")
@@ -63,10 +64,14 @@ def learned_markers(
     ``examples``: its pages with a known value fetched since the change. A few broken downloads
     therefore do not pass for a redesign.
     """
+
+    def gives_known(text: str) -> Column:
+        return squeeze(_extract(text)) == F.col("known")
+
     examples = states.dropna(subset=["known"])
     votes = (
         _suggestions(examples.where("lost"), markers)
-        .where(squeeze(_extract()) == F.col("known"))
+        .where(F.when(gives_known("line"), gives_known("html")).otherwise(False))
         .groupBy(*_SITE_FIELD, "start_marker", "end_marker")
         .agg(
             F.count_distinct("url").alias("confirmed"),
@@ -115,8 +120,8 @@ def _suggestions(examples: DataFrame, markers: Markers) -> DataFrame:
     )
 
 
-def _extract() -> Column:
-    arguments = F.col("html"), F.col("start_marker"), F.col("end_marker")
+def _extract(text: str) -> Column:
+    arguments = F.col(text), F.col("start_marker"), F.col("end_marker")
     by_name_rule = F.when(F.col("field") == "name", markup.name_between(*arguments))
     return by_name_rule.otherwise(markup.address_between(*arguments))
 
@@ -126,7 +131,7 @@ def recovered_fields(states: DataFrame, learned: DataFrame) -> DataFrame:
     is_new = ~squeeze(F.col("value")).eqNullSafe(F.col("known"))
     return (
         lookup(states.where("lost"), learned, _SITE_FIELD, "inner")
-        .withColumn("value", _extract())
+        .withColumn("value", _extract("html"))
         .where(~is_blank("value"))
         .select("url", *_SITE_FIELD, "value", is_new.alias("is_new"))
     )

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from waypost.functions import geocoder
 from waypost.functions.text import address_key, digits, is_filled
-from waypost.operators.keyed import latest, lookup, matching
+from waypost.model import LOOKUP_ORDER, RECORD_KEYS
+from waypost.operators.keyed import latest, lookup, restrict
 from waypost.operators.ordered import median_points
 from waypost.operators.similarity import within_edits
-from waypost.plans.answers import LOOKUP_ORDER, resolved_answers
-from waypost.plans.details import RECORD_KEYS
+from waypost.plans.answers import resolved_answers
 from waypost.plans.geocoder_reports import address_demand
 from waypost.workspace import materialize
 
@@ -49,7 +49,7 @@ def misspelt_matches(records: DataFrame, lookups: DataFrame, max_edits: int) ->
     unasked = materialize(unasked_addresses(records, lookups).withColumn("digits", numbers))
     known = materialize(_answers_by_key(lookups).withColumn("digits", numbers))
     queries = unasked.select("digits", "key").distinct()
-    relevant = matching(known, queries.select("digits"))
+    relevant = restrict(known, queries.select("digits"))
     pairs = within_edits(queries, relevant, ["digits"], max_edits).drop("digits")
     options = lookup(pairs, known.withColumnRenamed("key", "match"), ["match"], "inner")
     best = latest(options, ["key"], [-F.col("edits"), *LOOKUP_ORDER])

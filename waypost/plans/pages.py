@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from waypost.functions import markup
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import or_empty
+from waypost.model import FETCH_ORDER
 from waypost.operators.keyed import latest
 
 HTTP_OK = 200
-FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
 def is_ok() -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from waypost.functions import geocoder
 from waypost.functions.text import is_filled, or_empty
 from waypost.functions.times import DAY_SECONDS, seconds_later
+from waypost.model import FILE_KEYS, PLACE_FIELDS, RECORD_KEYS
 from waypost.operators.keyed import lookup
-from waypost.operators.ordered import file_order, last_seen, number_rows, time_order
-from waypost.plans.answers import PLACE_FIELDS, is_resolved, read_responses, resolved_answers
-from waypost.plans.details import RECORD_KEYS
+from waypost.operators.ordered import last_seen, line_order, number_rows, time_order
+from waypost.plans.answers import is_resolved, read_responses, resolved_answers
 from waypost.workspace import materialize
 
 PLACE_COLUMNS = (*RECORD_KEYS, "name", *PLACE_FIELDS, "link")
@@ -80,7 +80,7 @@ def _with_area_sources(answered: DataFrame) -> DataFrame:
         )
         for area in _AREAS
     }
-    return last_seen(materialize(answered), file_order(), sources)
+    return last_seen(materialize(answered), line_order(FILE_KEYS), sources)
 
 
 def places(outcomes: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def places(outcomes: DataFrame) -> DataFrame:
 def rejects(outcomes: DataFrame) -> DataFrame:
     """The other rows of `resolve`, each with its position among all records of its file."""
     reasons = outcomes.select(*RECORD_KEYS, "address", F.col("outcome").alias("reason"))
-    numbered = number_rows(reasons, file_order(), "record_no")
+    numbered = number_rows(reasons, line_order(FILE_KEYS), "record_no")
     failed = numbered.where(F.col("reason") != "place")
     return failed.select(*RECORD_KEYS, "record_no", "address", "reason")
 

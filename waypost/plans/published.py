@@ -6,12 +6,10 @@ from pyspark.sql import functions as F
 from waypost.functions.display import display_name
 from waypost.functions.geo import is_valid_point
 from waypost.functions.text import is_blank, is_filled, or_empty
+from waypost.model import FILE_KEYS, PLACE_FIELDS, PLACE_FIELDS_SCHEMA, PLACE_ORDER
 from waypost.operators.keyed import latest, lookup, rollup, top_rows
-from waypost.operators.ordered import FILE_KEYS
-from waypost.plans.answers import PLACE_FIELDS, PLACE_FIELDS_SCHEMA
 from waypost.workspace import materialize
 
-PLACE_ORDER = ("published_at", "place_id")
 MERGED_VALUES = (*FILE_KEYS, "name", *PLACE_FIELDS, "as_of")
 MERGED_SCHEMA = (
     "link string, site_id bigint, state_code string, name string, "

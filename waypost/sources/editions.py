@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.sources.storage import Location, MissingInputError
+from waypost.storage import Location, MissingInputError
 from waypost.workspace import output_folder
 
 FULL = "full"

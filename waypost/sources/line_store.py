@@ -17,10 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypost.model import FILE_KEYS
 from waypost.operators.keyed import lookup
-from waypost.operators.ordered import FILE_KEYS, file_order, number_rows
+from waypost.operators.ordered import line_order, number_rows
 from waypost.sources.editions import CHANGES, FULL, Edition, Editions
-from waypost.sources.storage import Location
 from waypost.sources.tables import SCHEMAS, read_checked, read_table
 from waypost.sources.text_files import (
     DETAILS_SUFFIX,
@@ -33,6 +33,7 @@ from waypost.sources.text_files import (
     sort_for_writing,
     write_text,
 )
+from waypost.storage import Location
 
 LINE_COLUMNS = (*FILE_KEYS, "line_no", "line")
 _REPLACEMENT = "replacement"
@@ -153,7 +154,7 @@ class LineStore:
 
         Returns them with their number in the store; the one they came with is in ``source_no``.
         """
-        ranked = number_rows(lines, file_order(), "rank")
+        ranked = number_rows(lines, line_order(FILE_KEYS), "rank")
         ends = self.read().groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_no"))
         appended = lookup(ranked, ends, FILE_KEYS).select(
             *FILE_KEYS,

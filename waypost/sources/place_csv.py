@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.records import types_text
-from waypost.sources.storage import Location
 from waypost.sources.text_files import folder_value, number_scanned_rows, write_text
+from waypost.storage import Location
 
 CSV_COLUMNS = {
     "name": "string",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.sources.storage import Location
+from waypost.storage import Location
 
 # Postal codes of the 50 US states, DC, Puerto Rico and the Virgin Islands, in order of name.
 US_STATE_CODES = """

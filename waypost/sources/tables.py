@@ -1,11 +1,14 @@
 """The input tables and their declared schemas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from waypost.sources.editions import Editions
-from waypost.sources.storage import Location
+from waypost.storage import Location
+from waypost.workspace import run_together
 
 SCHEMAS = {
     "state_codes": "state_code string, state_no int, state_name string",
@@ -30,6 +33,9 @@ SCHEMAS = {
         "state string, link string, published_at timestamp"
     ),
 }
+LISTING_INPUTS = ("guide_sites", "state_codes", "crawl_pages")
+GEOCODING_INPUTS = ("detail_records", "geocode_responses")
+BUILD_INPUTS = (*LISTING_INPUTS, "geocode_responses")
 
 
 class SchemaError(ValueError):
@@ -52,7 +58,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, so that all are checked before a job writes anything."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:

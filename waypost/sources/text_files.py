@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waypost.sources.storage import Location
+from waypost.storage import Location
 from waypost.workspace import materialize
 
 DETAILS_SUFFIX = "_details.txt"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from waypost.operators.keyed import latest, matching
+from waypost.operators.keyed import latest, restrict
 from waypost.sources.editions import CHANGES, FULL, Edition, Editions
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -57,7 +57,7 @@ class UpsertTable:
         live = self.editions.live()
         rows = self.editions.scan(live, self._schema)
         if only is not None:
-            rows = matching(rows, only)
+            rows = restrict(rows, only)
         if any(edition.kind != FULL for edition in live):
             rows = self._merge(rows)
         return rows.select(*self._columns)

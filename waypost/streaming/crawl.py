@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.records import clean_field, clean_name
 from waypost.functions.times import seconds_later
+from waypost.model import FETCH_ORDER
 from waypost.plans import listings, pages
-from waypost.plans.pages import FETCH_ORDER
 from waypost.sources.tables import read_tables
 from waypost.sources.upsert_table import newest
 from waypost.streaming.ledger import Ledger

@@ -6,17 +6,10 @@ from pyspark.sql import functions as F
 from waypost.functions.geocoder import SERVICE_FAILURES, STATUSES
 from waypost.functions.text import is_filled
 from waypost.functions.times import utc_hour
-from waypost.operators.keyed import latest, matching
+from waypost.model import LOOKUP_ORDER, PLACE_FIELDS, PLACE_FIELDS_SCHEMA, RECORD_ORDER
+from waypost.operators.keyed import latest, restrict
 from waypost.plans import details, places
-from waypost.plans.answers import (
-    ANSWER_SCHEMA,
-    LOOKUP_ORDER,
-    PLACE_FIELDS,
-    PLACE_FIELDS_SCHEMA,
-    current_answers,
-    read_responses,
-)
-from waypost.plans.details import RECORD_ORDER
+from waypost.plans.answers import ANSWER_SCHEMA, current_answers, read_responses
 from waypost.plans.places import OUTCOME_COLUMNS
 from waypost.sources.editions import CHANGES, Editions
 from waypost.sources.tables import read_table
@@ -49,7 +42,7 @@ def stream_resolve_lines(
     found, rejected = (Editions(spark, f"{job.root}/{name}") for name in ("places", "rejects"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        needed = matching(answers, batch.select("address"))
+        needed = restrict(answers, batch.select("address"))
         with cached(places.resolve(batch, needed).select(*OUTCOME_COLUMNS)) as outcomes:
             for output, wanted in ((found, places.is_place()), (rejected, ~places.is_place())):
                 if not output.tagged(tag):
@@ -83,7 +76,7 @@ def stream_live_catalog(
         is_lookup = F.col("lookup_id").isNotNull()
         news = answers.upsert(current_answers(batch.where(is_lookup).select(*lookups.columns)), tag)
         stored = catalog.versions().withColumnRenamed("link", "url").select(*records.columns)
-        revised = matching(stored, news.select("address"))
+        revised = restrict(stored, news.select("address"))
         arrived = batch.where(~is_lookup).select(*records.columns)
         with cached(latest(arrived.unionByName(revised), ["url"], RECORD_ORDER)) as touched:
             known = answers.read(only=touched.select("address"))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.operators.keyed import matching
+from waypost.operators.keyed import restrict
 from waypost.streaming.runner import StreamJob
 from waypost.workspace import cached
 
@@ -29,7 +29,7 @@ class Ledger:
         with cached(batch):
             earliest = batch.agg(F.min(self._time)).scalar()
             recent = self._seen.versions().where(F.col(self._time) >= earliest)
-            repeats = matching(recent, batch.select(self._id))
+            repeats = restrict(recent, batch.select(self._id))
             unseen = batch.dropDuplicates([self._id]).join(repeats, self._id, "left_anti")
             with cached(unseen) as fresh:
                 yield fresh

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources.editions import Editions
-from waypost.sources.storage import Location
 from waypost.sources.tables import read_table, table_path
 from waypost.sources.upsert_table import Merge, UpsertTable
+from waypost.storage import Location
 from waypost.workspace import output_folder
 
 _BACKLOG_BATCHES = 3

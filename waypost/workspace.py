@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.sources.storage import Location
+from waypost.storage import Location
 
 
 def shared_folder(spark: SparkSession) -> str:
