@@ -15,6 +15,12 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny tasks: small memory pages, and the quick compiler only.
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
