@@ -1,12 +1,13 @@
 """Outputs that change in one step.
 
 An output is a folder of numbered editions. Each write fills a new ``edition=N`` folder and then
-drops a marker file into it; readers ignore folders without one. A job that stops at any point
-therefore leaves the old content or the new, never a mix, and it may read the output that it is
-replacing. Nothing is ever deleted here: `Editions.superseded` tells a retention job what may go.
-An output has one writer at a time.
+adds a marker for it to the folder ``_FINISHED``; readers ignore editions without one. A job that
+stops at any point therefore leaves the old content or the new, never a mix, and it may read the
+output that it is replacing. Nothing is ever deleted here: `Editions.superseded` tells a retention
+job what may go. An output has one writer at a time.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,7 +19,10 @@ from waypost.workspace import output_folder
 
 FULL = "full"
 CHANGES = "changes"
-_MARKER = "_FINISHED"
+_MARKERS = "_FINISHED"
+_PREFIX = "edition="
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -41,13 +45,14 @@ class Editions:
         self.spark = spark
         self.root = root.rstrip("/")
         self._folder = Location(spark, self.root)
+        self._markers = Location(spark, f"{self.root}/{_MARKERS}")
 
     def finished(self) -> list[Edition]:
-        """All completely written editions, oldest first."""
+        """All completely written editions, oldest first. No folder of data is listed."""
         editions = []
-        for match in self._folder.glob(f"edition=*/{_MARKER}.*"):
-            folder, marker = match.split("/")
-            kind, _, tag = marker.removeprefix(f"{_MARKER}.").partition(".")
+        for marker in self._markers.names(_PREFIX):
+            folder, _, description = marker.partition(".")
+            kind, _, tag = description.partition(".")
             editions.append(Edition(_number(folder), f"{self.root}/{folder}", kind, tag))
         return sorted(editions, key=lambda edition: edition.number)
 
@@ -69,16 +74,18 @@ class Editions:
     def superseded(self) -> list[str]:
         """Folders older than the current content, including those that a stop left unfinished."""
         start = min((edition.number for edition in self.live()), default=0)
-        return [f"{self.root}/{f}" for f in self._folder.glob("edition=*") if _number(f) < start]
+        return [f"{self.root}/{f}" for f in self._folder.names(_PREFIX) if _number(f) < start]
 
     @contextmanager
     def writing(self, kind: str = FULL, tag: str = "") -> Iterator[Edition]:
         """Yield a new edition to fill; it becomes visible when the block ends without error."""
-        number = max(map(_number, self._folder.glob("edition=*")), default=0) + 1
-        edition = Edition(number, f"{self.root}/edition={number:08d}", kind, tag)
+        number = max(map(_number, self._folder.names(_PREFIX)), default=0) + 1
+        folder = f"{_PREFIX}{number:08d}"
+        edition = Edition(number, f"{self.root}/{folder}", kind, tag)
         yield edition
-        marker = ".".join(filter(None, (_MARKER, kind, tag)))
-        Location(self.spark, f"{edition.path}/{marker}").touch()
+        marker = ".".join(filter(None, (folder, kind, tag)))
+        Location(self.spark, f"{self._markers.path}/{marker}").touch()
+        _log.info("published %s", edition.path)
 
     def scan(
         self, editions: Sequence[Edition], schema: str, source: str = "parquet", **options: str
@@ -92,7 +99,7 @@ class Editions:
 
 
 def _number(folder: str) -> int:
-    return int(folder.removeprefix("edition="))
+    return int(folder.removeprefix(_PREFIX))
 
 
 def job_output(spark: SparkSession, out_dir: str | None, name: str) -> Editions:
@@ -106,7 +113,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -
         rows.write.parquet(path)
         return
     rows.hint("rebalance", partition_by).write.parquet(path, partitionBy=partition_by)
-    if not Location(rows.sparkSession, path).glob(f"{partition_by}=*"):
+    if not Location(rows.sparkSession, path).names(f"{partition_by}="):
         # Without rows there is no file either, and readers could not tell the columns.
         rows.limit(0).write.parquet(path, mode="append")
 

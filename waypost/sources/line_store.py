@@ -62,7 +62,7 @@ class _PackedLayout:
 
     def scan(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
         # Without any state's folder, the text reader would reject the partition columns.
-        filled = [e for e in editions if Location(output.spark, e.path).glob("state_code=*")]
+        filled = [e for e in editions if Location(output.spark, e.path).names("state_code=")]
         text = output.scan(filled, "value string, state_code string", "text", lineSep="\n")
         parts = F.split("value", "\t", 3)
         return text.withColumns(
@@ -101,7 +101,7 @@ class LineStore:
     def __init__(self, spark: SparkSession, root: str, layout: str = "table", column: str = "line"):
         if layout not in LAYOUTS:
             raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}, not {layout!r}")
-        recorded = Location(spark, root).glob(f"{_LAYOUT_MARKER}*")
+        recorded = Location(spark, root).names(_LAYOUT_MARKER)
         self.spark = spark
         self.editions = Editions(spark, root)
         self.layout = recorded[0].removeprefix(_LAYOUT_MARKER) if recorded else layout
@@ -184,6 +184,6 @@ def read_lines(spark: SparkSession, data_dir: str, table: str, path: str | None)
         return read_table(spark, data_dir, table)
     if path.rstrip("/").endswith(".parquet"):
         return read_checked(spark, path, SCHEMAS[table])
-    if Location(spark, path).glob(f"{_LAYOUT_MARKER}*"):
+    if Location(spark, path).names(_LAYOUT_MARKER):
         return LineStore(spark, path, column=column).read().drop("edition")
     return read_state_lines(spark, path, suffix).withColumnRenamed("line", column)

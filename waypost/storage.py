@@ -12,8 +12,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_type(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -27,11 +27,16 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """List the paths that match ``pattern``, relative to this folder and in name order."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._path_type(self._path, pattern)) or []
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that start with ``prefix``; none if it is no folder."""
+        if not self.is_folder():
+            return []
+        # Joined in the JVM, the listing crosses over in one call instead of several per entry.
+        entries = self._files.listStatus(self._path)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.split("\n"))
+        return sorted(name for name in names if name and name.startswith(prefix))
 
     def touch(self) -> None:
         """Create an empty file, failing if the path is taken."""
