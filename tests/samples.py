@@ -106,5 +106,7 @@ def deliver(folder, **tables):
     for name, rows in tables.items():
         target = Path(table_path(str(folder), name))
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], rows), target / f"{uuid4().hex}.parquet")
+        # Readers skip hidden names, so a running stream never sees half a file.
+        pq.write_table(_arrow(SCHEMAS[name], rows), target / ".arriving")
+        (target / ".arriving").rename(target / f"{uuid4().hex}.parquet")
     return str(folder)

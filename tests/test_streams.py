@@ -1,12 +1,14 @@
 """Arrival order, batch boundaries, stops and restarts change no stream's result."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_definition, rows
-from tests.samples import at, candidate, deliver, response
+from tests.samples import at, candidate, deliver, detail, response
 from waypost.streaming import crawl, geocoding
 from waypost.streaming.runner import StreamJob
 
@@ -78,3 +80,25 @@ def test_later_answers_complete_and_withdraw_a_stored_place(spark, tmp_path, out
     assert outcome_after((2, "a", at(2), response(candidate()))) == [("place", 32.5)]
     assert outcome_after((1, "a", at(1), "[]"), (3, "a", at(3), None)) == [("place", 32.5)]
     assert outcome_after((4, "a", at(4), "[]")) == [("not_found", None)]
+
+
+def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path, out_dir):
+    def download(day, name):
+        fetch = (day, 1, "u", at(day), 200, None, detail(name, "1 Main St"))
+        return deliver(tmp_path / "in", crawl_pages=[fetch])
+
+    data_dir = download(1, "Egg")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(crawl.stream_page_records, spark, data_dir, out_dir, poll_seconds=1)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            download(2, "Giant Egg")
+            while sum(batch.numInputRows for batch in query.recentProgress) < 2:
+                query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    assert rows(running.result(), "url", "name") == [("u", "Giant Egg")]

@@ -3,5 +3,5 @@
 No row may be dropped for being late, so there are no watermarks: the output tables are the state,
 and every batch is merged into them exactly once. The jobs have the signature of `waypost.jobs`.
 Each takes in the files that are there and returns; run it again with the same ``out_dir`` to take
-in the files that have arrived since.
+in the files that have arrived since. With ``poll_seconds`` it keeps running instead.
 """

@@ -29,12 +29,13 @@ def stream_page_records(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     markers: Markers = DEFAULT_MARKERS,
 ) -> DataFrame:
     """Keep a table of each page's cleaned name and address current as downloads arrive."""
-    job = StreamJob(spark, out_dir, "page_records")
+    job = StreamJob(spark, out_dir, "page_records", files_per_batch, poll_seconds)
     records = job.table("records", _RECORD_SCHEMA, newest(["url"], FETCH_ORDER))
-    fields = pages.fetch_fields(job.source(data_dir, "crawl_pages", files_per_batch), markers)
+    fields = pages.fetch_fields(job.source(data_dir, "crawl_pages"), markers)
     cleaned = fields.withColumns(
         {"name": clean_name(F.col("name")), "address": clean_field(F.col("address"))}
     )
@@ -47,13 +48,14 @@ def stream_new_attractions(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     markers: Markers = DEFAULT_MARKERS,
 ) -> DataFrame:
     """Register each listed URL once, with its first sighting and the time of its last."""
     sites, states = read_tables(spark, data_dir, "guide_sites", "state_codes")
-    job = StreamJob(spark, out_dir, "new_attractions")
+    job = StreamJob(spark, out_dir, "new_attractions", files_per_batch, poll_seconds)
     register = job.table("register", _REGISTER_SCHEMA, _merge_sightings)
-    crawl = job.source(data_dir, "crawl_pages", files_per_batch)
+    crawl = job.source(data_dir, "crawl_pages")
     snapshots = listings.listing_fetches(crawl).select(
         "url", *FETCH_ORDER, listings.distinct_links("html", markers).alias("paths")
     )
@@ -81,13 +83,14 @@ def stream_crawl_runs(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
     gap_minutes: int = 30,
 ) -> DataFrame:
     """Track each site's crawl runs: when they ran, how many downloads failed, where they stopped.
 
     A pause of over ``gap_minutes`` ends a run. Late downloads extend stored runs or unite them.
     """
-    job = StreamJob(spark, out_dir, "crawl_runs")
+    job = StreamJob(spark, out_dir, "crawl_runs", files_per_batch, poll_seconds)
     runs = job.table("runs", _RUN_SCHEMA, newest(["site_id", "started_at"]))
     ledger = Ledger(job, "fetch_id", "fetched_at")
     gap_seconds = gap_minutes * 60
@@ -97,7 +100,7 @@ def stream_crawl_runs(
             stored = runs.read(only=fetches.select("site_id")).drop("deleted")
             runs.upsert(_run_changes(stored, _short_runs(fetches, gap_seconds), gap_seconds), tag)
 
-    crawl = job.source(data_dir, "crawl_pages", files_per_batch)
+    crawl = job.source(data_dir, "crawl_pages")
     job.run(crawl.drop("html", "redirect_to"), handle)
     return runs.read().drop("last_id", "deleted")
 

@@ -30,14 +30,15 @@ def stream_resolve_lines(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Clean and geocode raw detail lines as they arrive, appending to ``places`` and ``rejects``.
 
     Lines are resolved against the geocoder log as it is when the job starts. Returns both tables.
     """
     lookups = read_table(spark, data_dir, "geocode_responses")
-    job = StreamJob(spark, out_dir, "resolved_lines")
-    lines = job.source(data_dir, "detail_lines", files_per_batch)
+    job = StreamJob(spark, out_dir, "resolved_lines", files_per_batch, poll_seconds)
+    lines = job.source(data_dir, "detail_lines")
     answers = materialize(current_answers(lookups).select("address", "status", *PLACE_FIELDS))
     found, rejected = (Editions(spark, f"{job.root}/{name}") for name in ("places", "rejects"))
 
@@ -59,18 +60,19 @@ def stream_live_catalog(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Maintain the catalogue from the streams of records and of lookups, one row per link.
 
     A batch resolves its own records and resolves again the stored ones whose address it answers.
     """
-    job = StreamJob(spark, out_dir, "live_catalog")
+    job = StreamJob(spark, out_dir, "live_catalog", files_per_batch, poll_seconds)
     answers = job.table("answers", ANSWER_SCHEMA, newest(["address"], LOOKUP_ORDER))
     catalog = job.table(
         "catalog", f"{_OUTCOME_SCHEMA}, harvested_at timestamp", newest(["link"], RECORD_ORDER)
     )
-    records = job.source(data_dir, "detail_records", files_per_batch).where(is_filled("url"))
-    lookups = job.source(data_dir, "geocode_responses", files_per_batch)
+    records = job.source(data_dir, "detail_records").where(is_filled("url"))
+    lookups = job.source(data_dir, "geocode_responses")
 
     def handle(batch: DataFrame, tag: str) -> None:
         is_lookup = F.col("lookup_id").isNotNull()
@@ -91,9 +93,10 @@ def stream_geocoder_health(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Count geocoder outcomes per hour, telling outages from addresses that are not found."""
-    job = StreamJob(spark, out_dir, "geocoder_health")
+    job = StreamJob(spark, out_dir, "geocoder_health", files_per_batch, poll_seconds)
     hours = job.table("hours", _HEALTH_SCHEMA, _add_counts)
     ledger = Ledger(job, "lookup_id", "requested_at")
 
@@ -103,7 +106,7 @@ def stream_geocoder_health(
             by_hour = calls.groupBy(utc_hour("requested_at").alias("hour_start"))
             hours.upsert(by_hour.agg(*counts), tag)
 
-    calls = read_responses(job.source(data_dir, "geocode_responses", files_per_batch))
+    calls = read_responses(job.source(data_dir, "geocode_responses"))
     job.run(calls.select("lookup_id", "requested_at", "status"), handle)
     total = sum(F.col(status) for status in STATUSES)
     outage = (sum(F.col(status) for status in SERVICE_FAILURES) * 2 > total).alias("outage")

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources.editions import Editions
-from waypost.sources.tables import read_table, table_path
+from waypost.sources.tables import SCHEMAS, read_table, table_path
 from waypost.sources.upsert_table import Merge, UpsertTable
 from waypost.storage import Location
 from waypost.workspace import output_folder
@@ -22,27 +22,43 @@ _BATCH_SETTINGS = {
 
 
 class StreamJob:
-    """The folder of one streaming job, which holds its tables and its progress."""
+    """One streaming job: the folder that holds its tables and its progress, and its pace.
 
-    def __init__(self, spark: SparkSession, out_dir: str | None, name: str):
+    With ``poll_seconds`` it looks for new files that often until its query is stopped. Without,
+    it takes in the files that are there and ends.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str | None,
+        name: str,
+        files_per_batch: int | None = None,
+        poll_seconds: int | None = None,
+    ):
         self.spark = spark
         self.root = f"{output_folder(spark, out_dir)}/{name}"
+        self._files_per_batch = files_per_batch
+        self._poll_seconds = poll_seconds
 
     def table(self, name: str, schema: str, merge: Merge) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.root}/{name}", schema, merge)
 
-    def source(self, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the files of an input table. By default a backlog makes three or more batches."""
+    def source(self, data_dir: str, name: str) -> DataFrame:
+        """Stream the files of an input table under its declared schema."""
         table = read_table(self.spark, data_dir, name)
         folder = table_path(data_dir, name)
         if not Location(self.spark, folder).is_folder():
             folder = self._split(table, name)
-            table = self.spark.read.schema(table.schema).parquet(folder)
-        if files_per_batch is None:
-            share = math.ceil(len(table.inputFiles()) / _BACKLOG_BATCHES)
-            files_per_batch = min(share, _MAX_FILES_PER_BATCH)
-        reader = self.spark.readStream.schema(table.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+            table = self.spark.read.schema(SCHEMAS[name]).parquet(folder)
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        return reader.option("maxFilesPerTrigger", self._batch_size(table)).parquet(folder)
+
+    def _batch_size(self, table: DataFrame) -> int:
+        """By default a backlog makes three or more batches, so a stop loses a third at most."""
+        if self._files_per_batch or self._poll_seconds:
+            return self._files_per_batch or _MAX_FILES_PER_BATCH
+        return min(math.ceil(len(table.inputFiles()) / _BACKLOG_BATCHES), _MAX_FILES_PER_BATCH)
 
     def _split(self, table: DataFrame, name: str) -> str:
         """Copy a single-file table into several files, once: a stream takes whole files."""
@@ -61,10 +77,9 @@ class StreamJob:
                 batch.sparkSession.conf.set(key, value)
             handle(batch, f"batch-{number}")
 
-        query = (
-            stream.writeStream.foreachBatch(run_batch)
-            .option("checkpointLocation", f"{self.root}/progress")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        writer = stream.writeStream.foreachBatch(run_batch)
+        if self._poll_seconds:
+            writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        writer.start(checkpointLocation=f"{self.root}/progress").awaitTermination()
