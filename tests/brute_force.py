@@ -31,6 +31,15 @@ def components(edges):
     return {node: root(node) for node in parent}
 
 
+def depths(edges, starts):
+    """Map every node that directed ``edges`` reach from ``starts`` to its fewest hops."""
+    found, frontier = {}, set(starts)
+    while frontier:
+        found |= dict.fromkeys(frontier, max(found.values(), default=-1) + 1)
+        frontier = {dst for src, dst in edges if src in frontier} - set(found)
+    return found
+
+
 def edit_distance(first, second):
     costs = list(range(len(second) + 1))
     for done, letter in enumerate(first, 1):

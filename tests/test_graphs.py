@@ -34,14 +34,26 @@ def test_components_of_a_long_chain_a_star_and_scraps_take_few_passes(spark, mon
     assert len(passes) < 20
 
 
-def test_hop_counts_follow_edges_one_way_to_any_depth(spark):
+@pytest.mark.parametrize("task_edges", [0, 1_000])
+def test_hop_counts_follow_edges_one_way_to_any_depth(spark, task_edges):
     edges = [*random_edges(150, 220), (3, 1_000), *pairwise(range(1_000, 1_013))]
-    depths, frontier = {}, {0, 3, 777}
-    while frontier:
-        depths |= dict.fromkeys(frontier, max(depths.values(), default=-1) + 1)
-        frontier = {dst for src, dst in edges if src in frontier} - set(depths)
     starts = frame(spark, "node bigint", [(0,), (3,), (3,), (777,)])
-    assert rows(graphs.hop_counts(edge_table(spark, edges), starts)) == sorted(depths.items())
+    found = graphs.hop_counts(edge_table(spark, edges), starts, task_edges)
+    assert rows(found) == sorted(brute_force.depths(edges, {0, 3, 777}).items())
+
+
+def test_trails_of_hundreds_of_hops_take_few_passes(spark, monkeypatch):
+    trails = {start: range(start, start + 300) for start in (1_000, 2_000, 3_000)}
+    edges = [step for trail in trails.values() for step in pairwise(trail)]
+    edges += [(after, before) for before, after in pairwise(trails[3_000])]
+    # This piece is too large for a task until the passes have got beyond its hub.
+    edges += [*pairwise(range(19)), *((18, leaf) for leaf in range(100, 900))]
+    passes, next_hops = [], graphs._next_hops
+    monkeypatch.setattr(graphs, "_next_hops", lambda *given: passes.append(1) or next_hops(*given))
+    starts = frame(spark, "node bigint", [(start,) for start in (0, *trails)])
+    found = graphs.hop_counts(edge_table(spark, edges), starts, task_edges=700)
+    assert rows(found) == sorted(brute_force.depths(edges, {0, *trails}).items())
+    assert len(passes) == 5
 
 
 @pytest.mark.parametrize("edges", [random_edges(30, 45), []])

@@ -3,8 +3,11 @@
 Each pass ends in a stored table, so plans stay small and a lost executor costs one pass at most.
 """
 
+from collections import defaultdict, deque
 from functools import reduce
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from waypost.operators.keyed import lookup
 from waypost.workspace import cached, materialize
 
 _HOPS_PER_PASS = 4
+_PASSES_BEFORE_SPLITTING = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,28 +55,75 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
+def hop_counts(edges: DataFrame, starts: DataFrame, task_edges: int = 500_000) -> DataFrame:
     """``node, depth`` for every node that directed edges reach from a ``node`` of ``starts``.
 
-    A breadth-first search that takes several steps per pass and then drops the edges that lead to
-    nodes already reached.
+    A breadth-first search that takes several hops per pass and then drops the edges that lead to
+    nodes already reached. What is left after a few passes are long, thin trails, which would cost
+    a pass for every few nodes. So each connected piece of that remainder is finished by a single
+    task, provided that it has at most ``task_edges`` edges; larger pieces stay in the passes.
     """
-    depth = 0
-    reached = [materialize(starts.select("node", F.lit(depth).alias("depth")).distinct())]
-    while not (frontier := reached[-1].where(F.col("depth") == depth)).isEmpty():
-        known = reached[-1].select(F.col("node").alias("dst"))
-        edges = materialize(lookup(edges, known, ["dst"], "left_anti"))
-        levels = []
-        for _ in range(_HOPS_PER_PASS):
-            depth += 1
-            onward = lookup(edges, frontier.select("node").toDF("src"), ["src"], "left_semi")
-            frontier = onward.select(F.col("dst").alias("node")).distinct()
-            levels.append(frontier.withColumn("depth", F.lit(depth)))
-        found = reduce(DataFrame.union, levels).groupBy("node").agg(F.min("depth").alias("depth"))
-        reached.append(materialize(found))
+    found = frontier = materialize(starts.select("node", F.lit(0).alias("depth")).distinct())
+    reached = [found]
+    for passes in count():
+        if frontier.isEmpty():
+            break
+        edges = materialize(lookup(edges, found.select("node").toDF("dst"), ["dst"], "left_anti"))
+        if passes and edges.count() <= task_edges:
+            reached.append(_search_pieces(edges.withColumn("piece", F.lit(0)), frontier))
+            break
+        # Finding the pieces takes passes of its own, so it is tried ever more rarely.
+        if passes >= _PASSES_BEFORE_SPLITTING and passes.bit_count() == 1:
+            pieces = _with_pieces(edges)
+            reached.append(_search_pieces(pieces.where(F.col("size") <= task_edges), frontier))
+            edges = pieces.where(F.col("size") > task_edges).select("src", "dst")
+        found = materialize(_next_hops(edges, frontier, passes * _HOPS_PER_PASS))
+        frontier = found.where(F.col("depth") == (passes + 1) * _HOPS_PER_PASS)
+        reached.append(found)
     return reduce(DataFrame.union, reached)
 
 
+def _next_hops(edges: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
+    """``node, depth`` of what lies within one pass of a ``frontier`` at ``depth``."""
+    levels = []
+    for hops in range(1, _HOPS_PER_PASS + 1):
+        onward = lookup(edges, frontier.select("node").toDF("src"), ["src"], "left_semi")
+        frontier = onward.select(F.col("dst").alias("node")).distinct()
+        levels.append(frontier.withColumn("depth", F.lit(depth + hops)))
+    return reduce(DataFrame.union, levels).groupBy("node").agg(F.min("depth").alias("depth"))
+
+
+def _with_pieces(edges: DataFrame) -> DataFrame:
+    """Add each edge's connected ``piece`` and that piece's ``size`` in edges."""
+    labelled = lookup(edges, connected_components(edges).toDF("src", "piece"), ["src"], "inner")
+    sizes = labelled.groupBy("piece").agg(F.count("*").alias("size"))
+    return materialize(lookup(labelled, sizes, ["piece"]))
+
+
+def _search_pieces(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """``node, depth`` of all that lies beyond the ``frontier``, with one task per ``piece``."""
+
+    def search(piece: pa.Table) -> pa.Table:
+        onward, starts, depths = defaultdict(list), {}, {}
+        for src, dst, depth in zip(*(piece[name].to_pylist() for name in ("src", "dst", "depth"))):
+            onward[src].append(dst)
+            if depth is not None:
+                starts[src] = depth
+        queue = deque(starts.items())
+        while queue:
+            src, depth = queue.popleft()
+            for dst in onward[src]:
+                if dst not in depths:
+                    depths[dst] = depth + 1
+                    queue.append((dst, depth + 1))
+        columns = [pa.array(depths, pa.int64()), pa.array(depths.values(), pa.int32())]
+        return pa.table(columns, names=["node", "depth"])
+
+    seeded = lookup(edges, frontier.withColumnRenamed("node", "src"), ["src"])
+    pieces = seeded.select("piece", "src", "dst", "depth").groupBy("piece")
+    return pieces.applyInArrow(search, "node bigint, depth int")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Add ``score`` to ``nodes``, given distinct edges between their ``node`` values.
 
