@@ -4,6 +4,7 @@ import io
 import math
 import os
 from contextlib import contextmanager, redirect_stdout
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +14,8 @@ from tests import samples
 from waypost.definitions import sql_definition
 from waypost.sources.tables import SCHEMAS, table_path
 
+_STDOUT = Lock()
+
 
 def rows(frame, *columns):
     """The rows of a DataFrame as tuples, in an order that does not depend on the plan."""
@@ -41,7 +44,7 @@ def _sort_key(value):
 
 
 def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT, redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
 

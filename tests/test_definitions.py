@@ -1,6 +1,11 @@
-"""Every job with a SQL definition returns exactly what that SQL says."""
+"""Every job with a SQL definition returns exactly what that SQL says.
+
+On small tables a job keeps one core busy at most, so each class runs its jobs side by side and its
+tests report the outcomes.
+"""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +13,7 @@ from tests.awkward import awkward_tables
 from tests.compare import assert_matches_definition, plan_of, settings
 from tests.samples import write_tables
 from waypost.definitions import has_definition
-from waypost.operators.keyed import HOT_KEY_ROWS_SETTING
+from waypost.operators.ordered import BLOCK_ROWS_SETTING
 from waypost.registry import all_jobs
 from waypost.sources.tables import SCHEMAS
 
@@ -22,49 +27,72 @@ UNSCALABLE = re.compile(
 )
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def check_side_by_side(request, check):
+    """Map each job selected in the requesting class to the finished future of ``check(name)``."""
+    selected = (item for item in request.session.items if item.cls is request.cls)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+def assert_scalable(frame):
+    assert not UNSCALABLE.findall(plan_of(frame))
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, data_root):
+        data_dir = f"{data_root}/sf0.01"
+        frame_type = type(spark.range(0))
+        writer = frame_type.write.fget
 
+        def checking_writer(frame):
+            assert_scalable(frame)
+            return writer(frame)
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+        def check(name):
+            result = JOBS[name](spark, data_dir)
+            assert_scalable(result)
+            assert not result.isEmpty()
+            if name in DEFINED:
+                assert_matches_definition(result, data_dir, name)
 
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(frame_type, "write", property(checking_writer))
+            return check_side_by_side(request, check)
 
-@pytest.fixture
-def written_frames(spark, monkeypatch):
-    """The frames that get written during a test, intermediate tables included."""
-    frame_type, frames = type(spark.range(0)), []
-    writer = frame_type.write.fget
+    @pytest.mark.parametrize("name", JOBS)
+    def test_result_and_every_written_table_have_scalable_plans(self, outcomes, name):
+        outcomes[name].result()
 
-    def recording_writer(frame):
-        frames.append(frame)
-        return writer(frame)
 
-    monkeypatch.setattr(frame_type, "write", property(recording_writer))
-    return frames
+class TestAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, tmp_path_factory):
+        data_dir = write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
+        def check(name):
+            assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_sample_tables_with_scalable_plans(spark, data_root, written_frames, name):
-    data_dir = f"{data_root}/sf0.01"
-    result = JOBS[name](spark, data_dir)
-    for frame in (*written_frames, result):
-        assert not UNSCALABLE.findall(plan_of(frame))
-    assert not result.isEmpty()
-    if name in DEFINED:
-        assert_matches_definition(result, data_dir, name)
+        unusual = {BLOCK_ROWS_SETTING: "5", "spark.sql.session.timeZone": "America/St_Johns"}
+        with settings(spark, unusual):
+            return check_side_by_side(request, check)
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_result_with_hot_keys_in_another_time_zone(self, outcomes, name):
+        outcomes[name].result()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables_with_hot_keys_in_another_time_zone(spark, awkward_dir, name):
-    unusual = {HOT_KEY_ROWS_SETTING: "5", "spark.sql.session.timeZone": "America/St_Johns"}
-    with settings(spark, unusual):
-        assert_matches_definition(JOBS[name](spark, awkward_dir), awkward_dir, name)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, tmp_path_factory):
+        data_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+        return check_side_by_side(request, lambda name: JOBS[name](spark, data_dir).collect())
 
-@pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    has_grand_total = name in ("catalog_rollup", "approx_geocoder_demand")
-    assert len(JOBS[name](spark, empty_dir).collect()) == has_grand_total
+    @pytest.mark.parametrize("name", JOBS)
+    def test_only_grand_totals_remain(self, outcomes, name):
+        has_grand_total = name in ("catalog_rollup", "approx_geocoder_demand")
+        assert len(outcomes[name].result()) == has_grand_total

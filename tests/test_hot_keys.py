@@ -5,6 +5,7 @@ import statistics
 from itertools import groupby
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, plan_of, rows, settings
@@ -63,12 +64,16 @@ def test_a_hot_file_is_numbered_by_many_tasks(spark):
         assert largest_task_share(numbered) < 0.1
 
 
-def test_only_hot_keys_are_cut_into_hours(spark):
-    events = skewed(spark).withColumn("at", F.timestamp_seconds(F.col("id") * 10))
+@pytest.mark.parametrize("seconds_apart", [10, 0])
+def test_only_hot_keys_are_cut_into_blocks_even_within_an_instant(spark, seconds_apart):
+    events = skewed(spark).withColumn("at", F.timestamp_seconds(F.col("id") * seconds_apart))
     ordering = ordered.time_order(events, ["key"], ["at", "id"])
     assert rows(events.where(ordering.divided).select("key").distinct()) == [(0,)]
+    paired = ordered.with_previous(events, ordering, ["id"])
+    plain = events.select("id", F.lag("id").over(Window.partitionBy("key").orderBy("id")))
+    assert paired.select("id", "previous.id").exceptAll(plain).isEmpty()
     with settings(spark, MINIATURE_CLUSTER):
-        assert largest_task_share(ordered.with_previous(events, ordering, ["id"])) < 0.1
+        assert largest_task_share(paired) < 0.1
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):

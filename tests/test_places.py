@@ -86,6 +86,7 @@ def test_bad_responses_get_a_status_and_stop_nothing(spark):
         response(candidate(), 7, "text", [None]): "resolved",
         response(candidate(lat="32.5")): "incomplete",
         response(candidate(lat="NaN")): "incomplete",
+        response(candidate(lat="NaN"), 7): "incomplete",
         response(candidate(lat=None), candidate()): "incomplete",
         response(None, candidate()): "incomplete",
         "[1]": "incomplete",

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 
 
-def is_valid_point(lat: str = "lat", lng: str = "lng") -> Column:
+def is_valid_point(lat: Column | str = "lat", lng: Column | str = "lng") -> Column:
     """True for coordinates in range, except (0, 0), which stands for "unknown". Never null."""
-    north, east = F.col(lat), F.col(lng)
+    north, east = (F.col(value) if isinstance(value, str) else value for value in (lat, lng))
     valid = north.between(-90, 90) & east.between(-180, 180) & ((north != 0) | (east != 0))
     return north.isNotNull() & east.isNotNull() & valid
 

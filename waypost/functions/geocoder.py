@@ -32,8 +32,8 @@ def parse_candidates(response: Column) -> Column:
         return F.transform(F.array(parsed), lambda doc: F.when(doc["closed"], doc["items"]))[0]
 
     # One element that is no object fails the typed parse, so such arrays are read one by one.
-    one_by_one = F.transform(items("string"), lambda item: F.from_json(item, CANDIDATE))
-    return F.coalesce(items(CANDIDATE), one_by_one)
+    singly = F.transform(items("string"), lambda item: F.from_json(item, CANDIDATE, _STRICT_JSON))
+    return F.coalesce(items(CANDIDATE), singly)
 
 
 def latitude(candidate: Column) -> Column:

@@ -47,6 +47,12 @@ def entry_link(entry: Column, markers: Markers = DEFAULT_MARKERS) -> Column:
     return before_first(after_last(entry, markers.link_start), markers.link_end)
 
 
+def item_links(line: Column) -> Column:
+    """Every link target on a line that opens a list item, whatever its case, spacing or quotes."""
+    item = F.when(line.rlike(r"(?i)<li[ \t>]"), line).otherwise("")
+    return F.regexp_extract_all(item, F.lit(r"""(?i)href *= *["']([^"']*+)"""), 1)
+
+
 def page_name(html: Column, markers: Markers = DEFAULT_MARKERS) -> Column:
     """The attraction's name on a detail page, '' if it has none."""
     return name_between(html, markers.name_start, markers.name_end, markers.anchor_end)

@@ -29,6 +29,11 @@ def attraction_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish(history, out_dir, "attraction_history")
 
 
+def estimate_page_staleness(spark: SparkSession, data_dir: str, prior_days: int = 365) -> DataFrame:
+    """Estimate the chance that each attraction page has changed, to recrawl the likeliest first."""
+    return crawl_reports.page_staleness(read_table(spark, data_dir, "crawl_pages"), prior_days)
+
+
 def unharvested_attractions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find crawled attraction pages that the harvest misses because no entry leads to them."""
     return crawl_reports.unharvested(*read_tables(spark, data_dir, *LISTING_INPUTS))

@@ -43,7 +43,7 @@ def geocode_lines(
 ) -> DataFrame:
     """Resolve detail lines with inherited areas, and publish them with the places as CSV."""
     records = details.parse_lines(lines).drop("field_count")
-    outcomes = places.resolve(records, answers.current_answers(lookups), carry_forward=True)
+    outcomes = places.resolve(records, answers.answers_for(records, lookups), carry_forward=True)
     return publish_outcomes(outcomes, output, as_csv=True, tag=tag)
 
 
@@ -73,7 +73,7 @@ def resolve_places(
     Places and rejects replace the output ``resolved``. Unknown areas stay null by default.
     """
     records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
-    outcomes = places.resolve(records, answers.current_answers(lookups), carry_forward)
+    outcomes = places.resolve(records, answers.answers_for(records, lookups), carry_forward)
     return places.places(publish_outcomes(outcomes, job_output(spark, out_dir, "resolved")))
 
 
@@ -87,7 +87,7 @@ def resolve_places_carry_forward(
 def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the unresolved records in ``rejects``, with their position and the reason."""
     records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
-    outcomes = places.resolve(records, answers.current_answers(lookups))
+    outcomes = places.resolve(records, answers.answers_for(records, lookups))
     stored = materialize(outcomes.select(*RECORD_KEYS, "address", "outcome"))
     return publish(places.rejects(stored), out_dir, "rejects", partition_by="state_code")
 
@@ -95,7 +95,7 @@ def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def audit_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which places inheriting areas alters or drops, and which line supplied each value."""
     records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
-    return places.inherited_areas(records, answers.current_answers(lookups))
+    return places.inherited_areas(records, answers.answers_for(records, lookups))
 
 
 def flatten_geocodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

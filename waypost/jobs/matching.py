@@ -6,22 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.times import as_utc
 from waypost.plans import free_form, matching
+from waypost.sources.editions import publish
 from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
+from waypost.workspace import materialize
 
 
 def match_normalized_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reuse answers for addresses that differ from an asked one in case, punctuation or spacing."""
-    return matching.normalized_matches(*read_tables(spark, data_dir, *GEOCODING_INPUTS))
+    records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
+    unasked = matching.unasked_addresses(records, lookups)
+    return matching.normalized_matches(unasked, matching.known_points(lookups))
 
 
 def match_misspelt_addresses(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
     """Recover misspelt addresses from the nearest resolved spelling, never changing a number."""
-    return matching.misspelt_matches(*read_tables(spark, data_dir, *GEOCODING_INPUTS), max_edits)
+    records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
+    unasked = matching.unasked_addresses(records, lookups)
+    return matching.misspelt_matches(unasked, matching.known_points(lookups), max_edits)
 
 
 def locate_rejects_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give records that the geocoder could not find the middle of their town as a position."""
-    return matching.town_positions(*read_tables(spark, data_dir, *GEOCODING_INPUTS, "state_codes"))
+    records, lookups, states = read_tables(spark, data_dir, *GEOCODING_INPUTS, "state_codes")
+    return matching.town_positions(records, materialize(matching.known_points(lookups)), states)
+
+
+def locate_with_fallbacks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_edits: int = 2
+) -> DataFrame:
+    """Give every record the best position that stored answers support, and write ``positions``.
+
+    ``method`` tells how far to trust it: the current answer, an earlier one, that of a close
+    spelling, or the middle of the town.
+    """
+    inputs = read_tables(spark, data_dir, *GEOCODING_INPUTS, "state_codes")
+    return publish(matching.fallback_positions(*inputs, max_edits), out_dir, "positions")
 
 
 def geocode_free_form_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.waypost.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 20_000
-_MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-
 
 def latest(
     rows: DataFrame, keys: Sequence[str], version: Sequence[Column | str], **totals: Column
@@ -77,18 +72,3 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     With few keys this is a scan, so it spares a large table the shuffle of a later join.
     """
     return lookup(table, keys.distinct(), keys.columns, "left_semi")
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that holds for the keys with too many ``rows`` for one task.
-
-    The threshold is the session setting `HOT_KEY_ROWS_SETTING`. Counts come from a sample and at
-    most 10,000 key hashes are fetched, so any other key has under a ten-thousandth of the rows.
-    The condition only decides how work is divided; no result may depend on it.
-    """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key")).count()
-    hottest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return key_hash.isin([row.key for row in hottest.take(_MAX_HOT_KEYS)])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.geo import EARTH_RADIUS_M, cartesian
-from waypost.operators.grid import AXES, cell_of, length
+from waypost.operators.grid import AXES, cell_of
 
 Point = tuple[float, float]
 
@@ -67,10 +67,15 @@ def _on_sphere(vectors: Sequence[Sequence[float]]) -> np.ndarray:
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    point = [F.col(axis) for axis in AXES]
-    distances = [length([p - c for p, c in zip(point, centre)]) for centre in centres.tolist()]
+    """Add the index of the nearest ``centre`` and the squared ``distance`` to it."""
+    # As text, the hundreds of terms reach the JVM in one call instead of one each.
+    squares = (
+        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(AXES, centre))
+        for centre in centres.tolist()
+    )
+    distances = F.expr(f"array({', '.join(squares)})").cast("array<double>")
     return (
-        vectors.withColumn("distances", F.array(*distances).cast("array<double>"))
+        vectors.withColumn("distances", distances)
         .withColumn("distance", F.array_min("distances"))
         .withColumn("centre", (F.array_position("distances", F.col("distance")) - 1).cast("int"))
     )

@@ -5,16 +5,20 @@ run within the blocks, each block is summed up in one row, and a second window o
 tells each block what came before it. The input is read twice, so it should be a stored table.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from waypost.functions.times import HOUR_SECONDS
-from waypost.operators.keyed import hot_keys, lookup
+from waypost.operators.keyed import lookup
 from waypost.workspace import materialize
 
+BLOCK_ROWS_SETTING = "spark.waypost.blockRows"
+_DEFAULT_BLOCK_ROWS = 5_000
+_MAX_CUTS = 10_000
+_SAMPLED_ROWS_PER_BLOCK = 20
 _LINE_BLOCK_BITS = 14
 _BLOCKS_PER_DEGREE = 256
 
@@ -47,10 +51,49 @@ def line_order(keys: Sequence[str]) -> Ordering:
 
 
 def time_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
-    """Events by key; ``order`` starts with their time. Keys hot in ``rows`` are cut into hours."""
-    hot = hot_keys(rows, keys)
-    hour = F.floor(F.unix_seconds(order[0]) / HOUR_SECONDS)
-    return Ordering(keys, order, F.when(hot, hour).otherwise(0), hot)
+    """Events by key; ``order`` is their time and then the whole numbers that settle its ties.
+
+    The keys that are hot in ``rows`` are cut into blocks of about equal size, even where their
+    events come in bursts or share an instant. The cuts divide the work and change no result.
+    """
+    time, *ties = order
+    key_hash = F.xxhash64(*keys)
+    position = F.array(key_hash, F.unix_micros(time), *(F.col(tie).cast("bigint") for tie in ties))
+    cuts = _sampled_cuts(rows.select(position.alias("position")))
+    if not cuts:
+        return Ordering(keys, order, F.lit(0), F.lit(False))
+    hot = key_hash.isin({cut[0] for cut in cuts})
+    return Ordering(keys, order, F.when(hot, _cuts_passed(cuts, position)).otherwise(0), hot)
+
+
+def _sampled_cuts(positions: DataFrame) -> list[list[int]]:
+    """Positions one block apart, in ascending order, within the keys that fill a block.
+
+    A block has `BLOCK_ROWS_SETTING` rows, or more where that would take over 10,000 cuts. So the
+    sample has about 200,000 rows at most, however large the table is.
+    """
+    setting = positions.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(_DEFAULT_BLOCK_ROWS))
+    block_rows = max(int(setting), positions.count() // _MAX_CUTS)
+    step = min(block_rows, _SAMPLED_ROWS_PER_BLOCK)
+
+    def is_cut(position: Column, index: Column) -> Column:
+        before, after = (F.get("sample", index + offset)[0] for offset in (-step, step))
+        return (index % step == 0) & position[0].isin(before, after)
+
+    sample = F.sort_array(F.collect_list("position")).alias("sample")
+    drawn = positions.sample(step / block_rows, seed=0).agg(sample)
+    return drawn.select(F.filter("sample", is_cut)).first()[0]
+
+
+def _cuts_passed(cuts: list[list[int]], position: Column) -> Column:
+    """The number of ``cuts`` at or before ``position``, found by binary search."""
+    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return passed + F.when(F.get(table, passed + stride - 1) <= position, stride).otherwise(0)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def running_total(rows: DataFrame, ordering: Ordering, amount: Column, name: str) -> DataFrame:

@@ -49,8 +49,20 @@ def read_responses(lookups: DataFrame) -> DataFrame:
 
 def current_answers(lookups: DataFrame) -> DataFrame:
     """`read_responses` for each address's latest non-null response; only that one is parsed."""
-    answered = lookups.where(F.col("response").isNotNull())
-    return read_responses(latest(answered, ["address"], LOOKUP_ORDER))
+    return read_responses(_latest_responses(lookups))
+
+
+def answers_for(records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The `current_answers` for the addresses of ``records``; no other response is parsed.
+
+    If the records are few, Spark moves this restriction to the scan, and the log is not shuffled.
+    """
+    wanted = records.select("address").distinct()
+    return read_responses(_latest_responses(lookups).join(wanted, "address", "left_semi"))
+
+
+def _latest_responses(lookups: DataFrame) -> DataFrame:
+    return latest(lookups.where(F.col("response").isNotNull()), ["address"], LOOKUP_ORDER)
 
 
 def resolved_answers(lookups: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from waypost.functions import markup
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import is_blank, occurrences
-from waypost.functions.times import seconds_later, utc_month
+from waypost.functions.times import DAY_SECONDS, seconds_later, utc_month
 from waypost.model import FETCH_ORDER, FILE_KEYS
 from waypost.operators.keyed import lookup
-from waypost.operators.ordered import running_total, time_order, with_previous
+from waypost.operators.ordered import Ordering, running_total, time_order, with_previous
 from waypost.plans import listings, pages
 from waypost.workspace import materialize
 
@@ -66,14 +66,9 @@ def listing_changes(sites: DataFrame, states: DataFrame, crawl: DataFrame) -> Da
 
 def attraction_history(crawl: DataFrame) -> DataFrame:
     """One version per URL and run of fetches with equal name and address, with its validity."""
-    fields = pages.fetch_fields(crawl).drop("site_id")
-    readable = (F.col("name") != "") | (F.col("address") != "")
-    fetches = materialize(fields).where(readable).distinct()
     ordering = time_order(crawl, ["url"], FETCH_ORDER)
+    marked = _version_starts(crawl, ordering)
     values = F.struct("name", "address")
-    marked = with_previous(fetches, ordering, ["name", "address"]).select(
-        *fetches.columns, (~F.col("previous").eqNullSafe(values)).alias("starts")
-    )
     numbered = running_total(marked, ordering, F.col("starts").cast("int"), "own_no")
 
     # The fetch that starts a version is also filed under the version before, which it ends.
@@ -93,6 +88,48 @@ def attraction_history(crawl: DataFrame) -> DataFrame:
     return versions.select("url", "version_no", "values.*", "valid_from", "valid_to", "fetches")
 
 
+def _version_starts(crawl: DataFrame, ordering: Ordering) -> DataFrame:
+    """The distinct fetches with a name or an address; ``starts`` is set where these are new."""
+    readable = (F.col("name") != "") | (F.col("address") != "")
+    fetches = materialize(pages.fetch_fields(crawl)).where(readable).distinct()
+    starts = ~F.col("previous").eqNullSafe(F.struct("name", "address"))
+    paired = with_previous(fetches, ordering, ["name", "address"])
+    return paired.select(*fetches.columns, starts.alias("starts"))
+
+
+def page_staleness(crawl: DataFrame, prior_days: int) -> DataFrame:
+    """Per attraction page: how often it changes, and the chance that it has since its last fetch.
+
+    Changes are taken to come at a steady rate. A few fetches say little about that rate, so each
+    page also counts ``prior_days`` at its site's rate, and each site as many days with one change.
+    """
+    detail_fetches = crawl.where(~listings.looks_like_listing())
+    marked = _version_starts(detail_fetches, time_order(detail_fetches, ["url"], FETCH_ORDER))
+    second = F.unix_seconds("fetched_at")
+    watched = materialize(
+        marked.groupBy("url").agg(
+            F.max_by("site_id", F.struct(*FETCH_ORDER)).alias("site_id"),
+            (F.count_if("starts") - 1).alias("changes"),
+            F.max("fetched_at").alias("last_seen_at"),
+            (F.max(second) - F.min(second)).alias("span"),
+        )
+    )
+    prior = prior_days * DAY_SECONDS
+    site_rate = (F.sum("changes") + 1) / (F.sum(F.col("span").cast("double")) + prior)
+    sites = watched.groupBy("site_id").agg(site_rate.alias("site_rate"))
+    rate = (F.col("changes") + prior * F.col("site_rate")) / (F.col("span") + prior)
+    now = crawl.agg(F.max("fetched_at")).scalar()
+    age = F.unix_seconds(now) - F.unix_seconds("last_seen_at")
+    return lookup(watched, sites, ["site_id"]).select(
+        "url",
+        "site_id",
+        "changes",
+        "last_seen_at",
+        (1 / rate / DAY_SECONDS).alias("days_per_change"),
+        (1 - F.exp(-rate * age)).alias("stale_chance"),
+    )
+
+
 def dead_links(catalog: DataFrame, crawl: DataFrame) -> DataFrame:
     """The places whose page has answered "gone" since it last loaded; other errors don't count."""
     order = F.struct(*FETCH_ORDER)

@@ -92,7 +92,7 @@ def state_mismatches(records: DataFrame, lookups: DataFrame, states: DataFrame)
     names = states.select("state_code", F.col("state_name").alias("listed_state"))
     alternative = F.get(F.filter("options", lambda o: o["state"] == F.col("listed_state")), 0)
     return (
-        found_places(records, answers.current_answers(lookups), [options])
+        found_places(records, answers.answers_for(records, lookups), [options])
         .join(names, "state_code")
         .where(F.col("state") != F.col("listed_state"))
         .withColumn("alternative", alternative.dropFields("state"))
@@ -102,7 +102,7 @@ def state_mismatches(records: DataFrame, lookups: DataFrame, states: DataFrame)
 
 def cross_listings(records: DataFrame, lookups: DataFrame, states: DataFrame) -> DataFrame:
     """The URLs filed under several states, and the one that their latest place lies in."""
-    outcomes = resolve(records.where(is_filled("url")), answers.current_answers(lookups))
+    outcomes = resolve(records.where(is_filled("url")), answers.answers_for(records, lookups))
     recency = F.when(F.col("state").isNotNull(), F.struct(*RECORD_ORDER))
     urls = outcomes.groupBy(F.col("link").alias("url")).agg(
         F.array_sort(F.collect_set("state_code")).alias("listed_in"),

@@ -9,7 +9,7 @@ from waypost.model import LOOKUP_ORDER, RECORD_KEYS
 from waypost.operators.keyed import latest, lookup, restrict
 from waypost.operators.ordered import median_points
 from waypost.operators.similarity import within_edits
-from waypost.plans.answers import resolved_answers
+from waypost.plans.answers import current_answers, is_resolved, read_responses
 from waypost.plans.geocoder_reports import address_demand
 from waypost.workspace import materialize
 
@@ -22,60 +22,92 @@ def unasked_addresses(records: DataFrame, lookups: DataFrame) -> DataFrame:
     return keyed.where(F.col("key") != "")
 
 
-def _answers_by_key(lookups: DataFrame) -> DataFrame:
-    """The most recently resolved spelling of each address key."""
-    spellings = resolved_answers(lookups).select(
-        address_key("address").alias("key"),
-        F.col("address").alias("matched_address"),
-        *LOOKUP_ORDER,
-        "lat",
-        "lng",
-        "county",
-        "state",
-    )
-    return latest(spellings, ["key"], LOOKUP_ORDER)
+def known_points(lookups: DataFrame) -> DataFrame:
+    """Each resolved address with its answer's lookup, point, ``town``, county and state."""
+    return _as_points(current_answers(lookups)).where(is_resolved()).drop("status")
+
+
+def _as_points(answers: DataFrame) -> DataFrame:
+    town = geocoder.component(F.col("best"), "locality").alias("town")
+    return answers.select("address", *LOOKUP_ORDER, "status", "lat", "lng", town, "county", "state")
+
+
+def _by_key(known: DataFrame) -> DataFrame:
+    """The most recently resolved spelling of each address key, as ``matched_address``."""
+    spellings = known.drop("town").withColumn("key", address_key("address"))
+    return latest(spellings, ["key"], LOOKUP_ORDER).withColumnRenamed("address", "matched_address")
 
 
-def normalized_matches(records: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Unasked addresses that differ from a resolved one only in case, punctuation or spacing."""
-    unasked = unasked_addresses(records, lookups)
-    matched = lookup(unasked, _answers_by_key(lookups), ["key"], "inner")
+def normalized_matches(unasked: DataFrame, known: DataFrame) -> DataFrame:
+    """The `unasked_addresses` that differ from a known one only in case, punctuation or spacing."""
+    matched = lookup(unasked, _by_key(known), ["key"], "inner")
     return matched.select("address", "matched_address", "lat", "lng", "county", "state", "records")
 
 
-def misspelt_matches(records: DataFrame, lookups: DataFrame, max_edits: int) -> DataFrame:
-    """For unasked addresses, the nearest resolved spelling that has the same digits."""
+def misspelt_matches(unasked: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """For `unasked_addresses`, the nearest spelling with the same digits among `known_points`."""
     numbers = digits("key")
-    unasked = materialize(unasked_addresses(records, lookups).withColumn("digits", numbers))
-    known = materialize(_answers_by_key(lookups).withColumn("digits", numbers))
+    unasked = materialize(unasked.withColumn("digits", numbers))
+    spellings = materialize(_by_key(known).withColumn("digits", numbers))
     queries = unasked.select("digits", "key").distinct()
-    relevant = restrict(known, queries.select("digits"))
+    relevant = restrict(spellings, queries.select("digits"))
     pairs = within_edits(queries, relevant, ["digits"], max_edits).drop("digits")
-    options = lookup(pairs, known.withColumnRenamed("key", "match"), ["match"], "inner")
+    options = lookup(pairs, spellings.withColumnRenamed("key", "match"), ["match"], "inner")
     best = latest(options, ["key"], [-F.col("edits"), *LOOKUP_ORDER])
     matched = lookup(unasked.select("address", "key"), best, ["key"], "inner")
     return matched.select("address", "matched_address", "edits", "lat", "lng")
 
 
-def town_positions(records: DataFrame, lookups: DataFrame, states: DataFrame) -> DataFrame:
-    """For records that were not found, the median point of the resolved addresses in their town."""
-    locality = geocoder.component(F.col("best"), "locality").alias("town")
-    resolved = materialize(
-        resolved_answers(lookups).select("address", locality, "state", "lat", "lng")
-    )
-    centres = median_points(resolved.dropna(subset=["town", "state"]), ["town", "state"])
-
+def town_positions(records: DataFrame, known: DataFrame, states: DataFrame) -> DataFrame:
+    """For records that were not found, the median of the stored `known_points` in their town."""
     addressed = records.where(is_filled("address")).select(*RECORD_KEYS, "address")
-    names = states.select("state_code", F.col("state_name").alias("state"))
-    lost = (
-        lookup(addressed, resolved.select("address"), ["address"], "left_anti")
-        .withColumn("town", F.trim(F.try_element_at(F.split("address", ","), F.lit(-2))))
-        .join(names, "state_code", "left")
-    )
-    return lookup(lost, centres, ["town", "state"]).select(
+    lost = lookup(addressed, known.select("address"), ["address"], "left_anti")
+    return _with_town_centres(lost, known, states).select(
         *RECORD_KEYS,
         "town",
         F.coalesce("points", F.lit(0)).alias("donors"),
         F.col("centre_lat").alias("lat"),
         F.col("centre_lng").alias("lng"),
     )
+
+
+def _with_town_centres(records: DataFrame, known: DataFrame, states: DataFrame) -> DataFrame:
+    """Add the centre of the ``town`` before the address's last comma, in the listing's state."""
+    centres = median_points(known.dropna(subset=["town", "state"]), ["town", "state"])
+    names = states.select("state_code", F.col("state_name").alias("state"))
+    town = F.trim(F.try_element_at(F.split("address", ","), F.lit(-2)))
+    in_towns = records.withColumn("town", town).join(names, "state_code", "left")
+    return lookup(in_towns, centres, ["town", "state"])
+
+
+def fallback_positions(
+    records: DataFrame, lookups: DataFrame, states: DataFrame, max_edits: int
+) -> DataFrame:
+    """Give every record the position from the first ``method`` that has one.
+
+    ``answer``          the address's current answer
+    ``earlier_answer``  its last resolved answer, where a later call failed or found nothing
+    ``respelt``         the answer for a close spelling, where it was never asked
+    ``town``            the middle of its town
+    ``unlocated``       no position
+    """
+    calls = _as_points(read_responses(lookups.where(F.col("response").isNotNull())))
+    last_id = F.max_by("lookup_id", F.struct(*LOOKUP_ORDER))
+    last_good = latest(calls, ["address"], [is_resolved(), *LOOKUP_ORDER], last_id=last_id)
+    ever_resolved = materialize(last_good.where(is_resolved()))
+    is_current = F.col("lookup_id") == F.col("last_id")
+    known = ever_resolved.where(is_current)
+
+    by_answer = F.when(is_current, "answer").otherwise("earlier_answer").alias("method")
+    answered = ever_resolved.where(is_filled("address")).select("address", by_answer, "lat", "lng")
+    respelt = misspelt_matches(unasked_addresses(records, lookups), known, max_edits)
+    by_address = answered.union(respelt.select("address", F.lit("respelt"), "lat", "lng"))
+    placed = lookup(records.select(*RECORD_KEYS, "address"), by_address, ["address"])
+
+    by_town = F.when(F.col("points").isNotNull(), "town").otherwise("unlocated")
+    return _with_town_centres(placed, known, states).select(
+        *RECORD_KEYS,
+        F.coalesce("method", by_town).alias("method"),
+        F.coalesce("lat", "centre_lat").alias("lat"),
+        F.coalesce("lng", "centre_lng").alias("lng"),
+    )

@@ -11,7 +11,7 @@ from waypost.functions.times import DAY_SECONDS, seconds_later
 from waypost.model import FILE_KEYS, PLACE_FIELDS, RECORD_KEYS
 from waypost.operators.keyed import lookup
 from waypost.operators.ordered import last_seen, line_order, number_rows, time_order
-from waypost.plans.answers import is_resolved, read_responses, resolved_answers
+from waypost.plans.answers import answers_for, is_resolved, read_responses
 from waypost.workspace import materialize
 
 PLACE_COLUMNS = (*RECORD_KEYS, "name", *PLACE_FIELDS, "link")
@@ -115,7 +115,7 @@ def inherited_areas(records: DataFrame, answers: DataFrame) -> DataFrame:
 def address_parts(records: DataFrame, lookups: DataFrame) -> DataFrame:
     """House number, road, town and postal code of every place."""
     parts = [geocoder.component(F.col("best"), kind).alias(kind) for kind in ADDRESS_PARTS]
-    found = found_places(records, resolved_answers(lookups), parts)
+    found = found_places(records, answers_for(records, lookups), parts)
     return found.select(*RECORD_KEYS, "link", *ADDRESS_PARTS)
 
 
@@ -125,21 +125,27 @@ def resolve_as_of(
     """`resolve` with the answer that was current ``grace_seconds`` after each ``harvested_at``.
 
     Lookups and record deadlines are merged into one timeline per address, where each deadline
-    takes the last lookup before it. No record is ever paired with all lookups of its address.
+    takes the last lookup before it. No record is ever paired with all lookups of its address, and
+    only the responses that some deadline takes are parsed.
     """
     due = _as_linked(records).withColumn("moment", seconds_later("harvested_at", grace_seconds))
     answered = lookups.where(F.col("response").isNotNull() & is_filled("address"))
-    calls = answered.select("address", F.col("requested_at").alias("moment"), "lookup_id")
     deadlines = due.where(is_filled("address")).select("address", "moment")
-    events = calls.unionByName(deadlines, allowMissingColumns=True)
-    timeline = events.distinct().withColumn("is_deadline", F.col("lookup_id").isNull())
-    ordering = time_order(events, ["address"], ["moment", "is_deadline", "lookup_id"])
-    chosen = (
-        last_seen(timeline, ordering, {"chosen": F.col("lookup_id")})
+
+    def timeline(calls: DataFrame) -> DataFrame:
+        asked = calls.select("address", F.col("requested_at").alias("moment"), "lookup_id")
+        events = asked.unionByName(deadlines, allowMissingColumns=True)
+        return events.withColumn("is_deadline", F.col("lookup_id").isNull())
+
+    # The cuts are drawn from all lookups, which spares that pass the responses.
+    ordering = time_order(timeline(lookups), ["address"], ["moment", "is_deadline", "lookup_id"])
+    chosen = materialize(
+        last_seen(timeline(answered).distinct(), ordering, {"chosen": F.col("lookup_id")})
         .where(F.col("is_deadline") & F.col("chosen").isNotNull())
         .select("address", "moment", F.col("chosen").alias("lookup_id"))
     )
-    responses = answered.select("lookup_id", "response").distinct()
-    answers = read_responses(responses).select("lookup_id", "status", *PLACE_FIELDS)
+    responses = answered.select("lookup_id", "response").dropDuplicates(["lookup_id"])
+    needed = responses.join(chosen.select("lookup_id").distinct(), "lookup_id", "left_semi")
+    answers = read_responses(needed).select("lookup_id", "status", *PLACE_FIELDS)
     known = lookup(chosen, answers, ["lookup_id"])
     return _with_outcome(lookup(due, known, ["address", "moment"]), is_resolved()).drop("moment")

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Compressed html and JSON are costly per byte, so even small shuffles deserve every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Pages can pass 100 KB, so the default batch of 4096 rows could take up half a gigabyte.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # One folder per state is listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs with many stages or passes would otherwise compile the same code again and again.
