@@ -13,6 +13,7 @@ from tests.awkward import awkward_tables
 from tests.compare import assert_matches_definition, plan_of, settings
 from tests.samples import write_tables
 from waypost.definitions import has_definition
+from waypost.operators.keyed import BROADCAST_KEYS_SETTING
 from waypost.operators.ordered import BLOCK_ROWS_SETTING
 from waypost.registry import all_jobs
 from waypost.sources.tables import SCHEMAS
@@ -76,7 +77,11 @@ class TestAwkwardTables:
         def check(name):
             assert_matches_definition(JOBS[name](spark, data_dir), data_dir, name)
 
-        unusual = {BLOCK_ROWS_SETTING: "5", "spark.sql.session.timeZone": "America/St_Johns"}
+        unusual = {
+            BLOCK_ROWS_SETTING: "5",
+            BROADCAST_KEYS_SETTING: "5",
+            "spark.sql.session.timeZone": "America/St_Johns",
+        }
         with settings(spark, unusual):
             return check_side_by_side(request, check)
 

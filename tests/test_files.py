@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.awkward import SCRAPS
 from tests.compare import in_order, rows, settings
 from tests.samples import frame, place, table
-from waypost.sources.line_store import LAYOUTS, LineStore, read_lines
+from waypost.sources.line_store import LAYOUTS, MAX_LIVE_EDITIONS, LineStore, read_lines
 from waypost.sources.place_csv import CSV_COLUMNS, read_place_csv, write_place_csv
 from waypost.sources.states import read_states
 from waypost.sources.text_files import read_state_lines, write_text
@@ -109,6 +110,18 @@ def test_files_are_appended_to_replaced_and_emptied_independently(spark, out_dir
     assert content() == first_file
 
 
+def test_many_changes_are_folded_and_superseded_editions_are_not_needed(spark, out_dir):
+    store = LineStore(spark, out_dir, "packed")
+    expected = [(1, "AL", number, f"line {number}") for number in range(1, MAX_LIVE_EDITIONS + 2)]
+    for *file, _, line in expected:
+        store.append(table(spark, "detail_lines", [(*file, 1, line)]), tag=line)
+    assert len(store.editions.live()) == 2
+    for folder in store.editions.superseded():
+        shutil.rmtree(folder)
+    assert rows(store.read().drop("edition")) == expected
+    assert store.editions.tagged("line 1")
+
+
 def test_the_plain_layout_holds_nothing_but_the_lines(spark, out_dir):
     lines = table(spark, "detail_lines", [(3, "AL", 2, '"v"|""|""'), (3, "AL", 1, '"u"|"n"|"a"')])
     edition = LineStore(spark, out_dir, "plain").replace_all(lines)

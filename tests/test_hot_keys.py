@@ -76,6 +76,15 @@ def test_only_hot_keys_are_cut_into_blocks_even_within_an_instant(spark, seconds
         assert largest_task_share(paired) < 0.1
 
 
+def test_a_key_that_is_crowded_on_both_sides_is_joined_by_many_tasks(spark):
+    probes = spark.range(100).select(F.col("id").alias("probe"), F.lit("hot").alias("key"))
+    members = frame(spark, "member int, key string", [(n, "hot") for n in range(ROWS // 100)])
+    joined = keyed.salted_join(probes, members, ["key"], part_rows=10)
+    assert joined.distinct().count() == ROWS
+    with settings(spark, MINIATURE_CLUSTER):
+        assert largest_task_share(joined) < 0.1
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark):
     top = keyed.top_rows(skewed(spark), ["key"], [F.desc("id")], 2, "rank")
     assert "row_number(), 2, Partial" in plan_of(top)

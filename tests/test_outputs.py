@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows
+from tests.compare import rows, settings
 from tests.samples import frame
 from waypost.sources.editions import job_output, publish, read_published
 from waypost.sources.tables import SchemaError, read_table, table_path
@@ -30,6 +30,15 @@ def test_tables_are_checked_against_their_declared_schema(spark, tmp_path):
     assert lenient.dtypes == [("site_id", "bigint"), ("base_url", "string")]
 
 
+def test_times_stored_without_a_zone_are_utc(spark, tmp_path):
+    columns = ["id AS lookup_id", "'a' AS address", "'[]' AS response"]
+    calls = spark.range(1).selectExpr(*columns, "timestamp_ntz'1970-01-01 00:01' AS requested_at")
+    calls.write.parquet(table_path(str(tmp_path), "geocode_responses"))
+    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        lookups = read_table(spark, str(tmp_path), "geocode_responses")
+        assert rows(lookups, F.unix_seconds("requested_at")) == [(60,)]
+
+
 def stand_in_session(master, settings):
     folders = [None]
     context = SimpleNamespace(

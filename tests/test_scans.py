@@ -1,9 +1,10 @@
-"""The largest table is read as little as possible."""
+"""The two logs are read and shuffled as little as possible."""
 
 import re
 
 from tests.compare import plan_of, settings
 from waypost.jobs.crawl_reports import dead_links
+from waypost.operators.keyed import BROADCAST_KEYS_SETTING, prefilter
 from waypost.plans.catalog import catalog_outcomes
 from waypost.sources.tables import BUILD_INPUTS, read_tables
 
@@ -26,3 +27,13 @@ def test_a_report_on_statuses_reads_no_html(spark, data_root):
     scans = crawl_scans(dead_links(spark, f"{data_root}/sf0.01"))
     assert scans
     assert not any("html" in scan for scan in scans)
+
+
+def test_keys_are_broadcast_to_a_scan_only_while_they_are_few(spark):
+    log, wanted = spark.range(100), spark.range(3)
+    with settings(spark, {BROADCAST_KEYS_SETTING: "3"}):
+        narrowed = prefilter(log, wanted)
+        assert narrowed.count() == 3
+        assert "hashpartitioning" not in plan_of(narrowed)
+    with settings(spark, {BROADCAST_KEYS_SETTING: "2"}):
+        assert prefilter(log, wanted) is log

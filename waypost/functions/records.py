@@ -57,7 +57,10 @@ def unquote(field: Column) -> Column:
     pattern = f'(?s)^"({_QUOTED_TEXT})"?(.*)'
     inside = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
     value = F.concat(inside, F.regexp_extract(field, pattern, 2))
-    return F.when(field.startswith('"'), value).otherwise(or_empty(field))
+    # Most fields have no quotes but the enclosing ones, and need no pattern.
+    bare = without(field, '"')
+    simple = F.when(field == F.concat(F.lit('"'), bare, F.lit('"')), bare)
+    return or_empty(simple.when(field.startswith('"'), value).otherwise(field))
 
 
 def types_text(types: Column) -> Column:

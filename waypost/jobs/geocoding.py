@@ -1,5 +1,6 @@
 """Geocoding: from detail records and the geocoder log to places and rejects."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from waypost.sources.place_csv import write_place_csv
 from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
 from waypost.workspace import materialize, run_together
 
+_log = logging.getLogger(__name__)
+
 
 def publish_outcomes(
     outcomes: DataFrame, output: Editions, as_csv: bool = False, tag: str = ""
@@ -35,6 +38,8 @@ def publish_outcomes(
             lambda: write_places(places.places(stored), f"{edition.path}/places"),
             lambda: by_state(places.rejects(stored), f"{edition.path}/rejects"),
         )
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("records by outcome: %s", dict(stored.groupBy("outcome").count().collect()))
     return stored
 
 

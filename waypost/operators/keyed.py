@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waypost.workspace import materialize
+
+BROADCAST_KEYS_SETTING = "spark.waypost.broadcastKeys"
+_DEFAULT_BROADCAST_KEYS = 1_000_000
+_SAMPLED_ROWS_PER_PART = 20
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], version: Sequence[Column | str], **totals: Column
@@ -72,3 +78,42 @@ def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     With few keys this is a scan, so it spares a large table the shuffle of a later join.
     """
     return lookup(table, keys.distinct(), keys.columns, "left_semi")
+
+
+def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows of ``table`` that no row of ``keys`` can match, where that takes no shuffle.
+
+    ``keys`` are counted first. Up to `BROADCAST_KEYS_SETTING` of them, their 8-byte hashes are
+    broadcast to the scan; beyond that the table passes whole. So a join must still follow.
+    """
+    limit = table.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS))
+    if keys.count() > int(limit):
+        return table
+    key_hash = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(key_hash.alias("_wanted")))
+    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+
+
+def salted_join(
+    probes: DataFrame, members: DataFrame, keys: Sequence[str], part_rows: int = 2_000
+) -> DataFrame:
+    """An inner join in which both sides may have many rows of one key.
+
+    The work on such a key is a product, which adaptive execution cannot tell from its bytes. So a
+    key's ``members`` are dealt into parts of about ``part_rows``, and its ``probes`` go to each
+    part. Neither side is broadcast, because size estimates miss rows that were multiplied.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PART / part_rows)
+    needed = F.ceil(F.count("*") / (part_rows * fraction)).alias("_parts")
+    sizes = members.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(needed)
+    crowded = materialize(sizes.where(F.col("_parts") > 1))
+    if crowded.isEmpty():
+        return probes.join(members.hint("merge"), list(keys))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(crowded, list(keys), "left").withColumn("_salt", salt).drop("_parts")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    repeated = salted(probes, F.explode(F.sequence(F.lit(0), parts - 1)))
+    dealt = salted(members, F.pmod(F.xxhash64(*members.columns), parts))
+    return repeated.join(dealt.hint("merge"), [*keys, "_salt"]).drop("_salt")

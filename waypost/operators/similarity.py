@@ -1,7 +1,4 @@
-"""Exact similarity joins on short texts, which compare only texts that share a signature.
-
-Spark's size estimates do not see that a text has many signatures, so the joins rule out broadcasts.
-"""
+"""Exact similarity joins on short texts, which compare only texts that share a signature."""
 
 import json
 from collections.abc import Sequence
@@ -12,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.text import trigrams
-from waypost.operators.keyed import lookup
+from waypost.operators.keyed import lookup, salted_join
 from waypost.workspace import materialize
 
 _INTACT_SEGMENTS = 3
 _HASH_BITS = 43
 _MAX_FREQUENCY = 2 ** (63 - _HASH_BITS) - 1
+# The 64-bit words of a key's fingerprint, in which each of its trigrams sets one bit.
+_FINGERPRINT = ("bits_0", "bits_1", "bits_2")
 
 
 def within_edits(
@@ -32,7 +31,7 @@ def within_edits(
     segments = max_edits + _INTACT_SEGMENTS
     probes = _signatures(queries.select(*by, "key"), segments, max_edits)
     index = _signatures(targets.select(*by, "key"), segments, 0).withColumnRenamed("key", "match")
-    candidates = probes.join(index.hint("merge"), ["signature", *by])
+    candidates = salted_join(probes, index, ["signature", *by])
     edits = F.levenshtein("key", "match", max_edits).alias("edits")
     return candidates.select(*by, "key", "match", edits).where(F.col("edits") >= 0).distinct()
 
@@ -75,60 +74,80 @@ def similar_keys(
     over ``rare_up_to`` keys have it, the next shared one is added. Common words, which sort last,
     never make two keys candidates.
     """
-    threshold = Fraction(str(min_similarity))
-    ranked = materialize(_ranked_trigrams(keys, by))
-    longer = _leading_trigrams(ranked, threshold, rare_up_to, "a")
-    shorter = _leading_trigrams(ranked, 2 * threshold / (1 + threshold), rare_up_to, "b")
-
-    def similarity(shared: Column) -> Column:
-        return shared / (F.col("a.size") + F.col("b.size") - shared)
+    distinct = keys.select(*by, "key").distinct()
+    numbered = materialize(distinct.withColumn("key_no", F.monotonically_increasing_id()))
+    pairs = _promising_pairs(_ranked_trigrams(numbered, by), min_similarity, rare_up_to)
+    for side in ("a", "b"):
+        texts = numbered.select("key_no", F.struct(F.struct(*by).alias("group"), "key"))
+        pairs = lookup(pairs, texts.toDF(f"{side}_no", side), [f"{side}_no"], "inner")
 
-    # Each bit in which the fingerprints differ stands for a trigram that only one key has.
-    differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    at_most = F.least("b.size", (F.col("a.size") + F.col("b.size") - differing) / 2)
-    promising = (similarity(at_most) >= min_similarity) & (F.col("a") > F.col("b"))
-    exact = similarity(F.size(F.array_intersect(trigrams("a.key"), trigrams("b.key"))))
+    # The generator keeps the filter from being evaluated a second time within the join.
+    shared = F.size(F.array_intersect(trigrams("a.key"), trigrams("b.key")))
     return (
-        longer.join(shorter.hint("merge"), ["signature", *by])
-        .where(F.when(promising, exact >= min_similarity).otherwise(False))
+        pairs.where(F.col("a.group") == F.col("b.group"))
+        .withColumn("shared", F.explode_outer(F.array(shared)))
         .select(
-            *by,
+            "a.group.*",
             F.least("a.key", "b.key").alias("key_a"),
             F.greatest("a.key", "b.key").alias("key_b"),
-            exact.alias("similarity"),
+            _jaccard(F.col("shared"), F.col("sizes")).alias("similarity"),
         )
-        .distinct()
+        .where(F.col("similarity") >= min_similarity)
     )
 
 
-def _ranked_trigrams(keys: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per distinct key: its ``grams`` from rare to common, and a 64-bit ``fingerprint`` of them.
+def _jaccard(shared: Column, both_sizes: Column) -> Column:
+    return shared / (both_sizes - shared)
+
+
+def _ranked_trigrams(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per ``key_no``: its ``grams`` from rare to common, and the `_FINGERPRINT` of them.
 
     A gram is one number, with its frequency in the group above its hash, because there are many
     per key to shuffle. Equal hashes can only add candidates.
     """
-    distinct = keys.select(*by, "key").distinct()
-    numbered = materialize(distinct.withColumn("key_no", F.monotonically_increasing_id()))
     hashed = numbered.withColumn("trigram", F.explode(trigrams("key"))).select(
         "key_no", F.shiftrightunsigned(F.xxhash64(*by, "trigram"), 64 - _HASH_BITS).alias("hash")
     )
-    frequency = F.least(F.count("*"), F.lit(_MAX_FREQUENCY))
-    ranks = hashed.groupBy("hash").agg(F.shiftleft(frequency, _HASH_BITS).alias("rank"))
+    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
+    frequency = F.least(F.coalesce("count", F.lit(1)), F.lit(_MAX_FREQUENCY))
+    gram = F.shiftleft(frequency, _HASH_BITS) + F.col("hash")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("hash") % 64).cast("int"))
-    grams = (
-        lookup(hashed, ranks.hint("merge"), ["hash"])
-        .repartition("key_no")
-        .groupBy("key_no")
-        .agg(
-            F.sort_array(F.collect_list(F.col("rank") + F.col("hash"))).alias("grams"),
-            F.bit_or(bit).alias("fingerprint"),
-        )
+    word = F.shiftright("hash", 6) % len(_FINGERPRINT)
+    fingerprint = (
+        F.bit_or(F.when(word == index, bit).otherwise(0)).alias(name)
+        for index, name in enumerate(_FINGERPRINT)
+    )
+    by_key = hashed.join(repeated, "hash", "left").repartition("key_no").groupBy("key_no")
+    return materialize(by_key.agg(F.sort_array(F.collect_list(gram)).alias("grams"), *fingerprint))
+
+
+def _promising_pairs(ranked: DataFrame, min_similarity: float, rare_up_to: int) -> DataFrame:
+    """``a_no, b_no, sizes``, once per pair of keys that neither signatures nor bits rule out.
+
+    Only numbers pass through this join, so a candidate costs a few machine instructions.
+    """
+    threshold = Fraction(str(min_similarity))
+    longer = _leading_trigrams(ranked, threshold, rare_up_to, "a")
+    shorter = _leading_trigrams(ranked, 2 * threshold / (1 + threshold), rare_up_to, "b")
+    size_a, size_b = F.col("a_size"), F.col("b_size")
+    in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("a_no") > F.col("b_no")))
+    # Each bit in which the fingerprints differ stands for a trigram that only one key has.
+    differing = sum(
+        F.bit_count(F.col(f"a_{word}").bitwiseXOR(F.col(f"b_{word}"))) for word in _FINGERPRINT
+    )
+    sizes = size_a + size_b
+    at_most = _jaccard(F.least(size_b, (sizes - differing) / 2), sizes)
+    return (
+        salted_join(longer, shorter, ["signature"])
+        .where(in_order & (at_most >= min_similarity))
+        .select("a_no", "b_no", sizes.alias("sizes"))
+        .distinct()
     )
-    return numbered.join(grams.hint("merge"), "key_no").drop("key_no")
 
 
 def _leading_trigrams(
-    ranked: DataFrame, min_shared: Fraction, rare_up_to: int, name: str
+    ranked: DataFrame, min_shared: Fraction, rare_up_to: int, side: str
 ) -> DataFrame:
     """Each key's signatures, if a partner must have the share ``min_shared`` of its trigrams."""
     size, loss = F.size("grams"), 1 - min_shared
@@ -140,7 +159,10 @@ def _leading_trigrams(
         ranked.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
         .where(frequency > 1)
         .withColumn("second", F.explode_outer(seconds))
-        .withColumn("signature", F.xxhash64(first, second))
-        .withColumn(name, F.struct(size.alias("size"), "key", "fingerprint"))
-        .drop("key", "grams", "fingerprint", "first", "second")
+        .select(
+            F.xxhash64(first, second).alias("signature"),
+            F.col("key_no").alias(f"{side}_no"),
+            size.alias(f"{side}_size"),
+            *(F.col(word).alias(f"{side}_{word}") for word in _FINGERPRINT),
+        )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from waypost.functions import geocoder
 from waypost.model import LOOKUP_ORDER, PLACE_FIELDS, PLACE_FIELDS_SCHEMA
-from waypost.operators.keyed import latest
+from waypost.operators.keyed import latest, prefilter
 
 ANSWER_SCHEMA = (
     "address string, lookup_id bigint, requested_at timestamp, status string, "
@@ -49,20 +49,16 @@ def read_responses(lookups: DataFrame) -> DataFrame:
 
 def current_answers(lookups: DataFrame) -> DataFrame:
     """`read_responses` for each address's latest non-null response; only that one is parsed."""
-    return read_responses(_latest_responses(lookups))
+    answered = lookups.where(F.col("response").isNotNull())
+    return read_responses(latest(answered, ["address"], LOOKUP_ORDER))
 
 
 def answers_for(records: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The `current_answers` for the addresses of ``records``; no other response is parsed.
+    """The `current_answers` that ``records`` need, and perhaps others.
 
-    If the records are few, Spark moves this restriction to the scan, and the log is not shuffled.
+    For few records, such as one state's file, the rest of the log is neither shuffled nor parsed.
     """
-    wanted = records.select("address").distinct()
-    return read_responses(_latest_responses(lookups).join(wanted, "address", "left_semi"))
-
-
-def _latest_responses(lookups: DataFrame) -> DataFrame:
-    return latest(lookups.where(F.col("response").isNotNull()), ["address"], LOOKUP_ORDER)
+    return current_answers(prefilter(lookups, records.select("address")))
 
 
 def resolved_answers(lookups: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from waypost.functions import geocoder
 from waypost.functions.text import is_filled, or_empty
 from waypost.functions.times import DAY_SECONDS, seconds_later
 from waypost.model import FILE_KEYS, PLACE_FIELDS, RECORD_KEYS
-from waypost.operators.keyed import lookup
+from waypost.operators.keyed import lookup, prefilter
 from waypost.operators.ordered import last_seen, line_order, number_rows, time_order
 from waypost.plans.answers import answers_for, is_resolved, read_responses
 from waypost.workspace import materialize
@@ -144,8 +144,9 @@ def resolve_as_of(
         .where(F.col("is_deadline") & F.col("chosen").isNotNull())
         .select("address", "moment", F.col("chosen").alias("lookup_id"))
     )
-    responses = answered.select("lookup_id", "response").dropDuplicates(["lookup_id"])
-    needed = responses.join(chosen.select("lookup_id").distinct(), "lookup_id", "left_semi")
+    ids = chosen.select("lookup_id")
+    responses = prefilter(answered.select("lookup_id", "response"), ids)
+    needed = responses.dropDuplicates(["lookup_id"]).join(ids.distinct(), "lookup_id")
     answers = read_responses(needed).select("lookup_id", "status", *PLACE_FIELDS)
     known = lookup(chosen, answers, ["lookup_id"])
     return _with_outcome(lookup(due, known, ["address", "moment"]), is_resolved()).drop("moment")

@@ -57,14 +57,17 @@ def categorize(places: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def forecast_categories(catalog: DataFrame, learn_until: datetime) -> Forecast:
-    """Learn categories from the names of the places published before ``learn_until``."""
+    """Learn categories from the names of the places published before ``learn_until``.
+
+    A name counts once per label, so that one much-copied place cannot drown out the others.
+    """
     first_type = F.get("types", 0)
     named = catalog.where(~is_blank("name")).withColumn(
         "label", F.when(first_type.isin(*CATEGORIES), first_type)
     )
     learned = F.col("label").isNotNull() & (F.col("published_at") < learn_until)
     examples = named.where(learned).select(F.col("name").alias("text"), "label")
-    model = fit_classifier(examples, _NAME_TOKENS)
+    model = fit_classifier(materialize(examples.distinct()), _NAME_TOKENS)
     unseen = named.where(~learned).select("place_id", "label", "name")
     predictions = materialize(categorize(unseen, model).drop("name"))
     right = (F.col("predicted") == F.col("label")).cast("double")

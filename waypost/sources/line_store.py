@@ -13,6 +13,7 @@ Three layouts hold the same content:
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ LINE_COLUMNS = (*FILE_KEYS, "line_no", "line")
 _REPLACEMENT = "replacement"
 _REPLACED_FILES = "_replaced/files"
 _LAYOUT_MARKER = "_LAYOUT."
+# A read scans every live edition, replaced lines included, so this many are folded into one.
+MAX_LIVE_EDITIONS = 8
 # The text column of each table of lines, and what follows the state code in its files' names.
 _LINE_TABLES = {
     "saved_listings": ("entry", LISTING_SUFFIX),
@@ -137,7 +140,7 @@ class LineStore:
 
         A file that is named but has no lines becomes empty.
         """
-        with self.editions.writing(_REPLACEMENT) as edition:
+        with self._changing(_REPLACEMENT) as edition:
             self._write(lines, edition)
             replaced = files.select(*FILE_KEYS, F.lit(edition.number).alias("since")).distinct()
             replaced.write.parquet(f"{edition.path}/{_REPLACED_FILES}")
@@ -145,7 +148,7 @@ class LineStore:
 
     def add_files(self, lines: DataFrame) -> Edition:
         """Add files that the store does not hold yet, keeping their line numbers."""
-        with self.editions.writing(CHANGES) as edition:
+        with self._changing(CHANGES) as edition:
             self._write(lines, edition)
         return edition
 
@@ -162,10 +165,15 @@ class LineStore:
             F.col("line_no").alias("source_no"),
             self.column,
         )
-        with self.editions.writing(CHANGES, tag) as edition:
+        with self._changing(CHANGES, tag) as edition:
             self._write(appended, edition)
         return appended
 
+    def _changing(self, kind: str, tag: str = "") -> AbstractContextManager[Edition]:
+        if len(self.editions.live()) >= MAX_LIVE_EDITIONS:
+            self.replace_all(self.read())
+        return self.editions.writing(kind, tag)
+
     def _write(self, lines: DataFrame, edition: Edition) -> None:
         marker = Location(self.spark, f"{self.editions.root}/{_LAYOUT_MARKER}{self.layout}")
         if not marker.exists():

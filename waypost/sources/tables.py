@@ -4,7 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from waypost.sources.editions import Editions
 from waypost.storage import Location
@@ -63,21 +70,31 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the columns of ``schema`` from a Parquet file or folder; other columns are ignored."""
+    return as_declared(spark.read.schema(checked_schema(spark, path, schema)).parquet(path), schema)
+
+
+def checked_schema(spark: SparkSession, path: str, schema: str) -> StructType:
+    """The columns of ``schema`` with the types to read them in, if the table at ``path`` has them.
+
+    Writers disagree on the width of integers and on marking times as UTC, so either may differ.
+    """
     Location(spark, path).require()
-    table = spark.read.parquet(path)
-    stored = {field.name: field.dataType for field in table.schema}
+    stored = spark.read.parquet(path).schema
+    types = {
+        field.name: TimestampType() if field.dataType == TimestampNTZType() else field.dataType
+        for field in stored
+    }
     declared = StructType.fromDDL(schema)
-    wrong = [f.simpleString() for f in declared if not _fits(stored.get(f.name), f.dataType)]
+    wrong = [f.simpleString() for f in declared if not _fits(types.get(f.name), f.dataType)]
     if wrong:
-        raise SchemaError(f"{path} needs {', '.join(wrong)} but has {table.schema.simpleString()}")
-    return table.select(
-        *(
-            f.name if stored[f.name] == f.dataType else F.col(f.name).cast(f.dataType)
-            for f in declared
-        )
-    )
+        raise SchemaError(f"{path} needs {', '.join(wrong)} but has {stored.simpleString()}")
+    return StructType([StructField(name, types[name]) for name in declared.names])
 
 
 def _fits(stored: DataType | None, declared: DataType) -> bool:
-    """Integers may have any width, because writers disagree on it."""
     return stored == declared or all(isinstance(t, IntegralType) for t in (stored, declared))
+
+
+def as_declared(table: DataFrame, schema: str) -> DataFrame:
+    """Give a table or stream that was read with `checked_schema` exactly the declared types."""
+    return table.to(StructType.fromDDL(schema))

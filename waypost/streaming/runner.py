@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.sources.editions import Editions
-from waypost.sources.tables import SCHEMAS, read_table, table_path
+from waypost.sources.tables import SCHEMAS, as_declared, checked_schema, table_path
 from waypost.sources.upsert_table import Merge, UpsertTable
 from waypost.storage import Location
 from waypost.workspace import output_folder
@@ -46,13 +46,13 @@ class StreamJob:
 
     def source(self, data_dir: str, name: str) -> DataFrame:
         """Stream the files of an input table under its declared schema."""
-        table = read_table(self.spark, data_dir, name)
-        folder = table_path(data_dir, name)
-        if not Location(self.spark, folder).is_folder():
-            folder = self._split(table, name)
-            table = self.spark.read.schema(SCHEMAS[name]).parquet(folder)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", self._batch_size(table)).parquet(folder)
+        path = table_path(data_dir, name)
+        schema = checked_schema(self.spark, path, SCHEMAS[name])
+        read = self.spark.read.schema(schema).parquet
+        if not Location(self.spark, path).is_folder():
+            path = self._split(read(path), name)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self._batch_size(read(path)))
+        return as_declared(reader.schema(schema).parquet(path), SCHEMAS[name])
 
     def _batch_size(self, table: DataFrame) -> int:
         """By default a backlog makes three or more batches, so a stop loses a third at most."""
