@@ -41,7 +41,8 @@ def largest_task_share(result):
     return max(sizes) / ROWS
 
 
-def test_a_hot_address_is_resolved_by_many_tasks(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_hot_address_is_resolved_by_many_tasks(spark, adaptive):
     text = F.col("key").cast("string").alias("address")
     unique = F.md5(F.col("id").cast("string"))
     records = skewed(spark).select(text, unique.alias("url"), unique.alias("name"))
@@ -52,11 +53,21 @@ def test_a_hot_address_is_resolved_by_many_tasks(spark):
         F.lit("[]").alias("response"),
     )
     known = answers.current_answers(calls)
-    with settings(spark, MINIATURE_CLUSTER):
+    with settings(spark, MINIATURE_CLUSTER | {"spark.sql.adaptive.enabled": adaptive}):
         assert largest_task_share(records.join(known, "address", "left")) > 0.33
         assert largest_task_share(places.resolve(records, known)) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_does_not_change_a_lookup(spark, how):
+    keys = ["hot"] * 40 + ["twice", "unknown", None]
+    left = frame(spark, "key string, number int", [(key, n // 2) for n, key in enumerate(keys)])
+    values = [("hot", 1), ("twice", 2), ("twice", 3), ("unused", 4), (None, 5)]
+    right = frame(spark, "key string, value int", values)
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert rows(keyed.lookup(left, right, ["key"], how)) == rows(left.join(right, "key", how))
+
+
 def test_a_hot_file_is_numbered_by_many_tasks(spark):
     lines = skewed(spark).toDF("line_no", "site_id").withColumn("state_code", F.lit("AL"))
     numbered = ordered.number_rows(lines, ordered.line_order(FILE_KEYS), "rank")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waypost.session import shuffle_partitions, splits_hot_partitions
 from waypost.workspace import materialize
 
 BROADCAST_KEYS_SETTING = "spark.waypost.broadcastKeys"
@@ -64,7 +65,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     partitions of ``rows`` over many tasks, but only if both sides come straight from a shuffle,
     which a table that was just aggregated by ``keys`` does not. The extra join column gives each
     side a shuffle of its own, and sorts faster than URLs that all begin alike.
+
+    In a session that would not split hot partitions, the rows are salted instead.
     """
+    if not splits_hot_partitions(rows.sparkSession):
+        return _salted_lookup(rows, table, keys, how)
     spread = F.xxhash64(*keys)
     joined = rows.withColumn("_spread", spread).join(
         table.withColumn("_spread", spread), ["_spread", *keys], how
@@ -72,6 +77,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop("_spread")
 
 
+def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Give each row a salt, and copy the table's rows for just the salts that their key meets."""
+    # The rows are read twice, and sums of floating-point numbers can differ between two reads.
+    stable = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string")]
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_spread", F.pmod(F.xxhash64(*keys, *stable), salts))
+    copies = table.join(salted.select(*keys, "_spread").distinct(), list(keys))
+    return salted.join(copies, ["_spread", *keys], how).drop("_spread")
+
+
 def restrict(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` that agree with some row of ``keys`` in all of its columns.
 

@@ -26,6 +26,23 @@ SETTINGS = {
 }
 
 
+def splits_hot_partitions(spark: SparkSession) -> bool:
+    """Whether this session's adaptive execution will notice a hot join key and split it."""
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(setting(switch).lower() != "true" for switch in switches):
+        return False
+    exact_sizes_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    reports_skew = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    return reports_skew or shuffle_partitions(spark) <= exact_sizes_up_to
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle writes, before any are coalesced."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     app_name: str = "waypost", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waypost.session import shuffle_partitions
 from waypost.storage import Location
 from waypost.workspace import materialize
 
@@ -22,9 +23,7 @@ def sort_for_writing(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Range partitioning cuts a large state or file into as many parts as its size calls for.
     """
-    conf = rows.sparkSession.conf
-    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    if int(partitions or conf.get("spark.sql.shuffle.partitions")) > _MAX_PART_FILES:
+    if shuffle_partitions(rows.sparkSession) > _MAX_PART_FILES:
         return rows.repartitionByRange(_MAX_PART_FILES, *order).sortWithinPartitions(*order)
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
