@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import SCRAPS
-from tests.compare import in_order, rows, settings
+from tests.compare import in_order, plan_of, rows, settings
 from tests.samples import frame, place, table
 from waypost.sources.line_store import LAYOUTS, MAX_LIVE_EDITIONS, LineStore, read_lines
 from waypost.sources.place_csv import CSV_COLUMNS, read_place_csv, write_place_csv
@@ -59,6 +59,13 @@ def test_all_layouts_of_state_files_are_read(spark, tmp_path):
     assert rows(listed, "state_code", "entry") == [("AL", "a listing, not a detail file")]
 
 
+def test_paths_are_parsed_per_split_and_not_per_line(spark, tmp_path):
+    lines = read_state_lines(spark, write_files(tmp_path, {"AL_details.txt": "a\n"}))
+    filters = [step for step in plan_of(lines).splitlines() if "Filter " in step]
+    assert filters
+    assert not any("regexp_extract" in step for step in filters)
+
+
 def test_a_missing_folder_is_reported(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_state_lines(spark, f"{tmp_path}/nowhere")

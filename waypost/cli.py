@@ -12,6 +12,18 @@ from waypost.session import build_session
 from waypost.sources.tables import SchemaError
 from waypost.storage import MissingInputError
 
+# What the options that several jobs share are for.
+_OPTION_HELP = {
+    "out_dir": "folder of the outputs; default: a new one under spark.checkpoint.dir",
+    "lines_path": "detail lines to read in place of the table: text files, a store or Parquet",
+    "listings_path": "listings to read in place of the table: text files, a store or Parquet",
+    "states_path": "text file with one state code per line",
+    "layout": "how new listing and detail files are stored: packed, plain or table",
+    "carry_forward": "fill a missing county or state with the last one in the file",
+    "files_per_batch": "the most input files that one batch takes",
+    "poll_seconds": "keep running, and look for new files this often",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, with one option per parameter of its function."""
@@ -34,7 +46,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         names = ", ".join(field.name for field in fields(Markers))
         usage = {"nargs": 2, "metavar": ("NAME", "TEXT"), "help": f"replace one of: {names}"}
         return {"action": _ReplaceMarker, "default": default, **usage}
-    option = {"default": default, "help": None if default is None else "default: %(default)s"}
+    notes = (_OPTION_HELP.get(parameter.name), None if default is None else "default: %(default)s")
+    option = {"default": default, "help": "; ".join(filter(None, notes))}
     if isinstance(default, bool):
         return {**option, "action": argparse.BooleanOptionalAction}
     if isinstance(default, tuple):

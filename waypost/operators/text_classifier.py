@@ -43,7 +43,9 @@ def _vocabulary(tokenized: DataFrame) -> list[str]:
     tokens = tokenized.select(F.explode(F.array_distinct("tokens")).alias("token"))
     counts = tokens.groupBy("token").count()
     common = counts.where(F.col("count") >= _MIN_TEXTS_PER_TOKEN).orderBy(F.desc("count"), "token")
-    return [row.token for row in common.take(_VOCABULARY_SIZE)] or [""]
+    # Gathered by a task first, the list is fetched once and not once per partition.
+    vocabulary = common.limit(_VOCABULARY_SIZE).agg(F.sort_array(F.collect_list("token")))
+    return vocabulary.first()[0] or [""]
 
 
 def classify(texts: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Sketch-based figures for planning crawls and geocoder budgets, each from one pass."""
+"""Figures for planning crawls and geocoder budgets, each from one pass and a small summary."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.text import is_filled
@@ -13,7 +13,6 @@ from waypost.plans.pages import is_ok
 
 # 2**14 registers: a standard error of 0.8% in 8 KB per sketch.
 _HLL_PRECISION = 14
-_RANK_ACCURACY = 10_000
 _QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 # Per-task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 256
@@ -69,17 +68,22 @@ def frequent_addresses(lookups: DataFrame, min_share: float) -> DataFrame:
 
 
 def page_size_quantiles(crawl: DataFrame) -> DataFrame:
-    """Per kind of page and month: exact count and largest size, and estimated size quantiles."""
-    kind = F.when(looks_like_listing(), "listing").otherwise("detail")
-    size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint")
-    months = (
-        crawl.where(is_ok())
-        .groupBy(kind.alias("kind"), utc_month("fetched_at").alias("month"))
-        .agg(
-            F.count("*").alias("fetches"),
-            F.max(size).alias("max_bytes"),
-            F.percentile_approx(size, list(_QUANTILES.values()), _RANK_ACCURACY).alias("sizes"),
-        )
+    """Per kind of page and month: the number of fetches, their largest size and size quantiles.
+
+    The summary is a count per size. It merges in parallel, where a quantile sketch per task would
+    all be merged by one, and it stays small: a million distinct sizes take 500 GB of pages.
+    """
+    kind = F.when(looks_like_listing(), "listing").otherwise("detail").alias("kind")
+    size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("bigint").alias("size")
+    sizes = crawl.where(is_ok()).groupBy(kind, utc_month("fetched_at").alias("month"), size).count()
+    month = Window.partitionBy("kind", "month")
+    share = F.sum("count").over(month.orderBy("size")) / F.sum("count").over(month)
+    quantiles = (
+        F.min(F.when(F.col("share") >= quantile, F.col("size"))).alias(name)
+        for name, quantile in _QUANTILES.items()
+    )
+    return (
+        sizes.withColumn("share", share)
+        .groupBy("kind", "month")
+        .agg(F.sum("count").alias("fetches"), F.max("size").alias("max_bytes"), *quantiles)
     )
-    quantiles = {name: F.col("sizes")[index] for index, name in enumerate(_QUANTILES)}
-    return months.withColumns(quantiles).drop("sizes")

@@ -1,6 +1,8 @@
 """Text files whose line order matters, written and read in parallel."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,19 +59,21 @@ def number_scanned_rows(
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_offset"),
             F.monotonically_increasing_id().alias("_row"),
-        )
+        ).withColumn("_split", F.xxhash64("_file", "_offset"))
     )
     owners = owner(F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B"))))
     so_far = Window.partitionBy(*keys).orderBy("_file", "_offset")
+    # A filter on the keys themselves would move to the scan and parse the path for every row.
+    owned = reduce(and_, (F.col(key).isNotNull() for key in keys))
     splits = (
-        rows.groupBy("_file", "_offset")
+        rows.groupBy("_split", "_file", "_offset")
         .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
         .withColumns(owners)
-        .dropna(subset=list(keys))
-        .withColumn("_shift", F.sum("_rows").over(so_far) - F.col("_last"))
+        .withColumn("_shift", F.when(owned, F.sum("_rows").over(so_far) - F.col("_last")))
+        .dropna(subset=["_shift"])
     )
     position = (F.col("_row") + F.col("_shift")).alias("position")
-    return rows.join(splits, ["_file", "_offset"]).select(*owners, position, *scan.columns)
+    return rows.join(splits, "_split").select(*owners, position, *scan.columns)
 
 
 def folder_value(path: Column, name: str) -> Column:
