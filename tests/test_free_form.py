@@ -9,12 +9,14 @@ from waypost.definitions import sql_definition
 from waypost.jobs import matching
 from waypost.plans import free_form
 
-# Main Street runs east along latitude 10 and Oak Road north along longitude 20.03.
+# Main Street runs east along latitude 10 and Oak Road north along longitude 20.03. The answer for
+# Stray Lane is hundreds of kilometres off.
 LANDMARKS = [
     ("100", "Main Street", "Port Elmwood", 10.0, 20.0),
     ("200", "Main Street", "Port Elmwood", 10.0, 20.02),
     ("5", "Oak Road", "Port Elmwood", 10.02, 20.03),
     ("9", "Oak Road", "Port Elmwood", 10.04, 20.03),
+    ("1", "Stray Lane", "Port Elmwood", 15.0, 14.0),
     ("", "Hwy 7 mile 10", "Elmwood", 50.0, 179.9),
     ("", "Hwy 7 mile 20", "Elmwood", 50.0, -179.9),
     ("", "Ash Ln and Fir St", "Cornerton", 30.0, 30.0),
@@ -25,7 +27,7 @@ EXPECTED = {
     "900 Main St, Port Elmwod, AL": ("next_number", 10.0, 20.02),
     "Oak Rd &amp; Main St, Port Elmwood, AL": ("corner", 10.0, 20.03),
     "Oak Road, Port Elmwood": ("road", 10.03, 20.03),
-    "Behind the mill, Port Elmwood, AL": ("town", 10.015, 20.02),
+    "Behind the mill, Port Elmwood, AL": ("town", 10.02, 20.02),
     "Highway 7 milepost 17, Elmwood, AL": ("interpolated", 50.0, -179.96),
     "Fir Street at Ash Lane, Cornerton, AL": ("same_spot", 30.0, 30.0),
     "1 Elm St, Unheard, AL 00030": ("postal_code", 30.0, 30.0),
@@ -58,4 +60,4 @@ def test_held_out_addresses_land_near_the_geocoders_answer(spark, data_root):
     report = matching.evaluate_free_form_geocoding(spark, f"{data_root}/sf0.1").toPandas()
     assert report.within_10_km.sum() / report.addresses.sum() > 0.85
     errors = report.set_index("method").median_error_m
-    assert errors["same_spot"] < 100 < errors["town"] < 3_000
+    assert errors["same_spot"] < 100 < errors["town"] < 1_000

@@ -36,11 +36,6 @@ def cartesian(lat: Column | str = "lat", lng: Column | str = "lng") -> dict[str,
     }
 
 
-def direction(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
-    """Latitude and longitude of the point that a vector of any length points at."""
-    return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
-
-
 def wrap_longitude(degrees: Column) -> Column:
     return F.pmod(degrees + 180, F.lit(360.0)) - 180
 

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions import geocoder, streets
-from waypost.functions.geo import cartesian, direction, distance_m, is_valid_point, wrap_longitude
+from waypost.functions.geo import distance_m, is_valid_point, wrap_longitude
 from waypost.operators.keyed import latest, lookup
+from waypost.operators.ordered import median_points
 from waypost.plans.answers import resolved_answers
 from waypost.plans.road_positions import OFFSET, TOWN, best_positions
 from waypost.workspace import materialize
@@ -85,9 +86,10 @@ def _with_street_parts(rows: DataFrame) -> DataFrame:
 
 
 def _middles(known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lat, lng = direction(*(F.sum(coordinate) for coordinate in cartesian().values()))
-    middle = F.struct(lat.alias("lat"), lng.alias("lng")).alias("middle")
-    return known.groupBy(*keys).agg(middle, F.count("*").alias("landmarks"))
+    """The median point of each group of landmarks; one stray answer would drag a mean away."""
+    middle = F.struct(F.col("centre_lat").alias("lat"), F.col("centre_lng").alias("lng"))
+    medians = median_points(known.dropna(subset=list(keys)), keys)
+    return medians.select(*keys, middle.alias("middle"), F.col("points").alias("landmarks"))
 
 
 def _recognised_towns(parsed: DataFrame, towns: DataFrame) -> DataFrame:
