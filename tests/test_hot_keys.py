@@ -3,6 +3,7 @@
 import random
 import statistics
 from itertools import groupby
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -14,6 +15,7 @@ from waypost.model import FILE_KEYS
 from waypost.operators import keyed, ordered
 from waypost.operators.ordered import Ordering
 from waypost.plans import answers, places
+from waypost.session import SETTINGS, splits_hot_partitions
 
 ROWS = 300_000
 
@@ -58,6 +60,13 @@ def test_a_hot_address_is_resolved_by_many_tasks(spark, adaptive):
         assert largest_task_share(places.resolve(records, known)) < 0.1
 
 
+def test_many_partitions_hide_a_hot_key_unless_block_sizes_are_reported():
+    many = SETTINGS | {"spark.sql.shuffle.partitions": "20000"}
+    assert splits_hot_partitions(SimpleNamespace(conf=many))
+    del many["spark.shuffle.accurateBlockSkewedFactor"]
+    assert not splits_hot_partitions(SimpleNamespace(conf=many))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_lookup(spark, how):
     keys = ["hot"] * 40 + ["twice", "unknown", None]

@@ -139,6 +139,17 @@ def test_a_refresh_empties_a_listing_and_leaves_older_ones(spark, data_dir, out_
         assert rows(refreshed, "state_code", "line_no", "refreshed") == [("TX", 7, False)]
 
 
+def test_a_started_store_needs_no_table_to_start_from(spark, tmp_path, out_dir):
+    data_dir = deliver(
+        tmp_path / "fresh",
+        state_codes=[("AL", 1, "Alabama")],
+        guide_sites=[(1, BASE)],
+        crawl_pages=[fetch(1, f"{BASE}/location/al/all", 1, listing("/egg"))],
+    )
+    harvest.extract_listings(spark, data_dir, out_dir)
+    assert rows(harvest.resume_listing_harvest(spark, data_dir, out_dir), "origin") == [("saved",)]
+
+
 @pytest.mark.parametrize("stage", ["listed", "harvested", "cleaned", "geocoded"])
 def test_a_build_through_files_goes_on_after_a_stop(
     spark, data_root, out_dir, stop_before_commit, stage
@@ -188,6 +199,13 @@ def test_incremental_updates_follow_late_rows_and_survive_stops(
     assert rows(stored.catalog.read(), "link", "name") == [(EGG, "Big Egg")]
 
 
+def test_a_new_site_is_taken_in_without_new_log_rows(spark, data_dir, out_dir):
+    update_catalog_incrementally(spark, data_dir, out_dir, first_until=None)
+    deliver(data_dir, guide_sites=[(2, BASE)])
+    changes = update_catalog_incrementally(spark, data_dir, out_dir)
+    assert rows(changes, "site_id", "change", "link") == [(2, "insert", EGG), (2, "insert", TIN)]
+
+
 def test_merging_is_all_or_nothing_and_repeatable(spark, data_dir, out_dir, stop_before_commit):
     catalog = publishing.merged_catalog(spark, out_dir)
     stop_before_commit("edition=00000002", publishing.upsert_catalog, spark, data_dir, out_dir)

@@ -9,6 +9,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_definition, rows
 from tests.samples import at, candidate, deliver, detail, response
+from waypost.sources.editions import read_published
 from waypost.streaming import crawl, geocoding
 from waypost.streaming.runner import StreamJob
 
@@ -82,6 +83,18 @@ def test_later_answers_complete_and_withdraw_a_stored_place(spark, tmp_path, out
     assert outcome_after((4, "a", at(4), "[]")) == [("not_found", None)]
 
 
+def test_a_repeated_answer_rewrites_no_row_but_a_restored_one_does(spark, tmp_path, out_dir):
+    data_dir = deliver(tmp_path / "in", detail_records=[(1, "AL", 1, "u", "Egg", "a", at())])
+
+    def rewritten_after(day, lat):
+        deliver(data_dir, geocode_responses=[(day, "a", at(day), response(candidate(lat)))])
+        assert rows(geocoding.stream_live_catalog(spark, data_dir, out_dir), "lat") == [(lat,)]
+        return read_published(spark, out_dir, "live_catalog/catalog").count()
+
+    latitudes = [31.0, 31.0, 32.0, 31.0]
+    assert [rewritten_after(*call) for call in enumerate(latitudes)] == [1, 0, 1, 1]
+
+
 def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, tmp_path, out_dir):
     def download(day, name):
         fetch = (day, 1, "u", at(day), 200, None, detail(name, "1 Main St"))

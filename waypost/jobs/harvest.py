@@ -27,6 +27,13 @@ def detail_store(spark: SparkSession, out_dir: str | None, layout: str = "packed
     return LineStore(spark, f"{output_folder(spark, out_dir)}/details", layout)
 
 
+def _started(store: LineStore, data_dir: str, table: str) -> LineStore:
+    """Fill an empty store from ``table``, which need not exist once the store does."""
+    if not store.exists():
+        store.seed(read_table(store.spark, data_dir, table))
+    return store
+
+
 def harvest_attractions(
     spark: SparkSession,
     data_dir: str,
@@ -123,9 +130,8 @@ def resume_listing_harvest(
     An empty store starts as the table ``saved_listings``. Returns the store, where ``origin`` is
     ``extracted`` for the lines that this run added and ``saved`` for the rest.
     """
-    sites, states, crawl, saved = read_tables(spark, data_dir, *LISTING_INPUTS, "saved_listings")
-    store = listing_store(spark, out_dir)
-    store.seed(saved)
+    sites, states, crawl = read_tables(spark, data_dir, *LISTING_INPUTS)
+    store = _started(listing_store(spark, out_dir), data_dir, "saved_listings")
     missing = listings.not_yet_saved(listings.listing_pages(sites, states, crawl), store.read())
     entries = listings.listing_entries(missing, markers).select(*ENTRY_COLUMNS)
     added = store.add_files(materialize(entries))
@@ -145,9 +151,8 @@ def refresh_listings(
     A page that has lost all its entries empties its listing. An empty store starts as the table
     ``saved_listings``. Returns the store, with this run's lines marked ``refreshed``.
     """
-    sites, states, crawl, saved = read_tables(spark, data_dir, *LISTING_INPUTS, "saved_listings")
-    store = listing_store(spark, out_dir)
-    store.seed(saved)
+    sites, states, crawl = read_tables(spark, data_dir, *LISTING_INPUTS)
+    store = _started(listing_store(spark, out_dir), data_dir, "saved_listings")
     recent = crawl.where(F.col("fetched_at") >= as_utc(since))
     pages = materialize(listings.listing_pages(sites, states, recent))
     replaced = store.replace_files(listings.listing_entries(pages, markers), files=pages)
@@ -168,7 +173,6 @@ def resume_detail_harvest(
     ``entry_no`` of its listing entry; a second run returns none.
     """
     lines = details.format_lines(_saved_entry_records(spark, data_dir, listings_path, markers))
-    store = detail_store(spark, out_dir, "table")
-    store.seed(read_table(spark, data_dir, "detail_lines"))
+    store = _started(detail_store(spark, out_dir, "table"), data_dir, "detail_lines")
     appended = store.append(materialize(details.missing_lines(lines, store.read())))
     return appended.withColumnRenamed("source_no", "entry_no")

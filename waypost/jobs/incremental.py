@@ -40,14 +40,16 @@ class IncrementalCatalog:
     ) -> DataFrame:
         """Take in what the append-only logs have gained, however late, and return the changes.
 
-        A change to ``sites`` or ``states`` alone is no news; it calls for a new folder.
+        If ``sites`` or ``states`` have changed, all listings are resolved again from the digest.
         """
         previous = self.feed.finished()[-1:]
+        scope = f"scope-{incremental.scope_digest(sites, states)}"
+        same_scope = any(edition.tag == scope for edition in previous)
         reach = materialize(incremental.progress(crawl, lookups))
         if previous:
             last_changes = self._apply(previous[0])
             fetch_days, lookup_days = self._days_with_news(reach, previous[0])
-            if not fetch_days and not lookup_days:
+            if same_scope and not fetch_days and not lookup_days:
                 return last_changes.limit(0)
             crawl = incremental.on_days(crawl, "fetched_at", fetch_days)
             lookups = incremental.on_days(lookups, "requested_at", lookup_days)
@@ -57,12 +59,12 @@ class IncrementalCatalog:
             lambda: self._pages.upsert(incremental.page_digest(crawl)),
             lambda: self._answers.upsert(current_answers(lookups)),
         )
-        if previous:
+        if same_scope:
             affected = incremental.affected_listings(sites, states, self._pages.versions(), *news)
             changes = self._changes_of(materialize(affected))
         else:
-            changes = self._first_changes(sites, states)
-        with self.feed.writing(CHANGES) as edition:
+            changes = self._all_changes(sites, states)
+        with self.feed.writing(CHANGES, scope) as edition:
             changes.write.parquet(f"{edition.path}/changes")
             reach.write.parquet(f"{edition.path}/progress")
         return self._apply(edition)
@@ -72,7 +74,7 @@ class IncrementalCatalog:
         fetch_days = [row.day for row in grown if row.log == "fetches"]
         return fetch_days, [row.day for row in grown if row.log == "lookups"]
 
-    def _first_changes(self, sites: DataFrame, states: DataFrame) -> DataFrame:
+    def _all_changes(self, sites: DataFrame, states: DataFrame) -> DataFrame:
         pages = self._pages.read()
         entries = incremental.listed_urls(attach_owners(pages, sites, states))
         records = details.clean_records(details.attach_fields(entries, pages))

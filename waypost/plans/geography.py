@@ -16,7 +16,7 @@ from waypost.operators.similarity import similar_keys
 
 _POINT = ("lat", "lng")
 _AREA = ("state", "county")
-MAX_REGIONS = 1_000
+MAX_REGIONS = 200
 
 
 def located(catalog: DataFrame) -> DataFrame:
@@ -142,6 +142,8 @@ def hotspots(catalog: DataFrame, radius_m: int, min_places: int) -> DataFrame:
 
 def region_centres(catalog: DataFrame, count: int) -> DataFrame:
     """``count`` compact regions, each with its centre and its lowest place as ``region_id``."""
+    if not 1 <= count <= MAX_REGIONS:
+        raise ValueError(f"the number of regions must be from 1 to {MAX_REGIONS}")
     places = located(catalog).select("place_id", *_POINT)
     centres = kmeans.fit_centres(places, count)
     point = F.lit(list(map(list, centres))).cast("array<array<double>>")[F.col("centre")]

@@ -42,6 +42,14 @@ def progress(crawl: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
+def scope_digest(sites: DataFrame, states: DataFrame) -> str:
+    """A short text that changes whenever the set of sites or of states does."""
+    hashes = sites.select(F.xxhash64("site_id", "base_url").alias("hash")).union(
+        states.select(F.xxhash64("state_code"))
+    )
+    return hashes.agg(F.hex(F.bit_xor("hash"))).first()[0] or "0"
+
+
 def on_days(log: DataFrame, time_column: str, days: Sequence[date]) -> DataFrame:
     """The rows timed on one of ``days``. The lower bound lets the scan skip older files."""
     if not days:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Pages can pass 100 KB, so the default batch of 4096 rows could take up half a gigabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Unlike the default encoding, this one lets later scans skip files by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One folder per state is listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs with many stages or passes would otherwise compile the same code again and again.

@@ -7,9 +7,9 @@ from waypost.functions.geocoder import SERVICE_FAILURES, STATUSES
 from waypost.functions.text import is_filled
 from waypost.functions.times import utc_hour
 from waypost.model import LOOKUP_ORDER, PLACE_FIELDS, PLACE_FIELDS_SCHEMA, RECORD_ORDER
-from waypost.operators.keyed import latest, restrict
+from waypost.operators.keyed import latest, lookup, restrict
 from waypost.plans import details, places
-from waypost.plans.answers import ANSWER_SCHEMA, current_answers, read_responses
+from waypost.plans.answers import ANSWER_SCHEMA, current_answers, is_resolved, read_responses
 from waypost.plans.places import OUTCOME_COLUMNS
 from waypost.sources.editions import CHANGES, Editions
 from waypost.sources.tables import read_table
@@ -64,7 +64,7 @@ def stream_live_catalog(
 ) -> DataFrame:
     """Maintain the catalogue from the streams of records and of lookups, one row per link.
 
-    A batch resolves its own records and resolves again the stored ones whose address it answers.
+    A batch resolves its own records and resolves again the stored ones whose answer it changes.
     """
     job = StreamJob(spark, out_dir, "live_catalog", files_per_batch, poll_seconds)
     answers = job.table("answers", ANSWER_SCHEMA, newest(["address"], LOOKUP_ORDER))
@@ -77,8 +77,8 @@ def stream_live_catalog(
     def handle(batch: DataFrame, tag: str) -> None:
         is_lookup = F.col("lookup_id").isNotNull()
         news = answers.upsert(current_answers(batch.where(is_lookup).select(*lookups.columns)), tag)
-        stored = catalog.versions().withColumnRenamed("link", "url").select(*records.columns)
-        revised = restrict(stored, news.select("address"))
+        outdated = _contradicted(catalog.versions(), news)
+        revised = outdated.withColumnRenamed("link", "url").select(*records.columns)
         arrived = batch.where(~is_lookup).select(*records.columns)
         with cached(latest(arrived.unionByName(revised), ["url"], RECORD_ORDER)) as touched:
             known = answers.read(only=touched.select("address"))
@@ -88,6 +88,17 @@ def stream_live_catalog(
     return catalog.read().select("link", "outcome", "address", "name", *PLACE_FIELDS)
 
 
+def _contradicted(outcomes: DataFrame, answers: DataFrame) -> DataFrame:
+    """The stored ``outcomes`` to which one of ``answers`` would give other values.
+
+    A hot address is asked again in every batch, and mostly gets the same answer as before.
+    """
+    offered = F.when(is_resolved(), F.struct(*PLACE_FIELDS)).alias("offered")
+    held = F.when(places.is_place(), F.struct(*PLACE_FIELDS))
+    answered = lookup(outcomes, answers.select("address", offered), ["address"], "inner")
+    return answered.where(~held.eqNullSafe(F.col("offered")))
+
+
 def stream_geocoder_health(
     spark: SparkSession,
     data_dir: str,

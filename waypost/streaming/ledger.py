@@ -16,9 +16,9 @@ class Ledger:
 
     def __init__(self, job: StreamJob, id_column: str, time_column: str):
         self._id = id_column
-        self._time = time_column
-        schema = f"{id_column} bigint, {time_column} timestamp"
-        self._seen = job.table("seen", schema, merge=lambda rows: rows)
+        # Kept as a number: Spark's default encoding of timestamps gives a scan nothing to skip by.
+        self._second = F.unix_seconds(time_column).alias("second")
+        self._seen = job.table("seen", f"{id_column} bigint, second bigint", lambda rows: rows)
 
     @contextmanager
     def first_deliveries(self, batch: DataFrame, tag: str) -> Iterator[DataFrame]:
@@ -27,10 +27,10 @@ class Ledger:
         Copies of an event have the same time, so the scan skips the ledger's older files.
         """
         with cached(batch):
-            earliest = batch.agg(F.min(self._time)).scalar()
-            recent = self._seen.versions().where(F.col(self._time) >= earliest)
+            (earliest,) = batch.agg(F.min(self._second)).first()
+            recent = self._seen.versions().where(F.col("second") >= earliest)
             repeats = restrict(recent, batch.select(self._id))
             unseen = batch.dropDuplicates([self._id]).join(repeats, self._id, "left_anti")
             with cached(unseen) as fresh:
                 yield fresh
-                self._seen.upsert(fresh, tag)
+                self._seen.upsert(fresh.select(self._id, self._second), tag)

@@ -49,9 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors within a block. Lineage stays, so lost parts are rebuilt."""
-    rows.persist()
+    """Keep ``rows`` on the executors within a block. Lineage stays, so lost parts are rebuilt.
+
+    They are computed at once, so that joins with them are planned from their real size.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()
