@@ -77,6 +77,12 @@ def test_salting_does_not_change_a_lookup(spark, how):
         assert rows(keyed.lookup(left, right, ["key"], how)) == rows(left.join(right, "key", how))
 
 
+def test_integer_keys_of_different_widths_match(spark):
+    narrow, wide = frame(spark, "id int", [(1,), (7,)]), spark.range(3)
+    assert rows(keyed.lookup(narrow, wide, ["id"], "inner")) == [(1,)]
+    assert rows(keyed.prefilter(narrow, wide)) == [(1,)]
+
+
 def test_a_hot_file_is_numbered_by_many_tasks(spark):
     lines = skewed(spark).toDF("line_no", "site_id").withColumn("state_code", F.lit("AL"))
     numbered = ordered.number_rows(lines, ordered.line_order(FILE_KEYS), "rank")

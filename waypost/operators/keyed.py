@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from waypost.session import shuffle_partitions, splits_hot_partitions
 from waypost.workspace import materialize
@@ -70,11 +71,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     if not splits_hot_partitions(rows.sparkSession):
         return _salted_lookup(rows, table, keys, how)
-    spread = F.xxhash64(*keys)
-    joined = rows.withColumn("_spread", spread).join(
-        table.withColumn("_spread", spread), ["_spread", *keys], how
-    )
-    return joined.drop("_spread")
+    left, right = (side.withColumn("_spread", _key_hash(side, keys)) for side in (rows, table))
+    return left.join(right, ["_spread", *keys], how).drop("_spread")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash that agrees for equal keys, even where two tables store integers in other widths."""
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    return F.xxhash64(*(F.col(key).cast("bigint") if key in integers else key for key in keys))
 
 
 def _salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -104,9 +108,8 @@ def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
     limit = table.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS))
     if keys.count() > int(limit):
         return table
-    key_hash = F.xxhash64(*keys.columns)
-    wanted = F.broadcast(keys.select(key_hash.alias("_wanted")))
-    return table.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+    wanted = F.broadcast(keys.select(_key_hash(keys, keys.columns).alias("_wanted")))
+    return table.join(wanted, _key_hash(table, keys.columns) == F.col("_wanted"), "left_semi")
 
 
 def salted_join(
