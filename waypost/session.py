@@ -1,6 +1,7 @@
 """The Spark settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +31,12 @@ SETTINGS = {
 
 def splits_hot_partitions(spark: SparkSession) -> bool:
     """Whether this session's adaptive execution will notice a hot join key and split it."""
-    setting = spark.conf.get
+    value = spark.conf.get
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    if any(setting(switch).lower() != "true" for switch in switches):
+    if any(value(switch).lower() != "true" for switch in switches):
         return False
-    exact_sizes_up_to = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
-    reports_skew = float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    exact_sizes_up_to = int(value("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    reports_skew = float(value("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
     return reports_skew or shuffle_partitions(spark) <= exact_sizes_up_to
 
 
@@ -45,6 +46,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of Spark's own settings another value within a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # Where blocks overlap in several threads, only the one that made the change undoes it.
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def build_session(
     app_name: str = "waypost", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:

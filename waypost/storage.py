@@ -1,5 +1,7 @@
 """Metadata calls on whichever Hadoop file system holds a path."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -42,6 +44,16 @@ class Location:
         """Create an empty file, failing if the path is taken."""
         self._files.create(self._path, False).close()
 
+    def write(self, content: bytes) -> None:
+        """Create a small file, failing if the path is taken."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def discard(self) -> None:
+        """Drop the path now. Only for scratch folders made by this run."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
     def discard_on_exit(self) -> None:
         """Drop the path when the application ends. Only for scratch folders made by this run."""
         self._files.deleteOnExit(self._path)

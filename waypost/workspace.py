@@ -2,17 +2,20 @@
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from waypost.session import setting
 from waypost.storage import Location
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -40,11 +43,45 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like a checkpoint, but later reads also prune columns and are planned from
     the table's real size. The table gets a new folder, which is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/waypost-scratch/{uuid4().hex}"
-    rows.write.parquet(path)
-    Location(spark, path).discard_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().store(rows)
+
+
+def scratch_folder(spark: SparkSession) -> Location:
+    """A path in the shared folder that nothing has used yet."""
+    return Location(spark, f"{shared_folder(spark)}/waypost-scratch/{uuid4().hex}")
+
+
+class Scratch:
+    """The intermediate tables of one computation; leaving its ``with`` block removes them.
+
+    ``options`` go to the Parquet writer.
+    """
+
+    def __init__(self, options: Mapping[str, str] | None = None):
+        self._options = options or {}
+        self._folders: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. Once the table is safe, its shuffle files leave the executors."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        with setting(spark, _SHUFFLE_CLEANUP, "true"):
+            rows.write.options(**self._options).parquet(folder.path)
+        folder.discard_on_exit()
+        table = spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned and that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).discard()
 
 
 @contextmanager
