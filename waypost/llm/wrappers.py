@@ -13,6 +13,7 @@ from itertools import groupby
 from waypost.llm.html_blocks import TEXT, Node
 
 _LONGEST_GROUP = 4
+_LAYOUT_TAGS = frozenset({"center", "div", "section", "table", "tbody", "td", "tr"})
 
 Label = str | tuple[str, ...]
 # Neighbouring nodes of one label, or the rounds of a group as one list of nodes per member.
@@ -45,7 +46,8 @@ class Term:
             texts = {node.text for node in self.matches}
             inner = texts.pop() if len(texts) == 1 < len(self.matches) else TEXT
         elif isinstance(self.label, str):
-            inner = f"<{self.label}>{inner}</{self.label.partition('.')[0]}>"
+            markup = self.matches[0].markup
+            inner = f"<{markup.label}>{inner}</{markup.tag}>"
         quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({inner}){quantifier}" if quantifier else inner
 
@@ -87,10 +89,16 @@ def _absorb(term: Term, stretch: _Stretch) -> None:
             _match(part, node)
 
 
+def _label(node: Node) -> str:
+    """A layout tag without a name says nothing alone, so it matches only with the tokens after it."""
+    label = node.markup.label
+    return f"{label} {_label(node.children[0])}" if label in _LAYOUT_TAGS and node.children else label
+
+
 def _stretches(nodes: list[Node], known: list[Label]) -> Iterator[_Stretch]:
     """Fold repeats: of one label, of a group that follows itself, or of a group already known."""
-    runs = [list(run) for _, run in groupby(nodes, lambda node: node.markup.label)]
-    labels = tuple(run[0].markup.label for run in runs)
+    runs = [list(run) for _, run in groupby(nodes, _label)]
+    labels = tuple(_label(run[0]) for run in runs)
     groups = {label for label in known if isinstance(label, tuple)}
     start = 0
     while start < len(runs):
