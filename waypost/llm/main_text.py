@@ -82,6 +82,12 @@ def _is_box(node: Node) -> bool:
     return node.markup.tag != TEXT and node.markup.tag not in PROSE_TAGS
 
 
+def _story(nodes: list[Node]) -> tuple[str, ...]:
+    """Pages that agree in their titles and longest text are taken to show the same article."""
+    titles = (run.text for node in nodes if node.markup.tag == "h1" for run in node.children)
+    return max((node.text for node in nodes), key=len), *titles
+
+
 class _Site:
     """A wrapper, with the amount of text in each term and how much of that is changing prose."""
 
@@ -89,7 +95,9 @@ class _Site:
         wrapper = infer_wrapper(pages)
         terms = wrapper.walk()
         self._terms = {node: term for term in terms for node in term.matches}
-        self._pages = {node: page for page in pages for node in page.walk()}
+        self._stories: dict[Node, tuple[str, ...]] = {}
+        for nodes in map(Node.walk, pages):
+            self._stories |= dict.fromkeys(nodes, _story(nodes))
         self._size: Counter[Term] = Counter()
         self._prose: Counter[Term] = Counter()
         self._titled: set[Term] = set()
@@ -101,10 +109,10 @@ class _Site:
             self._sum_up(term)
 
     def _weigh_slots(self, slots: list[Term]) -> None:
-        """Count each distinct text once, as prose if it is unlinked and only one page has it."""
+        """Count each distinct text once, as prose if it is unlinked and only one story has it."""
         unlinked: Counter[Term] = Counter()
         for slot in slots:
-            uses = Counter(text for text, _ in {(n.text, self._pages[n]) for n in slot.matches})
+            uses = Counter(text for text, _ in {(n.text, self._stories[n]) for n in slot.matches})
             for text, linked in {node.text: node.linked for node in slot.matches}.items():
                 self._size[slot] += len(text)
                 unlinked[slot] += len(text) - linked
