@@ -8,12 +8,11 @@ partition is packed as it streams by, with one open sequence per class and no sh
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import count, groupby, islice
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,13 +108,14 @@ def pack_documents(
     definition = docs.sparkSession.sparkContext.broadcast(source.read_text(encoding="utf-8"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sequences = packing.fill(_pieces(batches, shared_encoder(definition.value), packing))
-        rows = _placed(sequences, TaskContext.get().partitionId() << 32)
-        while chunk := list(islice(rows, _PIECES_PER_BATCH)):
-            yield rows_to_batch(chunk, _PIECES)
+        for partition, own in groupby(filter(len, batches), lambda batch: batch["partition"][0]):
+            sequences = packing.fill(_pieces(own, shared_encoder(definition.value), packing))
+            rows = _placed(sequences, partition.as_py() << 32)
+            while chunk := list(islice(rows, _PIECES_PER_BATCH)):
+                yield rows_to_batch(chunk, _PIECES)
 
     ordered = one_per_id(docs.select("doc_id", "text")).sortWithinPartitions("doc_id")
-    return map_batches(ordered, pack, _PIECES)
+    return map_batches(ordered.withColumn("partition", F.spark_partition_id()), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
