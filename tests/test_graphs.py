@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from itertools import pairwise
@@ -34,11 +35,11 @@ def test_components_of_a_long_chain_a_star_and_scraps_take_few_passes(spark, mon
     assert len(passes) < 20
 
 
-@pytest.mark.parametrize("task_edges", [0, 1_000])
-def test_hop_counts_follow_edges_one_way_to_any_depth(spark, task_edges):
-    edges = [*random_edges(150, 220), (3, 1_000), *pairwise(range(1_000, 1_013))]
+@pytest.mark.parametrize("edge_count", [220, 280])
+def test_hop_counts_follow_edges_one_way_to_any_depth(spark, edge_count):
+    edges = [*random_edges(150, edge_count), (3, 1_000), *pairwise(range(1_000, 1_013))]
     starts = frame(spark, "node bigint", [(0,), (3,), (3,), (777,)])
-    found = graphs.hop_counts(edge_table(spark, edges), starts, task_edges)
+    found = graphs.hop_counts(edge_table(spark, edges), starts)
     assert rows(found) == sorted(brute_force.depths(edges, {0, 3, 777}).items())
 
 
@@ -46,14 +47,15 @@ def test_trails_of_hundreds_of_hops_take_few_passes(spark, monkeypatch):
     trails = {start: range(start, start + 300) for start in (1_000, 2_000, 3_000)}
     edges = [step for trail in trails.values() for step in pairwise(trail)]
     edges += [(after, before) for before, after in pairwise(trails[3_000])]
-    # This piece is too large for a task until the passes have got beyond its hub.
     edges += [*pairwise(range(19)), *((18, leaf) for leaf in range(100, 900))]
-    passes, next_hops = [], graphs._next_hops
-    monkeypatch.setattr(graphs, "_next_hops", lambda *given: passes.append(1) or next_hops(*given))
+    # The hub offers a shorter way into a trail, after shortcuts have run past that point.
+    edges.append((18, 1_024))
+    passes, advance = [], graphs._advance
+    monkeypatch.setattr(graphs, "_advance", lambda *given: passes.append(1) or advance(*given))
     starts = frame(spark, "node bigint", [(start,) for start in (0, *trails)])
-    found = graphs.hop_counts(edge_table(spark, edges), starts, task_edges=700)
+    found = graphs.hop_counts(edge_table(spark, edges), starts)
     assert rows(found) == sorted(brute_force.depths(edges, {0, *trails}).items())
-    assert len(passes) == 5
+    assert len(passes) <= math.log2(300) + 1
 
 
 @pytest.mark.parametrize("edges", [random_edges(30, 45), []])

@@ -3,19 +3,17 @@
 Each pass ends in a stored table, so plans stay small and a lost executor costs one pass at most.
 """
 
-from collections import defaultdict, deque
 from functools import reduce
-from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from waypost.operators.keyed import lookup
-from waypost.workspace import cached, materialize
+from waypost.operators.keyed import lookup, top_rows
+from waypost.workspace import Scratch, cached, materialize
 
-_HOPS_PER_PASS = 4
-_PASSES_BEFORE_SPLITTING = 4
+_STEPS_PER_PASS = 4
+# The edges that a node on a trail may have: one onward and one back.
+_TRAIL_DEGREE = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,23 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the one with the lowest hash among itself and its neighbours.
     The graph shrinks geometrically, so even a chain takes a logarithmic number of passes.
     """
-    edges = _undirected(edges)
-    merges = [_leaders(edges)]
-    while True:
-        for end in ("src", "dst"):
-            edges = _relabel(edges, end, merges[-1])
-        edges = _undirected(edges)
-        if edges.isEmpty():
-            break
-        merges.append(_leaders(edges))
-    labels = materialize(reduce(lambda top, step: _relabel(step, "leader", top), reversed(merges)))
+    with Scratch() as scratch:
+        edges, merges = scratch.store(_undirected(edges)), []
+        while not merges or not edges.isEmpty():
+            merges.append(scratch.store(_leaders(edges)))
+            merged = _relabel(_relabel(edges, "src", merges[-1]), "dst", merges[-1])
+            edges = scratch.replace(edges, _undirected(merged))
+        labels = reduce(lambda top, step: _relabel(step, "leader", top), reversed(merges))
+        labels = materialize(labels)
     lowest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(labels, lowest, ["leader"]).select("node", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
+    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame) -> DataFrame:
@@ -55,73 +51,60 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def hop_counts(edges: DataFrame, starts: DataFrame, task_edges: int = 500_000) -> DataFrame:
+def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node, depth`` for every node that directed edges reach from a ``node`` of ``starts``.
 
-    A breadth-first search that takes several hops per pass and then drops the edges that lead to
-    nodes already reached. What is left after a few passes are long, thin trails, which would cost
-    a pass for every few nodes. So each connected piece of that remainder is finished by a single
-    task, provided that it has at most ``task_edges`` edges; larger pieces stay in the passes.
+    A frontier search that takes several steps per pass and goes on from every node whose depth has
+    improved. What the first pass leaves are mostly long, thin trails, such as pages that link to
+    the next. Shortcuts along those double in length with every pass, so a trail takes a
+    logarithmic number of passes. A shortcut is a real path and thus changes no depth.
     """
-    found = frontier = materialize(starts.select("node", F.lit(0).alias("depth")).distinct())
-    reached = [found]
-    for passes in count():
-        if frontier.isEmpty():
-            break
-        edges = materialize(lookup(edges, found.select("node").toDF("dst"), ["dst"], "left_anti"))
-        if passes and edges.count() <= task_edges:
-            reached.append(_search_pieces(edges.withColumn("piece", F.lit(0)), frontier))
-            break
-        # Finding the pieces takes passes of its own, so it is tried ever more rarely.
-        if passes >= _PASSES_BEFORE_SPLITTING and passes.bit_count() == 1:
-            pieces = _with_pieces(edges)
-            reached.append(_search_pieces(pieces.where(F.col("size") <= task_edges), frontier))
-            edges = pieces.where(F.col("size") > task_edges).select("src", "dst")
-        found = materialize(_next_hops(edges, frontier, passes * _HOPS_PER_PASS))
-        frontier = found.where(F.col("depth") == (passes + 1) * _HOPS_PER_PASS)
-        reached.append(found)
-    return reduce(DataFrame.union, reached)
-
-
-def _next_hops(edges: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
-    """``node, depth`` of what lies within one pass of a ``frontier`` at ``depth``."""
-    levels = []
-    for hops in range(1, _HOPS_PER_PASS + 1):
-        onward = lookup(edges, frontier.select("node").toDF("src"), ["src"], "left_semi")
-        frontier = onward.select(F.col("dst").alias("node")).distinct()
-        levels.append(frontier.withColumn("depth", F.lit(depth + hops)))
-    return reduce(DataFrame.union, levels).groupBy("node").agg(F.min("depth").alias("depth"))
-
-
-def _with_pieces(edges: DataFrame) -> DataFrame:
-    """Add each edge's connected ``piece`` and that piece's ``size`` in edges."""
-    labelled = lookup(edges, connected_components(edges).toDF("src", "piece"), ["src"], "inner")
-    sizes = labelled.groupBy("piece").agg(F.count("*").alias("size"))
-    return materialize(lookup(labelled, sizes, ["piece"]))
-
-
-def _search_pieces(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """``node, depth`` of all that lies beyond the ``frontier``, with one task per ``piece``."""
-
-    def search(piece: pa.Table) -> pa.Table:
-        onward, starts, depths = defaultdict(list), {}, {}
-        for src, dst, depth in zip(*(piece[name].to_pylist() for name in ("src", "dst", "depth"))):
-            onward[src].append(dst)
-            if depth is not None:
-                starts[src] = depth
-        queue = deque(starts.items())
-        while queue:
-            src, depth = queue.popleft()
-            for dst in onward[src]:
-                if dst not in depths:
-                    depths[dst] = depth + 1
-                    queue.append((dst, depth + 1))
-        columns = [pa.array(depths, pa.int64()), pa.array(depths.values(), pa.int32())]
-        return pa.table(columns, names=["node", "depth"])
-
-    seeded = lookup(edges, frontier.withColumnRenamed("node", "src"), ["src"])
-    pieces = seeded.select("piece", "src", "dst", "depth").groupBy("piece")
-    return pieces.applyInArrow(search, "node bigint, depth int")
+    with Scratch() as scratch:
+        steps = scratch.store(edges.select("src", "dst", F.lit(1).alias("hops")))
+        origins = starts.select("node", F.lit(0).alias("depth")).distinct()
+        known = scratch.store(_advance(steps, origins, origins))
+        unsettled = lookup(steps, known.select("node").toDF("dst"), ["dst"], "left_anti")
+        steps = scratch.replace(steps, unsettled)
+        frontier, shortcuts = known.where(F.col("depth") == _STEPS_PER_PASS), _trail_edges(steps)
+        while not frontier.isEmpty():
+            shortcuts = scratch.store(_doubled(shortcuts))
+            steps = steps.union(shortcuts.select(*steps.columns))
+            known = scratch.replace(known, _advance(steps, frontier, known))
+            frontier = known.where("improved")
+        return materialize(known.drop("improved"))
+
+
+def _advance(steps: DataFrame, frontier: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``known`` depths, ``improved`` by what lies within one pass of the ``frontier``."""
+    offers = [known.select("node", "depth", F.col("depth").alias("before"))]
+    for _ in range(_STEPS_PER_PASS):
+        sources = frontier.select(F.col("node").alias("src"), "depth")
+        onward = lookup(steps, sources, ["src"], "inner").groupBy(F.col("dst").alias("node"))
+        frontier = onward.agg(F.min(F.try_add("depth", "hops")).alias("depth"))
+        offers.append(frontier.withColumn("before", F.lit(None)))
+    improved = ~F.min("depth").eqNullSafe(F.min("before"))
+    by_node = reduce(DataFrame.union, offers).groupBy("node")
+    return by_node.agg(F.min("depth").alias("depth"), improved.alias("improved"))
+
+
+def _trail_edges(edges: DataFrame) -> DataFrame:
+    """The edges that leave thin nodes, as paths that know their ``second`` and ``penultimate``."""
+    thin = edges.groupBy("src").count().where(F.col("count") <= _TRAIL_DEGREE)
+    ends = {"second": F.col("dst"), "penultimate": F.col("src")}
+    return lookup(edges, thin, ["src"], "left_semi").withColumns(ends)
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Join paths to those that go on without turning back, keeping as few per node as before."""
+    rest = F.struct("dst", "hops", "second", "penultimate").alias("rest")
+    joined = (
+        lookup(paths, paths.select(F.col("src").alias("dst"), rest), ["dst"], "inner")
+        .where((F.col("rest.second") != F.col("penultimate")) & (F.col("rest.dst") != F.col("src")))
+        .withColumn("hops", F.try_add("hops", "rest.hops"))
+        .select("src", "rest.dst", "hops", "second", "rest.penultimate")
+        .dropna()
+    )
+    return top_rows(joined, ["src"], ["dst", "second"], _TRAIL_DEGREE, "rank").drop("rank")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -136,15 +119,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, iterations: in
     weighted = lookup(edges, degrees, ["src"]).repartition("src").sortWithinPartitions("src")
     inflow = nodes.select(F.col("node").alias("src"), F.lit(0.0).alias("inflow")).limit(0)
     share = 1 / node_count
+    scratch = Scratch()
     with cached(weighted):
         for _ in range(iterations):
             passed = (F.coalesce("inflow", F.lit(0.0)) + share) * F.col("weight")
             total = Observation()
-            inflow = materialize(
+            inflow = scratch.replace(
+                inflow,
                 weighted.join(inflow, "src", "left")
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.sum(passed).alias("inflow"))
-                .observe(total, F.sum("inflow").alias("inflow"))
+                .observe(total, F.sum("inflow").alias("inflow")),
             )
             share = (1 - (total.get["inflow"] or 0.0)) / node_count
     scored = nodes.join(inflow.withColumnRenamed("src", "node"), "node", "left")
@@ -157,15 +142,14 @@ def follow_pointers(edges: DataFrame, max_hops: int) -> DataFrame:
     Both are null if it goes on after ``max_hops``, as every loop does. Each pass doubles the
     distance covered.
     """
-    paths = materialize(edges.select("src", "dst", F.lit(1).alias("hops")))
+    scratch = Scratch()
+    paths = scratch.store(edges.select("src", "dst", F.lit(1).alias("hops")))
     for _ in range(max_hops.bit_length()):
-        onward = paths.toDF("dst", "next", "more")
-        paths = materialize(
-            lookup(paths, onward, ["dst"]).select(
-                "src",
-                F.coalesce("next", "dst").alias("dst"),
-                (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
-            )
+        longer = lookup(paths, paths.toDF("dst", "next", "more"), ["dst"]).select(
+            "src",
+            F.coalesce("next", "dst").alias("dst"),
+            (F.col("hops") + F.coalesce("more", F.lit(0))).alias("hops"),
         )
+        paths = scratch.replace(paths, longer)
     ends = F.col("hops") <= max_hops
     return paths.withColumns({name: F.when(ends, F.col(name)) for name in ("dst", "hops")})

@@ -78,6 +78,13 @@ class Scratch:
         self._folders[table] = folder
         return table
 
+    def replace(self, previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+        """Store the next step of an iteration, then release the ``previous`` if it was stored."""
+        table = self.store(rows)
+        if previous in self._folders:
+            self.release(previous)
+        return table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that `store` returned and that nothing will read again."""
         for table in tables:
