@@ -23,12 +23,11 @@ ROAD_WORDS = {
     "mi": "mile",
     "mm": "mile",
 }
-MAX_TOWN_WORDS = 4
 
 # Street and town, then an optional state code and an optional postal code.
 _ENDING = r"^(.*?)(?: ([a-z]{2}))?(?: ([0-9]{5})(?: [0-9]{4})?)?$"
-_HOUSE = r"^([0-9]{1,6}) (.+)$"
-_MILE = r"^(.+) mile ?(?:marker )?([0-9]{1,6})$"
+_HOUSE = r"^([0-9]+) (.+)$"
+_MILE = r"^(.+) mile ?(?:marker )?([0-9]+)$"
 
 
 def words(address: Column | str) -> Column:
@@ -42,15 +41,19 @@ def split_ending(key: Column) -> dict[str, Column]:
     return {name: F.regexp_extract(key, _ENDING, group) for group, name in enumerate(names, 1)}
 
 
-def town_readings(body: Column) -> Column:
-    """Every way to read the last few words as the ``town_text`` and the rest as the ``street``."""
+def word_count(text: Column) -> Column:
+    return F.size(F.split(text, " "))
 
-    def reading(count: int) -> Column:
-        town = F.substring_index(body, " ", -count)
+
+def town_readings(body: Column, most_words: int) -> Column:
+    """Every way to read up to ``most_words`` last words as ``town_text``, the rest as ``street``."""
+
+    def reading(count: Column) -> Column:
+        town = F.call_function("substring_index", body, F.lit(" "), -count)
         street = F.rtrim(F.left(body, F.length(body) - F.length(town)))
         return F.struct(town.alias("town_text"), street.alias("street"))
 
-    return F.array_distinct(F.array(*map(reading, range(1, MAX_TOWN_WORDS + 1))))
+    return F.transform(F.sequence(F.lit(1), F.least(word_count(body), F.lit(most_words))), reading)
 
 
 def one_letter_off(text: Column) -> Column:
@@ -76,4 +79,4 @@ def street_parts(street: Column) -> dict[str, Column]:
         return by_mile.when(street.rlike(_HOUSE), F.regexp_extract(street, _HOUSE, house_group))
 
     roads = F.array_remove(F.split(F.coalesce(part(1, 2), street), " (?:and|at) ", 2), "")
-    return {"roads": F.sort_array(F.array_distinct(roads)), "number": part(2, 1).cast("int")}
+    return {"roads": F.sort_array(F.array_distinct(roads)), "number": part(2, 1).try_cast("bigint")}

@@ -20,7 +20,6 @@ _DEFAULT_BLOCK_ROWS = 5_000
 _MAX_CUTS = 10_000
 _SAMPLED_ROWS_PER_BLOCK = 20
 _LINE_BLOCK_BITS = 14
-_BLOCKS_PER_DEGREE = 256
 
 
 @dataclass(frozen=True)
@@ -50,6 +49,20 @@ def line_order(keys: Sequence[str]) -> Ordering:
     return Ordering(keys, ["line_no"], F.shiftright("line_no", _LINE_BLOCK_BITS), F.lit(True))
 
 
+def state_order(*further: str) -> Ordering:
+    """A state's lines by site, ``line_no`` and ``further`` columns, in the blocks of their files."""
+    block = F.struct("site_id", F.shiftright("line_no", _LINE_BLOCK_BITS))
+    return Ordering(["state_code"], ["site_id", "line_no", *further], block, F.lit(True))
+
+
+def in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, Ordering]:
+    """Store ``rows`` in ranges of about equal size, which serve as blocks for any kind of order."""
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranged), Ordering(keys, order, F.col("_range"), F.lit(True))
+
+
 def time_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordering:
     """Events by key; ``order`` is their time and then the whole numbers that settle its ties.
 
@@ -161,12 +174,9 @@ def median_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     median would.
     """
     coordinates = points.unpivot(list(keys), ["lat", "lng"], "axis", "value")
-    counts = materialize(coordinates.groupBy(*keys, "axis", "value").count())
     groups = [*keys, "axis"]
-    block = F.floor(F.col("value") * _BLOCKS_PER_DEGREE)
-    ranked = running_total(
-        counts, Ordering(groups, ["value"], block, F.lit(True)), F.col("count"), "rank"
-    )
+    counts, ascending = in_ranges(coordinates.groupBy(*groups, "value").count(), groups, ["value"])
+    ranked = running_total(counts, ascending, F.col("count"), "rank")
     sizes = counts.groupBy(*groups).agg(F.sum("count").alias("points"))
     upper_half = lookup(ranked, sizes, groups).where(F.col("rank") * 2 >= F.col("points"))
     return upper_half.groupBy(*keys).agg(

@@ -94,10 +94,12 @@ def _middles(known: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _recognised_towns(parsed: DataFrame, towns: DataFrame) -> DataFrame:
     """Each address's likeliest town: in its state, then the longest, best spelt and best known."""
+    # A stray space, being one typing error, can make a name a word longer than any known one.
+    most_words = (towns.agg(F.max(streets.word_count(F.col("town")))).first()[0] or 0) + 1
     readings = parsed.select(
         "address",
         F.col("region").alias("asked_region"),
-        F.inline(streets.town_readings(F.col("body"))),
+        F.inline(streets.town_readings(F.col("body"), most_words)),
     )
     candidates = lookup(
         _spellings(readings, "town_text"), _spellings(towns, "town"), ["spelling"], "inner"

@@ -4,10 +4,11 @@ Both ``queries`` and ``landmarks`` have a `TOWN`, ``roads`` and a ``number``. Po
 ``north, east`` in degrees from the middle of the town, which keeps the 180th meridian out of them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.operators.keyed import latest, lookup
+from waypost.operators.ordered import Ordering, in_ranges, last_seen
 
 TOWN = ("region", "town")
 OFFSET = ("north", "east")
@@ -41,7 +42,7 @@ def _known_corners(queries: DataFrame, landmarks: DataFrame) -> DataFrame:
 
 
 def _along_roads(queries: DataFrame, landmarks: DataFrame) -> DataFrame:
-    """Place numbers between their neighbours. Numbers have six digits, which bounds the window."""
+    """Place numbers between the nearest known ones below and above them."""
 
     def numbered(rows: DataFrame) -> DataFrame:
         on_one_road = rows.where(F.col("number").isNotNull() & (F.size("roads") == 1))
@@ -49,15 +50,19 @@ def _along_roads(queries: DataFrame, landmarks: DataFrame) -> DataFrame:
 
     spot = [*_ROAD, "number"]
     landmark = F.when(F.col("north").isNotNull(), F.struct("number", *OFFSET))
-    road = Window.partitionBy(*_ROAD)
-    below = F.last(landmark, ignorenulls=True).over(road.orderBy("number"))
-    above = F.last(landmark, ignorenulls=True).over(road.orderBy(F.desc("number")))
-    stretches = (
+    spots = (
         numbered(landmarks)
         .unionByName(numbered(queries).select(*spot), allowMissingColumns=True)
         .groupBy(*spot)
         .agg(*_mean_offset())
-        .withColumns({"low": F.coalesce(below, above), "high": F.coalesce(above, below)})
+        .withColumn("countdown", -F.col("number"))
+    )
+    spots, upwards = in_ranges(spots, _ROAD, ["number"])
+    downwards = Ordering(_ROAD, ["countdown"], -upwards.block, upwards.divided)
+    stretches = (
+        spots.transform(last_seen, upwards, {"below": landmark})
+        .transform(last_seen, downwards, {"above": landmark})
+        .withColumns({"low": F.coalesce("below", "above"), "high": F.coalesce("above", "below")})
         .dropna(subset=["low"])
     )
 
