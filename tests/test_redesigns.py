@@ -64,3 +64,19 @@ def test_the_sample_sites_that_renamed_their_address_label_are_found(spark, data
 def test_random_damage_is_no_redesign(spark, tmp_path):
     data_dir = write_tables(tmp_path, **awkward_tables(seed=5))
     assert learn_extraction_markers(spark, data_dir).isEmpty()
+
+
+def test_a_label_far_before_its_value_and_a_long_ending_are_learned(spark, tmp_path):
+    opening, closing = "<i>" * 20, "</i>" * 20
+
+    def nested(page):
+        facts = f"Find us:{opening}{page} Main St{closing}<br>Open:{opening}9-5{closing}"
+        return f"<h1>Egg</h1>\n<p>{facts}</p>"
+
+    crawl = [
+        (2 * page + day, 1, str(page), at(day), 200, None, html)
+        for page in range(4)
+        for day, html in enumerate([detail("Egg", f"{page} Main St"), nested(page)])
+    ]
+    learned = learn_extraction_markers(spark, write_tables(tmp_path, crawl_pages=crawl))
+    assert rows(learned, "start_marker", "end_marker") == [("Find us:", f"{closing}<br>")]

@@ -19,10 +19,8 @@ from waypost.workspace import materialize
 
 _FIELDS = ("name", "address")
 _SITE_FIELD = ("site_id", "field")
-# A start marker is one of this many tags and labels before the value; an end marker is a run of up
-# to this many right after it.
-_PIECES_BEFORE = 8
-_PIECES_AFTER = 3
+_EXAMPLE = (*_SITE_FIELD, "url", "line_no")
+# A start marker is any tag or label before the value; an end marker is a run of them after it.
 _PIECE = "<[^<>]*>|[^<>]+"
 
 
@@ -70,7 +68,7 @@ def learned_markers(
 
     examples = states.dropna(subset=["known"])
     votes = (
-        _suggestions(examples.where("lost"), markers)
+        _suggestions(examples.where("lost"), min_examples, markers)
         .where(F.when(gives_known("line"), gives_known("html")).otherwise(False))
         .groupBy(*_SITE_FIELD, "start_marker", "end_marker")
         .agg(
@@ -89,22 +87,25 @@ def learned_markers(
     )
 
 
-def _suggestions(examples: DataFrame, markers: Markers) -> DataFrame:
-    """One row per example and pair of markers, with the pair's ``likeness`` to the old one."""
-    is_name, known, line = F.col("field") == "name", F.col("known"), F.col("line")
+def _suggestions(examples: DataFrame, min_votes: int, markers: Markers) -> DataFrame:
+    """One row per example and pair of markers, with the pair's ``likeness`` to the old one.
+
+    Starts and ends that too few pages suggest could never be adopted, and go before they are paired.
+    """
+    is_name = F.col("field") == "name"
     old_start = F.when(is_name, markers.name_start).otherwise(markers.address_start)
     old_end = F.when(is_name, markers.name_end).otherwise(markers.address_end)
-
-    lines = F.transform(markup.page_lines("html"), collapse)
-    at = F.instr(line, known)
-    before = F.regexp_extract_all(F.left(line, at - 1), F.lit(_PIECE), 0)
-    after = F.regexp_extract_all(F.substr(line, at + F.length(known)), F.lit(_PIECE), 0)
-    starts = F.transform(F.slice(F.reverse(before), 1, _PIECES_BEFORE), lambda piece: F.trim(piece))
-    runs = (F.array_join(F.slice(after, 1, count), "") for count in range(1, _PIECES_AFTER + 1))
-
-    def each(options: Column) -> Column:
-        return F.explode(F.array_remove(F.array_distinct(options), ""))
-
+    lines = materialize(_surroundings(examples))
+    # A run longer than any that a page of the site needs would confirm no further value.
+    needed = lines.groupBy(*_SITE_FIELD).agg(F.max("telling_run").alias("longest_run"))
+    runs = F.transform(
+        F.slice("after", 1, F.col("longest_run")),
+        lambda _, last: F.array_join(F.slice("after", 1, last + 1), ""),
+    )
+    starts = _well_supported(lines, F.transform("before", lambda piece: F.trim(piece)), min_votes)
+    ends = _well_supported(
+        lookup(lines, needed, _SITE_FIELD), F.array_append(runs, old_end), min_votes
+    )
     start, end = F.col("start_marker"), F.col("end_marker")
     likeness = F.struct(
         (start.startswith("<") == old_start.startswith("<")).alias("same_kind"),
@@ -113,13 +114,51 @@ def _suggestions(examples: DataFrame, markers: Markers) -> DataFrame:
         (-F.levenshtein(F.left(start, F.length(old_start)), old_start)).alias("similar_start"),
     )
     return (
-        examples.withColumn("line", F.explode(F.filter(lines, lambda text: text.contains(known))))
-        .withColumn("start_marker", each(starts))
-        .withColumn("end_marker", each(F.array(old_end, *runs)))
+        lines.join(starts.withColumnRenamed("markers", "starts"), list(_EXAMPLE))
+        .join(ends.withColumnRenamed("markers", "ends"), list(_EXAMPLE))
+        .withColumn("start_marker", F.explode("starts"))
+        .withColumn("end_marker", F.explode("ends"))
         .withColumn("likeness", likeness)
     )
 
 
+def _surroundings(examples: DataFrame) -> DataFrame:
+    """Each ``line`` with the known value, and all its pieces ``before`` and ``after`` the value.
+
+    ``telling_run`` is how many of the latter it takes to make a text that the page has only once.
+    """
+    known, line = F.col("known"), F.col("line")
+    lines = F.transform(markup.page_lines("html"), collapse)
+    at = F.instr(line, known)
+
+    def lengthen(run: Column, piece: Column) -> Column:
+        text = F.array_join(run, "")
+        covered = F.octet_length("html") - F.octet_length(F.replace("html", text))
+        is_telling = (text != "") & (covered <= F.octet_length(text))
+        return F.when(is_telling, run).otherwise(F.array_append(run, piece))
+
+    with_value = F.posexplode(F.filter(lines, lambda text: text.contains(known)))
+    pieces = {
+        "before": F.regexp_extract_all(F.left(line, at - 1), F.lit(_PIECE), 0),
+        "after": F.regexp_extract_all(F.substr(line, at + F.length(known)), F.lit(_PIECE), 0),
+    }
+    telling_run = F.size(F.aggregate("after", F.array().cast("array<string>"), lengthen))
+    return (
+        examples.select("*", with_value.alias("line_no", "line"))
+        .withColumns(pieces)
+        .withColumn("telling_run", telling_run)
+    )
+
+
+def _well_supported(lines: DataFrame, options: Column, min_votes: int) -> DataFrame:
+    """Per example: the ``markers`` among its ``options`` that enough of the site's pages offer."""
+    marker = F.explode(F.array_remove(F.array_distinct(options), "")).alias("marker")
+    offers, keys = lines.select(*_EXAMPLE, marker), [*_SITE_FIELD, "marker"]
+    votes = offers.groupBy(*keys).agg(F.count_distinct("url").alias("votes"))
+    supported = lookup(offers, votes.where(F.col("votes") >= min_votes), keys, "left_semi")
+    return supported.groupBy(*_EXAMPLE).agg(F.collect_list("marker").alias("markers"))
+
+
 def _extract(text: str) -> Column:
     arguments = F.col(text), F.col("start_marker"), F.col("end_marker")
     by_name_rule = F.when(F.col("field") == "name", markup.name_between(*arguments))
