@@ -6,6 +6,7 @@ from tests.compare import query, rows
 from tests.samples import at, candidate, frame, place, response, table
 from waypost.functions.times import as_utc
 from waypost.jobs import predictions as jobs
+from waypost.operators.text_classifier import classify, fit_classifier
 from waypost.plans import predictions
 from waypost.sources.editions import read_published
 from waypost.sources.tables import read_table
@@ -79,3 +80,11 @@ def test_only_unlearned_addresses_get_a_risk(spark):
     )
     expected = [(" ", None, 0.0), ("asked again", True, 0.0), ("outage", None, 0.0)]
     assert rows(forecast.predictions) == expected
+
+
+def test_the_rarest_token_of_a_large_vocabulary_still_counts(spark):
+    common = spark.range(280_000).selectExpr("string(id div 4) AS text", "string(id % 2) AS label")
+    rare = frame(spark, "text string, label string", [("yak", "0"), ("zebu", "1")])
+    model = fit_classifier(common.union(rare), "array(text)")
+    assert model.weights.count() == 70_002
+    assert rows(classify(rare, model), "text", "predicted") == [("yak", "0"), ("zebu", "1")]

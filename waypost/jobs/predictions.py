@@ -3,11 +3,11 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.times import as_utc
+from waypost.operators.text_classifier import Classifier
 from waypost.plans import predictions
 from waypost.plans.predictions import Forecast
 from waypost.sources.editions import Editions, job_output
@@ -46,9 +46,9 @@ def predict_geocode_misses(
     return _save(forecast, job_output(spark, out_dir, "miss_model"))
 
 
-def load_model(spark: SparkSession, out_dir: str, name: str) -> PipelineModel:
+def load_model(spark: SparkSession, out_dir: str, name: str) -> Classifier:
     """Load ``category_model`` for `predictions.categorize` or ``miss_model`` for `miss_risk`."""
-    return PipelineModel.load(f"{job_output(spark, out_dir, name).latest().path}/model")
+    return Classifier.load(spark, f"{job_output(spark, out_dir, name).latest().path}/model")
 
 
 def _save(forecast: Forecast, output: Editions) -> DataFrame:

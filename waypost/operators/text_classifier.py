@@ -1,69 +1,91 @@
 """A naive Bayes classifier for short texts.
 
-Training only adds up counts, so it takes a fixed number of passes and involves no chance.
-The model is an ordinary ML pipeline that reads the column ``text``.
+Training only adds up counts, so it takes a fixed number of passes and involves no chance. The
+model is a table with a row per token, which is joined and never collected, so it keeps them all.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waypost.operators.keyed import lookup
+from waypost.workspace import materialize
+
 MAX_CLASSES = 100
-_VOCABULARY_SIZE = 65_536
-_MIN_TEXTS_PER_TOKEN = 3
-# Further digits depend on the order in which tasks finish, and would make reruns differ.
-_CHANCE_DIGITS = 6
+# Weights are added as whole multiples of this, so that the order of tasks cannot alter their sum.
+_WEIGHT_UNIT = 2.0**-30
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """``classes`` has a ``label`` and its number of ``texts`` per row, and the ``tokens_sql``.
+
+    ``weights`` has each ``token`` with its log ``chances`` under the sorted labels.
+    """
+
+    classes: DataFrame
+    weights: DataFrame
 
+    def save(self, path: str) -> None:
+        self.classes.write.parquet(f"{path}/classes")
+        self.weights.write.parquet(f"{path}/weights")
 
-def fit_classifier(examples: DataFrame, tokens_sql: str) -> PipelineModel | None:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Classifier":
+        return cls(spark.read.parquet(f"{path}/classes"), spark.read.parquet(f"{path}/weights"))
+
+
+def fit_classifier(examples: DataFrame, tokens_sql: str) -> Classifier | None:
     """Learn the string ``label`` from ``text``; None if there are no examples.
 
-    ``tokens_sql`` is the SQL expression that turns ``text`` into an array of tokens.
+    ``tokens_sql`` is the SQL expression that turns ``text`` into an array of tokens. Each token is
+    credited with one more use per label, shared out by the labels' sizes, so a rare token does not
+    speak for a rare label merely by being smoothed.
     """
-    labels = sorted(row.label for row in examples.select("label").distinct().take(MAX_CLASSES + 1))
-    if len(labels) > MAX_CLASSES:
+    tokens = F.expr(tokens_sql)
+    classes = materialize(
+        examples.groupBy("label")
+        .agg(F.count("*").alias("texts"), (F.sum(F.size(tokens)) + 1).alias("size"))
+        .withColumn("tokens_sql", F.lit(tokens_sql))
+    )
+    sizes = sorted(classes.select("label", "size").take(MAX_CLASSES + 1))
+    if len(sizes) > MAX_CLASSES:
         raise ValueError(f"at most {MAX_CLASSES} labels are supported")
-    if not labels:
+    if not sizes:
         return None
-    tokenizer = SQLTransformer(statement=f"SELECT *, {tokens_sql} AS tokens FROM __THIS__")
-    tokenized = tokenizer.transform(examples)
-    counter = CountVectorizerModel.from_vocabulary(_vocabulary(tokenized), "tokens", "features")
-    index = F.array_position(F.lit(labels), F.col("label")) - 1
-    training = counter.transform(tokenized).withColumn("index", index)
-    bayes = NaiveBayes(labelCol="index").fit(training)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([tokenizer, counter, bayes, names])
-
-
-def _vocabulary(tokenized: DataFrame) -> list[str]:
-    """The commonest tokens, with ties settled by spelling so that reruns agree."""
-    tokens = tokenized.select(F.explode(F.array_distinct("tokens")).alias("token"))
-    counts = tokens.groupBy("token").count()
-    common = counts.where(F.col("count") >= _MIN_TEXTS_PER_TOKEN).orderBy(F.desc("count"), "token")
-    # Gathered by a task first, the list is fetched once and not once per partition.
-    vocabulary = common.limit(_VOCABULARY_SIZE).agg(F.sort_array(F.collect_list("token")))
-    return vocabulary.first()[0] or [""]
-
-
-def classify(texts: DataFrame, model: PipelineModel | None) -> DataFrame:
+    credit = len(sizes) / sum(size for _, size in sizes)
+    chances = (F.log(F.count_if(F.col("label") == label) / size + credit) for label, size in sizes)
+    uses = examples.select("label", F.explode(tokens).alias("token")).groupBy("token")
+    return Classifier(classes, materialize(uses.agg(F.array(*chances).alias("chances"))))
+
+
+def classify(texts: DataFrame, model: Classifier | None) -> DataFrame:
     """Add ``predicted`` and ``chances``, a map from label to probability; nulls without a model."""
     if model is None:
         nothing = F.lit(None)
         return texts.withColumns(
             {"predicted": nothing.cast("string"), "chances": nothing.cast("map<string, double>")}
         )
-    labels = F.lit(model.stages[-1].getLabels())
-    chances = F.transform(vector_to_array("probability"), lambda p: F.round(p, _CHANCE_DIGITS))
-    best = F.array_position("chances", F.array_max("chances")).cast("int")
-    return (
-        model.transform(texts)
-        .withColumn("chances", chances)
+    classes = sorted(model.classes.select("label", "texts", "tokens_sql").collect())
+
+    def score(index: int) -> Column:
+        units = F.sum((F.col("chances")[index] / _WEIGHT_UNIT).cast("bigint"))
+        return F.log(F.lit(classes[index].texts)) + F.zeroifnull(units) * _WEIGHT_UNIT
+
+    token = F.explode_outer(F.expr(classes[0].tokens_sql)).alias("token")
+    labels = F.lit([row.label for row in classes])
+    best = F.array_position("odds", F.array_max("odds")).cast("int")
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    verdicts = (
+        lookup(texts.select("text").distinct().select("text", token), model.weights, ["token"])
+        .groupBy("text")
+        .agg(F.array(*map(score, range(len(classes)))).alias("scores"))
+        .withColumn("odds", F.transform("scores", lambda own: F.exp(own - F.array_max("scores"))))
         .select(
-            *texts.columns,
+            "text",
             F.element_at(labels, best).alias("predicted"),
-            F.map_from_arrays(labels, "chances").alias("chances"),
+            F.map_from_arrays(labels, F.transform("odds", lambda own: own / total)).alias("chances"),
         )
     )
+    return lookup(texts, verdicts, ["text"]).select(*texts.columns, "predicted", "chances")

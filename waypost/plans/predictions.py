@@ -3,13 +3,12 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions.text import is_blank, is_filled
-from waypost.operators.text_classifier import classify, fit_classifier
+from waypost.operators.text_classifier import Classifier, classify, fit_classifier
 from waypost.plans.answers import answer_table
 from waypost.workspace import materialize
 
@@ -42,14 +41,14 @@ _ADDRESS_TOKENS = r"""array_distinct(regexp_extract_all(
 class Forecast:
     """A model, what it says about rows it has not seen, and how well it did on labelled ones."""
 
-    model: PipelineModel | None
+    model: Classifier | None
     predictions: DataFrame
     metric: str
     score: float | None
     judged_rows: int
 
 
-def categorize(places: DataFrame, model: PipelineModel | None) -> DataFrame:
+def categorize(places: DataFrame, model: Classifier | None) -> DataFrame:
     """Add the ``predicted`` category of each non-null ``name`` and the model's ``confidence``."""
     scored = classify(places.withColumn("text", F.col("name")), model)
     confidence = F.array_max(F.map_values("chances")).alias("confidence")
@@ -75,7 +74,7 @@ def forecast_categories(catalog: DataFrame, learn_until: datetime) -> Forecast:
     return Forecast(model, predictions, "accuracy", accuracy, judged)
 
 
-def miss_risk(addresses: DataFrame, model: PipelineModel | None) -> DataFrame:
+def miss_risk(addresses: DataFrame, model: Classifier | None) -> DataFrame:
     """Add the ``risk`` that the geocoder misses each ``address``; 0 if it has never missed any."""
     scored = classify(addresses.withColumn("text", F.col("address")), model)
     risk = F.coalesce(F.try_element_at("chances", F.lit("true")), F.lit(0.0))
