@@ -130,3 +130,20 @@ def test_as_of_includes_the_deadline_and_nothing_later(spark):
         (5, "place", 1),
         (6, "not_found", 2),
     ]
+
+
+def test_trailing_members_are_unreadable_and_a_broken_component_is_skipped(spark):
+    whole = candidate()
+    broken = {**whole, "address_components": [7, "x", *whole["address_components"], []]}
+    responses = {
+        "a": response(whole) + ',"status":"OK"',
+        "b": '[],"status":"ZERO_RESULTS"',
+        "c": '[],"closed":true}',
+        "d": "[],[]",
+        "e": response(broken),
+    }
+    flat = answers.answer_table(lookups(spark, responses.items()))
+    assert rows(flat, "address", "status", "county") == [
+        *((address, "unreadable", None) for address in "abcd"),
+        ("e", "resolved", "Elm County"),
+    ]

@@ -5,11 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CANDIDATE = """struct<
+_COMPONENT = "struct<long_name: string, types: array<string>>"
+_CANDIDATE_OF = """struct<
     formatted_address: string,
     geometry: struct<location: struct<lat: double, lng: double>>,
     types: array<string>,
-    address_components: array<struct<long_name: string, types: array<string>>>>"""
+    address_components: array<{}>>"""
+CANDIDATE = _CANDIDATE_OF.format(_COMPONENT)
 
 # The component types under which the geocoder names a county and a state.
 COUNTY_TYPE = "administrative_area_level_2"
@@ -24,16 +26,37 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_candidates(response: Column) -> Column:
     """The candidates of a response, or null unless it is one well-formed JSON array."""
-    # Parsed bare, a lone object or an array with text after it would pass for an array.
-    document = F.concat(F.lit('{"items":'), response, F.lit(',"closed":true}'))
+    # Parsed bare, a lone object or an array with text after it would pass for an array. Only a
+    # single value is well-formed both as a member of an object and as an element of an array.
+    as_member = F.concat(F.lit('{"items":'), response, F.lit(',"closed":true}'))
+    is_single = F.json_array_length(F.concat(F.lit("["), response, F.lit("]"))) == 1
 
     def items(element: str) -> Column:
-        parsed = F.from_json(document, f"items array<{element}>, closed boolean", _STRICT_JSON)
-        return F.transform(F.array(parsed), lambda doc: F.when(doc["closed"], doc["items"]))[0]
+        parsed = F.from_json(as_member, f"items array<{element}>, closed boolean", _STRICT_JSON)
+        return _keep_if(parsed, lambda document: document["closed"])["items"]
 
-    # One element that is no object fails the typed parse, so such arrays are read one by one.
-    singly = F.transform(items("string"), lambda item: F.from_json(item, CANDIDATE, _STRICT_JSON))
-    return F.coalesce(items(CANDIDATE), singly)
+    def has_all_components(candidates: Column) -> Column:
+        return F.forall(candidates, lambda found: found["address_components"].isNotNull())
+
+    # One element that is no object fails the typed parse of its array, so those are read singly.
+    singly = F.transform(items("string"), _parse_candidate)
+    return F.when(is_single, F.coalesce(_keep_if(items(CANDIDATE), has_all_components), singly))
+
+
+def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``value``, evaluated once, or null unless it meets the ``condition``."""
+    return F.get(F.filter(F.array(value), condition), 0)
+
+
+def _parse_candidate(text: Column) -> Column:
+    def with_components(candidate: Column) -> Column:
+        parts = F.transform(
+            candidate["address_components"], lambda part: F.from_json(part, _COMPONENT, _STRICT_JSON)
+        )
+        return candidate.withField("address_components", parts)
+
+    loosely = F.from_json(text, _CANDIDATE_OF.format("string"), _STRICT_JSON)
+    return F.transform(F.array(loosely), with_components)[0]
 
 
 def latitude(candidate: Column) -> Column:
