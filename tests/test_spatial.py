@@ -65,6 +65,19 @@ def test_nearest_targets_do_not_depend_on_how_cells_are_opened(spark, count, cro
     assert rows(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("arrange", [list, sorted])
+def test_a_crowd_within_a_metre_is_searched_by_id(spark, arrange):
+    crowd = arrange(cloud(40, -100, 0.3, 6_000))
+    queries = sorted({*crowd[::15], *cloud(40, -100, 3, 50), *cloud(40.1, -100, 1, 20)})
+    expected = [
+        (*query, target, metres[target], rank)
+        for query, metres in zip(queries, brute_force.whole_metres(queries, crowd))
+        for rank, target in enumerate(np.argsort(metres, kind="stable")[:3], 1)
+    ]
+    targets = point_table(spark, crowd, "target_id")
+    assert rows(nearest(point_table(spark, queries, "id"), targets, 3, 25_000)) == in_order(expected)
+
+
 def test_the_radius_is_inclusive_in_whole_metres(spark):
     targets = [(25_000.4 * METRE, 5.0), (-25_000.6 * METRE, 5.0)]
     found = nearest(

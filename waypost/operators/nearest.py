@@ -4,8 +4,9 @@
 2. The targets next to a query on a space-filling curve bound how far it has to search.
 3. The query looks into cells about as large as that bound: small ones in towns, large ones outside.
 4. Where such a cell is crowded, as for a query outside a town, only its nearest parts are opened.
+5. In a crowd within a few metres most distances tie, so its targets are tried in the order of ids.
 
-Steps 2 and 4 decide how many targets are compared, never which ones win.
+Steps 2, 4 and 5 decide how many targets are compared, never which ones win.
 """
 
 from collections.abc import Sequence
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from waypost.functions.geo import EARTH_RADIUS_M, cartesian, distance_m
 from waypost.operators.grid import AXES, CELL, TIE_MARGIN_M, Box, cell_of, cells_touching, length
-from waypost.operators.keyed import top_rows
-from waypost.workspace import materialize
+from waypost.operators.keyed import lookup, top_rows
+from waypost.workspace import Scratch, materialize
 
 # Cell sides are powers of this number, in metres.
 _SIDE_STEP = 4
 _CURVE_BITS = 30
 _SAMPLED_TARGETS_PER_CROWD = 32
+_TRIED_PER_NEIGHBOUR = 4
+# Coordinates cannot tell points apart that lie closer than this.
+_PRECISION_M = 1e-7
 
 
 def nearest(
@@ -40,7 +44,7 @@ def nearest(
     A cell with more than about ``crowd`` targets is never compared with a query as a whole.
     """
     point = [*by, "lat", "lng"]
-    sides = [1.0]
+    sides = [float(_SIDE_STEP)]
     while sides[-1] < radius_m + TIE_MARGIN_M:
         sides.append(sides[-1] * _SIDE_STEP)
 
@@ -48,7 +52,7 @@ def nearest(
     targets = materialize(lowest.drop("rank").withColumns(cartesian()))
     queries = queries.select(*point).distinct().withColumns(cartesian())
     balls = materialize(_with_reach(queries, targets, count, radius_m, by))
-    probes = _probes(balls, _crowded_cells(targets, sides[1:], count, crowd, by), sides, by)
+    probes, in_crowds = _probes(balls, _crowded_cells(targets, sides, count, crowd, by), sides, by)
 
     members = _in_cells(targets, sides).select(
         *by, "side", *CELL, F.struct("target_id", "lat", "lng", *AXES).alias("target")
@@ -58,6 +62,8 @@ def nearest(
     metres = distance_m("lat", "lng", "target.lat", "target.lng").alias("distance_m")
     found = pairs.where(Box.of_point().gap(Box.of_point("target.")) <= F.col("reach"))
     measured = found.select(*point, "target.target_id", metres)
+    if in_crowds is not None:
+        measured = measured.union(_search_crowds(in_crowds, targets, count, by))
     ranked = top_rows(measured, point, ["distance_m", "target_id"], count, "rank")
     return ranked.where(F.col("distance_m") <= radius_m)
 
@@ -110,29 +116,81 @@ def _crowded_cells(
 
 def _probes(
     balls: DataFrame, crowded: DataFrame, sides: Sequence[float], by: Sequence[str]
-) -> DataFrame:
-    """The uncrowded cells that together cover the part of each ball where neighbours can lie."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """The cells that together cover the part of each ball where neighbours can lie.
+
+    First come the uncrowded ones, then any that are crowded although they have the least side.
+    """
     side = F.coalesce(*(F.when(F.col("reach") <= side, side) for side in sides))
     ball = Box.of_point().grown(F.col("reach"))
     cells = _within_reach(cells_touching(balls.withColumn("side", side), ball, F.col("side")))
     if crowded.isEmpty():
-        return cells
-    settled = []
+        return cells, None
+    settled, smallest, is_smallest = [], [], F.col("side") == sides[0]
     while not (open_cells := materialize(cells.join(crowded, crowded.columns, "semi"))).isEmpty():
         settled.append(cells.join(crowded, crowded.columns, "anti"))
-        cells = _within_reach(_subdivide(open_cells, by))
-    return reduce(DataFrame.unionByName, settled, cells)
+        smallest.append(open_cells.where(is_smallest))
+        cells = _parts(_with_closer_reach(open_cells, by).where(~is_smallest))
+    in_crowds = reduce(DataFrame.unionByName, smallest, open_cells)
+    return reduce(DataFrame.unionByName, settled, cells), None if in_crowds.isEmpty() else in_crowds
 
 
-def _subdivide(crowded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace crowded cells by their parts. No neighbour lies beyond the far end of any of them."""
+def _with_closer_reach(crowded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """No neighbour of a query lies beyond the far end of any of its crowded cells."""
     far_end = Box.of_point().span(Box.of_cell(F.col("side"))) + TIE_MARGIN_M
     nearest_end = F.min(far_end).over(Window.partitionBy(*by, "lat", "lng"))
-    parts = crowded.withColumn("reach", F.least("reach", nearest_end))
+    return crowded.withColumn("reach", F.least("reach", nearest_end))
+
+
+def _parts(cells: DataFrame) -> DataFrame:
+    """Replace cells by those of their parts that are within reach."""
     for cell in CELL:
         first = F.col(cell) * _SIDE_STEP
-        parts = parts.withColumn(cell, F.explode(F.sequence(first, first + (_SIDE_STEP - 1))))
-    return parts.withColumn("side", F.col("side") / _SIDE_STEP)
+        cells = cells.withColumn(cell, F.explode(F.sequence(first, first + (_SIDE_STEP - 1))))
+    return _within_reach(cells.withColumn("side", F.col("side") / _SIDE_STEP))
+
+
+def _search_crowds(
+    probes: DataFrame, targets: DataFrame, count: int, by: Sequence[str]
+) -> DataFrame:
+    """Each query's best ``target_id, distance_m`` within its crowded cells of the least side.
+
+    A query tries the lowest ids of a cell. It opens the cell's parts only if another target there
+    could still beat its last neighbour: by being a whole metre closer, or as close with a lower id.
+    """
+    point, cell_keys = [*by, "lat", "lng"], [*by, "side", *CELL]
+    gap = Box.of_point().gap(Box.of_cell(F.col("side")))
+    least_metres = F.floor(2 * EARTH_RADIUS_M * F.asin(gap / 2 / EARTH_RADIUS_M) + 0.5 - _PRECISION_M)
+    hope = F.struct(least_metres.alias("distance_m"), F.col("tried_up_to").alias("target_id"))
+    may_improve = F.col("worst").isNull() | (hope < F.col("worst"))
+    metres = distance_m("lat", "lng", "target.lat", "target.lng").alias("distance_m")
+    untried = F.col("tried_up_to").isNull() | (F.col("target_id") > F.col("tried_up_to"))
+
+    side, scratch, best = float(_SIDE_STEP), Scratch(), None
+    probes = probes.withColumn("tried_up_to", F.lit(None).cast("bigint"))
+    while not probes.isEmpty():
+        wanted = probes.select(*cell_keys).distinct()
+        members = lookup(_in_cells(targets, [side]), wanted, cell_keys, "left_semi")
+        targets = scratch.replace(targets, members)
+        tried = count * _TRIED_PER_NEIGHBOUR if side > _PRECISION_M else 2**31 - 1
+        lowest = top_rows(targets, cell_keys, ["target_id"], tried, "rank")
+        offers = lowest.select(*cell_keys, "target_id", F.struct("lat", "lng").alias("target"))
+        found = lookup(probes, offers, cell_keys, "inner").where(untried)
+        found = found.select(*point, "target_id", metres)
+        found = found if best is None else found.union(best.drop("rank"))
+        ranked = top_rows(found, point, ["distance_m", "target_id"], count, "rank")
+        best = scratch.replace(best, ranked)
+
+        full = lowest.where(F.col("rank") == tried).select(*cell_keys, "target_id")
+        worst = F.struct("distance_m", "target_id").alias("worst")
+        unfinished = (
+            lookup(probes, full, cell_keys, "inner")
+            .withColumn("tried_up_to", F.greatest("tried_up_to", "target_id"))
+            .join(best.where(F.col("rank") == count).select(*point, worst), point, "left")
+        )
+        parts = _parts(unfinished.where(may_improve)).where(may_improve)
+        probes, side = scratch.replace(probes, parts.select(*probes.columns)), side / _SIDE_STEP
+    return best.drop("rank")
 
 
 def _within_reach(cells: DataFrame) -> DataFrame:
