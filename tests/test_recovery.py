@@ -74,7 +74,7 @@ def test_separators_in_a_name_are_told_from_surplus_fields(spark, tmp_path):
         geocode_responses=lookups(("1 Main St", response(candidate()))),
     )
     recovered = rows(recovery.recover_shifted_lines(spark, data_dir), "name", "address")
-    assert recovered == [("Inn | Gift Shop", "1 Main St"), ("Tin|Man|Café", "1 Main St")]
+    assert recovered == [("Inn | Gift Shop", "1 Main St"), ("Tin::Man::Café", "1 Main St")]
 
 
 def test_each_record_takes_the_first_fallback_that_has_a_position(spark, tmp_path):
@@ -135,3 +135,15 @@ def test_pages_that_changed_before_or_were_fetched_longer_ago_are_staler(spark,
     assert dict(rows(stale, "url", "stale_chance")) == pytest.approx(
         {"busy": 1 - math.exp(-20 * 3 / 40), "calm": 1 - math.exp(-20 * 1 / 40), "fresh": 0.0}
     )
+
+
+def test_a_page_that_just_answered_gone_does_not_lead_the_recrawl(spark, tmp_path):
+    pages = crawl(*((url, 10, detail("Egg", "a")) for url in ("back", "failing", "removed")))
+    errors = [("back", 5, 404), ("failing", 40, 500), ("removed", 40, 410)]
+    pages += [(code, 1, url, at(day), code, None, None) for url, day, code in errors]
+    stale = crawl_reports.estimate_page_staleness(spark, write_tables(tmp_path, crawl_pages=pages))
+    assert rows(stale.selectExpr("url", "gone", "stale_chance > 0")) == [
+        ("back", False, True),
+        ("failing", False, True),
+        ("removed", True, False),
+    ]

@@ -12,6 +12,8 @@ TOWN_PREFIX_END = "a>:"
 
 # The text after an opening quote, up to the next undoubled quote or the end of the line.
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_ANY_SEPARATOR = r"(?:\||::)"
+_LED_FIELD = f"{_ANY_SEPARATOR}(?:[^|:]++|:(?!:))*+"
 
 
 def format_line(url: Column | str, name: Column | str, address: Column | str) -> Column:
@@ -24,6 +26,16 @@ def unify_separators(line: Column) -> Column:
     return F.replace(line, F.lit(LEGACY_SEPARATOR), F.lit(SEPARATOR))
 
 
+def led_fields(line: Column) -> Column:
+    """All fields of a damaged line, each led by its own separator; the first by a pipe."""
+    return F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_LED_FIELD), 0)
+
+
+def without_lead(fields: Column) -> Column:
+    """The text of one or several joined `led_fields`."""
+    return F.regexp_replace(fields, f"^{_ANY_SEPARATOR}", "")
+
+
 def split_fields(line: Column) -> list[Column]:
     """Url, name and address of a damaged line, whose quotes cannot be trusted.
 

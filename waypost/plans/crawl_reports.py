@@ -102,6 +102,7 @@ def page_staleness(crawl: DataFrame, prior_days: int) -> DataFrame:
 
     Changes are taken to come at a steady rate. A few fetches say little about that rate, so each
     page also counts ``prior_days`` at its site's rate, and each site as many days with one change.
+    A page that has since answered that it is ``gone`` ages from that answer.
     """
     detail_fetches = crawl.where(~listings.looks_like_listing())
     marked = _version_starts(detail_fetches, time_order(detail_fetches, ["url"], FETCH_ORDER))
@@ -119,12 +120,15 @@ def page_staleness(crawl: DataFrame, prior_days: int) -> DataFrame:
     sites = watched.groupBy("site_id").agg(site_rate.alias("site_rate"))
     rate = (F.col("changes") + prior * F.col("site_rate")) / (F.col("span") + prior)
     now = crawl.agg(F.max("fetched_at")).scalar()
-    age = F.unix_seconds(now) - F.unix_seconds("last_seen_at")
-    return lookup(watched, sites, ["site_id"]).select(
+    removals = crawl.where(F.col("status").isin(*GONE_STATUSES)).groupBy("url")
+    checked = watched.join(removals.agg(F.max("fetched_at").alias("gone_at")), "url", "left")
+    age = F.unix_seconds(now) - F.unix_seconds(F.greatest("last_seen_at", "gone_at"))
+    return lookup(checked, sites, ["site_id"]).select(
         "url",
         "site_id",
         "changes",
         "last_seen_at",
+        (F.col("gone_at") > F.col("last_seen_at")).eqNullSafe(True).alias("gone"),
         (1 / rate / DAY_SECONDS).alias("days_per_change"),
         (1 - F.exp(-rate * age)).alias("stale_chance"),
     )

@@ -4,14 +4,12 @@ Each function reads its source more loosely than the harvest or the cleanup does
 finds noise too, so it is checked against other data: a page with an address, or a geocoder answer.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.functions import markup
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
-from waypost.functions.records import SEPARATOR, clean_field, clean_name, unify_separators
+from waypost.functions.records import clean_field, clean_name, led_fields, without_lead
 from waypost.functions.text import is_filled
 from waypost.model import FILE_KEYS, PLACE_FIELDS, RECORD_FIELDS, RECORD_KEYS
 from waypost.operators.keyed import latest, lookup
@@ -74,23 +72,22 @@ def misread_addresses(
 def shifted_lines(lines: DataFrame, lookups: DataFrame) -> DataFrame:
     """The places on lines whose address a separator in the name has pushed past the third field.
 
-    The address is the first field from the third on that the geocoder has resolved. The fields
-    between the URL and it are the name.
+    The address is the first field from the third on that the geocoder has resolved. The text
+    between the URL and it is the name.
     """
-    fields = F.split(unify_separators(F.col("line")), re.escape(SEPARATOR))
-    split = lines.select(*RECORD_KEYS, fields.alias("fields"))
+    split = lines.select(*RECORD_KEYS, led_fields(F.col("line")).alias("fields"))
     long_lines = materialize(split.where(F.size("fields") > len(RECORD_FIELDS)))
     options = (
         long_lines.select(*RECORD_KEYS, F.posexplode("fields").alias("index", "field"))
         .where(F.col("index") >= _ADDRESS_INDEX)
-        .select(*RECORD_KEYS, "index", clean_field(F.col("field")).alias("address"))
+        .select(*RECORD_KEYS, "index", clean_field(without_lead(F.col("field"))).alias("address"))
         .where(is_filled("address"))
     )
     answers = answers_for(options, lookups).where(is_resolved()).select("address", *PLACE_FIELDS)
     first = latest(lookup(options, answers, ["address"], "inner"), RECORD_KEYS, [-F.col("index")])
     shifted = first.where(F.col("index") > _ADDRESS_INDEX).join(long_lines, list(RECORD_KEYS))
-    name = F.array_join(F.slice("fields", 2, F.col("index") - 1), SEPARATOR)
-    link = clean_field(F.get("fields", 0)).alias("link")
+    name = without_lead(F.array_join(F.slice("fields", 2, F.col("index") - 1), ""))
+    link = clean_field(without_lead(F.get("fields", 0))).alias("link")
     return shifted.select(
         *RECORD_KEYS, "address", clean_name(name).alias("name"), *PLACE_FIELDS, link
     )
