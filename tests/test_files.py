@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.awkward import SCRAPS
 from tests.compare import in_order, plan_of, rows, settings
 from tests.samples import frame, place, table
-from waypost.sources.line_store import LAYOUTS, MAX_LIVE_EDITIONS, LineStore, read_lines
+from waypost.jobs.harvest import detail_store
+from waypost.sources.line_layouts import LAYOUTS
+from waypost.sources.line_store import MAX_LIVE_EDITIONS, LineStore, read_lines
 from waypost.sources.place_csv import CSV_COLUMNS, read_place_csv, write_place_csv
 from waypost.sources.states import read_states
 from waypost.sources.text_files import read_state_lines, write_text
@@ -125,7 +127,7 @@ def test_many_changes_are_folded_and_superseded_editions_are_not_needed(spark, o
     assert len(store.editions.live()) == 2
     for folder in store.editions.superseded():
         shutil.rmtree(folder)
-    assert rows(store.read().drop("edition")) == expected
+    assert rows(store.read().drop("edition", "cleaned")) == expected
     assert store.editions.tagged("line 1")
 
 
@@ -135,6 +137,28 @@ def test_the_plain_layout_holds_nothing_but_the_lines(spark, out_dir):
     assert text_of(f"{edition.path}/state_code=AL/site_id=3") == '"u"|"n"|"a"\n"v"|""|""\n'
 
 
+def test_the_default_layout_is_read_by_a_csv_reader_and_notices_edits(spark, out_dir):
+    lines = [(7, "AL", 1, '"v"|""|""'), (3, "AL", 9, '"u"|"n"|"a"')]
+    store = detail_store(spark, out_dir)
+    edition = store.replace_all(table(spark, "detail_lines", lines))
+    folder = f"{edition.path}/state_code=AL"
+    records = csv.reader(io.StringIO(text_of(folder)), delimiter="|")
+    assert list(records) == [["u", "n", "a"], ["v", "", ""]]
+    assert rows(read_lines(spark, "", "detail_lines", store.editions.root)) == sorted(lines)
+    Path(folder, "part-added").write_text("by hand\n")
+    with pytest.raises(Exception, match="lines were added"):
+        rows(store.read())
+
+
+def test_a_leading_byte_order_mark_survives_on_any_row(spark, tmp_path):
+    texts = ["\ufeffa", "\ufeff\ufeffb"]
+    folder = write_files(tmp_path / "text", {"AL/1": "\n".join(texts), "AL/2": f"{texts[1]}\n"})
+    assert [row[3] for row in rows(read_state_lines(spark, folder))] == [*texts, texts[1]]
+    catalog = table(spark, "catalog_places", [place(n, name=t) for n, t in enumerate(texts)])
+    write_place_csv(catalog, f"{tmp_path}/csv", ["place_id"])
+    assert rows(read_place_csv(spark, f"{tmp_path}/csv"), "row_no", "name") == [*enumerate(texts, 1)]
+
+
 def text_of(folder):
     return b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*"))).decode()
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows, settings
 from tests.samples import frame
-from waypost.sources.editions import job_output, publish, read_published
+from waypost.sources import editions
+from waypost.sources.buckets import BUCKET_ROWS_SETTING
+from waypost.sources.editions import Editions, job_output, publish, read_published
 from waypost.sources.tables import SchemaError, read_table, table_path
 from waypost.sources.upsert_table import UpsertTable, newest
-from waypost.storage import MissingInputError
-from waypost.workspace import materialize, run_together, shared_folder
+from waypost.storage import Location, MissingInputError
+from waypost.workspace import Scratch, materialize, run_together, shared_folder
 
 
 def test_tables_are_checked_against_their_declared_schema(spark, tmp_path):
@@ -97,3 +99,34 @@ def test_upserts_deletes_and_tags_survive_compaction(spark, out_dir):
     assert len(stored.editions.live()) == 2
     wanted = spark.range(2).select(F.lit("b").alias("key"))
     assert rows(stored.read(only=wanted), "key", "version") == [("b", 2)]
+
+
+def test_a_lookup_in_a_folded_table_reads_only_the_buckets_of_its_keys(spark, out_dir):
+    stored = UpsertTable(spark, out_dir, "id bigint, v int", newest(["id"]), 2, bucket_by=["id"])
+    with settings(spark, {BUCKET_ROWS_SETTING: "50"}):
+        for version, count in enumerate([1_000, 5, 1]):
+            stored.upsert(spark.range(count).withColumn("v", F.lit(version)))
+    wanted = spark.range(0, 9, 4)
+    assert rows(stored.read(only=wanted)) == [(0, 2), (4, 1), (8, 0)]
+    assert stored.versions(near=wanted).count() < 150 < 1_000 == stored.read().count()
+
+
+def test_listing_markers_does_not_grow_with_past_writes(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(editions, "_MARKERS_PER_PAGE", 4)
+    output, listed, names = Editions(spark, out_dir), [], Location.names
+    for number in range(1, 43):
+        with output.writing(editions.CHANGES if number % 10 else editions.FULL, f"batch-{number}"):
+            pass
+    assert [edition.number for edition in Editions(spark, out_dir).finished()] == [*range(1, 43)]
+    monkeypatch.setattr(Location, "names", lambda *a: listed.extend(names(*a)) or names(*a))
+    assert [edition.number for edition in output.live()] == [40, 41, 42]
+    assert output.tagged("batch-41") and not output.tagged("batch-43")
+    assert len(set(listed)) <= 8
+
+
+def test_an_iteration_keeps_only_its_last_step(spark):
+    with Scratch() as scratch:
+        first = scratch.store(spark.range(3))
+        paths = [first.inputFiles()[0], scratch.replace(first, first.limit(1)).inputFiles()[0]]
+        assert [Location(spark, path).exists() for path in paths] == [False, True]
+    assert not Location(spark, paths[1]).exists()

@@ -5,13 +5,13 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_definition, rows
-from tests.samples import BASE, at, candidate, deliver, detail, listing, place, response
+from tests.samples import BASE, at, candidate, deliver, detail, listing, place, response, write_tables
 from waypost.jobs import build, cleanup, geocoding, geography, harvest, publishing
 from waypost.jobs.incremental import IncrementalCatalog, update_catalog_incrementally
 from waypost.sources.editions import job_output, read_published
 from waypost.sources.place_csv import read_place_csv
 from waypost.sources.tables import read_table
-from waypost.storage import MissingInputError
+from waypost.storage import ChangedInputError, MissingInputError
 
 EGG, TIN, LOST = (f"{BASE}/{name}" for name in ("egg", "tin", "lost"))
 HARVESTED = [
@@ -98,6 +98,56 @@ def test_cleanup_replaces_only_its_own_files_and_all_at_once(
     assert texts(store) == [f'"{EGG}"|"Egg"|"1 Main St"', *HARVESTED, '"u"|"n"|"2 Oak Rd"']
 
 
+def test_a_folder_of_text_files_is_cleaned_in_place_and_only_once(
+    spark, data_dir, tmp_path, stop_before_commit
+):
+    def clean():
+        return rows(cleanup.clean_detail_files(spark, data_dir, lines_path=folder), "name")
+
+    def names():
+        return rows(cleanup.read_detail_files(spark, data_dir, folder), "line_no", "name")
+
+    text = tmp_path / "text" / "AL_details.txt"
+    folder = str(text.parent)
+    text.parent.mkdir()
+    text.write_text('u::A:":B::1 Main St\n')
+    stop_before_commit("00000002", clean)
+    assert names() == [(1, "")]
+    assert clean() == [("A::B",)]
+    with text.open("a") as appending:
+        appending.write('v| "C" |2 Oak Rd\n')
+    assert names() == [(1, "A::B"), (2, ' "C" ')]
+    assert clean() == [("A::B",), ("C",)]
+    places = geocoding.geocode_detail_files(spark, data_dir, lines_path=folder)
+    assert rows(places, "line_no", "name") == [(1, "A::B"), (2, "C")]
+    text.write_text("rewritten\n")
+    with pytest.raises(ChangedInputError, match="AL"):
+        names()
+
+
+def test_a_rerun_in_place_survives_stops_and_shows_only_its_own_places(
+    spark, data_dir, out_dir, stop_before_commit
+):
+    job = build.rerun_catalog_in_place
+    # This line makes a place only until cleanup splits its name.
+    deliver(data_dir, detail_lines=[(1, "WY", 1, '"w"|"A|B"|"1 Main St"')])
+    stop_before_commit("harvested-1", job, spark, data_dir, out_dir)
+    first = read_place_csv(spark, f"{out_dir}/geocoded")
+    assert rows(first, "state_code") == [("TX",), ("WY",)]
+    for step in ("cleaned-1", "geocoded-1"):
+        stop_before_commit(step, job, spark, data_dir, out_dir)
+    for _ in range(2):
+        places = rows(job(spark, data_dir, out_dir), "state_code", "row_no", "name")
+        assert places == [("AK", 1, "Egg"), ("AL", 1, "The Egg"), ("TX", 1, "n")]
+
+
+def test_a_resume_extracts_only_the_pages_that_it_lacks(spark, data_dir, monkeypatch):
+    given, page_fields = [], harvest.page_fields
+    monkeypatch.setattr(harvest, "page_fields", lambda *a: given.append(a[0]) or page_fields(*a))
+    harvest.resume_detail_harvest(spark, data_dir)
+    assert rows(given[0], "url") == [(EGG,)]
+
+
 def test_a_missing_input_writes_nothing(spark, data_dir, out_dir):
     with pytest.raises(MissingInputError):
         geocoding.geocode_detail_files(spark, data_dir, out_dir, f"{data_dir}/AL_details.txt")
@@ -224,10 +274,30 @@ def test_deduplicated_records_can_replace_the_stored_ones(spark, data_dir):
     assert geocoding.resolve_places(spark, data_dir).count() == 3
 
 
+def test_rows_that_arrive_after_a_table_was_replaced_are_kept(spark, data_dir):
+    cleanup.dedupe_detail_records(spark, data_dir, data_dir)
+    publishing.repair_catalog(spark, data_dir, data_dir)
+    later = [(1, "AL", n, url, "Egg", "", at(n)) for n, url in [(5, EGG), (6, LOST)]]
+    deliver(data_dir, detail_records=later, catalog_places=[place(4)])
+    kept = cleanup.dedupe_detail_records(spark, data_dir, data_dir)
+    assert rows(kept, "line_no", "copies") == [(3, 1), (4, 1), (5, 2), (6, 1)]
+    assert read_table(spark, data_dir, "detail_records").count() == 4
+    assert rows(read_table(spark, data_dir, "catalog_places"), "place_id") == [*zip(range(1, 5))]
+
+
+def test_a_single_file_that_was_rewritten_is_the_table_again(spark, tmp_path):
+    records = [(1, "AL", number, url, "", "", at()) for number, url in enumerate("aab")]
+    data_dir = write_tables(tmp_path, detail_records=records[:2])
+    cleanup.dedupe_detail_records(spark, data_dir, data_dir)
+    assert read_table(spark, data_dir, "detail_records").count() == 1
+    write_tables(tmp_path, detail_records=records)
+    assert rows(cleanup.dedupe_detail_records(spark, data_dir, data_dir), "url") == [("a",), ("b",)]
+
+
 def test_an_export_holds_nothing_of_the_one_before(spark, data_dir, tmp_path, out_dir):
     publishing.export_places_csv(spark, data_dir, out_dir)
     publishing.export_places_csv(spark, deliver(tmp_path, catalog_places=[place(9)]), out_dir)
-    current = read_place_csv(spark, job_output(spark, out_dir, "places_csv").latest().path)
+    current = read_place_csv(spark, f"{out_dir}/places_csv")
     assert rows(current, "state_code", "name") == [("AL", "Stop 9")]
 
 

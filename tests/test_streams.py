@@ -8,7 +8,8 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_definition, rows
-from tests.samples import at, candidate, deliver, detail, response
+from tests.samples import at, candidate, deliver, detail, response, write_tables
+from waypost.jobs.cleanup import dedupe_detail_records
 from waypost.sources.editions import read_published
 from waypost.streaming import crawl, geocoding
 from waypost.streaming.runner import StreamJob
@@ -58,6 +59,28 @@ def test_a_single_file_arrives_in_several_batches_with_skew_handling_on(spark, d
     assert all(count > 0 and adaptive == "true" for _, count, adaptive in batches)
 
 
+def streamed_line_numbers(spark, data_dir, out_dir):
+    job, seen = StreamJob(spark, out_dir, "probe"), []
+    job.run(job.source(data_dir, "detail_records"), lambda batch, _: seen.extend(batch.collect()))
+    return sorted(record.line_no for record in seen)
+
+
+def test_a_restart_takes_in_what_a_single_file_has_gained(spark, tmp_path, out_dir):
+    records = [(1, "AL", number, "u", "Egg", None, at()) for number in range(5)]
+    for count, gained in [(2, [0, 1]), (5, [2, 3, 4]), (5, [])]:
+        data_dir = write_tables(tmp_path / "in", detail_records=records[:count])
+        assert streamed_line_numbers(spark, data_dir, out_dir) == gained
+
+
+def test_a_stream_sees_a_replaced_table_as_batch_jobs_do(spark, tmp_path, out_dir):
+    records = [(1, "AL", number, "u", "Egg", None, at()) for number in range(4)]
+    data_dir = deliver(tmp_path / "in", detail_records=records[:2])
+    dedupe_detail_records(spark, data_dir, data_dir)
+    for record, gained in [(records[2], [1, 2]), (records[3], [3])]:
+        deliver(data_dir, detail_records=[record])
+        assert streamed_line_numbers(spark, data_dir, out_dir) == gained
+
+
 def test_a_late_download_unites_two_runs(spark, tmp_path, out_dir):
     def runs_after(*minutes):
         status = {0: 200, 30: 404, 60: 200}

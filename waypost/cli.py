@@ -10,7 +10,7 @@ from waypost.functions.markup import Markers
 from waypost.registry import all_jobs
 from waypost.session import build_session
 from waypost.sources.tables import SchemaError
-from waypost.storage import MissingInputError
+from waypost.storage import ChangedInputError, MissingInputError
 
 # What the options that several jobs share are for.
 _OPTION_HELP = {
@@ -72,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("waypost").setLevel(logging.INFO)
     try:
         result = job(build_session(f"waypost {job.__name__}"), **options)
-    except (MissingInputError, SchemaError) as error:
+    except (ChangedInputError, MissingInputError, SchemaError) as error:
         parser.exit(1, f"waypost: {error}\n")
     if result_path:
         result.write.parquet(result_path)

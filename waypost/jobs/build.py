@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
+from waypost.jobs.cleanup import clean_store
 from waypost.jobs.geocoding import csv_places, geocode_lines, publish_outcomes
 from waypost.jobs.harvest import detail_store, listing_store
 from waypost.plans import catalog, details, listings
 from waypost.plans.pages import page_fields
 from waypost.sources.editions import job_output, read_published
-from waypost.sources.tables import BUILD_INPUTS, read_tables
+from waypost.sources.place_csv import read_place_csv
+from waypost.sources.tables import BUILD_INPUTS, read_table, read_tables
 from waypost.workspace import materialize, output_folder
 
 
@@ -48,13 +50,14 @@ def build_catalog_through_files(
 
     if not listing_files.editions.tagged("listed"):
         pages = listings.listing_pages(sites, states, crawl)
-        listing_files.replace_all(listings.listing_entries(pages, markers), tag="listed")
+        entries = listings.listing_entries(pages, markers).select(*listings.ENTRY_COLUMNS)
+        listing_files.replace_all(materialize(entries), tag="listed")
     if not detail_files.editions.tagged("harvested"):
         entries = listing_files.read().join(sites, "site_id")
         records = details.entry_records(entries, page_fields(crawl, markers), markers)
         detail_files.append(materialize(details.format_lines(records)), tag="harvested")
     if not detail_files.editions.tagged("cleaned"):
-        detail_files.replace_all(details.clean_lines(detail_files.read()), tag="cleaned")
+        clean_store(detail_files, tag="cleaned")
     if not geocoded.tagged("geocoded"):
         geocode_lines(detail_files.read(), lookups, geocoded, tag="geocoded")
 
@@ -62,6 +65,39 @@ def build_catalog_through_files(
     return csv_places(outcomes).withColumnRenamed("line_no", "record_no")
 
 
+def rerun_catalog_in_place(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run: str = "1",
+    markers: Markers = DEFAULT_MARKERS,
+) -> DataFrame:
+    """Harvest, clean and geocode over the files of an earlier run, and read the place CSV back.
+
+    ``details`` holds one file per state, for all sites together. If there is none yet, it starts as
+    the table ``detail_lines`` and is geocoded as it is. The harvest is then appended, every line is
+    cleaned once, and ``geocoded`` is replaced. A restart under the same ``run`` name goes on with
+    the first unfinished step; a new name appends another harvest.
+    """
+    sites, states, crawl, lookups = read_tables(spark, data_dir, *BUILD_INPUTS)
+    out_dir = output_folder(spark, out_dir)
+    files, geocoded = detail_store(spark, out_dir), job_output(spark, out_dir, "geocoded")
+    harvested, cleaned, done = (f"{step}-{run}" for step in ("harvested", "cleaned", "geocoded"))
+
+    if not files.exists():
+        files.seed(materialize(details.as_state_files(read_table(spark, data_dir, "detail_lines"))))
+    if not geocoded.exists():
+        geocode_lines(files.read(), lookups, geocoded)
+    if not files.editions.tagged(harvested):
+        lines = materialize(details.format_lines(details.harvest(sites, states, crawl, markers)))
+        files.append(materialize(details.as_state_files(lines)), harvested)
+    if not files.editions.tagged(cleaned):
+        clean_store(files, cleaned)
+    if not geocoded.tagged(done):
+        geocode_lines(files.read(), lookups, geocoded, done)
+    return read_place_csv(spark, geocoded.root)
+
+
 def catalog_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per state how many listed attractions survive each stage of the build."""
     return catalog.funnel(*read_tables(spark, data_dir, *BUILD_INPUTS))

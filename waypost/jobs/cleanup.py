@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from waypost.jobs.harvest import detail_store
 from waypost.model import RECORD_FIELDS, RECORD_KEYS
 from waypost.plans import details
-from waypost.sources.editions import job_output, publish
-from waypost.sources.line_store import read_lines
-from waypost.sources.tables import read_table
+from waypost.sources.editions import job_output
+from waypost.sources.line_store import LineStore, is_parquet, read_lines
+from waypost.sources.tables import StoredTable, read_table
 from waypost.sources.text_files import read_state_lines, write_text
+from waypost.storage import Location
 from waypost.workspace import materialize
 
 
@@ -20,14 +21,26 @@ def clean_detail_files(
     lines_path: str | None = None,
     layout: str = "packed",
 ) -> DataFrame:
-    """Repair separators, markup, quotes and white space, and replace the files in ``details``.
+    """Repair separators, markup, quotes and white space in detail files, each line only once.
 
-    Lines come from the table ``detail_lines`` or from ``lines_path``, which may name text files
-    or the ``details`` store itself. Files without a line in the input stay as they are.
+    A folder at ``lines_path`` is cleaned in place: whatever reads that path afterwards gets the
+    cleaned lines alone, and a second run cleans only what was appended since. Lines from the table
+    ``detail_lines``, another table or a single file replace their files in ``details`` instead.
     """
-    lines = read_lines(spark, data_dir, "detail_lines", lines_path)
-    cleaned = materialize(details.clean_lines(lines).select(*RECORD_KEYS, *RECORD_FIELDS, "line"))
-    detail_store(spark, out_dir, layout).replace_files(cleaned, files=cleaned)
+    if lines_path and not is_parquet(lines_path) and Location(spark, lines_path).is_folder():
+        cleaned = clean_store(LineStore(spark, lines_path, layout))
+    else:
+        cleaned = details.clean_lines(read_lines(spark, data_dir, "detail_lines", lines_path))
+        cleaned = materialize(cleaned.withColumn("cleaned", F.lit(True)))
+        detail_store(spark, out_dir, layout).replace_files(cleaned, files=cleaned)
+    return cleaned.select(*RECORD_KEYS, *RECORD_FIELDS, "line")
+
+
+def clean_store(store: LineStore, tag: str = "") -> DataFrame:
+    """Clean the lines of a store that are not clean yet, and return all with their fields."""
+    store.take_in_loose_lines()
+    cleaned = materialize(details.clean_new_lines(store.read()))
+    store.replace_all(cleaned, tag)
     return cleaned
 
 
@@ -56,10 +69,11 @@ def dedupe_detail_records(
 ) -> DataFrame:
     """Drop the repeated records that reruns of the harvest leave, and write ``detail_records``.
 
-    With ``data_dir`` as ``out_dir``, the kept records replace the stored ones for all later jobs.
+    With ``data_dir`` as ``out_dir``, the kept records replace the stored ones for all later jobs,
+    which also see the files that are added to the table afterwards.
     """
-    kept = details.dedupe_records(read_table(spark, data_dir, "detail_records"))
-    return publish(kept, out_dir, "detail_records")
+    records = StoredTable(spark, data_dir, "detail_records")
+    return records.publish(details.dedupe_records(records.read()), out_dir)
 
 
 def audit_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from waypost.plans import answers, details, places
 from waypost.plans.places import OUTCOME_COLUMNS
 from waypost.sources.editions import Editions, job_output, publish, write_parquet
 from waypost.sources.line_store import read_lines
-from waypost.sources.place_csv import write_place_csv
+from waypost.sources.place_csv import PLACES_PART, write_place_csv
 from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
 from waypost.workspace import materialize, run_together
 
@@ -35,7 +35,7 @@ def publish_outcomes(
         stored = spark.read.schema(rows.schema).parquet(f"{edition.path}/outcomes")
         run_together(
             spark,
-            lambda: write_places(places.places(stored), f"{edition.path}/places"),
+            lambda: write_places(places.places(stored), f"{edition.path}/{PLACES_PART}"),
             lambda: by_state(places.rejects(stored), f"{edition.path}/rejects"),
         )
     if _log.isEnabledFor(logging.INFO):
@@ -48,7 +48,7 @@ def geocode_lines(
 ) -> DataFrame:
     """Resolve detail lines with inherited areas, and publish them with the places as CSV."""
     records = details.parse_lines(lines).drop("field_count")
-    outcomes = places.resolve(records, answers.answers_for(records, lookups), carry_forward=True)
+    outcomes = places.resolve(records, answers.current_answers(lookups), carry_forward=True)
     return publish_outcomes(outcomes, output, as_csv=True, tag=tag)
 
 
@@ -78,7 +78,7 @@ def resolve_places(
     Places and rejects replace the output ``resolved``. Unknown areas stay null by default.
     """
     records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
-    outcomes = places.resolve(records, answers.answers_for(records, lookups), carry_forward)
+    outcomes = places.resolve(records, answers.current_answers(lookups), carry_forward)
     return places.places(publish_outcomes(outcomes, job_output(spark, out_dir, "resolved")))
 
 
@@ -92,7 +92,7 @@ def resolve_places_carry_forward(
 def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the unresolved records in ``rejects``, with their position and the reason."""
     records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
-    outcomes = places.resolve(records, answers.answers_for(records, lookups))
+    outcomes = places.resolve(records, answers.current_answers(lookups))
     stored = materialize(outcomes.select(*RECORD_KEYS, "address", "outcome"))
     return publish(places.rejects(stored), out_dir, "rejects", partition_by="state_code")
 
@@ -100,7 +100,7 @@ def reject_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def audit_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which places inheriting areas alters or drops, and which line supplied each value."""
     records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
-    return places.inherited_areas(records, answers.answers_for(records, lookups))
+    return places.inherited_areas(records, answers.current_answers(lookups))
 
 
 def flatten_geocodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.times import as_utc
 from waypost.model import RECORD_FIELDS, RECORD_KEYS
+from waypost.operators.keyed import prefilter
 from waypost.plans import details, listings
 from waypost.plans.listings import ENTRY_COLUMNS
 from waypost.plans.pages import page_fields
@@ -84,19 +85,19 @@ def extract_details(
 
     Entries come from the table ``saved_listings``, or from the table or files at ``listings_path``.
     """
-    records = materialize(_saved_entry_records(spark, data_dir, listings_path, markers))
+    links = _saved_links(spark, data_dir, listings_path, markers)
+    fields = page_fields(read_table(spark, data_dir, "crawl_pages"), markers)
+    records = materialize(details.attach_fields(links, fields).select(*RECORD_KEYS, *RECORD_FIELDS))
     detail_store(spark, out_dir, layout).append(details.format_lines(records))
     return records
 
 
-def _saved_entry_records(
+def _saved_links(
     spark: SparkSession, data_dir: str, listings_path: str | None, markers: Markers
 ) -> DataFrame:
-    sites, crawl = read_tables(spark, data_dir, "guide_sites", "crawl_pages")
     saved = read_lines(spark, data_dir, "saved_listings", listings_path)
-    entries = saved.join(sites, "site_id")
-    records = details.entry_records(entries, page_fields(crawl, markers), markers)
-    return records.select(*RECORD_KEYS, *RECORD_FIELDS)
+    entries = saved.join(read_table(spark, data_dir, "guide_sites"), "site_id")
+    return listings.with_entry_urls(entries, markers).select(*RECORD_KEYS, "url")
 
 
 def pending_listings(
@@ -132,7 +133,7 @@ def resume_listing_harvest(
     """
     sites, states, crawl = read_tables(spark, data_dir, *LISTING_INPUTS)
     store = _started(listing_store(spark, out_dir), data_dir, "saved_listings")
-    missing = listings.not_yet_saved(listings.listing_pages(sites, states, crawl), store.read())
+    missing = listings.unsaved_listing_pages(sites, states, crawl, store.read())
     entries = listings.listing_entries(missing, markers).select(*ENTRY_COLUMNS)
     added = store.add_files(materialize(entries))
     origin = F.when(F.col("edition") == added.number, "extracted").otherwise("saved")
@@ -172,7 +173,11 @@ def resume_detail_harvest(
     An empty store starts as the table ``detail_lines``. Returns the appended lines, each with the
     ``entry_no`` of its listing entry; a second run returns none.
     """
-    lines = details.format_lines(_saved_entry_records(spark, data_dir, listings_path, markers))
+    links = _saved_links(spark, data_dir, listings_path, markers)
+    crawl = read_table(spark, data_dir, "crawl_pages")
     store = _started(detail_store(spark, out_dir, "table"), data_dir, "detail_lines")
-    appended = store.append(materialize(details.missing_lines(lines, store.read())))
+    missing = materialize(details.not_yet_harvested(links, store.read()))
+    fields = page_fields(prefilter(crawl, missing.select("url")), markers)
+    lines = details.format_lines(details.attach_fields(missing, fields))
+    appended = store.append(materialize(lines))
     return appended.withColumnRenamed("source_no", "entry_no")

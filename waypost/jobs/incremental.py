@@ -42,7 +42,7 @@ class IncrementalCatalog:
 
         If ``sites`` or ``states`` have changed, all listings are resolved again from the digest.
         """
-        previous = self.feed.finished()[-1:]
+        previous = [self.feed.latest()] if self.feed.exists() else []
         scope = f"scope-{incremental.scope_digest(sites, states)}"
         same_scope = any(edition.tag == scope for edition in previous)
         reach = materialize(incremental.progress(crawl, lookups))
@@ -110,7 +110,7 @@ def update_catalog_incrementally(
     """
     sites, states, crawl, lookups = read_tables(spark, data_dir, *BUILD_INPUTS)
     catalog = IncrementalCatalog(spark, f"{output_folder(spark, out_dir)}/incremental")
-    if first_until and not catalog.feed.finished():
+    if first_until and not catalog.feed.exists():
         cutoff = as_utc(first_until)
         early_fetches = crawl.where(F.col("fetched_at") < cutoff)
         catalog.update(sites, states, early_fetches, lookups.where(F.col("requested_at") < cutoff))

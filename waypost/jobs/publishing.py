@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from waypost.functions.text import is_filled
 from waypost.model import PLACE_ORDER, RECORD_ORDER
 from waypost.plans import published, repairs
-from waypost.plans.answers import answers_for
+from waypost.plans.answers import current_answers
 from waypost.plans.places import found_places
 from waypost.plans.published import MERGED_SCHEMA
 from waypost.sources.editions import job_output, publish
 from waypost.sources.place_csv import read_place_csv, write_place_csv
-from waypost.sources.tables import GEOCODING_INPUTS, read_table, read_tables
+from waypost.sources.tables import GEOCODING_INPUTS, StoredTable, read_table, read_tables
 from waypost.sources.upsert_table import UpsertTable, newest
 from waypost.workspace import materialize, output_folder
 
@@ -32,7 +32,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     catalog = merged_catalog(spark, out_dir)
     if not catalog.exists():
         catalog.upsert(published.newest_per_link(stored, PLACE_ORDER))
-    fresh = materialize(found_places(records, answers_for(records, lookups)))
+    fresh = materialize(found_places(records, current_answers(lookups)))
     both = stored.unionByName(fresh, allowMissingColumns=True)
     publish(both.where(~is_filled("link")), out_dir, "unlinked")
     best_fresh = published.newest_per_link(fresh, RECORD_ORDER)
@@ -69,18 +69,20 @@ def repair_catalog(
     With ``data_dir`` as ``out_dir``, the repaired catalogue replaces the stored one for all later
     jobs. Returns the places that changed, with their ``repairs`` and new values.
     """
-    catalog, states = read_tables(spark, data_dir, "catalog_places", "state_codes")
-    mended = repairs.repaired(catalog, states, min_places, radius_m)
-    changed = publish(mended, out_dir, "catalog_places").where(F.size("repairs") > 0)
+    catalog = StoredTable(spark, data_dir, "catalog_places")
+    states = read_table(spark, data_dir, "state_codes")
+    mended = repairs.repaired(catalog.read(), states, min_places, radius_m)
+    changed = catalog.publish(mended, out_dir).where(F.size("repairs") > 0)
     return changed.select("place_id", "repairs", "state", "lat", "lng")
 
 
 def export_places_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``places_csv`` by the catalogue as eight-column CSV per state, and read it back."""
     catalog = read_table(spark, data_dir, "catalog_places")
-    with job_output(spark, out_dir, "places_csv").writing() as edition:
+    output = job_output(spark, out_dir, "places_csv")
+    with output.writing() as edition:
         write_place_csv(catalog, edition.path, ["place_id"])
-    return read_place_csv(spark, edition.path)
+    return read_place_csv(spark, output.root)
 
 
 def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count freshly resolved attractions by county, by state and overall."""
     records, lookups = read_tables(spark, data_dir, *GEOCODING_INPUTS)
-    return published.area_rollup(found_places(records, answers_for(records, lookups)))
+    return published.area_rollup(found_places(records, current_answers(lookups)))
 
 
 def top_place_types(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

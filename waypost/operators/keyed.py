@@ -71,11 +71,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     if not splits_hot_partitions(rows.sparkSession):
         return _salted_lookup(rows, table, keys, how)
-    left, right = (side.withColumn("_spread", _key_hash(side, keys)) for side in (rows, table))
+    left, right = (side.withColumn("_spread", key_hash(side, keys)) for side in (rows, table))
     return left.join(right, ["_spread", *keys], how).drop("_spread")
 
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash that agrees for equal keys, even where two tables store integers in other widths."""
     integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
     return F.xxhash64(*(F.col(key).cast("bigint") if key in integers else key for key in keys))
@@ -108,8 +108,8 @@ def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
     limit = table.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS))
     if keys.count() > int(limit):
         return table
-    wanted = F.broadcast(keys.select(_key_hash(keys, keys.columns).alias("_wanted")))
-    return table.join(wanted, _key_hash(table, keys.columns) == F.col("_wanted"), "left_semi")
+    wanted = F.broadcast(keys.select(key_hash(keys, keys.columns).alias("_wanted")))
+    return table.join(wanted, key_hash(table, keys.columns) == F.col("_wanted"), "left_semi")
 
 
 def salted_join(

@@ -8,6 +8,7 @@ from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import is_filled, occurrences
 from waypost.model import FILE_KEYS, RECORD_FIELDS, RECORD_KEYS
 from waypost.operators.keyed import latest, lookup
+from waypost.operators.ordered import number_rows, state_order
 from waypost.plans.listings import listing_entries, listings_and_fields, with_entry_urls
 
 
@@ -52,6 +53,28 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return cleaned.withColumn("line", records.format_line(*RECORD_FIELDS))
 
 
+def clean_new_lines(lines: DataFrame) -> DataFrame:
+    """`clean_lines`, except that lines marked as ``cleaned`` keep their fields. Marks them all."""
+    line = F.col("line")
+    fresh = _cleaned(*records.split_fields(line))
+    # Cleaned fields hold no quote, so every second piece between the quotes is one.
+    kept = (F.split_part(line, F.lit('"'), F.lit(piece)) for piece in (2, 4, 6))
+    fields = {
+        name: F.when(F.col("cleaned"), field).otherwise(fresh[name])
+        for name, field in zip(RECORD_FIELDS, kept)
+    }
+    rewritten = {"line": records.format_line(*RECORD_FIELDS), "cleaned": F.lit(True)}
+    return lines.withColumns(fields).withColumns(rewritten)
+
+
+def as_state_files(lines: DataFrame) -> DataFrame:
+    """Join the files of each state into one, of site 0, as if their text had been concatenated."""
+    pieces = lines.select(*RECORD_KEYS, F.posexplode(F.split("line", "\n")).alias("piece", "line"))
+    numbered = number_rows(pieces, state_order("piece"), "position")
+    site = F.lit(0).cast("bigint").alias("site_id")
+    return numbered.select(site, "state_code", F.col("position").alias("line_no"), "line")
+
+
 def _cleaned(url: Column, name: Column, address: Column) -> dict[str, Column]:
     return {
         "url": records.clean_field(url),
@@ -70,11 +93,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def missing_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``lines`` whose cleaned URL is on no ``stored`` line of the same site and state."""
-    url = records.clean_field(records.split_fields(F.col("line"))[0])
-    done = stored.select(*FILE_KEYS, url.alias("url")).distinct()
-    return lookup(lines.withColumn("url", url), done, done.columns, "left_anti").drop("url")
+def not_yet_harvested(links: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``links`` whose ``url``, once cleaned, is on no ``stored`` line of their file."""
+
+    def cleaned_url(line: Column) -> Column:
+        return records.clean_field(records.split_fields(line)[0]).alias("cleaned_url")
+
+    done = stored.select(*FILE_KEYS, cleaned_url(F.col("line"))).distinct()
+    keyed = links.select("*", cleaned_url(F.col("url")))
+    return lookup(keyed, done, done.columns, "left_anti").select(*links.columns)
 
 
 def dedupe_records(rows: DataFrame) -> DataFrame:

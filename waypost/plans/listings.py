@@ -7,8 +7,9 @@ from waypost.functions import markup
 from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.functions.text import or_empty
 from waypost.model import FETCH_ORDER, FILE_KEYS
-from waypost.operators.keyed import lookup
+from waypost.operators.keyed import lookup, prefilter
 from waypost.plans.pages import fetch_fields, fetched_urls, is_ok, latest_fetch, numbered_lines
+from waypost.workspace import materialize
 
 # A state's listing lies at the site's base URL, this path, the lower-case code and this ending.
 LISTING_PATH = "/location/"
@@ -100,6 +101,16 @@ def not_yet_saved(rows: DataFrame, saved: DataFrame) -> DataFrame:
     return lookup(rows, saved.select(*FILE_KEYS).distinct(), FILE_KEYS, "left_anti")
 
 
+def unsaved_listing_pages(
+    sites: DataFrame, states: DataFrame, crawl: DataFrame, saved: DataFrame
+) -> DataFrame:
+    """The `listing_pages` that are `not_yet_saved`, picked by their URLs before any html moves."""
+    fetches = listing_fetches(crawl)
+    owners = attach_owners(fetches.select("url").distinct(), sites, states)
+    owed = materialize(not_yet_saved(owners, saved))
+    return latest_fetch(prefilter(fetches, owed.select("url"))).join(owed, "url")
+
+
 def pending_listings(
     sites: DataFrame, states: DataFrame, crawl: DataFrame, saved: DataFrame
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from waypost.functions.times import DAY_SECONDS, seconds_later
 from waypost.model import FILE_KEYS, PLACE_FIELDS, RECORD_KEYS
 from waypost.operators.keyed import lookup, prefilter
 from waypost.operators.ordered import last_seen, line_order, number_rows, time_order
-from waypost.plans.answers import answers_for, is_resolved, read_responses
+from waypost.plans.answers import current_answers, is_resolved, read_responses
 from waypost.workspace import materialize
 
 PLACE_COLUMNS = (*RECORD_KEYS, "name", *PLACE_FIELDS, "link")
@@ -115,7 +115,7 @@ def inherited_areas(records: DataFrame, answers: DataFrame) -> DataFrame:
 def address_parts(records: DataFrame, lookups: DataFrame) -> DataFrame:
     """House number, road, town and postal code of every place."""
     parts = [geocoder.component(F.col("best"), kind).alias(kind) for kind in ADDRESS_PARTS]
-    found = found_places(records, answers_for(records, lookups), parts)
+    found = found_places(records, current_answers(lookups), parts)
     return found.select(*RECORD_KEYS, "link", *ADDRESS_PARTS)
 
 

@@ -5,12 +5,16 @@ adds a marker for it to the folder ``_FINISHED``; readers ignore editions withou
 stops at any point therefore leaves the old content or the new, never a mix, and it may read the
 output that it is replacing. Nothing is ever deleted here: `Editions.superseded` tells a retention
 job what may go. An output has one writer at a time.
+
+When ``_FINISHED`` is full, markers go on in ``_FINISHED-1`` and so forth, so that a stream lists
+only the recent ones however long it has run.
 """
 
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +24,8 @@ from waypost.workspace import output_folder
 FULL = "full"
 CHANGES = "changes"
 _MARKERS = "_FINISHED"
-_PREFIX = "edition="
+_MARKERS_PER_PAGE = 128
+EDITION_PREFIX = "edition="
 
 _log = logging.getLogger(__name__)
 
@@ -44,62 +49,82 @@ class Editions:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._folder = Location(spark, self.root)
-        self._markers = Location(spark, f"{self.root}/{_MARKERS}")
+        self._known_page = 0
+
+    def exists(self) -> bool:
+        return next(self._newest_first(), None) is not None
 
     def finished(self) -> list[Edition]:
         """All completely written editions, oldest first. No folder of data is listed."""
-        editions = []
-        for marker in self._markers.names(_PREFIX):
-            folder, _, description = marker.partition(".")
-            kind, _, tag = description.partition(".")
-            editions.append(Edition(_number(folder), f"{self.root}/{folder}", kind, tag))
-        return sorted(editions, key=lambda edition: edition.number)
+        return list(self._newest_first())[::-1]
 
     def live(self) -> list[Edition]:
         """The editions that make up the current content: the last full one and those after it."""
-        editions = self.finished()
-        start = max((e.number for e in editions if e.kind == FULL), default=0)
-        return [edition for edition in editions if edition.number >= start]
+        editions = []
+        for edition in self._newest_first():
+            editions.append(edition)
+            if edition.kind == FULL:
+                break
+        return editions[::-1]
 
     def latest(self) -> Edition:
-        editions = self.finished()
-        if not editions:
-            raise MissingInputError(f"nothing has been published at {self.root}")
-        return editions[-1]
+        for edition in self._newest_first():
+            return edition
+        raise MissingInputError(f"nothing has been published at {self.root}")
 
     def tagged(self, tag: str) -> Edition | None:
-        return next((edition for edition in self.finished() if edition.tag == tag), None)
+        """The edition with this tag among the last 128. A restart never repeats older work."""
+        recent = islice(self._newest_first(), _MARKERS_PER_PAGE)
+        return next((edition for edition in recent if edition.tag == tag), None)
 
     def superseded(self) -> list[str]:
         """Folders older than the current content, including those that a stop left unfinished."""
         start = min((edition.number for edition in self.live()), default=0)
-        return [f"{self.root}/{f}" for f in self._folder.names(_PREFIX) if _number(f) < start]
+        folders = Location(self.spark, self.root).names(EDITION_PREFIX)
+        return [f"{self.root}/{folder}" for folder in folders if _number(folder) < start]
 
     @contextmanager
     def writing(self, kind: str = FULL, tag: str = "") -> Iterator[Edition]:
         """Yield a new edition to fill; it becomes visible when the block ends without error."""
-        number = max(map(_number, self._folder.names(_PREFIX)), default=0) + 1
-        folder = f"{_PREFIX}{number:08d}"
+        previous = next((edition.number for edition in self._newest_first()), 0)
+        for number in count(previous + 1):
+            folder = f"{EDITION_PREFIX}{number:08d}"
+            if not Location(self.spark, f"{self.root}/{folder}").exists():
+                break
         edition = Edition(number, f"{self.root}/{folder}", kind, tag)
         yield edition
+        page = self._last_page()
+        page += len(self._page(page).names(EDITION_PREFIX)) >= _MARKERS_PER_PAGE
         marker = ".".join(filter(None, (folder, kind, tag)))
-        Location(self.spark, f"{self._markers.path}/{marker}").touch()
+        Location(self.spark, f"{self._page(page).path}/{marker}").touch()
         _log.info("published %s", edition.path)
 
-    def scan(
-        self, editions: Sequence[Edition], schema: str, source: str = "parquet", **options: str
-    ) -> DataFrame:
+    def scan(self, editions: Sequence[Edition], schema: str) -> DataFrame:
         """Read several editions in one scan, with each row's number in the column ``edition``."""
         schema = f"{schema}, edition int"
         if not editions:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).options(basePath=self.root, **options)
-        return reader.load([edition.path for edition in editions], source)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*(edition.path for edition in editions))
+
+    def _newest_first(self) -> Iterator[Edition]:
+        for page in range(self._last_page(), -1, -1):
+            for marker in reversed(self._page(page).names(EDITION_PREFIX)):
+                folder, _, description = marker.partition(".")
+                kind, _, tag = description.partition(".")
+                yield Edition(_number(folder), f"{self.root}/{folder}", kind, tag)
+
+    def _page(self, page: int) -> Location:
+        return Location(self.spark, f"{self.root}/{_MARKERS}{f'-{page}' if page else ''}")
+
+    def _last_page(self) -> int:
+        while self._page(self._known_page + 1).exists():
+            self._known_page += 1
+        return self._known_page
 
 
 def _number(folder: str) -> int:
-    return int(folder.removeprefix(_PREFIX))
+    return int(folder.removeprefix(EDITION_PREFIX))
 
 
 def job_output(spark: SparkSession, out_dir: str | None, name: str) -> Editions:
@@ -107,6 +132,13 @@ def job_output(spark: SparkSession, out_dir: str | None, name: str) -> Editions:
     return Editions(spark, f"{output_folder(spark, out_dir)}/{name}")
 
 
+def current_path(spark: SparkSession, path: str) -> str:
+    """The folder of the latest edition if ``path`` is an output, and otherwise ``path`` itself."""
+    Location(spark, path).require()
+    has_editions = Location(spark, path).names(EDITION_PREFIX)
+    return Editions(spark, path).latest().path if has_editions else path.rstrip("/")
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder. Large partitions are split and small ones share a task."""
     if not partition_by:

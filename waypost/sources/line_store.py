@@ -1,104 +1,39 @@
-"""Listing and detail files: one ordered list of lines per site and state.
-
-Three layouts hold the same content:
-
-``table``
-    Parquet, one folder per state.
-``packed``
-    Text, one folder per state, each line preceded by its site and line number and a tab after
-    each. The number of part files follows the data's size, not the number of sites.
-``plain``
-    Text with nothing but the lines, one folder per state and site, for line-oriented tools.
-    It suits thousands of sites, not millions.
-"""
+"""Listing and detail files: one ordered list of lines per site and state."""
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.model import FILE_KEYS
+from waypost.model import FILE_KEYS, RECORD_KEYS
 from waypost.operators.keyed import lookup
 from waypost.operators.ordered import line_order, number_rows
 from waypost.sources.editions import CHANGES, FULL, Edition, Editions
+from waypost.sources.line_layouts import LAYOUTS
+from waypost.sources.loose_lines import LooseLines
 from waypost.sources.tables import SCHEMAS, read_checked, read_table
-from waypost.sources.text_files import (
-    DETAILS_SUFFIX,
-    LISTING_SUFFIX,
-    file_owner,
-    folder_value,
-    number_scanned_rows,
-    read_state_lines,
-    scan_text,
-    sort_for_writing,
-    write_text,
-)
+from waypost.sources.text_files import DETAILS_SUFFIX, LISTING_SUFFIX, read_state_lines
 from waypost.storage import Location
+from waypost.workspace import materialize
 
-LINE_COLUMNS = (*FILE_KEYS, "line_no", "line")
 _REPLACEMENT = "replacement"
 _REPLACED_FILES = "_replaced/files"
 _LAYOUT_MARKER = "_LAYOUT."
 # A read scans every live edition, replaced lines included, so this many are folded into one.
 MAX_LIVE_EDITIONS = 8
 # The text column of each table of lines, and what follows the state code in its files' names.
-_LINE_TABLES = {
-    "saved_listings": ("entry", LISTING_SUFFIX),
-    "detail_lines": ("line", DETAILS_SUFFIX),
-}
-
-
-class _TableLayout:
-    def write(self, lines: DataFrame, path: str) -> None:
-        ordered = sort_for_writing(lines, ["state_code", "site_id", "line_no"])
-        ordered.write.partitionBy("state_code").parquet(path)
-
-    def scan(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
-        return output.scan(editions, SCHEMAS["detail_lines"])
-
-
-class _PackedLayout:
-    def write(self, lines: DataFrame, path: str) -> None:
-        text = F.concat_ws("\t", "site_id", "line_no", _single_line())
-        write_text(lines, path, text, ["state_code"], ["site_id", "line_no"])
-
-    def scan(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
-        # Without any state's folder, the text reader would reject the partition columns.
-        filled = [e for e in editions if Location(output.spark, e.path).names("state_code=")]
-        text = output.scan(filled, "value string, state_code string", "text", lineSep="\n")
-        parts = F.split("value", "\t", 3)
-        return text.withColumns(
-            {"site_id": parts[0].cast("long"), "line_no": parts[1].cast("long"), "line": parts[2]}
-        )
-
-
-class _PlainLayout:
-    def write(self, lines: DataFrame, path: str) -> None:
-        write_text(lines, path, _single_line(), ["state_code", "site_id"], ["line_no"])
-
-    def scan(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
-        def owner(path: Column) -> dict[str, Column]:
-            return {**file_owner(path), "edition": folder_value(path, "edition").cast("int")}
-
-        text = scan_text(output.spark, *(edition.path for edition in editions))
-        return number_scanned_rows(text, owner, FILE_KEYS).withColumnRenamed("position", "line_no")
-
-
-def _single_line() -> Column:
-    """A line feed inside a value would start a new record, so text layouts store a space."""
-    return F.replace("line", F.lit("\n"), F.lit(" "))
-
-
-LAYOUTS = {"table": _TableLayout(), "packed": _PackedLayout(), "plain": _PlainLayout()}
+_TEXT_COLUMNS = {"saved_listings": "entry", "detail_lines": "line"}
+_SUFFIXES = {"entry": LISTING_SUFFIX, "line": DETAILS_SUFFIX}
 
 
 class LineStore:
     """Files of lines that can be replaced or appended to, each change in a single step.
 
-    ``column`` names the text column in the frames that go in and come out. A store that already
-    exists keeps the layout that it was created with. Ordered writes read their input more than
-    once, so pass a stored table where computing it is costly.
+    ``column`` names the text column in the frames that go in and come out, and a boolean column
+    ``cleaned`` is stored with it. Per-state text files that others put into the folder count as
+    appended lines. A store that already exists keeps its ``layout`` (see `line_layouts`). Ordered
+    writes read their input more than once, so pass a stored table where computing it is costly.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: str = "table", column: str = "line"):
@@ -109,20 +44,19 @@ class LineStore:
         self.editions = Editions(spark, root)
         self.layout = recorded[0].removeprefix(_LAYOUT_MARKER) if recorded else layout
         self.column = column
+        self._loose = LooseLines(self.editions, _SUFFIXES[column])
 
     def exists(self) -> bool:
-        return bool(self.editions.finished())
+        return self.editions.exists() or self._loose.exist()
 
     def read(self) -> DataFrame:
-        """The current lines of all files, each with the ``edition`` that wrote it."""
+        """The current lines of all files, with the ``edition`` that wrote them and ``cleaned``."""
         live = self.editions.live()
-        lines = LAYOUTS[self.layout].scan(self.editions, live).fillna("", ["state_code"])
-        lists = [f"{e.path}/{_REPLACED_FILES}" for e in live if e.kind == _REPLACEMENT]
-        if lists:
-            replaced = self.spark.read.parquet(*lists).groupBy(*FILE_KEYS)
-            lines = lookup(lines, replaced.agg(F.max("since").alias("since")), FILE_KEYS)
-            lines = lines.where(F.col("edition") >= F.coalesce("since", F.lit(0)))
-        return lines.select(*LINE_COLUMNS, "edition").withColumnRenamed("line", self.column)
+        lines = self._current(LAYOUTS[self.layout].lines(self.editions, live), live)
+        if self._loose.exist():
+            arrived = self._after_the_end(self._loose.not_taken(self._loose.read()))
+            lines = lines.unionByName(arrived, allowMissingColumns=True).fillna({"cleaned": False})
+        return lines.select(*RECORD_KEYS, F.col("line").alias(self.column), "edition", "cleaned")
 
     def seed(self, lines: DataFrame) -> None:
         """Start the store with ``lines``, unless an earlier run has started it."""
@@ -131,6 +65,7 @@ class LineStore:
 
     def replace_all(self, lines: DataFrame, tag: str = "") -> Edition:
         """Make ``lines`` the whole content of the store."""
+        self.take_in_loose_lines()
         with self.editions.writing(FULL, tag) as edition:
             self._write(lines, edition)
         return edition
@@ -140,10 +75,11 @@ class LineStore:
 
         A file that is named but has no lines becomes empty.
         """
-        with self._changing(_REPLACEMENT) as edition:
+        with self._changing(_REPLACEMENT if self.exists() else FULL) as edition:
             self._write(lines, edition)
-            replaced = files.select(*FILE_KEYS, F.lit(edition.number).alias("since")).distinct()
-            replaced.write.parquet(f"{edition.path}/{_REPLACED_FILES}")
+            if edition.kind == _REPLACEMENT:
+                replaced = files.select(*FILE_KEYS, F.lit(edition.number).alias("since")).distinct()
+                replaced.write.parquet(f"{edition.path}/{_REPLACED_FILES}")
         return edition
 
     def add_files(self, lines: DataFrame) -> Edition:
@@ -157,29 +93,55 @@ class LineStore:
 
         Returns them with their number in the store; the one they came with is in ``source_no``.
         """
-        ranked = number_rows(lines, line_order(FILE_KEYS), "rank")
-        ends = self.read().groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_no"))
-        appended = lookup(ranked, ends, FILE_KEYS).select(
-            *FILE_KEYS,
-            (F.coalesce("last_no", F.lit(0)) + F.col("rank")).alias("line_no"),
-            F.col("line_no").alias("source_no"),
-            self.column,
-        )
         with self._changing(CHANGES, tag) as edition:
+            appended = self._after_the_end(lines.select(*RECORD_KEYS, self.column))
             self._write(appended, edition)
-        return appended
+        return appended.select(*RECORD_KEYS, "source_no", self.column)
+
+    def take_in_loose_lines(self) -> None:
+        """Copy what the folder's own text files have gained into an edition, as any change does."""
+        if not self._loose.exist():
+            return
+        loose = materialize(self._loose.read())
+        arrived = materialize(self._after_the_end(self._loose.not_taken(loose)))
+        if not arrived.isEmpty():
+            with self.editions.writing(CHANGES) as edition:
+                self._write(arrived.withColumnRenamed("line", self.column), edition)
+                self._loose.record_as_taken(loose, edition)
+
+    def _current(self, lines: DataFrame, live: Sequence[Edition]) -> DataFrame:
+        lists = [f"{e.path}/{_REPLACED_FILES}" for e in live if e.kind == _REPLACEMENT]
+        if not lists:
+            return lines
+        replaced = self.spark.read.parquet(*lists).groupBy(*FILE_KEYS)
+        lines = lookup(lines, replaced.agg(F.max("since").alias("since")), FILE_KEYS)
+        return lines.where(F.col("edition") >= F.zeroifnull("since"))
+
+    def _after_the_end(self, lines: DataFrame) -> DataFrame:
+        live = self.editions.live()
+        stored = self._current(LAYOUTS[self.layout].numbers(self.editions, live), live)
+        ends = stored.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_no"))
+        ranked = lookup(number_rows(lines, line_order(FILE_KEYS), "rank"), ends, FILE_KEYS)
+        numbers = {"line_no": F.zeroifnull("last_no") + F.col("rank"), "source_no": F.col("line_no")}
+        return ranked.withColumns(numbers).drop("rank", "last_no")
 
     def _changing(self, kind: str, tag: str = "") -> AbstractContextManager[Edition]:
+        self.take_in_loose_lines()
         if len(self.editions.live()) >= MAX_LIVE_EDITIONS:
-            self.replace_all(self.read())
+            self.replace_all(materialize(self.read()))
         return self.editions.writing(kind, tag)
 
     def _write(self, lines: DataFrame, edition: Edition) -> None:
         marker = Location(self.spark, f"{self.editions.root}/{_LAYOUT_MARKER}{self.layout}")
         if not marker.exists():
             marker.touch()
-        stored = lines.withColumn("line", F.col(self.column)).select(*LINE_COLUMNS)
-        LAYOUTS[self.layout].write(stored, edition.path)
+        cleaned = F.col("cleaned") if "cleaned" in lines.columns else F.lit(False)
+        stored = lines.withColumns({"cleaned": cleaned, "line": F.col(self.column)})
+        LAYOUTS[self.layout].write(stored.select(*RECORD_KEYS, "cleaned", "line"), edition)
+
+
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, data_dir: str, table: str, path: str | None) -> DataFrame:
@@ -187,11 +149,11 @@ def read_lines(spark: SparkSession, data_dir: str, table: str, path: str | None)
 
     ``path`` may name a ``.parquet`` table, a `LineStore` or plain per-state text files.
     """
-    column, suffix = _LINE_TABLES[table]
+    column = _TEXT_COLUMNS[table]
     if path is None:
         return read_table(spark, data_dir, table)
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return read_checked(spark, path, SCHEMAS[table])
     if Location(spark, path).names(_LAYOUT_MARKER):
-        return LineStore(spark, path, column=column).read().drop("edition")
-    return read_state_lines(spark, path, suffix).withColumnRenamed("line", column)
+        return LineStore(spark, path, column=column).read().select(*RECORD_KEYS, column)
+    return read_state_lines(spark, path, _SUFFIXES[column]).withColumnRenamed("line", column)

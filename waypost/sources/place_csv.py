@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.functions.records import types_text
+from waypost.sources.editions import current_path
 from waypost.sources.text_files import folder_value, number_scanned_rows, write_text
 from waypost.storage import Location
 
@@ -19,7 +20,10 @@ CSV_COLUMNS = {
     "state": "string",
     "link": "string",
 }
+PLACES_PART = "places"
 _ROW_END = "\r\n"
+# Read as UTF-8, the first name in a file would lose a leading U+FEFF.
+_BYTEWISE = "ISO-8859-1"
 
 
 def write_place_csv(places: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -40,10 +44,14 @@ def _csv_field(value: Column) -> Column:
 
 
 def read_place_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back as ``state_code, row_no`` and the eight fields; empty text is ''."""
-    Location(spark, path).require()
+    """Read CSV files back as ``state_code, row_no`` and the eight fields; empty text is ''.
+
+    If ``path`` is the output of an export or of geocoding, only its last run is read.
+    """
+    path = current_path(spark, path)
+    beside_rejects = Location(spark, f"{path}/{PLACES_PART}")
     scan = spark.read.csv(
-        path,
+        beside_rejects.path if beside_rejects.is_folder() else path,
         schema=", ".join(f"{name} {kind}" for name, kind in CSV_COLUMNS.items()),
         escape='"',
         charToEscapeQuoteEscaping='"',
@@ -51,8 +59,11 @@ def read_place_csv(spark: SparkSession, path: str) -> DataFrame:
         lineSep=_ROW_END,
         mode="FAILFAST",
         recursiveFileLookup=True,
+        encoding=_BYTEWISE,
     )
     numbered = number_scanned_rows(
         scan, lambda file: {"state_code": folder_value(file, "state_code")}, ["state_code"]
     )
-    return numbered.withColumnRenamed("position", "row_no").fillna("")
+    texts = (name for name, kind in CSV_COLUMNS.items() if kind == "string")
+    decoded = {name: F.encode(name, _BYTEWISE).cast("string") for name in texts}
+    return numbered.withColumns(decoded).withColumnRenamed("position", "row_no").fillna("")

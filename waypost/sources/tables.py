@@ -1,8 +1,10 @@
 """The input tables and their declared schemas."""
 
-from functools import partial
+from functools import cached_property, partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     IntegralType,
@@ -12,8 +14,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from waypost.sources.editions import Editions
-from waypost.storage import Location
+from waypost.sources.editions import Editions, job_output
+from waypost.storage import ChangedInputError, Location
 from waypost.workspace import run_together
 
 SCHEMAS = {
@@ -33,6 +35,7 @@ SCHEMAS = {
     "geocode_responses": (
         "lookup_id bigint, address string, requested_at timestamp, response string"
     ),
+    "road_responses": "lookup_id bigint, address string, requested_at timestamp, response string",
     "catalog_places": (
         "place_id bigint, site_id bigint, state_code string, name string, "
         "formatted_address string, lat double, lng double, types array<string>, county string, "
@@ -42,6 +45,7 @@ SCHEMAS = {
 LISTING_INPUTS = ("guide_sites", "state_codes", "crawl_pages")
 GEOCODING_INPUTS = ("detail_records", "geocode_responses")
 BUILD_INPUTS = (*LISTING_INPUTS, "geocode_responses")
+COVERED_FILES = "_covered/files"
 
 
 class SchemaError(ValueError):
@@ -52,14 +56,70 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table after checking that it exists and has its declared columns.
+class StoredTable:
+    """An input table, as it is when first read.
 
-    It lies at `table_path`, unless a job has replaced it by publishing ``name`` in ``data_dir``.
+    It lies at `table_path`. A job replaces it by publishing ``name`` in ``data_dir``, with a list
+    of the files that it read. From then on the table is that edition plus all other files, so rows
+    that arrive later still count. A single file that was rewritten is the whole table again.
     """
-    replacements = Editions(spark, f"{data_dir.rstrip('/')}/{name}").finished()
-    path = replacements[-1].path if replacements else table_path(data_dir, name)
-    return read_checked(spark, path, SCHEMAS[name])
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self.spark, self.name, self.path = spark, name, table_path(data_dir, name)
+        self._replacements = Editions(spark, f"{data_dir.rstrip('/')}/{name}")
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        schema = checked_schema(self.spark, self.path, SCHEMAS[self.name])
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def file_name(self) -> Column:
+        """For a scan or stream of `path`: each row's file, named relative to that path."""
+        return F.substring_index("_metadata.file_path", f"/{self.name}.parquet", -1).alias("file")
+
+    def replacement(self) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that a job left in place of some files, and those files' ``file, size``."""
+        if not self._replacements.exists():
+            return None
+        edition = self._replacements.latest().path
+        covered = self.spark.read.parquet(f"{edition}/{COVERED_FILES}")
+        return read_checked(self.spark, edition, SCHEMAS[self.name]), covered
+
+    def read(self) -> DataFrame:
+        if not (replacement := self.replacement()):
+            return as_declared(self._scan, SCHEMAS[self.name])
+        rows, covered = replacement
+        if not Location(self.spark, self.path).exists():
+            return rows
+        others = self._files().subtract(covered)
+        if rewritten := others.join(covered, "file", "left_semi").first():
+            if rewritten.file:
+                raise ChangedInputError(f"{self.path}{rewritten.file} changed after it was replaced")
+            return as_declared(self._scan, SCHEMAS[self.name])
+        paths = [self.path + unquote(other.file) for other in others.collect()]
+        if not paths:
+            return rows
+        later = self.spark.read.schema(self._scan.schema).option("basePath", self.path)
+        return rows.union(as_declared(later.parquet(*paths), SCHEMAS[self.name]))
+
+    def publish(self, rows: DataFrame, out_dir: str | None) -> DataFrame:
+        """Write what a job made of `read` to the output ``name``, and return it as read back."""
+        with job_output(self.spark, out_dir, self.name).writing() as edition:
+            rows.write.parquet(edition.path)
+            self._files().write.parquet(f"{edition.path}/{COVERED_FILES}")
+        return self.spark.read.schema(rows.schema).parquet(edition.path)
+
+    def _files(self) -> DataFrame:
+        """The files that the scan saw, so that none that arrives meanwhile passes for read."""
+        if not Location(self.spark, self.path).exists():
+            return self.spark.createDataFrame([], "file string, size bigint")
+        size = F.col("_metadata.file_size").alias("size")
+        return self._scan.select(self.file_name(), size).distinct()
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a `StoredTable` after checking that it exists and has its declared columns."""
+    return StoredTable(spark, data_dir, name).read()
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

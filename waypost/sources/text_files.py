@@ -1,14 +1,15 @@
 """Text files whose line order matters, written and read in parallel."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waypost.model import FILE_KEYS
 from waypost.session import shuffle_partitions
-from waypost.storage import Location
+from waypost.sources.editions import current_path
 from waypost.workspace import materialize
 
 DETAILS_SUFFIX = "_details.txt"
@@ -18,6 +19,9 @@ LISTING_SUFFIX = ".txt"
 _MAX_PART_FILES = 100_000
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+Owner = Callable[[Column], dict[str, Column]]
 
 
 def sort_for_writing(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -37,26 +41,31 @@ def write_text(
     folders: Sequence[str],
     order: Sequence[str],
     line_end: str = "\n",
+    mode: str = "error",
 ) -> None:
     """Write ``text`` as UTF-8 lines in one folder per value of ``folders``, in ``order``."""
     ordered = sort_for_writing(rows, [*folders, *order]).select(*folders, text.alias("value"))
-    ordered.write.partitionBy(*folders).text(path, lineSep=line_end)
+    ordered.write.mode(mode).partitionBy(*folders).text(path, lineSep=line_end)
 
 
 def number_scanned_rows(
-    scan: DataFrame, owner: Callable[[Column], dict[str, Column]], keys: Sequence[str]
+    scan: DataFrame, owner: Owner, keys: Sequence[str], line: str | None = None
 ) -> DataFrame:
     """Add ``position``, each row's 1-based place among the files that share ``keys``.
 
     ``owner`` maps a file path to named columns, ``keys`` among them; files with a null key are
     skipped. Files count in name order. Only one summary row per input split is ever sorted, so a
     file of any size is numbered by as many tasks as it has splits.
+
+    Spark drops U+FEFF at the start of a text file. If the rows are whole lines in the column
+    ``line``, it is put back where the size of the file shows that it was there.
     """
     # Split boundaries and row ids hold for a single scan only, so that scan is stored.
     rows = materialize(
         scan.select(
             "*",
             F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_size").alias("_size"),
             F.col("_metadata.file_block_start").alias("_offset"),
             F.monotonically_increasing_id().alias("_row"),
         ).withColumn("_split", F.xxhash64("_file", "_offset"))
@@ -65,15 +74,26 @@ def number_scanned_rows(
     so_far = Window.partitionBy(*keys).orderBy("_file", "_offset")
     # A filter on the keys themselves would move to the scan and parse the path for every row.
     owned = reduce(and_, (F.col(key).isNotNull() for key in keys))
+    unread = F.col("_size") - F.sum("_bytes").over(Window.partitionBy(*keys, "_file"))
+    # The mark has three bytes, and the last line may lack its line feed.
+    lost_mark = unread.between(2, 3) & (F.col("_offset") == 0) & ~F.col("_file").rlike(_COMPRESSED)
     splits = (
-        rows.groupBy("_split", "_file", "_offset")
-        .agg(F.count("*").alias("_rows"), F.max("_row").alias("_last"))
+        rows.groupBy("_split", "_file", "_size", "_offset")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.max("_row").alias("_last"),
+            F.sum(F.octet_length(line or F.lit("")) + 1).alias("_bytes"),
+        )
         .withColumns(owners)
         .withColumn("_shift", F.when(owned, F.sum("_rows").over(so_far) - F.col("_last")))
+        .withColumn("_marked", F.when(lost_mark, F.col("_last") - F.col("_rows") + 1))
         .dropna(subset=["_shift"])
     )
-    position = (F.col("_row") + F.col("_shift")).alias("position")
-    return rows.join(splits, "_split").select(*owners, position, *scan.columns)
+    numbered = rows.join(splits, "_split").withColumn("position", F.col("_row") + F.col("_shift"))
+    if line:
+        mark = F.when(F.col("_row") == F.col("_marked"), "\ufeff")
+        numbered = numbered.withColumn(line, F.concat_ws("", mark, line))
+    return numbered.select(*owners, "position", *scan.columns)
 
 
 def folder_value(path: Column, name: str) -> Column:
@@ -98,20 +118,23 @@ def file_owner(path: Column, suffix: str = DETAILS_SUFFIX) -> dict[str, Column]:
     return {"site_id": site, "state_code": state}
 
 
-def scan_text(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read all files under ``paths`` into a column ``line``. Only line feeds end a line."""
+def read_numbered_lines(
+    spark: SparkSession, paths: Sequence[str], owner: Owner, keys: Sequence[str]
+) -> DataFrame:
+    """`number_scanned_rows` for each ``line`` of all files under ``paths``; line feeds end them."""
     reader = spark.read.schema("line string")
-    return reader.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    text = reader.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return number_scanned_rows(text, owner, keys, "line")
 
 
-def read_state_lines(spark: SparkSession, path: str, suffix: str = DETAILS_SUFFIX) -> DataFrame:
+def read_state_lines(
+    spark: SparkSession, path: str | Sequence[str], suffix: str = DETAILS_SUFFIX
+) -> DataFrame:
     """Read per-state text files as ``site_id, state_code, line_no, line``.
 
     See `file_owner` for the layouts. Blank lines, carriage returns and a last line without a line
-    feed are all kept.
+    feed are all kept. Of an output, only the last run is read.
     """
-    Location(spark, path).require()
-    numbered = number_scanned_rows(
-        scan_text(spark, path), lambda file: file_owner(file, suffix), ["site_id", "state_code"]
-    )
+    paths = [current_path(spark, path)] if isinstance(path, str) else path
+    numbered = read_numbered_lines(spark, paths, partial(file_owner, suffix=suffix), FILE_KEYS)
     return numbered.withColumnRenamed("position", "line_no")

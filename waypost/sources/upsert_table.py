@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from waypost.operators.keyed import latest, restrict
-from waypost.sources.editions import CHANGES, FULL, Edition, Editions
+from waypost.sources.buckets import BUCKET, touched_buckets, write_bucketed
+from waypost.sources.editions import CHANGES, FULL, Editions
 
 Merge = Callable[[DataFrame], DataFrame]
+_BUCKETED = "bucketed"
 
 
 def newest(keys: Sequence[str], version: Sequence[str] = ()) -> Merge:
@@ -30,35 +32,49 @@ class UpsertTable:
 
     An upsert costs the size of its own rows, however large the table is. ``merge`` reduces stored
     rows, which carry their ``edition``, to one per key. After ``compact_after`` editions they are
-    folded into one, which bounds the work of a read.
+    folded into one, which bounds the work of a read. That one is filed by ``bucket_by``, the key
+    by which the table is looked up, so that a read of few keys skips most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, merge: Merge, compact_after: int = 32
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        merge: Merge,
+        compact_after: int = 32,
+        bucket_by: Sequence[str] = (),
     ):
         self.editions = Editions(spark, root)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._merge = merge
         self._compact_after = compact_after
+        self._bucket_by = bucket_by
 
     def exists(self) -> bool:
-        return bool(self.editions.finished())
+        return self.editions.exists()
 
-    def versions(self) -> DataFrame:
-        """Every stored version of every row: a plain scan, for filters that tolerate old ones."""
-        return self.editions.scan(self.editions.live(), self._schema)
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Every stored version of every row: a plain scan, for filters that tolerate old ones.
+
+        With ``near``, rows are left out where that is cheap and none of it has their ``bucket_by``.
+        """
+        live = self.editions.live()
+        if not live or live[0].tag != _BUCKETED:
+            return self.editions.scan(live, self._schema)
+        folded = self.editions.scan(live[:1], f"{self._schema}, {BUCKET} int")
+        if near is not None and set(self._bucket_by) <= set(near.columns):
+            folded = touched_buckets(folded, near, self._bucket_by)
+        return folded.drop(BUCKET).unionByName(self.editions.scan(live[1:], self._schema))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match a row of ``only`` in its (key) columns.
 
         The restriction is applied before the merge, so only the wanted keys are shuffled.
         """
-        live = self.editions.live()
-        rows = self.editions.scan(live, self._schema)
-        if only is not None:
-            rows = restrict(rows, only)
-        if any(edition.kind != FULL for edition in live):
+        rows = self.versions() if only is None else restrict(self.versions(only), only)
+        if any(edition.kind != FULL for edition in self.editions.live()):
             rows = self._merge(rows)
         return rows.select(*self._columns)
 
@@ -71,12 +87,15 @@ class UpsertTable:
         if edition is None:
             stored = len(self.editions.live())
             if stored >= self._compact_after:
-                self._write(self.read(), FULL)
+                self._compact()
             needs_merge = stored or "deleted" in self._columns
-            edition = self._write(rows, CHANGES if needs_merge else FULL, tag)
+            with self.editions.writing(CHANGES if needs_merge else FULL, tag) as edition:
+                rows.select(*self._columns).write.parquet(edition.path)
         return self.editions.scan([edition], self._schema).select(*self._columns)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str = "") -> Edition:
-        with self.editions.writing(kind, tag) as edition:
-            rows.select(*self._columns).write.parquet(edition.path)
-        return edition
+    def _compact(self) -> None:
+        with self.editions.writing(FULL, _BUCKETED if self._bucket_by else "") as edition:
+            if self._bucket_by:
+                write_bucketed(self.read(), edition.path, self._bucket_by, self.versions().count())
+            else:
+                self.read().write.parquet(edition.path)

@@ -9,6 +9,10 @@ class MissingInputError(FileNotFoundError):
     """A table, file or folder that a job needs does not exist."""
 
 
+class ChangedInputError(RuntimeError):
+    """A file that a job has already taken in was rewritten, so its new rows cannot be told."""
+
+
 class Location:
     """A path on local disk, HDFS or an object store."""
 

@@ -91,7 +91,7 @@ def stream_crawl_runs(
     A pause of over ``gap_minutes`` ends a run. Late downloads extend stored runs or unite them.
     """
     job = StreamJob(spark, out_dir, "crawl_runs", files_per_batch, poll_seconds)
-    runs = job.table("runs", _RUN_SCHEMA, newest(["site_id", "started_at"]))
+    runs = job.table("runs", _RUN_SCHEMA, newest(["site_id", "started_at"]), "site_id")
     ledger = Ledger(job, "fetch_id", "fetched_at")
     gap_seconds = gap_minutes * 60
 

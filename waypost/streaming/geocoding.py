@@ -11,12 +11,13 @@ from waypost.operators.keyed import latest, lookup, restrict
 from waypost.plans import details, places
 from waypost.plans.answers import ANSWER_SCHEMA, current_answers, is_resolved, read_responses
 from waypost.plans.places import OUTCOME_COLUMNS
+from waypost.sources.buckets import materialize_bucketed, touched_buckets
 from waypost.sources.editions import CHANGES, Editions
 from waypost.sources.tables import read_table
 from waypost.sources.upsert_table import newest
 from waypost.streaming.ledger import Ledger
 from waypost.streaming.runner import StreamJob
-from waypost.workspace import cached, materialize
+from waypost.workspace import cached
 
 _OUTCOME_SCHEMA = (
     "site_id bigint, state_code string, line_no bigint, outcome string, address string, "
@@ -39,11 +40,12 @@ def stream_resolve_lines(
     lookups = read_table(spark, data_dir, "geocode_responses")
     job = StreamJob(spark, out_dir, "resolved_lines", files_per_batch, poll_seconds)
     lines = job.source(data_dir, "detail_lines")
-    answers = materialize(current_answers(lookups).select("address", "status", *PLACE_FIELDS))
+    flat = current_answers(lookups).select("address", "status", *PLACE_FIELDS)
+    answers = materialize_bucketed(flat, ["address"], about=lookups.count())
     found, rejected = (Editions(spark, f"{job.root}/{name}") for name in ("places", "rejects"))
 
     def handle(batch: DataFrame, tag: str) -> None:
-        needed = restrict(answers, batch.select("address"))
+        needed = restrict(touched_buckets(answers, batch, ["address"]), batch.select("address"))
         with cached(places.resolve(batch, needed).select(*OUTCOME_COLUMNS)) as outcomes:
             for output, wanted in ((found, places.is_place()), (rejected, ~places.is_place())):
                 if not output.tagged(tag):
@@ -67,17 +69,16 @@ def stream_live_catalog(
     A batch resolves its own records and resolves again the stored ones whose answer it changes.
     """
     job = StreamJob(spark, out_dir, "live_catalog", files_per_batch, poll_seconds)
-    answers = job.table("answers", ANSWER_SCHEMA, newest(["address"], LOOKUP_ORDER))
-    catalog = job.table(
-        "catalog", f"{_OUTCOME_SCHEMA}, harvested_at timestamp", newest(["link"], RECORD_ORDER)
-    )
+    answers = job.table("answers", ANSWER_SCHEMA, newest(["address"], LOOKUP_ORDER), "address")
+    schema = f"{_OUTCOME_SCHEMA}, harvested_at timestamp"
+    catalog = job.table("catalog", schema, newest(["link"], RECORD_ORDER), "address")
     records = job.source(data_dir, "detail_records").where(is_filled("url"))
     lookups = job.source(data_dir, "geocode_responses")
 
     def handle(batch: DataFrame, tag: str) -> None:
         is_lookup = F.col("lookup_id").isNotNull()
         news = answers.upsert(current_answers(batch.where(is_lookup).select(*lookups.columns)), tag)
-        outdated = _contradicted(catalog.versions(), news)
+        outdated = _contradicted(catalog.versions(near=news), news)
         revised = outdated.withColumnRenamed("link", "url").select(*records.columns)
         arrived = batch.where(~is_lookup).select(*records.columns)
         with cached(latest(arrived.unionByName(revised), ["url"], RECORD_ORDER)) as touched:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waypost.functions.times import HOUR_SECONDS
 from waypost.operators.keyed import restrict
 from waypost.streaming.runner import StreamJob
 from waypost.workspace import cached
@@ -16,21 +17,19 @@ class Ledger:
 
     def __init__(self, job: StreamJob, id_column: str, time_column: str):
         self._id = id_column
-        # Kept as a number: Spark's default encoding of timestamps gives a scan nothing to skip by.
-        self._second = F.unix_seconds(time_column).alias("second")
-        self._seen = job.table("seen", f"{id_column} bigint, second bigint", lambda rows: rows)
+        self._hour = F.floor(F.unix_seconds(time_column) / HOUR_SECONDS).alias("hour")
+        self._seen = job.table("seen", f"{id_column} bigint, hour bigint", lambda ids: ids, "hour")
 
     @contextmanager
     def first_deliveries(self, batch: DataFrame, tag: str) -> Iterator[DataFrame]:
         """Yield the batch's events that no earlier batch had, and record them afterwards.
 
-        Copies of an event have the same time, so the scan skips the ledger's older files.
+        Copies of an event have the same time, so only the buckets of the batch's hours are read.
         """
         with cached(batch):
-            (earliest,) = batch.agg(F.min(self._second)).first()
-            recent = self._seen.versions().where(F.col("second") >= earliest)
-            repeats = restrict(recent, batch.select(self._id))
+            nearby = self._seen.versions(near=batch.select(self._hour))
+            repeats = restrict(nearby, batch.select(self._id))
             unseen = batch.dropDuplicates([self._id]).join(repeats, self._id, "left_anti")
             with cached(unseen) as fresh:
                 yield fresh
-                self._seen.upsert(fresh.select(self._id, self._second), tag)
+                self._seen.upsert(fresh.select(self._id, self._hour), tag)

@@ -5,12 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.sources.editions import Editions
-from waypost.sources.tables import SCHEMAS, as_declared, checked_schema, table_path
+from waypost.sources.editions import CHANGES, Editions
+from waypost.sources.tables import COVERED_FILES, SCHEMAS, StoredTable, as_declared, checked_schema
 from waypost.sources.upsert_table import Merge, UpsertTable
 from waypost.storage import Location
 from waypost.workspace import output_folder
 
+_PROGRESS = "progress"
 _BACKLOG_BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 _PARTS_PER_SINGLE_FILE = 12
@@ -41,18 +42,43 @@ class StreamJob:
         self._files_per_batch = files_per_batch
         self._poll_seconds = poll_seconds
 
-    def table(self, name: str, schema: str, merge: Merge) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.root}/{name}", schema, merge)
+    def table(self, name: str, schema: str, merge: Merge, *bucket_by: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.root}/{name}", schema, merge, bucket_by=bucket_by)
 
     def source(self, data_dir: str, name: str) -> DataFrame:
-        """Stream the files of an input table under its declared schema."""
-        path = table_path(data_dir, name)
-        schema = checked_schema(self.spark, path, SCHEMAS[name])
-        read = self.spark.read.schema(schema).parquet
-        if not Location(self.spark, path).is_folder():
-            path = self._split(read(path), name)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self._batch_size(read(path)))
-        return as_declared(reader.schema(schema).parquet(path), SCHEMAS[name])
+        """Stream a `StoredTable` under its declared schema.
+
+        A replacement counts if it was there when the job first ran. A later one is made of rows
+        that the job has taken in already.
+        """
+        table = StoredTable(self.spark, data_dir, name)
+        inbox = Editions(self.spark, f"{self.root}/inbox/{name}")
+        if not Location(self.spark, table.path).is_folder():
+            self._copy_new_rows(table.read(), inbox)
+            return self._copies(inbox, name)
+        has_run = Location(self.spark, f"{self.root}/{_PROGRESS}").exists()
+        if not has_run and not inbox.exists() and (replacement := table.replacement()):
+            rows, covered = replacement
+            with inbox.writing(CHANGES) as edition:
+                rows.write.parquet(edition.path)
+                covered.write.parquet(f"{edition.path}/{COVERED_FILES}")
+        if not inbox.exists():
+            return as_declared(self._files(table.path, table.path, name), SCHEMAS[name])
+        covered = self.spark.read.parquet(f"{inbox.latest().path}/{COVERED_FILES}")
+        named = self._files(table.path, table.path, name).select("*", table.file_name())
+        later = as_declared(named.join(covered, "file", "left_anti"), SCHEMAS[name])
+        return later.union(self._copies(inbox, name))
+
+    def _files(self, pattern: str, example: str, name: str) -> DataFrame:
+        schema = checked_schema(self.spark, example, SCHEMAS[name])
+        size = self._batch_size(self.spark.read.schema(schema).parquet(pattern))
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", size)
+        return reader.parquet(pattern)
+
+    def _copies(self, inbox: Editions, name: str) -> DataFrame:
+        folders = ",".join(edition.path.rpartition("/")[2] for edition in inbox.finished())
+        copies = self._files(f"{inbox.root}/{{{folders}}}", inbox.latest().path, name)
+        return as_declared(copies, SCHEMAS[name])
 
     def _batch_size(self, table: DataFrame) -> int:
         """By default a backlog makes three or more batches, so a stop loses a third at most."""
@@ -60,14 +86,15 @@ class StreamJob:
             return self._files_per_batch or _MAX_FILES_PER_BATCH
         return min(math.ceil(len(table.inputFiles()) / _BACKLOG_BATCHES), _MAX_FILES_PER_BATCH)
 
-    def _split(self, table: DataFrame, name: str) -> str:
-        """Copy a single-file table into several files, once: a stream takes whole files."""
-        copies = Editions(self.spark, f"{self.root}/inbox/{name}")
-        if not copies.finished():
-            rows_per_file = math.ceil(table.count() / _PARTS_PER_SINGLE_FILE)
-            with copies.writing() as edition:
-                table.write.option("maxRecordsPerFile", rows_per_file).parquet(edition.path)
-        return copies.latest().path
+    def _copy_new_rows(self, rows: DataFrame, inbox: Editions) -> None:
+        """Copy what a single file has gained into several new ones: a stream reads a file once."""
+        copied = inbox.finished()
+        if copied:
+            rows = rows.exceptAll(inbox.scan(copied, rows.schema.toDDL()).drop("edition"))
+        rows_per_file = math.ceil(rows.count() / _PARTS_PER_SINGLE_FILE)
+        if rows_per_file or not copied:
+            with inbox.writing(CHANGES) as edition:
+                rows.write.option("maxRecordsPerFile", rows_per_file).parquet(edition.path)
 
     def run(self, stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> None:
         """Pass every batch not yet done to ``handle``, with a tag that a restart will repeat."""
@@ -82,4 +109,4 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{self._poll_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        writer.start(checkpointLocation=f"{self.root}/progress").awaitTermination()
+        writer.start(checkpointLocation=f"{self.root}/{_PROGRESS}").awaitTermination()
