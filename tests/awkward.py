@@ -122,6 +122,13 @@ def awkward_tables(seed):
             moment(),
         )
 
+    def milepost(number):
+        mile = pick.choice([*map(str, range(12)), "007", "9" * 19, "٣", "5\n", ""])
+        route = f"{pick.choice(['Hwy 7', 'hwy 7', 'É', '', 'Ten mile 1'])} mile {mile}"
+        states = pick.choice([[], ["Alabama"], ["Alabama"], [""]])
+        found = candidate(*point(), states=states, route=route, locality=maybe(pick.choice("EF")))
+        return number, f"post {number % 500}", moment(), response(found).replace("NaN", "null")
+
     return {
         "state_codes": STATES,
         "guide_sites": SITES,
@@ -134,4 +141,5 @@ def awkward_tables(seed):
             lambda: [link(), maybe(text()), maybe(pick.choice(ADDRESSES)), moment()]
         ),
         "catalog_places": [published(place_id) for place_id in pick.sample(range(-50, 900), 400)],
+        "road_responses": [milepost(number) for number in range(600)] * 2,
     }

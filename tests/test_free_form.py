@@ -20,6 +20,8 @@ LANDMARKS = [
     ("", "Hwy 7 mile 10", "Elmwood", 50.0, 179.9),
     ("", "Hwy 7 mile 20", "Elmwood", 50.0, -179.9),
     ("", "Ash Ln and Fir St", "Cornerton", 30.0, 30.0),
+    ("1000000", "Long Road", "Lake of the Woods Village", 40.0, 40.0),
+    ("5000000000", "Long Road", "Lake of the Woods Village", 40.0, 40.4999),
 ]
 EXPECTED = {
     "100 MAIN ST. PORT ELMWOOD AL": ("same_spot", 10.0, 20.0),
@@ -30,6 +32,7 @@ EXPECTED = {
     "Behind the mill, Port Elmwood, AL": ("town", 10.02, 20.02),
     "Highway 7 milepost 17, Elmwood, AL": ("interpolated", 50.0, -179.96),
     "Fir Street at Ash Lane, Cornerton, AL": ("same_spot", 30.0, 30.0),
+    "9000000 Long Rd, Lake of the Woods Village, AL": ("interpolated", 40.0, 40.0008),
     "1 Elm St, Unheard, AL 00030": ("postal_code", 30.0, 30.0),
     "1 Elm St, Faraway, AL": ("unlocated", None, None),
     "🦖": ("unlocated", None, None),
@@ -61,3 +64,8 @@ def test_held_out_addresses_land_near_the_geocoders_answer(spark, data_root):
     assert report.within_10_km.sum() / report.addresses.sum() > 0.85
     errors = report.set_index("method").median_error_m
     assert errors["same_spot"] < 100 < errors["town"] < 1_000
+
+
+def test_surveyed_roads_place_later_numbers_closely(spark, data_root):
+    report = matching.evaluate_road_survey(spark, f"{data_root}/sf0.01").toPandas()
+    assert report.set_index("method").median_error_m["interpolated"] < 100

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waypost.plans import geography
+from waypost.plans import geography, highways
 from waypost.sources.editions import publish
-from waypost.sources.tables import read_table
+from waypost.sources.tables import read_table, read_tables
 from waypost.workspace import materialize
 
 
@@ -15,6 +15,18 @@ def nearest_places(
     return geography.neighbours(read_table(spark, data_dir, "catalog_places"), count, radius_m)
 
 
+def attractions_along_highways(
+    spark: SparkSession, data_dir: str, radius_m: int = 5_000, max_stretch_m: int = 25_000
+) -> DataFrame:
+    """Give each attraction near a highway the two mileposts between which a driver passes closest.
+
+    Mileposts come from the road survey, ``road_responses``. Of equally near stretches, the first by
+    state, town, highway and mile wins.
+    """
+    catalog, survey = read_tables(spark, data_dir, "catalog_places", "road_responses")
+    return highways.roadside_guide(catalog, survey, radius_m, max_stretch_m)
+
+
 def backfill_counties(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, radius_m: int = 25_000
 ) -> DataFrame:

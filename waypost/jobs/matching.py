@@ -60,3 +60,21 @@ def evaluate_free_form_geocoding(
     """Measure each free-form method against the geocoder, on addresses it was asked only later."""
     lookups = read_table(spark, data_dir, "geocode_responses")
     return free_form.holdout_errors(lookups, as_utc(known_until))
+
+
+def geocode_with_road_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `geocode_free_form_addresses`, with the road survey's answers as further landmarks.
+
+    The survey knows several numbers per road, so far more addresses are placed along their road.
+    """
+    records, lookups, survey = read_tables(spark, data_dir, *GEOCODING_INPUTS, "road_responses")
+    unasked = matching.unasked_addresses(records, lookups).drop("key")
+    return free_form.locate(unasked, free_form.landmarks(lookups.union(survey)))
+
+
+def evaluate_road_survey(
+    spark: SparkSession, data_dir: str, known_until: datetime | str = "2025-05-01"
+) -> DataFrame:
+    """Measure how well the survey's earlier answers place the addresses that it asked later."""
+    survey = read_table(spark, data_dir, "road_responses")
+    return free_form.holdout_errors(survey, as_utc(known_until))
