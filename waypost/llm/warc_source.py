@@ -68,12 +68,14 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
     ``headers`` has those without a column of their own, by lower-case name; absent ones are null.
     Without ``payloads`` no block is decoded. A folder without archives gives no rows, and a damaged
-    archive is an error. Spark remembers the conditions last pushed into a Python source, so call
-    this anew for each differently filtered use.
+    archive is an error. Spark gives all uses of the result within one query the same reader, so
+    call this once for each side of a join or union.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").option("payloads", payloads).load(path)
+    records = spark.read.format("warc").option("payloads", payloads).load(path)
+    # A query with no condition to push would get the reader of the last query, filters and all.
+    return records.where("content_length >= 0")
 
 
 def write_warc(
