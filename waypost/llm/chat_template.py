@@ -46,7 +46,8 @@ def unescape(text: str) -> str:
 def render_turn(message: Message) -> tuple[str, str, str]:
     """What opens the turn, its escaped text, and what closes it."""
     before, between, after = _OTHER_MARKERS
-    opening, closing = _MARKERS.get(message.role) or (before + escape(message.role) + between, after)
+    named = before + escape(message.role) + between, after
+    opening, closing = _MARKERS.get(message.role, named)
     return opening, escape(message.text), closing
 
 

@@ -35,7 +35,7 @@ class LeakRule:
 
     An item is cut into passages of ``passage_chars`` that start ``stride`` apart, the last at its
     end; a shorter item is one passage. A passage has leaked if a document holds it with edits to at
-    most ``edit_percent`` of its characters. Items under ``min_chars`` prove nothing and never match.
+    most ``edit_percent`` of its characters. Items under ``min_chars`` are too short to count.
     """
 
     passage_chars: int = 100
@@ -99,10 +99,9 @@ def _find_leaks(
         index = docs.sparkSession.sparkContext.broadcast(_PassageIndex(block, rule))
         found.append(materialize(map_batches(docs, partial(_search, index), _MATCHES)))
         index.destroy()
-    return (
-        reduce(DataFrame.union, found)
-        .groupBy("doc_id", "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+    by_item = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
+    return by_item.agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
     )
 
 

@@ -5,7 +5,8 @@ WITH texts AS (
             lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS said
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS said
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
     WINDOW own AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (

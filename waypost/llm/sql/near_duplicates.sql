@@ -13,7 +13,8 @@ WITH RECURSIVE texts AS (
     )
     QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), links AS (
     SELECT one, other
     FROM (

@@ -90,9 +90,10 @@ def _absorb(term: Term, stretch: _Stretch) -> None:
 
 
 def _label(node: Node) -> str:
-    """A layout tag without a name says nothing alone, so it matches only with the tokens after it."""
-    label = node.markup.label
-    return f"{label} {_label(node.children[0])}" if label in _LAYOUT_TAGS and node.children else label
+    """An unnamed layout tag says nothing alone, so it matches only with the tokens after it."""
+    if node.markup.label in _LAYOUT_TAGS and node.children:
+        return f"{node.markup.label} {_label(node.children[0])}"
+    return node.markup.label
 
 
 def _stretches(nodes: list[Node], known: list[Label]) -> Iterator[_Stretch]:
