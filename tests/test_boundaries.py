@@ -184,8 +184,8 @@ def test_an_answer_drifts_beyond_1000_metres_or_between_two_named_areas(run):
 
 
 def test_a_mismatch_offers_the_first_complete_candidate_in_the_listed_state(run):
-    options = [candidate(states=["Texas"]), candidate(1.0, omit="types"), candidate(2.0), candidate()]
-    calls = [("a", response(*options)), ("stateless", response(candidate(states=[])))]
+    options = [candidate(states=["Texas"]), candidate(1.0, omit="types"), candidate(2.0)]
+    calls = [("a", response(*options, candidate())), ("stateless", response(candidate(states=[])))]
     records = [("AL", "u", "a"), ("AK", "u", "a"), ("ZZ", "u", "a"), ("AL", "u", "stateless")]
     found = run(geocoder_reports.state_mismatches, calls=calls, records=records)
     assert rows(found, "listed_state", "state", "alt_position", "alt_lat") == [
@@ -240,7 +240,8 @@ def test_equally_common_types_rank_by_code_point(run):
         place(4, types=[], state="Alaska"),
         place(5, types=["z"], state=None),
     ]
-    top = rows(run(top_place_types, catalog_places=catalog), "type_rank", "place_type", "share", "lift")
+    ranked = run(top_place_types, catalog_places=catalog)
+    top = rows(ranked, "type_rank", "place_type", "share", "lift")
     assert top == [(1, "z", 1, 2), *((rank, name, 0.5, 2) for rank, name in enumerate("Zbcd", 2))]
 
 

@@ -156,7 +156,8 @@ def test_a_leading_byte_order_mark_survives_on_any_row(spark, tmp_path):
     assert [row[3] for row in rows(read_state_lines(spark, folder))] == [*texts, texts[1]]
     catalog = table(spark, "catalog_places", [place(n, name=t) for n, t in enumerate(texts)])
     write_place_csv(catalog, f"{tmp_path}/csv", ["place_id"])
-    assert rows(read_place_csv(spark, f"{tmp_path}/csv"), "row_no", "name") == [*enumerate(texts, 1)]
+    read_back = read_place_csv(spark, f"{tmp_path}/csv")
+    assert rows(read_back, "row_no", "name") == [*enumerate(texts, 1)]
 
 
 def text_of(folder):

@@ -5,7 +5,17 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_definition, rows
-from tests.samples import BASE, at, candidate, deliver, detail, listing, place, response, write_tables
+from tests.samples import (
+    BASE,
+    at,
+    candidate,
+    deliver,
+    detail,
+    listing,
+    place,
+    response,
+    write_tables,
+)
 from waypost.jobs import build, cleanup, geocoding, geography, harvest, publishing
 from waypost.jobs.incremental import IncrementalCatalog, update_catalog_incrementally
 from waypost.sources.editions import job_output, read_published

@@ -75,7 +75,8 @@ def test_a_crowd_within_a_metre_is_searched_by_id(spark, arrange):
         for rank, target in enumerate(np.argsort(metres, kind="stable")[:3], 1)
     ]
     targets = point_table(spark, crowd, "target_id")
-    assert rows(nearest(point_table(spark, queries, "id"), targets, 3, 25_000)) == in_order(expected)
+    found = nearest(point_table(spark, queries, "id"), targets, 3, 25_000)
+    assert rows(found) == in_order(expected)
 
 
 def test_the_radius_is_inclusive_in_whole_metres(spark):

@@ -50,9 +50,8 @@ def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
 
 def _parse_candidate(text: Column) -> Column:
     def with_components(candidate: Column) -> Column:
-        parts = F.transform(
-            candidate["address_components"], lambda part: F.from_json(part, _COMPONENT, _STRICT_JSON)
-        )
+        texts = candidate["address_components"]
+        parts = F.transform(texts, lambda part: F.from_json(part, _COMPONENT, _STRICT_JSON))
         return candidate.withField("address_components", parts)
 
     loosely = F.from_json(text, _CANDIDATE_OF.format("string"), _STRICT_JSON)

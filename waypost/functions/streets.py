@@ -46,7 +46,7 @@ def word_count(text: Column) -> Column:
 
 
 def town_readings(body: Column, most_words: int) -> Column:
-    """Every way to read up to ``most_words`` last words as ``town_text``, the rest as ``street``."""
+    """Each way to read up to ``most_words`` last words as ``town_text`` after a ``street``."""
 
     def reading(count: Column) -> Column:
         town = F.call_function("substring_index", body, F.lit(" "), -count)

@@ -30,7 +30,8 @@ WITH named AS (
                 'bearing': atan2(sin(v[4] - v[2]) * cos(v[3]),
                     cos(v[1]) * sin(v[3]) - sin(v[1]) * cos(v[3]) * cos(v[4] - v[2]))
             }) AS legs
-    FROM stretches s JOIN located_places p ON p.lat BETWEEN degrees(lat_a) - 1 AND degrees(lat_a) + 1
+    FROM stretches s
+    JOIN located_places p ON p.lat BETWEEN degrees(lat_a) - 1 AND degrees(lat_a) + 1
     WHERE to_mile IS NOT NULL
 ), measured AS (
     SELECT *, legs[2].bearing - legs[1].bearing AS turn,

@@ -72,7 +72,7 @@ def _contenders(inherited: DataFrame, radius_m: int) -> DataFrame:
 
 
 def _distance_to_arc(point: Vector) -> Column:
-    """Metres to the arc's great circle where the point lies abreast of it, else to its nearer end."""
+    """Metres to the arc's great circle if the point is abreast of it, else to its nearer end."""
     start, end = _vector("start."), _vector("end.")
     from_start, from_end = _minus(point, start), _minus(point, end)
     normal = _cross(start, _minus(end, start))

@@ -160,7 +160,8 @@ def _search_crowds(
     """
     point, cell_keys = [*by, "lat", "lng"], [*by, "side", *CELL]
     gap = Box.of_point().gap(Box.of_cell(F.col("side")))
-    least_metres = F.floor(2 * EARTH_RADIUS_M * F.asin(gap / 2 / EARTH_RADIUS_M) + 0.5 - _PRECISION_M)
+    along_ground = 2 * EARTH_RADIUS_M * F.asin(gap / (2 * EARTH_RADIUS_M))
+    least_metres = F.floor(along_ground + 0.5 - _PRECISION_M)
     hope = F.struct(least_metres.alias("distance_m"), F.col("tried_up_to").alias("target_id"))
     may_improve = F.col("worst").isNull() | (hope < F.col("worst"))
     metres = distance_m("lat", "lng", "target.lat", "target.lng").alias("distance_m")

@@ -50,7 +50,7 @@ def line_order(keys: Sequence[str]) -> Ordering:
 
 
 def state_order(*further: str) -> Ordering:
-    """A state's lines by site, ``line_no`` and ``further`` columns, in the blocks of their files."""
+    """A state's lines by site, ``line_no`` and ``further`` columns, in their files' blocks."""
     block = F.struct("site_id", F.shiftright("line_no", _LINE_BLOCK_BITS))
     return Ordering(["state_code"], ["site_id", "line_no", *further], block, F.lit(True))
 

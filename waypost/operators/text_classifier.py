@@ -77,6 +77,7 @@ def classify(texts: DataFrame, model: Classifier | None) -> DataFrame:
     labels = F.lit([row.label for row in classes])
     best = F.array_position("odds", F.array_max("odds")).cast("int")
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    chances = F.transform("odds", lambda own: own / total)
     verdicts = (
         lookup(texts.select("text").distinct().select("text", token), model.weights, ["token"])
         .groupBy("text")
@@ -85,7 +86,7 @@ def classify(texts: DataFrame, model: Classifier | None) -> DataFrame:
         .select(
             "text",
             F.element_at(labels, best).alias("predicted"),
-            F.map_from_arrays(labels, F.transform("odds", lambda own: own / total)).alias("chances"),
+            F.map_from_arrays(labels, chances).alias("chances"),
         )
     )
     return lookup(texts, verdicts, ["text"]).select(*texts.columns, "predicted", "chances")

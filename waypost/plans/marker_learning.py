@@ -90,7 +90,7 @@ def learned_markers(
 def _suggestions(examples: DataFrame, min_votes: int, markers: Markers) -> DataFrame:
     """One row per example and pair of markers, with the pair's ``likeness`` to the old one.
 
-    Starts and ends that too few pages suggest could never be adopted, and go before they are paired.
+    Starts and ends that too few pages suggest could never be adopted, and go before pairing.
     """
     is_name = F.col("field") == "name"
     old_start = F.when(is_name, markers.name_start).otherwise(markers.address_start)

@@ -28,7 +28,7 @@ def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], about: int)
 
 
 def materialize_bucketed(rows: DataFrame, keys: Sequence[str], about: int) -> DataFrame:
-    """`write_bucketed` to a scratch folder that goes when the application ends, and a scan of it."""
+    """`write_bucketed` to a scratch folder that goes when the application ends, and scan it."""
     folder = scratch_folder(rows.sparkSession)
     write_bucketed(rows, folder.path, keys, about)
     folder.discard_on_exit()

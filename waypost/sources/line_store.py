@@ -122,8 +122,9 @@ class LineStore:
         stored = self._current(LAYOUTS[self.layout].numbers(self.editions, live), live)
         ends = stored.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_no"))
         ranked = lookup(number_rows(lines, line_order(FILE_KEYS), "rank"), ends, FILE_KEYS)
-        numbers = {"line_no": F.zeroifnull("last_no") + F.col("rank"), "source_no": F.col("line_no")}
-        return ranked.withColumns(numbers).drop("rank", "last_no")
+        number = F.zeroifnull("last_no") + F.col("rank")
+        renumbered = ranked.withColumns({"line_no": number, "source_no": F.col("line_no")})
+        return renumbered.drop("rank", "last_no")
 
     def _changing(self, kind: str, tag: str = "") -> AbstractContextManager[Edition]:
         self.take_in_loose_lines()

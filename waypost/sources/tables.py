@@ -94,7 +94,7 @@ class StoredTable:
         others = self._files().subtract(covered)
         if rewritten := others.join(covered, "file", "left_semi").first():
             if rewritten.file:
-                raise ChangedInputError(f"{self.path}{rewritten.file} changed after it was replaced")
+                raise ChangedInputError(f"{self.path}{rewritten.file} changed since a job read it")
             return as_declared(self._scan, SCHEMAS[self.name])
         paths = [self.path + unquote(other.file) for other in others.collect()]
         if not paths:
