@@ -26,21 +26,15 @@ _ANCHORED = pa.schema(
     {"anchor": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "windows": pa.int32()}
 )
 _SEGMENTS = pa.schema(
-    {
-        "shard": pa.int64(),
-        "salt": pa.int64(),
-        "doc_id": pa.int64(),
-        "start": pa.int32(),
-        "words": pa.binary(),
-    }
+    {"shard": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "words": pa.binary()}
 )
 
 
 def sharded_segments(docs: DataFrame, window: int, shard_words: int, scratch: Scratch) -> DataFrame:
-    """A stored table of ``shard, salt, doc_id, start, words`` that holds every recurring window.
+    """A stored table of ``shard, doc_id, start, words`` that holds every recurring window.
 
-    Each window lies in one segment, and equal windows lie in one shard. A shard has about
-    ``shard_words`` words in distinct segments; copies beyond that are spread over its salts.
+    Each window lies in one segment, and equal windows lie in one shard. The distinct segments of a
+    shard have about ``shard_words`` words.
     """
     anchored = scratch.store(map_batches(docs, lambda rows: _anchor(rows, window), _ANCHORED))
     recurring = scratch.store(anchored.groupBy("anchor").count().where(F.col("count") > 1))
@@ -54,9 +48,7 @@ def sharded_segments(docs: DataFrame, window: int, shard_words: int, scratch: Sc
     )
     wanted = scratch.store(wanted)
     scratch.release(anchored, recurring)
-    segments = scratch.store(map_batches(docs.join(wanted, "doc_id"), router.cut, _SEGMENTS))
-    scratch.release(wanted)
-    return segments
+    return scratch.replace(wanted, map_batches(docs.join(wanted, "doc_id"), router.cut, _SEGMENTS))
 
 
 def _anchor(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -95,10 +87,9 @@ class _Router:
             doc_id, words = doc_ids[owner], texts[owner]
             if count <= self.per_shard:
                 text = b" ".join(words[start : start + windows + self.window - 1])
-                yield anchor % self.shards, 0, doc_id, start, text
+                yield anchor % self.shards, doc_id, start, text
                 continue
             # A hot anchor would flood its shard, so its windows travel singly, by their own words.
-            salt = hash((doc_id, start)) % -(-count // self.per_shard)
             for position in range(start, start + windows):
                 text = b" ".join(words[position : position + self.window])
-                yield xxhash.xxh3_64_intdigest(text) % self.shards, salt, doc_id, position, text
+                yield xxhash.xxh3_64_intdigest(text) % self.shards, doc_id, position, text

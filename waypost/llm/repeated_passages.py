@@ -3,11 +3,13 @@
 Each shard first confirms, word for word, which passages recur and where each occurs first. Those
 passages are compiled into an automaton, and the corpus streams through the automata to locate
 every occurrence. A stretch of text visits only the shard that could match it, so the work stays in
-proportion to the corpus however many shards there are.
+proportion to the corpus however many shards there are. Its copies share that visit, so a passage
+that a third of all documents have weighs no more on its shard than any other.
 """
 
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -15,19 +17,26 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from waypost.llm.arrays import offsets_of, owners_of, ranges, runs
 from waypost.llm.corpus import one_per_id
 from waypost.llm.passage_shards import sharded_segments
 from waypost.llm.tasks import WIDE_ROW_OPTIONS, add_columns, map_groups, rows_to_batch
 from waypost.llm.words import as_bytes, word_bounds
+from waypost.operators.keyed import lookup
 from waypost.workspace import Scratch, materialize
 
-_ORIGIN = {"first_doc_id": pa.int64(), "first_start": pa.int32()}
 _SPAN = {"start": pa.int32(), "end": pa.int32()}
-_PASSAGES = pa.schema({"shard": pa.int64(), "passage": pa.binary(), **_ORIGIN})
-_OCCURRENCES = pa.schema({"doc_id": pa.int64(), **_SPAN, **_ORIGIN})
+_MATCHES = pa.schema(
+    {
+        "shard": pa.int64(),
+        "segment": pa.int64(),
+        "offset": pa.int32(),
+        "length": pa.int32(),
+        "first_doc_id": pa.int64(),
+        "first_start": pa.int32(),
+    }
+)
 _TRIMMED = pa.schema(
     {
         "text": pa.string(),
@@ -40,6 +49,14 @@ _TRIMMED = pa.schema(
 _FIRST_SYMBOL = 0xE000
 
 
+class _Passages(NamedTuple):
+    """Recurring passages in the automata's spelling, and where each occurs first."""
+
+    patterns: list[str]
+    first_doc_ids: np.ndarray
+    first_starts: np.ndarray
+
+
 def remove_repeated_passages(
     docs: DataFrame, window: int = 20, shard_words: int = 100_000
 ) -> DataFrame:
@@ -73,37 +90,49 @@ def later_occurrences(docs: DataFrame, window: int, shard_words: int) -> DataFra
         raise ValueError("a window needs at least one word")
     with Scratch(WIDE_ROW_OPTIONS) as scratch:
         segments = sharded_segments(docs, window, shard_words, scratch)
+        key = F.xxhash64("words").alias("segment")
         distinct = (
             segments.groupBy("words", "shard")
             .agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("copies"))
-            .select("shard", "words", "first.*", "copies")
+            .select("shard", key, "words", "first.*", "copies")
         )
-        confirmed = map_groups(distinct, ["shard"], partial(_confirm, window), _PASSAGES)
-        passages = scratch.store(confirmed)
-        salts = scratch.store(segments.where(F.col("salt") > 0).select("shard", "salt").distinct())
-        copied = passages.join(salts, "shard")
-        automata = passages.withColumn("salt", F.lit(0).cast("bigint")).unionByName(copied)
-        streams = segments.groupBy("shard", "salt").cogroup(automata.groupBy("shard", "salt"))
-        return materialize(streams.applyInArrow(_locate, from_arrow_schema(_OCCURRENCES)))
-
-
-def _split(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """All words of single-spaced texts, and the offsets of each text among them."""
-    lists = pc.split_pattern(texts.combine_chunks(), " ")
-    return lists.flatten(), offsets_of(lists.value_lengths().to_numpy())
+        matches = scratch.store(map_groups(distinct, ["shard"], partial(_search, window), _MATCHES))
+        places = segments.select("shard", key, "doc_id", "start")
+        occurrences = (
+            lookup(places, matches, ["shard", "segment"], "inner")
+            .withColumn("start", F.col("start") + F.col("offset"))
+            .withColumn("end", F.col("start") + F.col("length"))
+            .where("doc_id != first_doc_id OR start != first_start")
+            .select("doc_id", "start", "end", "first_doc_id", "first_start")
+        )
+        return materialize(occurrences)
 
 
-def _confirm(window: int, shard: pa.Table) -> pa.Table:
-    """The recurring passages of a shard's distinct segments.
+def _search(window: int, shard: pa.Table) -> pa.Table:
+    """Where the recurring passages of a shard lie within its distinct segments."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    lists = pc.split_pattern(shard["words"].combine_chunks(), " ")
+    numbers = lists.flatten().dictionary_encode().indices.to_numpy()
+    symbols = (numbers + _FIRST_SYMBOL).astype("<u4")
+    offsets = offsets_of(lists.value_lengths().to_numpy())
+    passages = _confirm(shard, symbols, offsets, window)
+    if not passages.patterns:
+        return _MATCHES.empty_table()
+    segment, offset, length, passage = _locate(passages.patterns, symbols, offsets)
+    keys = shard.select(["shard", "segment"]).take(segment).columns
+    firsts = passages.first_doc_ids[passage], passages.first_starts[passage]
+    return pa.table([*keys, offset, length, *firsts], schema=_MATCHES)
+
+
+def _confirm(shard: pa.Table, symbols: np.ndarray, offsets: np.ndarray, window: int) -> _Passages:
+    """The recurring passages of segments that are sorted by their first occurrence.
 
     A passage is a run of recurring windows whose first occurrences also follow each other. So it
     occurs there as a whole, and wherever else it occurs, all its windows are repeats.
     """
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    words, offsets = _split(shard["words"])
     counts = np.diff(offsets) - window + 1
     positions, owners = ranges(offsets[:-1], counts), owners_of(counts)
-    kinds = _window_kinds(words, positions, window)
+    kinds = _window_kinds(symbols, positions, window)
     first = np.unique(kinds, return_index=True)[1][kinds]
     first_doc_ids = shard["doc_id"].to_numpy()[owners[first]]
     first_starts = ranges(shard["start"].to_numpy(), counts)[first]
@@ -115,63 +144,42 @@ def _confirm(window: int, shard: pa.Table) -> pa.Table:
     )
     distinct = np.unique(first[found[heads]] * (window + 1) + windows, return_index=True)[1]
     heads, lengths = found[heads[distinct]], windows[distinct] + window - 1
-    parts = pa.ListArray.from_arrays(
-        offsets_of(lengths), words.take(ranges(positions[heads], lengths))
-    )
-    columns = [
-        shard["shard"].take(owners[heads]),
-        pc.binary_join(parts, pa.scalar(b" ", words.type)),
-        first_doc_ids[heads],
-        first_starts[heads],
-    ]
-    return pa.table(columns, schema=_PASSAGES)
+    spelt, starts = _spell(symbols), positions[heads].tolist()
+    patterns = [spelt[start : start + length] for start, length in zip(starts, lengths.tolist())]
+    return _Passages(patterns, first_doc_ids[heads], first_starts[heads])
 
 
-def _window_kinds(words: pa.Array, positions: np.ndarray, window: int) -> np.ndarray:
+def _window_kinds(symbols: np.ndarray, positions: np.ndarray, window: int) -> np.ndarray:
     """A number for the window at each position, equal exactly where all their words are."""
-    numbers = words.dictionary_encode().indices.to_numpy()
-    contents = np.lib.stride_tricks.sliding_window_view(numbers, window)[positions]
-    kind = pa.binary(window * numbers.itemsize)
+    contents = np.lib.stride_tricks.sliding_window_view(symbols, window)[positions]
+    kind = pa.binary(window * symbols.itemsize)
     windows = pa.Array.from_buffers(kind, len(positions), [None, pa.py_buffer(contents.ravel())])
     return windows.dictionary_encode().indices.to_numpy()
 
 
-def _locate(segments: pa.Table, passages: pa.Table) -> pa.Table:
-    """Stream segments through the automaton of their shard and report what is not a first use."""
-    if not len(segments) or not len(passages):
-        return _OCCURRENCES.empty_table()
-    passage_words, passage_offsets = _split(passages["passage"])
-    words, offsets = _split(segments["words"])
-    numbers = pa.concat_arrays([passage_words, words]).dictionary_encode().indices.to_numpy()
-    patterns, stream = np.split((numbers + _FIRST_SYMBOL).astype("<u4"), [len(passage_words)])
-    automaton = _compile(_spell(patterns), passage_offsets.tolist())
-    matches = automaton.iter(_spell(np.insert(stream, offsets[1:], 0)))
-    last, passage = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-
-    offsets += np.arange(len(offsets))
-    segment = np.searchsorted(offsets, last, "right") - 1
-    lengths = np.diff(passage_offsets)[passage]
-    doc_ids = segments["doc_id"].to_numpy()[segment]
-    starts = segments["start"].to_numpy()[segment] + last - offsets[segment] - lengths + 1
-    first_doc_ids, first_starts = (passages[name].to_numpy()[passage] for name in _ORIGIN)
-    later = np.flatnonzero((doc_ids != first_doc_ids) | (starts != first_starts))
-    later = later[_outermost(last[later] - lengths[later], last[later])]
-    columns = doc_ids, starts, starts + lengths, first_doc_ids, first_starts
-    return pa.table([column[later] for column in columns], schema=_OCCURRENCES)
+def _locate(
+    patterns: list[str], symbols: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Stream segments through an automaton: each match's segment, offset, length and pattern."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, pattern in enumerate(patterns):
+        automaton.add_word(pattern, number)
+    automaton.make_automaton()
+    # A zero after each segment keeps matches from running on into the next.
+    stream, offsets = np.insert(symbols, offsets[1:], 0), offsets + np.arange(len(offsets))
+    matches = chain.from_iterable(automaton.iter(_spell(stream)))
+    lasts, numbers = np.fromiter(matches, np.int64).reshape(-1, 2).T
+    lengths = np.array([len(pattern) for pattern in patterns])[numbers]
+    starts = lasts + 1 - lengths
+    segments = np.searchsorted(offsets, starts, "right") - 1
+    widest = _outermost(starts, lasts)
+    return segments[widest], (starts - offsets[segments])[widest], lengths[widest], numbers[widest]
 
 
 def _spell(symbols: np.ndarray) -> str:
     return symbols.tobytes().decode("utf-32-le")
 
 
-def _compile(patterns: str, offsets: list[int]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, (start, end) in enumerate(zip(offsets, offsets[1:])):
-        automaton.add_word(patterns[start:end], number)
-    automaton.make_automaton()
-    return automaton
-
-
 def _outermost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The indices, from left to right, of the spans that lie within no other."""
     order = np.lexsort((-ends, starts))

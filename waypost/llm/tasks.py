@@ -23,6 +23,8 @@ WIDE_ROW_OPTIONS = {
     "parquet.block.size": str(16 << 20),
     "parquet.page.size.row.check.min": "4",
     "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 _TEXT_PER_CALL = 1 << 17
 
