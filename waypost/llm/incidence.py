@@ -41,7 +41,7 @@ _ROWS = pa.schema(
     {
         "doc_id": pa.int64(),
         "n_shingles": pa.int64(),
-        "set_key": pa.binary(),
+        "kind": pa.binary(),
         "landmark": pa.int64(),
         "shared": pa.binary(),
     }
@@ -96,9 +96,10 @@ class _Entries(NamedTuple):
 def incidence_rows(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """A stored table with one row for each of ``docs``, which must have unique ids.
 
-    ``n_shingles`` is the size of the document's set, and ``set_key`` is equal for equal, non-empty
-    sets. ``shared`` packs the shingles that others have too, rarest first; it is null if they are
-    too few for any link. ``landmark`` is one of them that near copies tend to agree on.
+    ``n_shingles`` is the size of the document's set. ``shared`` packs the shingles that others have
+    too, rarest first; it is null if they are too few for any link. ``landmark`` is one of them that
+    near copies tend to agree on. Rows that agree in size and shared shingles overlap alike with all
+    others, like copies or one form filled in differently, and have the same ``kind``.
     """
     spark = docs.sparkSession
     size = text_bytes(docs)
@@ -204,9 +205,9 @@ def _assemble(similarity: Similarity, row_block: pa.Table) -> pa.Table:
         _, shingles, levels = (values[start : start + count] for values in entries)
         order = np.lexsort((shingles, levels))[1:]
         shingles, levels = shingles[order], levels[order]
-        set_key = xxhash.xxh3_128_digest(shingles) if len(order) == size else doc_id.tobytes()
+        kind = xxhash.xxh3_128_digest(shingles, seed=size)
         landmark = shingles[np.searchsorted(levels, levels[len(levels) // 2])]
-        return doc_id, size, set_key, landmark, shingles.tobytes()
+        return doc_id, size, kind, landmark, shingles.tobytes()
 
     rows = map(row, starts.tolist(), counts.tolist(), sizes.tolist())
     return pa.table(rows_to_batch(rows, _ROWS))

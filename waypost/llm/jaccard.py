@@ -50,7 +50,7 @@ def near_duplicate_groups(
         members = scratch.store(_row_blocks(rows, block_entries))
         tiles = scratch.store(_possible_tiles(members, similarity))
         forest = scratch.store(_multiply_tiles(tiles, members, similarity, block_entries))
-        return materialize(_label_documents(rows, members, forest))
+        return materialize(_label_documents(rows, members, forest, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,20 +62,20 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _row_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
-    """One row per distinct set that may link, dealt into blocks of bounded ``weight``."""
+    """One row per ``kind`` that may link, dealt into blocks of bounded ``weight``."""
     possible = rows.where(F.col("landmark").isNotNull())
-    sets = possible.groupBy("set_key", "landmark", "n_shingles").agg(
+    kinds = possible.groupBy("kind", "landmark", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_ROW_WEIGHT)))
     parts = F.ceil(weight / block_entries)
-    landmarks = sets.groupBy("landmark").agg(
+    landmarks = kinds.groupBy("landmark").agg(
         parts.alias("parts"),
         F.ceil(weight / parts).alias("weight"),
         (F.count("*") > 1).alias("has_company"),
     )
     block = F.xxhash64("landmark", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    placed = lookup(sets, landmarks, ["landmark"]).withColumn("block", block)
+    placed = lookup(kinds, landmarks, ["landmark"]).withColumn("block", block)
     return placed.drop("landmark", "parts").join(possible.select("doc_id", "shared"), "doc_id")
 
 
@@ -201,19 +201,22 @@ def _connected_rows(
         yield np.concatenate(group)
 
 
-def _label_documents(rows: DataFrame, members: DataFrame, forest: DataFrame) -> DataFrame:
+def _label_documents(
+    rows: DataFrame, members: DataFrame, forest: DataFrame, similarity: Similarity
+) -> DataFrame:
     components = connected_components(forest.select("doc_id", "root").toDF("src", "dst"))
-    sets = (
-        members.select("set_key", "doc_id", "copies")
+    # Two documents of one kind overlap in exactly their shared shingles.
+    overlap = F.length("shared") / np.int64().itemsize
+    alike = 100 * overlap >= similarity.min_percent * (2 * F.col("n_shingles") - overlap)
+    links = F.zeroifnull("links") + F.when(F.col("alike"), F.col("copies") - 1).otherwise(0)
+    linked_kinds = (
+        members.select("kind", "doc_id", "copies", alike.alias("alike"))
         .join(components.toDF("doc_id", "component"), "doc_id", "left")
         .join(forest.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
-        .select(
-            "set_key",
-            F.coalesce("component", "doc_id").alias("component"),
-            (F.zeroifnull("links") + F.col("copies") - 1).alias("links"),
-        )
+        .select("kind", F.coalesce("component", "doc_id").alias("component"), links.alias("links"))
+        .where(F.col("links") > 0)
     )
-    return lookup(rows.select("doc_id", "n_shingles", "set_key"), sets, ["set_key"]).select(
+    return lookup(rows.select("doc_id", "n_shingles", "kind"), linked_kinds, ["kind"]).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component", "doc_id").alias("component_id"),
