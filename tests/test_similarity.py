@@ -39,14 +39,14 @@ def test_every_pair_within_the_edit_limit_is_found(spark, max_edits):
     assert rows(found) == in_order(expected)
 
 
-@pytest.mark.parametrize(("threshold", "rare_up_to"), [(0.7, 200), (0.7, 1), (0.5, 3), (1.0, 1)])
-def test_every_pair_with_similar_trigrams_is_found(spark, threshold, rare_up_to):
+@pytest.mark.parametrize(("threshold", "miss_chance"), [(0.7, 0.001), (0.5, 1e-6), (1.0, 0.5)])
+def test_every_pair_with_similar_trigrams_is_found(spark, threshold, miss_chance):
     keys = sorted({*garbled(3, "abcdef", 500), ("x", "aaa"), ("x", "aaaa"), ("x", "aaab")})
     expected = []
     for (group, first), (other, second) in combinations(keys, 2):
         a, b = ({key[i : i + 3] for i in range(len(key) - 2)} for key in (first, second))
         if group == other and a and len(a & b) / len(a | b) >= threshold:
             expected.append((group, first, second, len(a & b) / len(a | b)))
-    found = similar_keys(key_table(spark, keys * 2), ["group"], threshold, rare_up_to)
+    found = similar_keys(key_table(spark, keys * 2), ["group"], threshold, miss_chance)
     assert expected
     assert rows(found) == in_order(expected)

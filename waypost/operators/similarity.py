@@ -1,8 +1,8 @@
-"""Exact similarity joins on short texts, which compare only texts that share a signature."""
+"""Similarity joins on short texts, which compare only texts that share a signature."""
 
 import json
+import math
 from collections.abc import Sequence
-from fractions import Fraction
 from itertools import combinations, pairwise, product
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,8 @@ from waypost.operators.keyed import lookup, salted_join
 from waypost.workspace import materialize
 
 _INTACT_SEGMENTS = 3
-_HASH_BITS = 43
-_MAX_FREQUENCY = 2 ** (63 - _HASH_BITS) - 1
-# The 64-bit words of a key's fingerprint, in which each of its trigrams sets one bit.
-_FINGERPRINT = ("bits_0", "bits_1", "bits_2")
+_MAX_BANDS = 40
+_MAX_MINIMA_PER_BAND = 16
 
 
 def within_edits(
@@ -65,104 +63,60 @@ def _signatures(keys: DataFrame, segments: int, max_edits: int) -> DataFrame:
 
 
 def similar_keys(
-    keys: DataFrame, by: Sequence[str], min_similarity: float, rare_up_to: int = 200
+    keys: DataFrame, by: Sequence[str], min_similarity: float, miss_chance: float = 0.001
 ) -> DataFrame:
-    """All pairs of distinct ``key`` values in a group whose trigram sets are similar enough.
+    """Pairs of distinct ``key`` values in a group whose trigram sets are similar enough.
 
-    Returns ``by, key_a, key_b, similarity`` (Jaccard). With a group's trigrams sorted from rare to
-    common, two similar keys must share one of their first few. That trigram is the signature; if
-    over ``rare_up_to`` keys have it, the next shared one is added. Common words, which sort last,
-    never make two keys candidates.
+    Returns ``by, key_a, key_b`` and their exact ``similarity`` (Jaccard). Candidates are the keys
+    that agree in a whole band of MinHash values, which a shared common word hardly ever brings
+    about. A pair right at the threshold is overlooked with ``miss_chance``, a closer one far more
+    rarely, and every run overlooks the same pairs.
     """
     distinct = keys.select(*by, "key").distinct()
     numbered = materialize(distinct.withColumn("key_no", F.monotonically_increasing_id()))
-    pairs = _promising_pairs(_ranked_trigrams(numbered, by), min_similarity, rare_up_to)
+    signed = materialize(_band_signatures(numbered, by, *_banding(min_similarity, miss_chance)))
+    sides = (signed.withColumnRenamed("key_no", name) for name in ("a_no", "b_no"))
+    pairs = salted_join(*sides, ["signature"]).where("a_no < b_no").drop("signature").distinct()
     texts = numbered.select("key_no", F.struct(F.struct(*by).alias("group"), "key"))
     for side in ("a", "b"):
         pairs = lookup(pairs, texts.toDF(f"{side}_no", side), [f"{side}_no"], "inner")
 
     # The generator keeps the filter from being evaluated a second time within the join.
-    shared = F.size(F.array_intersect(trigrams("a.key"), trigrams("b.key")))
+    sets = F.inline(F.array(F.struct(trigrams("a.key").alias("x"), trigrams("b.key").alias("y"))))
     return (
         pairs.where(F.col("a.group") == F.col("b.group"))
-        .withColumn("shared", F.explode_outer(F.array(shared)))
+        .select("a", "b", sets)
         .select(
             "a.group.*",
             F.least("a.key", "b.key").alias("key_a"),
             F.greatest("a.key", "b.key").alias("key_b"),
-            _jaccard(F.col("shared"), F.col("sizes")).alias("similarity"),
+            (F.size(F.array_intersect("x", "y")) / F.size(F.array_union("x", "y"))),
         )
+        .toDF(*by, "key_a", "key_b", "similarity")
         .where(F.col("similarity") >= min_similarity)
     )
 
 
-def _jaccard(shared: Column, both_sizes: Column) -> Column:
-    return shared / (both_sizes - shared)
+def _banding(min_similarity: float, miss_chance: float) -> tuple[int, int]:
+    """The number of bands and of minima in each: as many minima as a few dozen bands allow."""
+    for minima in range(_MAX_MINIMA_PER_BAND, 0, -1):
+        agreement = min_similarity**minima
+        bands = math.ceil(math.log(miss_chance) / math.log1p(-agreement)) if agreement < 1 else 1
+        if bands <= _MAX_BANDS:
+            break
+    return bands, minima
 
 
-def _ranked_trigrams(numbered: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per ``key_no``: its ``grams`` from rare to common, and the `_FINGERPRINT` of them.
-
-    A gram is one number, with its frequency in the group above its hash, because there are many
-    per key to shuffle. Equal hashes can only add candidates.
-    """
-    hashed = numbered.withColumn("trigram", F.explode(trigrams("key"))).select(
-        "key_no", F.shiftrightunsigned(F.xxhash64(*by, "trigram"), 64 - _HASH_BITS).alias("hash")
-    )
-    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1))
-    frequency = F.least(F.coalesce("count", F.lit(1)), F.lit(_MAX_FREQUENCY))
-    gram = F.shiftleft(frequency, _HASH_BITS) + F.col("hash")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("hash") % 64).cast("int"))
-    word = F.shiftright("hash", 6) % len(_FINGERPRINT)
-    fingerprint = (
-        F.bit_or(F.when(word == index, bit).otherwise(0)).alias(name)
-        for index, name in enumerate(_FINGERPRINT)
-    )
-    by_key = hashed.join(repeated, "hash", "left").repartition("key_no").groupBy("key_no")
-    return materialize(by_key.agg(F.sort_array(F.collect_list(gram)).alias("grams"), *fingerprint))
-
-
-def _promising_pairs(ranked: DataFrame, min_similarity: float, rare_up_to: int) -> DataFrame:
-    """``a_no, b_no, sizes``, once per pair of keys that neither signatures nor bits rule out.
-
-    Only numbers pass through this join, so a candidate costs a few machine instructions.
-    """
-    threshold = Fraction(str(min_similarity))
-    longer = _leading_trigrams(ranked, threshold, rare_up_to, "a")
-    shorter = _leading_trigrams(ranked, 2 * threshold / (1 + threshold), rare_up_to, "b")
-    size_a, size_b = F.col("a_size"), F.col("b_size")
-    in_order = (size_a > size_b) | ((size_a == size_b) & (F.col("a_no") > F.col("b_no")))
-    # Each bit in which the fingerprints differ stands for a trigram that only one key has.
-    differing = sum(
-        F.bit_count(F.col(f"a_{word}").bitwiseXOR(F.col(f"b_{word}"))) for word in _FINGERPRINT
-    )
-    sizes = size_a + size_b
-    at_most = _jaccard(F.least(size_b, (sizes - differing) / 2), sizes)
-    return (
-        salted_join(longer, shorter, ["signature"])
-        .where(in_order & (at_most >= min_similarity))
-        .select("a_no", "b_no", sizes.alias("sizes"))
-        .distinct()
-    )
-
-
-def _leading_trigrams(
-    ranked: DataFrame, min_shared: Fraction, rare_up_to: int, side: str
-) -> DataFrame:
-    """Each key's signatures, if a partner must have the share ``min_shared`` of its trigrams."""
-    size, loss = F.size("grams"), 1 - min_shared
-    spare = F.floor(size * loss.numerator / loss.denominator).cast("int")
-    first, second = F.get("grams", F.col("first")), F.get("grams", F.col("second"))
-    frequency = F.shiftright(first, _HASH_BITS)
-    seconds = F.when(frequency > rare_up_to, F.sequence(F.col("first") + 1, spare + 1))
+def _band_signatures(numbered: DataFrame, by: Sequence[str], bands: int, minima: int) -> DataFrame:
+    """``key_no, signature`` for each band. Hashes are seeded by the group, so groups never meet."""
+    least = (F.min(F.xxhash64("hash", F.lit(number))) for number in range(minima))
     return (
-        ranked.withColumn("first", F.explode(F.sequence(F.lit(0), spare)))
-        .where(frequency > 1)
-        .withColumn("second", F.explode_outer(seconds))
-        .select(
-            F.xxhash64(first, second).alias("signature"),
-            F.col("key_no").alias(f"{side}_no"),
-            size.alias(f"{side}_size"),
-            *(F.col(word).alias(f"{side}_{word}") for word in _FINGERPRINT),
-        )
+        numbered.repartition("key_no")
+        .withColumn("trigram", F.explode(trigrams("key")))
+        .withColumn("gram", F.xxhash64(*by, "trigram"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("hash", F.xxhash64("gram", "band"))
+        .groupBy("key_no", "band")
+        .agg(F.xxhash64(*least).alias("signature"))
+        .drop("band")
     )
