@@ -7,10 +7,9 @@ from waypost.jobs.harvest import detail_store
 from waypost.model import RECORD_FIELDS, RECORD_KEYS
 from waypost.plans import details
 from waypost.sources.editions import job_output
-from waypost.sources.line_store import LineStore, is_parquet, read_lines
+from waypost.sources.line_store import LineStore, can_be_store, read_lines
 from waypost.sources.tables import StoredTable, read_table
 from waypost.sources.text_files import read_state_lines, write_text
-from waypost.storage import Location
 from waypost.workspace import materialize
 
 
@@ -27,7 +26,7 @@ def clean_detail_files(
     cleaned lines alone, and a second run cleans only what was appended since. Lines from the table
     ``detail_lines``, another table or a single file replace their files in ``details`` instead.
     """
-    if lines_path and not is_parquet(lines_path) and Location(spark, lines_path).is_folder():
+    if lines_path and can_be_store(spark, lines_path):
         cleaned = clean_store(LineStore(spark, lines_path, layout))
     else:
         cleaned = details.clean_lines(read_lines(spark, data_dir, "detail_lines", lines_path))

@@ -43,7 +43,11 @@ def resolve(records: DataFrame, answers: DataFrame, carry_forward: bool = False)
 def attach_answers(records: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the ``status`` and flat fields of the answer for exactly each record's address."""
     usable = answers.where(is_filled("address")).select("address", "status", *PLACE_FIELDS)
-    return lookup(_as_linked(records), usable, ["address"])
+    linked = _as_linked(records)
+    # Empty addresses match nothing, so they need not all meet in one task.
+    loner = F.when(F.col("address") == "", F.xxhash64(*linked.columns)).otherwise(0)
+    sides = linked.withColumn("loner", loner), usable.withColumn("loner", F.lit(0))
+    return lookup(*sides, ["address", "loner"]).drop("loner")
 
 
 def found_places(records: DataFrame, answers: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:

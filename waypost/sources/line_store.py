@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waypost.model import FILE_KEYS, RECORD_KEYS
 from waypost.operators.keyed import lookup
 from waypost.operators.ordered import line_order, number_rows
-from waypost.sources.editions import CHANGES, FULL, Edition, Editions
+from waypost.sources.editions import CHANGES, EDITION_PREFIX, FULL, Edition, Editions
 from waypost.sources.line_layouts import LAYOUTS
 from waypost.sources.loose_lines import LooseLines
 from waypost.sources.tables import SCHEMAS, read_checked, read_table
@@ -141,7 +141,14 @@ class LineStore:
         LAYOUTS[self.layout].write(stored.select(*RECORD_KEYS, "cleaned", "line"), edition)
 
 
-def is_parquet(path: str) -> bool:
+def can_be_store(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a `LineStore`, or a folder of text files that can become one."""
+    folder = Location(spark, path)
+    is_other_output = folder.names(EDITION_PREFIX) and not folder.names(_LAYOUT_MARKER)
+    return folder.is_folder() and not is_other_output and not _is_parquet(path)
+
+
+def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
@@ -153,7 +160,7 @@ def read_lines(spark: SparkSession, data_dir: str, table: str, path: str | None)
     column = _TEXT_COLUMNS[table]
     if path is None:
         return read_table(spark, data_dir, table)
-    if is_parquet(path):
+    if _is_parquet(path):
         return read_checked(spark, path, SCHEMAS[table])
     if Location(spark, path).names(_LAYOUT_MARKER):
         return LineStore(spark, path, column=column).read().select(*RECORD_KEYS, column)
