@@ -15,6 +15,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # No checksum file beside each of the many tiny files.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # Thousands of tiny tasks: small memory pages, and the quick compiler only.
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
