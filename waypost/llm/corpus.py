@@ -1,12 +1,14 @@
-"""The input tables, and what it means for a row to be a document."""
+"""The input tables, and what counts as a document and as a word."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waypost.session import shuffle_partitions
 from waypost.sources.tables import read_checked, table_path
 from waypost.workspace import materialize
 
+# A word is a run of anything but these characters.
+SPACE = r"\x20\x09-\x0D"
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -35,6 +37,17 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.join(repeated, key, "left_anti").unionByName(chosen)
 
 
+def word_array(text: Column) -> Column:
+    """The words of ``text``; none if it is null."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]"), "")
+
+
+def single_spaced(text: Column) -> Column:
+    """The words of ``text`` joined by one space."""
+    irregular = rf"[{SPACE}]{{2,}}|[\x09-\x0D]"
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), irregular, " "))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

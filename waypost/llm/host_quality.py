@@ -11,8 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.corpus import one_per_id
-from waypost.llm.words import SPACE, word_array
+from waypost.llm.corpus import SPACE, one_per_id, word_array
 from waypost.operators.keyed import lookup
 from waypost.workspace import materialize
 

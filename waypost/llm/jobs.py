@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waypost.llm.corpus import read_corpus_table
+from waypost.llm.corpus import read_corpus_table, single_spaced
 from waypost.llm.decontamination import flag_contaminated
 from waypost.llm.host_quality import judge_documents
 from waypost.llm.jaccard import near_duplicate_groups
@@ -13,7 +13,6 @@ from waypost.llm.packing import pack_documents
 from waypost.llm.page_archives import archive_pages, list_archived_pages
 from waypost.llm.repeated_passages import remove_repeated_passages
 from waypost.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from waypost.llm.words import single_spaced
 from waypost.workspace import output_folder
 
 URL_RULES = (

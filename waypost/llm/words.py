@@ -1,30 +1,16 @@
-"""Words, meaning runs of anything but ASCII white space, as columns and as arrays."""
+"""The words and characters of a batch of texts, as NumPy arrays."""
 
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from waypost.llm.arrays import GOLDEN, mix, offsets_of, ranges
 
-SPACE = r"\x20\x09-\x0D"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def word_array(text: Column) -> Column:
-    """The words of ``text``; none if it is null."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]"), "")
-
-
-def single_spaced(text: Column) -> Column:
-    """The words of ``text`` joined by one space."""
-    irregular = rf"[{SPACE}]{{2,}}|[\x09-\x0D]"
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), irregular, " "))
-
-
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; none for a null."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
