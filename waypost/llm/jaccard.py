@@ -26,7 +26,7 @@ from waypost.workspace import Scratch, materialize
 _LEAST_ROW_WEIGHT = 256
 # A column whose outer product fills this share of a tile is faster in a dense panel.
 _DENSE_SHARE = 1 / 4096
-_PANEL_COLUMNS = 2048
+_PANEL_CELLS = 1 << 22
 
 _PREFIXES = pa.schema(dict.fromkeys(["shingle", "block", "weight", "size", "reach"], pa.int64()))
 _FOREST = pa.schema(dict.fromkeys(["doc_id", "root", "links"], pa.int64()))
@@ -175,9 +175,9 @@ def overlap_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
 
     places = np.where(is_dense, np.cumsum(is_dense) - 1, -1)[columns]
     stacked_rows = np.concatenate([left_rows, right_rows + len(left)])
-    dense_count = int(is_dense.sum())
-    for first in range(0, dense_count, _PANEL_COLUMNS):
-        width = min(_PANEL_COLUMNS, dense_count - first)
+    dense_count, step = int(is_dense.sum()), -(-_PANEL_CELLS // (len(left) + len(right)))
+    for first in range(0, dense_count, step):
+        width = min(step, dense_count - first)
         inside = np.flatnonzero((places >= first) & (places < first + width))
         panel = np.zeros((len(left) + len(right), width), np.float32)
         panel[stacked_rows[inside], places[inside] - first] = 1
