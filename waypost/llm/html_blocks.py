@@ -21,11 +21,12 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alertdialog banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disqus footer gdpr header masthead menu menubar modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies copyright dialog disclaimer discussion disqus foot footer gdpr header login masthead "
+    "menu menubar modal nav navbar navigation newsletter notice pager pagination paywall popup "
+    "promo recommended related replies reply respond responses search share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 _VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 # The open elements that a start tag ends, and the elements beyond which it does not look for them.
@@ -51,6 +52,8 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z]?[a-z]++|[A-Z]++)(?![0-9]+[A-Za-z])")
+# Classes that describe the surroundings or the subject of an element, not the element itself.
+_CIRCUMSTANCE = re.compile("(?:has|with|without|no|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -83,6 +86,14 @@ class Node:
 _TEXT_MARKUP = Markup(TEXT, TEXT)
 
 
+def has_tag(nodes: list[Node], tag: str) -> bool:
+    return any(node.markup.tag == tag for node in nodes)
+
+
+def unlinked_length(nodes: list[Node]) -> int:
+    return sum(len(node.text) - node.linked for node in nodes)
+
+
 def parse_page(html: str) -> Node:
     """Read any string as HTML. Scripts, styles, comments and inline markup leave no trace."""
     builder = _Builder()
@@ -101,7 +112,8 @@ def parse_page(html: str) -> Node:
 def _markup(tag: str, attributes: str) -> Markup:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    own_names = (name for name in names if not _CIRCUMSTANCE.match(name))
+    words = {word.lower() for name in own_names for word in _NAME_WORD.findall(name)}
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
     if tag in HEADINGS or tag in ("html", "body", "main"):
         marks = set()
@@ -146,12 +158,7 @@ class _Builder:
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
         elif tag not in _VOID_TAGS and not attributes.endswith("/"):
-            # In listings, classes like "comment" only colour the code.
-            in_listing = self._open[-1].markup.tag == "pre"
-            if tag in self._muted_by[:1] or not (self._muted_by or in_listing) and (
-                _markup(tag, attributes).is_furniture
-            ):
-                self._muted_by.append(tag)
+            self._start_inline(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag in PROSE_TAGS or tag in BOX_TAGS:
@@ -172,6 +179,15 @@ class _Builder:
             self._open[-1].children.append(run)
         self._pieces, self._muted_by, self._linked, self._after_break = [], [], 0, False
 
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """Inline furniture mutes its text. In a listing, the class "comment" is only a colour."""
+        if self._muted_by:
+            mutes = tag == self._muted_by[0]
+        else:
+            mutes = self._open[-1].markup.tag != "pre" and _markup(tag, attributes).is_furniture
+        if mutes:
+            self._muted_by.append(tag)
+
     def _end_implied(self, tag: str) -> None:
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])

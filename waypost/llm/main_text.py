@@ -1,29 +1,17 @@
-"""The main text of web pages, read out of wrappers inferred for their hosts.
-
-Once a host's pages are aligned, its wrapper shows which slots hold prose that changes from page to
-page and which hold links or the same few texts throughout. The article is the element in which the
-changing prose gathers, less the furniture inside it.
-"""
-
-from collections import Counter
-from collections.abc import Iterator
+"""The main text of web pages, read out of wrappers inferred for their hosts."""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, Node, parse_page
+from waypost.llm.article_slots import Site
+from waypost.llm.html_blocks import Node, parse_page
 from waypost.llm.tasks import map_groups
 from waypost.llm.words import as_strings
-from waypost.llm.wrappers import Term, infer_wrapper
+from waypost.llm.wrappers import infer_wrapper
 from waypost.operators.keyed import lookup
 from waypost.workspace import materialize
 
-# Shares of changing prose: below which an element is template, below which all pages count as
-# copies of one another, and from which one child stands for its parent.
-_TEMPLATE_SHARE = 0.25
-_COPIES_SHARE = 0.05
-_DOMINANT_SHARE = 0.55
 # Even an empty page counts as this many bytes, which bounds the pages of a cohort.
 _LEAST_PAGE_BYTES = 2048
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
@@ -61,7 +49,7 @@ def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
     size = F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES)))
     counts = pages.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts"))
     large_hosts = materialize(counts.where(F.col("cohorts") > 1))
-    cohort = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("cohorts", F.lit(1)))
+    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     return lookup(pages, large_hosts, ["host"]).withColumn("cohort", cohort).drop("cohorts")
 
 
@@ -73,156 +61,6 @@ def _parse_distinct(htmls: list[str]) -> dict[str, Node]:
 def _extract(cohort: pa.Table) -> pa.Table:
     htmls = as_strings(cohort["html"])
     pages = _parse_distinct(htmls)
-    site = _Site(list(pages.values()))
+    site = Site(list(pages.values()))
     texts = {html: "\n\n".join(site.article_blocks(page)) for html, page in pages.items()}
     return pa.table([cohort["page_id"], cohort["url"], [texts[h] for h in htmls]], schema=_TEXTS)
-
-
-def _is_box(node: Node) -> bool:
-    return node.markup.tag != TEXT and node.markup.tag not in PROSE_TAGS
-
-
-def _story(nodes: list[Node]) -> tuple[str, ...]:
-    """Pages that agree in their titles and longest text are taken to show the same article."""
-    titles = (run.text for node in nodes if node.markup.tag == "h1" for run in node.children)
-    return max((node.text for node in nodes), key=len), *titles
-
-
-class _Site:
-    """A wrapper, with the amount of text in each term and how much of that is changing prose."""
-
-    def __init__(self, pages: list[Node]):
-        wrapper = infer_wrapper(pages)
-        terms = wrapper.walk()
-        self._terms = {node: term for term in terms for node in term.matches}
-        self._stories: dict[Node, tuple[str, ...]] = {}
-        for nodes in map(Node.walk, pages):
-            self._stories |= dict.fromkeys(nodes, _story(nodes))
-        self._size: Counter[Term] = Counter()
-        self._prose: Counter[Term] = Counter()
-        self._titled: set[Term] = set()
-        self._furniture: set[Node] = set()
-        self._weigh_slots([term for term in terms if term.label == TEXT])
-        for page in pages:
-            self._find_furniture(page, page)
-        for term in reversed(terms):
-            self._sum_up(term)
-
-    def _weigh_slots(self, slots: list[Term]) -> None:
-        """Count each distinct text once, as prose if it is unlinked and only one story has it."""
-        unlinked: Counter[Term] = Counter()
-        for slot in slots:
-            uses = Counter(text for text, _ in {(n.text, self._stories[n]) for n in slot.matches})
-            for text, linked in {node.text: node.linked for node in slot.matches}.items():
-                self._size[slot] += len(text)
-                unlinked[slot] += len(text) - linked
-                self._prose[slot] += len(text) - linked if uses[text] == 1 else 0
-        if self._prose.total() <= _COPIES_SHARE * unlinked.total():
-            self._prose = unlinked
-
-    def _find_furniture(self, node: Node, page: Node) -> None:
-        """Believe markup that declares furniture, except around the page's whole content."""
-        if node.markup.is_furniture:
-            inside = node.walk()
-            tags = {below.markup.tag for below in inside}
-            holds_content = "main" in tags or (
-                "h1" in tags
-                and not node.markup.is_header
-                and 2 * _length(inside) > _length(page.walk())
-            )
-            if not holds_content:
-                self._furniture.add(node)
-                return
-        for child in node.children:
-            self._find_furniture(child, page)
-
-    def _sum_up(self, term: Term) -> None:
-        for part in term.parts:
-            if not part.matches or not self._furniture.issuperset(part.matches):
-                self._size[term] += self._size[part]
-                self._prose[term] += self._prose[part]
-            elif not part.matches[0].markup.is_header:
-                continue
-            if part in self._titled:
-                self._titled.add(term)
-        if term.matches and term.matches[0].markup.tag == "h1" and not self._is_template(term):
-            self._titled.add(term)
-
-    def _is_template(self, term: Term) -> bool:
-        return self._prose[term] < _TEMPLATE_SHARE * self._size[term]
-
-    def _usual_prose(self, node: Node) -> float:
-        term = self._terms[node]
-        return self._prose[term] / len(term.matches)
-
-    def _contents(self, node: Node) -> list[Node]:
-        return [child for child in node.children if child not in self._furniture]
-
-    def article_blocks(self, page: Node) -> Iterator[str]:
-        main = self._declared(page, "main") or page
-        article = self._declared(main, "article") or self._narrow(main)
-        return self._blocks(article, article.markup.tag not in ("#page", "html", "body"))
-
-    def _declared(self, top: Node, tag: str) -> Node | None:
-        """The best element of this ``tag``, unless it is a mere teaser beside the real prose."""
-        found, pending = [], [top]
-        for node in pending:
-            if node.markup.tag == tag:
-                found.append(node)
-            else:
-                pending += self._contents(node)
-        if not found:
-            return None
-        best = max(found, key=lambda n: (self._terms[n] in self._titled, _length(n.walk())))
-        is_weighty = self._usual_prose(best) >= _TEMPLATE_SHARE * self._usual_prose(top)
-        return best if is_weighty or any(n.markup.tag == "h1" for n in best.walk()) else None
-
-    def _narrow(self, node: Node) -> Node:
-        """Step into the box that holds most prose, while that leaves no title or paragraph out.
-
-        A repeated box, as for comments or teasers, weighs only as much as one of its rounds.
-        """
-        children = self._contents(node)
-        weights = {self._terms[child]: self._usual_prose(child) for child in children}
-        boxes = [child for child in children if _is_box(child) and self._usual_prose(child)]
-        if not boxes:
-            return node
-        total = sum(weights.values())
-        titled = [box for box in boxes if self._terms[box] in self._titled]
-        headed = [box for box in titled if self._is_whole_article(box, total)]
-        best = max(headed or boxes, key=self._usual_prose)
-        others = [child for child in children if child is not best]
-        strands_text = any(
-            self._terms[other] is self._terms[best]
-            or not headed
-            and self._terms[other] in self._titled
-            or not _is_box(other)
-            and not self._is_template(self._terms[other])
-            for other in others
-        )
-        dominates = headed or self._usual_prose(best) >= _DOMINANT_SHARE * total
-        return self._narrow(best) if dominates and not strands_text else node
-
-    def _is_whole_article(self, box: Node, total: float) -> bool:
-        """Whether a box with the title also has a fair share of the prose, beyond its headings."""
-        headings = [node for node in box.walk() if node.markup.tag in HEADINGS]
-        body = self._usual_prose(box) - sum(map(self._usual_prose, headings))
-        return body >= _TEMPLATE_SHARE * total
-
-    def _blocks(self, node: Node, in_article: bool) -> Iterator[str]:
-        for child in node.children:
-            markup = child.markup
-            if child in self._furniture:
-                if markup.is_header and in_article:
-                    for heading in (n for n in child.walk() if n.markup.tag in HEADINGS):
-                        if not self._is_template(self._terms[heading]):
-                            yield from self._blocks(heading, in_article)
-                continue
-            # Plain text within an article belongs to it, even if other pages say the same.
-            is_plain = markup.tag in HEADINGS or markup.label == markup.tag != "div"
-            if in_article and is_plain or not self._is_template(self._terms[child]):
-                yield from [child.text] if markup.tag == TEXT else self._blocks(child, in_article)
-
-
-def _length(nodes: list[Node]) -> int:
-    return sum(len(node.text) - node.linked for node in nodes)

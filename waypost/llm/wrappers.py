@@ -16,7 +16,7 @@ _LONGEST_GROUP = 4
 _LAYOUT_TAGS = frozenset({"center", "div", "section", "table", "tbody", "td", "tr"})
 
 Label = str | tuple[str, ...]
-# Neighbouring nodes of one label, or the rounds of a group as one list of nodes per member.
+# A label or group, the nodes found for each of its members, and how often it occurred in a row.
 _Stretch = tuple[Label, list[list[Node]], int]
 
 
@@ -79,12 +79,12 @@ def _match(term: Term, node: Node) -> None:
 
 
 def _absorb(term: Term, stretch: _Stretch) -> None:
-    label, members, rounds = stretch
+    label, members, times = stretch
     if isinstance(label, tuple):
         term.parts = term.parts or [Term(member) for member in label]
         term.repeated = True
     for part, nodes in zip(term.parts if isinstance(label, tuple) else [term], members):
-        part.repeated |= len(nodes) > rounds
+        part.repeated |= len(nodes) > times
         for node in nodes:
             _match(part, node)
 
