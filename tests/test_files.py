@@ -145,8 +145,8 @@ def test_the_default_layout_is_read_by_a_csv_reader_and_notices_edits(spark, out
     records = csv.reader(io.StringIO(text_of(folder)), delimiter="|")
     assert list(records) == [["u", "n", "a"], ["v", "", ""]]
     assert rows(read_lines(spark, "", "detail_lines", store.editions.root)) == sorted(lines)
-    Path(folder, "part-added").write_text("by hand\n")
-    with pytest.raises(Exception, match="lines were added"):
+    next(Path(folder).glob("part-*")).write_text("by hand\n")
+    with pytest.raises(Exception, match="lines were altered"):
         rows(store.read())
 
 
@@ -154,6 +154,10 @@ def test_a_leading_byte_order_mark_survives_on_any_row(spark, tmp_path):
     texts = ["\ufeffa", "\ufeff\ufeffb"]
     folder = write_files(tmp_path / "text", {"AL/1": "\n".join(texts), "AL/2": f"{texts[1]}\n"})
     assert [row[3] for row in rows(read_state_lines(spark, folder))] == [*texts, texts[1]]
+    lines = [(1, "AL", number, text) for number, text in enumerate([*texts, "a", "\ufeff", ""])]
+    store = detail_store(spark, str(tmp_path))
+    store.replace_all(table(spark, "detail_lines", lines))
+    assert rows(store.read().drop("edition", "cleaned")) == lines
     catalog = table(spark, "catalog_places", [place(n, name=t) for n, t in enumerate(texts)])
     write_place_csv(catalog, f"{tmp_path}/csv", ["place_id"])
     read_back = read_place_csv(spark, f"{tmp_path}/csv")

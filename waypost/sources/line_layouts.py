@@ -8,7 +8,8 @@
 ``plain``
     The same with one folder per state and site. It suits thousands of sites, not millions.
 
-Beside the text lies the Parquet table ``_index``, which gives each line its site and number.
+Beside the text lies the Parquet table ``_index``, with the site, number and digest of each line.
+Joining by digest spares a read the extra pass that counting the lines of split files would take.
 """
 
 from collections.abc import Sequence
@@ -16,25 +17,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waypost.model import FILE_KEYS, RECORD_KEYS
-from waypost.operators.ordered import line_order, number_rows, state_order
+from waypost.model import RECORD_KEYS
+from waypost.operators.keyed import lookup
 from waypost.sources.editions import Edition, Editions
-from waypost.sources.text_files import (
-    file_owner,
-    folder_value,
-    read_numbered_lines,
-    sort_for_writing,
-    write_text,
-)
+from waypost.sources.text_files import BYTE_ORDER_MARK, scan_text, sort_for_writing, write_text
 from waypost.workspace import run_together
 
+_ORDER = ("state_code", "site_id", "line_no")
 _NUMBERS = "site_id bigint, state_code string, line_no bigint, cleaned boolean"
 _INDEX = "_index/lines"
 
 
 class TableLayout:
     def write(self, lines: DataFrame, edition: Edition) -> None:
-        ordered = sort_for_writing(lines, ["state_code", "site_id", "line_no"])
+        ordered = sort_for_writing(lines, _ORDER)
         ordered.write.partitionBy("state_code").parquet(edition.path)
 
     def lines(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
@@ -45,44 +41,47 @@ class TableLayout:
 
 
 class TextLayout:
-    def __init__(self, per_site: bool):
-        self._per_site = per_site
-        self._folders = ["state_code", "site_id"] if per_site else ["state_code"]
+    def __init__(self, folder_levels: int):
+        self._folders, self._order = _ORDER[:folder_levels], _ORDER[folder_levels:]
 
     def write(self, lines: DataFrame, edition: Edition) -> None:
         # A line feed inside a value would start a new record, so it is stored as a space.
         text = F.replace("line", F.lit("\n"), F.lit(" "))
-        ordering = line_order(FILE_KEYS) if self._per_site else state_order()
-        index = number_rows(lines.select(*RECORD_KEYS, "cleaned"), ordering, "position")
-        index, order = index.withColumn("edition", F.lit(edition.number)), ordering.order
+        index = lines.select(
+            *RECORD_KEYS,
+            "cleaned",
+            _digest(_unmarked(text)),
+            (F.length(text) - F.length(_unmarked(text))).alias("marks"),
+            F.lit(edition.number).alias("edition"),
+        )
+        path = edition.path
         run_together(
             lines.sparkSession,
-            lambda: write_text(lines, edition.path, text, self._folders, order, mode="append"),
-            lambda: index.write.parquet(f"{edition.path}/{_INDEX}"),
+            lambda: write_text(lines, path, text, self._folders, self._order, mode="append"),
+            lambda: index.write.parquet(f"{path}/{_INDEX}"),
         )
 
     def lines(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
-        index = self.numbers(output, editions)
-        if not editions:
-            return index.withColumn("line", F.lit(""))
-
-        def owner(path: Column) -> dict[str, Column]:
-            folders = {name: file_owner(path)[name] for name in self._folders}
-            return {**folders, "edition": folder_value(path, "edition").cast("int")}
-
-        keys = ["edition", *self._folders]
-        text = read_numbered_lines(output.spark, [e.path for e in editions], owner, keys)
-        edited = F.raise_error(f"lines were added to or taken from the editions of {output.root}")
-        return text.join(index, [*keys, "position"], "full").withColumns(
-            {name: F.coalesce(name, edited) for name in ("line", "line_no")}
+        bodies = scan_text(output.spark, [edition.path for edition in editions]).select(
+            _unmarked(F.col("line")).alias("body")
         )
+        texts = bodies.distinct().select("body", _digest(F.col("body")))
+        lost = F.raise_error(f"lines were altered in the editions of {output.root}")
+        line = F.concat(F.repeat(F.lit(BYTE_ORDER_MARK), F.col("marks")), F.coalesce("body", lost))
+        return lookup(self.numbers(output, editions), texts, ["digest"]).withColumn("line", line)
 
     def numbers(self, output: Editions, editions: Sequence[Edition]) -> DataFrame:
-        schema = f"{_NUMBERS}, position bigint"
-        if not editions:
-            return output.scan([], schema)
-        reader = output.spark.read.schema(f"{schema}, edition int")
+        reader = output.spark.read.schema(f"{_NUMBERS}, digest binary, marks int, edition int")
         return reader.parquet(*(f"{edition.path}/{_INDEX}" for edition in editions))
 
 
-LAYOUTS = {"table": TableLayout(), "packed": TextLayout(False), "plain": TextLayout(True)}
+def _unmarked(line: Column) -> Column:
+    """A scan drops the byte order mark of a file's first line, so the index counts all of them."""
+    return F.ltrim(line, F.lit(BYTE_ORDER_MARK))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32))).alias("digest")
+
+
+LAYOUTS = {"table": TableLayout(), "packed": TextLayout(1), "plain": TextLayout(2)}

@@ -14,6 +14,7 @@ from waypost.workspace import materialize
 
 DETAILS_SUFFIX = "_details.txt"
 LISTING_SUFFIX = ".txt"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Part files are numbered with five digits, so name order is write order only up to here.
 _MAX_PART_FILES = 100_000
@@ -91,7 +92,7 @@ def number_scanned_rows(
     )
     numbered = rows.join(splits, "_split").withColumn("position", F.col("_row") + F.col("_shift"))
     if line:
-        mark = F.when(F.col("_row") == F.col("_marked"), "\ufeff")
+        mark = F.when(F.col("_row") == F.col("_marked"), BYTE_ORDER_MARK)
         numbered = numbered.withColumn(line, F.concat_ws("", mark, line))
     return numbered.select(*owners, "position", *scan.columns)
 
@@ -118,13 +119,10 @@ def file_owner(path: Column, suffix: str = DETAILS_SUFFIX) -> dict[str, Column]:
     return {"site_id": site, "state_code": state}
 
 
-def read_numbered_lines(
-    spark: SparkSession, paths: Sequence[str], owner: Owner, keys: Sequence[str]
-) -> DataFrame:
-    """`number_scanned_rows` for each ``line`` of all files under ``paths``; line feeds end them."""
+def scan_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read all files under ``paths`` into a column ``line``. Only line feeds end a line."""
     reader = spark.read.schema("line string")
-    text = reader.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return number_scanned_rows(text, owner, keys, "line")
+    return reader.text(list(paths), lineSep="\n", recursiveFileLookup=True)
 
 
 def read_state_lines(
@@ -136,5 +134,6 @@ def read_state_lines(
     feed are all kept. Of an output, only the last run is read.
     """
     paths = [current_path(spark, path)] if isinstance(path, str) else path
-    numbered = read_numbered_lines(spark, paths, partial(file_owner, suffix=suffix), FILE_KEYS)
+    owner = partial(file_owner, suffix=suffix)
+    numbered = number_scanned_rows(scan_text(spark, paths), owner, FILE_KEYS, "line")
     return numbered.withColumnRenamed("position", "line_no")
