@@ -56,7 +56,7 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     A frontier search that takes several steps per pass and goes on from every node whose depth has
     improved. What the first pass leaves are mostly long, thin trails, such as pages that link to
-    the next. Shortcuts along those double in length with every pass, so a trail takes a
+    the next. Shortcuts along those double in length twice per pass, so a trail takes a
     logarithmic number of passes. A shortcut is a real path and thus changes no depth.
     """
     with Scratch() as scratch:
@@ -66,8 +66,10 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
         unsettled = lookup(steps, known.select("node").toDF("dst"), ["dst"], "left_anti")
         steps = scratch.replace(steps, unsettled)
         frontier, shortcuts = known.where(F.col("depth") == _STEPS_PER_PASS), _trail_edges(steps)
+        length = 1
         while not frontier.isEmpty():
-            shortcuts = scratch.store(_doubled(shortcuts))
+            twice = _doubled(shortcuts.where(F.col("hops") == length))
+            shortcuts, length = scratch.store(twice.union(_doubled(twice))), min(4 * length, 2**31)
             steps = steps.union(shortcuts.select(*steps.columns))
             known = scratch.replace(known, _advance(steps, frontier, known))
             frontier = known.where("improved")
