@@ -12,8 +12,8 @@ from waypost.llm.wrappers import infer_wrapper
 from waypost.operators.keyed import lookup
 from waypost.workspace import materialize
 
-# Even an empty page counts as this many bytes, which bounds the pages of a cohort.
-_LEAST_PAGE_BYTES = 2048
+# More pages than this teach a wrapper nothing new, so a cohort has about so many at most.
+_COHORT_PAGES = 128
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 _WRAPPERS = pa.schema({"host": pa.string(), "n_pages": pa.int64(), "wrapper": pa.string()})
 
@@ -22,8 +22,8 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = 2 << 20) -> DataFram
     """``page_id, url, text`` for each row of ``page_id, url, html``.
 
     The text is the article's blocks in page order, joined by blank lines, with character references
-    decoded and white space collapsed. A host with more than ``cohort_bytes`` of html is dealt into
-    cohorts of about that size, each with a wrapper of its own, so every page is aligned.
+    decoded and white space collapsed. A large host is dealt into cohorts of about 128 pages or
+    ``cohort_bytes`` of html, each with a wrapper of its own, so every page is aligned.
 
     Null or empty html gives an empty text, and broken or long html is read to its end. The only
     page of a host is judged by its markup and links alone, and URLs without a host count as one
@@ -46,7 +46,7 @@ def host_wrappers(pages: DataFrame, cohort_bytes: int = 2 << 20) -> DataFrame:
 def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
     pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", host.alias("host"))
-    size = F.sum(F.greatest(F.octet_length("html"), F.lit(_LEAST_PAGE_BYTES)))
+    size = F.sum(F.greatest(F.octet_length("html"), F.lit(cohort_bytes // _COHORT_PAGES)))
     counts = pages.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts"))
     large_hosts = materialize(counts.where(F.col("cohorts") > 1))
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
