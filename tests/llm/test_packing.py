@@ -6,7 +6,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -36,6 +36,7 @@ def unpacked(ids):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=300, database=None)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(SCRAPS)).map("".join)))
+@example(["\n\n", "0", "\n\n<|endoftext|>"])
 def test_remembered_fragments_give_the_tokenizers_own_ids(name, texts):
     found = both(name)[1].encode(pa.array(texts, pa.string()))
     assert [ids.tolist() for ids in found] == [plain_ids(text, name) for text in texts]

@@ -22,8 +22,8 @@ def _byte_set(values: bytes | range) -> np.ndarray:
 
 
 _WHITE = _byte_set(b" \t\n\r")
-# Bytes that cannot begin white space, which beyond ASCII starts with one of these four in UTF-8.
-_SOLID = _byte_set(range(0x21, 0x100)) & ~_byte_set(b"\xc2\xe1\xe2\xe3")
+# Bytes that begin neither a special token nor white space, which in UTF-8 has four lead bytes.
+_SOLID = _byte_set(range(0x21, 0x100)) & ~_byte_set(b"<\xc2\xe1\xe2\xe3")
 _LETTER = _byte_set(range(ord("a"), ord("z") + 1))
 
 
@@ -32,16 +32,14 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Marks places at which the byte-level pre-tokenizer always splits, whatever surrounds them."""
-    cuts = np.zeros(len(data) + 1, bool)
-    blanks = np.flatnonzero(data[:-1] <= ord(" "))
+def _add_safe_cuts(data: np.ndarray, cuts: np.ndarray) -> None:
+    """To the ``cuts`` between texts, add those a byte-level pre-tokenizer always makes."""
+    blanks = np.flatnonzero((data[:-1] <= ord(" ")) & ~cuts[1:-1])
     before_word = blanks[_WHITE[data[blanks]] & _SOLID[data[blanks + 1]]]
     cuts[before_word] = True
     cuts[before_word[data[before_word] != ord(" ")] + 1] = True
     before_mark = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cuts[before_mark[_LETTER[data[before_mark]]] + 1] = True
-    return cuts
 
 
 class Encoder:
@@ -65,8 +63,10 @@ class Encoder:
         contents = as_bytes(texts)
         data = np.frombuffer(b"".join(contents), np.uint8)
         text_starts = offsets_of([len(text) for text in contents])
-        cuts = _safe_cuts(data) if self._may_cut else np.zeros(len(data) + 1, bool)
+        cuts = np.zeros(len(data) + 1, bool)
         cuts[text_starts] = True
+        if self._may_cut:
+            _add_safe_cuts(data, cuts)
         bounds = np.flatnonzero(cuts)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         fragments = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
@@ -105,8 +105,8 @@ def _splits_by_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
 
     def survives_cuts(token: dict) -> bool:
-        plain = set(token["content"]).isdisjoint(" \t\n\r.,")
-        return plain and not (token["lstrip"] or token["rstrip"])
+        plain = token["content"].startswith("<") and set(token["content"]).isdisjoint(" \t\n\r.,")
+        return plain and not (token["lstrip"] or token["rstrip"] or token["single_word"])
 
     return (
         definition.get("normalizer") is None
