@@ -120,6 +120,7 @@ def test_odd_html(spark):
     cases = {
         None: "",
         "": "",
+        f"a&#{'9' * 5_000};b": "a\ufffdb",
         "just text < 3 &amp;lt; &#233;&eacute;": "just text < 3 &lt; éé",
         "<P title='a>b'>in<B>line</B> \n\t<a href=x>link</a><br>on<br> <br>next<p>last<b": (
             "inline link on\n\nnext\n\nlast"

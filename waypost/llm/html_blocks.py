@@ -54,6 +54,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z]?[a-z]++|[A-Z]++)(?![0-9]+[A-Za-z])")
 # Classes that describe the surroundings or the subject of an element, not the element itself.
 _CIRCUMSTANCE = re.compile("(?:has|with|without|no|tag|category)[-_]")
+# No character has such a number, and Python refuses to read very long ones.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -135,7 +137,7 @@ class _Builder:
 
     def add_text(self, text: str) -> None:
         if not self._muted_by:
-            text = unescape(text)
+            text = unescape(_ENDLESS_NUMBER.sub("\ufffd", text))
             self._pieces.append(text)
             self._linked += len(text) if self._in_link else 0
             self._after_break = self._after_break and text.isspace()
