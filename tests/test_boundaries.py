@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.compare import rows
 from tests.samples import BASE, at, candidate, detail, item, listing, place, response, write_tables
 from waypost.jobs import build, crawl_reports, geocoder_reports, geography, links, matching
+from waypost.jobs.geocoding import structured_addresses
 from waypost.jobs.publishing import top_place_types
+from waypost.plans.places import ADDRESS_PARTS
 
 LISTING = "/location/al/all"
 METRE = 1 / 111_194.93
@@ -202,6 +204,14 @@ def test_a_cross_listed_page_is_at_home_where_its_latest_place_lies(run):
     assert rows(found) == [("u", ["AK", "AL"], 3, "Alabama", "AL")]
 
 
+def test_address_parts_come_from_the_last_component_of_exactly_their_type(run):
+    found = candidate(postal_code="00501", route="First Rd", Locality="Elm", sublocality="Old Elm")
+    found["address_components"] += [{"long_name": "Last Rd", "types": ["route"]}, {}]
+    records = [("AL", "u", "a"), ("AL", "u", "a"), ("AL", "u", "unknown")]
+    parts = run(structured_addresses, calls=[("a", response(found))], records=records)
+    assert rows(parts, *ADDRESS_PARTS) == [(None, "Last Rd", None, "00501")] * 2
+
+
 def test_spellings_match_across_case_and_punctuation_but_not_accents(run):
     calls = [("1 É St", response(north(0))), ("1 é st", response(north(9))), ("1-é-st", "[]")]
     records = [("AL", "u", address) for address in (" 1,É.ST", " 1,É.ST", "1 E St", "1-é-st")]
