@@ -111,6 +111,48 @@ def test_a_lookup_in_a_folded_table_reads_only_the_buckets_of_its_keys(spark, ou
     assert stored.versions(near=wanted).count() < 150 < 1_000 == stored.read().count()
 
 
+@pytest.mark.parametrize("bucket_by", [[], ["id"]])
+def test_small_upserts_leave_a_large_fold_alone_until_they_outgrow_it(spark, out_dir, bucket_by):
+    schema = "id bigint, v int, deleted boolean"
+    stored = UpsertTable(spark, out_dir, schema, newest(["id"]), 2, bucket_by)
+
+    def upsert(first, end, value, deleted=False):
+        ids = spark.range(first, end, numPartitions=1)
+        stored.upsert(ids.withColumns({"v": F.lit(value), "deleted": F.lit(deleted)}))
+
+    upsert(0, 50, 0)
+    upsert(1, 2, 1)
+    upsert(2, 3, 2, deleted=True)
+    large = stored.editions.live()[0]
+    upsert(3, 100, 3)
+    assert [edition.number for edition in stored.editions.live()] == [large.number, 5, 6]
+    assert [int(path[-8:]) for path in stored.editions.superseded()] == [1, 2, 4]
+    assert rows(stored.read(only=spark.range(4)), "id", "v") == [(0, 0), (1, 1), (3, 3)]
+
+    upsert(0, 1, 4)
+    assert large.path in stored.editions.superseded()
+    assert rows(stored.read(), "id", "v") == [(0, 4), (1, 1), *((n, 3) for n in range(3, 100))]
+    assert stored.versions().where("deleted").isEmpty()
+
+
+def test_sums_count_once_after_a_stop_between_a_fold_and_its_upsert(
+    spark, out_dir, stop_before_commit
+):
+    def add(counts):
+        return counts.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def ones(count):
+        return spark.range(count, numPartitions=1).withColumn("n", F.lit(1).cast("bigint"))
+
+    stored = UpsertTable(spark, out_dir, "id bigint, n bigint", add, compact_after=2)
+    for count in (20, 1, 1):
+        stored.upsert(ones(count))
+    stop_before_commit("last", stored.upsert, ones(2), "last")
+    assert rows(stored.read().where("id < 2")) == [(0, 3), (1, 1)]
+    stored.upsert(ones(2), "last")
+    assert rows(stored.read().where("id < 3")) == [(0, 4), (1, 2), (2, 1)]
+
+
 def test_listing_markers_does_not_grow_with_past_writes(spark, out_dir, monkeypatch):
     monkeypatch.setattr(editions, "_MARKERS_PER_PAGE", 4)
     output, listed, names = Editions(spark, out_dir), [], Location.names

@@ -35,12 +35,14 @@ class Edition:
     """One write. A `FULL` edition replaces all earlier ones; any other kind builds on them.
 
     ``tag`` names the stage or stream batch that wrote it, so that a restart can skip that work.
+    ``spares`` numbers the earlier full editions of the same tag that stay in force beneath it.
     """
 
     number: int
     path: str
     kind: str
     tag: str
+    spares: tuple[int, ...] = ()
 
 
 class Editions:
@@ -59,11 +61,12 @@ class Editions:
         return list(self._newest_first())[::-1]
 
     def live(self) -> list[Edition]:
-        """The editions that make up the current content: the last full one and those after it."""
+        """The current content: the last full edition, those it spares and those after it."""
         editions = []
         for edition in self._newest_first():
             editions.append(edition)
             if edition.kind == FULL:
+                editions += (self._edition(n, FULL, edition.tag) for n in edition.spares[::-1])
                 break
         return editions[::-1]
 
@@ -79,23 +82,26 @@ class Editions:
 
     def superseded(self) -> list[str]:
         """Folders older than the current content, including those that a stop left unfinished."""
-        start = min((edition.number for edition in self.live()), default=0)
+        full = {edition.number for edition in self.live() if edition.kind == FULL}
+        start = max(full) if full else min((edition.number for edition in self.live()), default=0)
         folders = Location(self.spark, self.root).names(EDITION_PREFIX)
-        return [f"{self.root}/{folder}" for folder in folders if _number(folder) < start]
+        older = (folder for folder in folders if _number(folder) < start)
+        return [f"{self.root}/{folder}" for folder in older if _number(folder) not in full]
 
     @contextmanager
-    def writing(self, kind: str = FULL, tag: str = "") -> Iterator[Edition]:
+    def writing(
+        self, kind: str = FULL, tag: str = "", spares: Sequence[int] = ()
+    ) -> Iterator[Edition]:
         """Yield a new edition to fill; it becomes visible when the block ends without error."""
         previous = next((edition.number for edition in self._newest_first()), 0)
         for number in count(previous + 1):
-            folder = f"{EDITION_PREFIX}{number:08d}"
-            if not Location(self.spark, f"{self.root}/{folder}").exists():
+            edition = self._edition(number, kind, tag, *spares)
+            if not Location(self.spark, edition.path).exists():
                 break
-        edition = Edition(number, f"{self.root}/{folder}", kind, tag)
         yield edition
         page = self._last_page()
         page += len(self._page(page).names(EDITION_PREFIX)) >= _MARKERS_PER_PAGE
-        marker = ".".join(filter(None, (folder, kind, tag)))
+        marker = ".".join(filter(None, (_folder(number), "-".join([kind, *map(str, spares)]), tag)))
         Location(self.spark, f"{self._page(page).path}/{marker}").touch()
         _log.info("published %s", edition.path)
 
@@ -112,7 +118,11 @@ class Editions:
             for marker in reversed(self._page(page).names(EDITION_PREFIX)):
                 folder, _, description = marker.partition(".")
                 kind, _, tag = description.partition(".")
-                yield Edition(_number(folder), f"{self.root}/{folder}", kind, tag)
+                kind, *spares = kind.split("-")
+                yield self._edition(_number(folder), kind, tag, *map(int, spares))
+
+    def _edition(self, number: int, kind: str, tag: str, *spares: int) -> Edition:
+        return Edition(number, f"{self.root}/{_folder(number)}", kind, tag, spares)
 
     def _page(self, page: int) -> Location:
         return Location(self.spark, f"{self.root}/{_MARKERS}{f'-{page}' if page else ''}")
@@ -123,6 +133,10 @@ class Editions:
         return self._known_page
 
 
+def _folder(number: int) -> str:
+    return f"{EDITION_PREFIX}{number:08d}"
+
+
 def _number(folder: str) -> int:
     return int(folder.removeprefix(EDITION_PREFIX))
 

@@ -1,6 +1,7 @@
 """Parquet tables that take upserts without being rewritten."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,32 +9,30 @@ from pyspark.sql.types import StructType
 
 from waypost.operators.keyed import latest, restrict
 from waypost.sources.buckets import BUCKET, touched_buckets, write_bucketed
-from waypost.sources.editions import CHANGES, FULL, Editions
+from waypost.sources.editions import CHANGES, FULL, Edition, Editions
 
 Merge = Callable[[DataFrame], DataFrame]
-_BUCKETED = "bucketed"
+_FOLDED, _BUCKETED = "folded", "bucketed"
+# A fold leaves an earlier one alone if that has over so many times its rows.
+_FOLD_RATIO = 4
 
 
 def newest(keys: Sequence[str], version: Sequence[str] = ()) -> Merge:
-    """Keep each key's row with the highest ``version``, then the one that was written last.
-
-    If the table has a boolean column ``deleted``, a winning row that sets it removes the key.
-    """
-
-    def merge(rows: DataFrame) -> DataFrame:
-        kept = latest(rows, keys, [*version, "edition"])
-        return kept.where(~F.col("deleted")) if "deleted" in rows.columns else kept
-
-    return merge
+    """Keep each key's row with the highest ``version``, then the one that was written last."""
+    return lambda rows: latest(rows, keys, [*version, "edition"])
 
 
 class UpsertTable:
     """A table whose upserts are stored as they come and merged when it is read.
 
     An upsert costs the size of its own rows, however large the table is. ``merge`` reduces stored
-    rows, which carry their ``edition``, to one per key. After ``compact_after`` editions they are
-    folded into one, which bounds the work of a read. That one is filed by ``bucket_by``, the key
-    by which the table is looked up, so that a read of few keys skips most of it.
+    rows, which carry their ``edition``, to one per key, and must be associative. If the table has a
+    boolean column ``deleted``, a merged row that sets it removes its key.
+
+    After ``compact_after`` editions the recent ones are folded into one, which bounds the work of a
+    read. Much larger folds are left alone, so a row is rewritten a logarithmic number of times.
+    Folds are filed by ``bucket_by``, the key by which the table is looked up, so that a read of few
+    keys skips most of them.
     """
 
     def __init__(
@@ -60,13 +59,7 @@ class UpsertTable:
 
         With ``near``, rows are left out where that is cheap and none of it has their ``bucket_by``.
         """
-        live = self.editions.live()
-        if not live or live[0].tag != _BUCKETED:
-            return self.editions.scan(live, self._schema)
-        folded = self.editions.scan(live[:1], f"{self._schema}, {BUCKET} int")
-        if near is not None and set(self._bucket_by) <= set(near.columns):
-            folded = touched_buckets(folded, near, self._bucket_by)
-        return folded.drop(BUCKET).unionByName(self.editions.scan(live[1:], self._schema))
+        return self._scan(self.editions.live(), near)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match a row of ``only`` in its (key) columns.
@@ -74,8 +67,10 @@ class UpsertTable:
         The restriction is applied before the merge, so only the wanted keys are shuffled.
         """
         rows = self.versions() if only is None else restrict(self.versions(only), only)
-        if any(edition.kind != FULL for edition in self.editions.live()):
+        if any(edition.kind != FULL or edition.spares for edition in self.editions.live()):
             rows = self._merge(rows)
+        if "deleted" in self._columns:
+            rows = rows.where(~F.col("deleted"))
         return rows.select(*self._columns)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
@@ -93,9 +88,31 @@ class UpsertTable:
                 rows.select(*self._columns).write.parquet(edition.path)
         return self.editions.scan([edition], self._schema).select(*self._columns)
 
+    def _scan(self, editions: Sequence[Edition], near: DataFrame | None = None) -> DataFrame:
+        bucketed = [edition for edition in editions if edition.tag == _BUCKETED]
+        others = self.editions.scan(editions[len(bucketed) :], self._schema)
+        if not bucketed:
+            return others
+        # An empty fold has no bucket folders, so it could not share a scan with the others.
+        scans = (self.editions.scan([fold], f"{self._schema}, {BUCKET} int") for fold in bucketed)
+        folded = reduce(DataFrame.unionByName, scans)
+        if near is not None and set(self._bucket_by) <= set(near.columns):
+            folded = touched_buckets(folded, near, self._bucket_by)
+        return folded.drop(BUCKET).unionByName(others)
+
     def _compact(self) -> None:
-        with self.editions.writing(FULL, _BUCKETED if self._bucket_by else "") as edition:
+        tag = _BUCKETED if self._bucket_by else _FOLDED
+        live = self.editions.live()
+        spared = [edition for edition in live if edition.tag == tag]
+        size = self._scan(live[len(spared) :]).count()
+        while spared and (older := self._scan(spared[-1:]).count()) <= _FOLD_RATIO * size:
+            size += older
+            spared.pop()
+        # Deletions stay for as long as a spared fold may hold their keys.
+        merged = self._merge(self._scan(live[len(spared) :])) if spared else self.read()
+        rows = merged.select(*self._columns)
+        with self.editions.writing(FULL, tag, [fold.number for fold in spared]) as edition:
             if self._bucket_by:
-                write_bucketed(self.read(), edition.path, self._bucket_by, self.versions().count())
+                write_bucketed(rows, edition.path, self._bucket_by, size)
             else:
-                self.read().write.parquet(edition.path)
+                rows.write.parquet(edition.path)
