@@ -72,6 +72,20 @@ def test_a_huge_conversation_is_split_but_reads_back_whole(spark):
     assert rendered.select("part").distinct().count() == 31
 
 
+def test_short_and_divided_conversations_read_back_alike(spark):
+    turns = {1: [0, 1], 2: [9, 10], 3: [25, 26], 4: [0, None], None: [0, 30]}
+    events = [
+        (conv_id, turn, 0, 0, "open", role, role[0])
+        for conv_id, pair in turns.items()
+        for turn, role in zip(pair, ("user", "assistant"))
+    ]
+    rendered = formatted(spark, events, part_turns=10)
+    assert rows(rendered.where("whole"), "conv_id") == [(1,), (3,)]
+    expected = [2, sha("user\nu\nassistant\na\n"), 1, sha("a"), 24]
+    found = [(conv_id, digests) for conv_id, *digests in digest_conversations(rendered).collect()]
+    assert len(found) == len(turns) and dict(found) == dict.fromkeys(turns, expected)
+
+
 def test_nulls_ties_and_an_empty_log(spark):
     events = [
         (None, None, None, None, "open", None, None),

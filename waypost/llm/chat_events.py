@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.chat_template import ASSISTANT, Message, parse_turns, render_turn, unescape
-from waypost.llm.tasks import map_batches, rows_to_batch
+from waypost.llm.tasks import WIDE_ROW_OPTIONS, map_batches, rows_to_batch
+from waypost.operators.keyed import lookup
+from waypost.workspace import Scratch, materialize
 
 OPEN, DELTA, EDIT, REGENERATE, DELETE = "open", "delta", "edit", "regenerate", "delete"
 _ROWS_PER_BATCH = 128
@@ -35,6 +37,8 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+# A row has either a whole conversation's digests or a piece that still awaits the others.
+_DIGEST_OR_PIECE = pa.unify_schemas([_DIGESTS, _RENDERED])
 
 
 class _Event(NamedTuple):
@@ -57,10 +61,11 @@ def format_conversations(
     ``open``, ``edit`` and ``regenerate`` set its text, ``delta`` appends to it, and ``delete``
     withdraws it until its text is set again. Its role is the last one named.
 
-    The result is ``conv_id, part, piece, formatted, loss_spans``. The spans are the code points of
-    each assistant text, end excluded. Most conversations take one row. A long one has a ``part``
-    per ``part_turns`` turn numbers, each folded by its own task, and a new ``piece`` after every
-    ``piece_chars``; in that order the rows join up to its whole text. No message is ever divided.
+    The result is ``conv_id, part, piece, formatted, loss_spans, whole``. The spans are the code
+    points of each assistant text, end excluded. Most conversations take one row, marked ``whole``.
+    A long one has a ``part`` per ``part_turns`` turn numbers, each folded by its own task, and a
+    new ``piece`` after every ``piece_chars``; in that order the rows join up to its text. No
+    message is ever divided.
 
     Null keys sort last, and null texts and roles are empty. Events of a message that share a
     ``seq`` were delivered twice, and the least by kind, role and text counts. Events of unknown or
@@ -78,7 +83,14 @@ def format_conversations(
         .sortWithinPartitions(*map(F.asc_nulls_last, order))
         .select(*order)
     )
-    return map_batches(ordered, partial(_format, piece_chars), _RENDERED)
+    rendered = map_batches(ordered, partial(_format, piece_chars), _RENDERED)
+    # Inside a struct, null equals null.
+    conversation, part = F.struct("conv_id").alias("conversation"), F.struct("part")
+    spread = events.groupBy(conversation).agg((F.min(part) < F.max(part)).alias("divided"))
+    divided = materialize(spread.where("divided"))
+    marked = lookup(rendered.select("*", conversation), divided, ["conversation"])
+    only_piece = (F.col("piece") == 0) & (F.length("formatted") < piece_chars)
+    return marked.select(*_RENDERED.names, (F.isnull("divided") & only_piece).alias("whole"))
 
 
 def digest_conversations(rendered: DataFrame) -> DataFrame:
@@ -86,11 +98,15 @@ def digest_conversations(rendered: DataFrame) -> DataFrame:
 
     Per conversation: ``n_turns``; ``turns_sha256`` over a line of role and a line of text per turn;
     ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss spans; and
-    ``formatted_chars``. A digest is sequential, so its rows stream through one task, one at a time.
+    ``formatted_chars``. A ``whole`` row is read where it lies, so only the text of long
+    conversations is shuffled. A digest is sequential, so each of those streams through one task.
     """
+    read = map_batches(rendered.select("whole", *_RENDERED.names), _digest_whole, _DIGEST_OR_PIECE)
+    stored, is_piece = Scratch(WIDE_ROW_OPTIONS).store(read), F.col("piece").isNotNull()
     order = map(F.asc_nulls_last, ("conv_id", "part", "piece"))
-    ordered = rendered.repartition("conv_id").sortWithinPartitions(*order)
-    return map_batches(ordered.select("conv_id", "formatted", "loss_spans"), _digest, _DIGESTS)
+    ordered = stored.where(is_piece).repartition("conv_id").sortWithinPartitions(*order)
+    long = map_batches(ordered.select("conv_id", "formatted", "loss_spans"), _digest, _DIGESTS)
+    return stored.where(~is_piece).select(*_DIGESTS.names).union(long)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -143,6 +159,17 @@ def _render(messages: Iterable[Message], piece_chars: int) -> Iterator[tuple[str
         yield "".join(turns), spans
 
 
+def _digest_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    no_digests, no_piece = ((None,) * (len(schema) - 1) for schema in (_DIGESTS, _RENDERED))
+    rows = (
+        (key, *_read_back([(key, text, spans)]), *no_piece)
+        if whole
+        else (key, *no_digests, part, piece, text, spans)
+        for whole, key, part, piece, text, spans in _rows(batches)
+    )
+    return _batches(rows, _DIGEST_OR_PIECE)
+
+
 def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conversations = groupby(_rows(batches), itemgetter(0))
     return _batches(((key, *_read_back(rows)) for key, rows in conversations), _DIGESTS)
