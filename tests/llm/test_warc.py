@@ -12,6 +12,7 @@ from tests.compare import plan_of, rows
 from tests.llm.samples import corpus_table, with_clutter
 from tests.samples import frame
 from waypost.llm.page_archives import archive_pages, list_archived_pages
+from waypost.llm.warc_gzip import compress_record
 from waypost.llm.warc_records import DamagedArchiveError, Record, format_record
 from waypost.llm.warc_source import WarcReader, read_warc, write_warc
 
@@ -98,6 +99,37 @@ def test_unwanted_payloads_of_other_writers_are_never_decoded(tmp_path, monkeypa
     assert len(decoded) == 1
 
 
+def member(kind, payload):
+    return compress_record(format_record([("WARC-Type", kind)], payload))
+
+
+def test_an_unwanted_payload_of_known_size_is_not_even_inflated(tmp_path):
+    wrong_checksum = member("resource", b"unwanted " * 100_000)[:-8] + bytes(8)
+    (tmp_path / "own.warc.gz").write_bytes(wrong_checksum + member("response", b"wanted"))
+    (response,) = read_directly(tmp_path, datasource.EqualTo(("record_type",), "response"))
+    assert response["payload"] == b"wanted"
+    with pytest.raises(DamagedArchiveError, match="own.warc.gz"):
+        read_directly(tmp_path)
+
+
+def test_members_of_any_size_and_of_other_writers_can_share_a_file(tmp_path):
+    payloads = [b"x" * size for size in (0, *range(960, 1_030), 3_000_000)]
+    own = b"".join(member("resource", payload) for payload in payloads)
+    (tmp_path / "joined.warc.gz").write_bytes(own + gzip.compress(FOREIGN) + own)
+    expected = [*payloads, b"info", b"a\r\n\r\nb", *payloads]
+    assert [record["payload"] for record in read_directly(tmp_path)] == expected
+    assert len(read_directly(tmp_path, payloads="false")) == len(expected)
+
+
+@pytest.mark.parametrize("payloads", ["true", "false"])
+def test_a_compressed_record_cut_off_anywhere_is_noticed(tmp_path, payloads):
+    whole = member("response", b"some text")
+    for end in range(1, len(whole)):
+        (tmp_path / "cut.warc.gz").write_bytes(whole + whole[:end])
+        with pytest.raises(DamagedArchiveError, match="cut.warc.gz"):
+            read_directly(tmp_path, payloads=payloads)
+
+
 def test_small_files_share_a_partition(tmp_path):
     for name, size in {"a": 900, "b": 100, "c": 100, "d": 100}.items():
         (tmp_path / f"{name}.warc").write_bytes(format_record([], b"x" * size))

@@ -31,12 +31,12 @@ class Record:
         length = self.headers.get("content-length", "")
         if not length.isdecimal():
             raise DamagedArchiveError(f"a record has the length {length!r}")
-        self.length = self._unread = int(length)
+        self.length = self.unread = int(length)
         self._stream = stream
 
     def read_content(self) -> tuple[str | None, bytes]:
         """The HTTP headers, if the block is an HTTP message, and the payload as it was sent."""
-        block, self._unread = self._stream.read(self._unread), 0
+        block, self.unread = self._stream.read(self.unread), 0
         if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return None, block
         head, *payload = _END_OF_HTTP_HEADERS.split(block, maxsplit=1)
@@ -44,8 +44,8 @@ class Record:
 
     def finish(self) -> None:
         """Move to the end of the record, past its block if that was not wanted."""
-        if self._unread:
-            self._stream.seek(self._unread, io.SEEK_CUR)
+        if self.unread:
+            self._stream.seek(self.unread, io.SEEK_CUR)
         if self._stream.readline(2) not in (b"\r\n", b"\n"):
             raise DamagedArchiveError("a record does not end where its length says")
 

@@ -1,8 +1,8 @@
 """The Spark data source ``warc``, for plain and gzipped web archives.
 
 Conditions on the header columns are pushed into the reader, which parses a record's headers first
-and leaves the payload of an unwanted record undecoded: it seeks past it in a plain file, and only
-inflates past it in a gzipped one.
+and leaves the payload of an unwanted record undecoded. It passes over it in a plain file and in a
+gzipped one written here (see `warc_gzip`), and only inflates past it in other gzipped files.
 """
 
 import gzip
@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from waypost.llm.tasks import rows_to_batch, ship_library
+from waypost.llm.warc_gzip import compress_record, read_gzipped_records
 from waypost.llm.warc_records import DamagedArchiveError, Record, format_record, read_records
 
 # The standard headers that have a column of their own.
@@ -68,8 +69,9 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
     ``headers`` has those without a column of their own, by lower-case name; absent ones are null.
     Without ``payloads`` no block is decoded. A folder without archives gives no rows, and a damaged
-    archive is an error. Spark gives all uses of the result within one query the same reader, so
-    call this once for each side of a join or union.
+    archive is an error, unless the damage lies within a payload that is skipped. Spark gives all
+    uses of the result within one query the same reader, so call this once for each side of a join
+    or union.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -177,9 +179,9 @@ class WarcReader(datasource.DataSourceReader):
     def _rows(self, path: str) -> Iterator[tuple]:
         files, _ = _locate(self._path)
         with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stored:
-            stream = gzip.GzipFile(fileobj=stored, mode="rb") if path.endswith(".gz") else stored
+            records = read_gzipped_records if path.endswith(".gz") else read_records
             try:
-                for record in read_records(stream):
+                for record in records(stored):
                     values = _header_values(record)
                     if all(_holds(condition, values) for condition in self._conditions):
                         others = [h for h in record.headers.items() if h[0] not in _OWN_HEADERS]
@@ -242,7 +244,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
             for start in range(0, len(batch), 256):
                 for row in batch.slice(start, 256).to_pylist():
                     record = _row_to_record(row)
-                    yield gzip.compress(record, 1, mtime=0) if self._compress else record
+                    yield compress_record(record) if self._compress else record
 
     def commit(self, messages: list[_Files]) -> None:
         files, folder = _locate(self._path)
