@@ -82,8 +82,9 @@ class Editions:
 
     def superseded(self) -> list[str]:
         """Folders older than the current content, including those that a stop left unfinished."""
-        full = {edition.number for edition in self.live() if edition.kind == FULL}
-        start = max(full) if full else min((edition.number for edition in self.live()), default=0)
+        live = self.live()
+        full = {edition.number for edition in live if edition.kind == FULL}
+        start = max(full, default=live[0].number if live else 0)
         folders = Location(self.spark, self.root).names(EDITION_PREFIX)
         older = (folder for folder in folders if _number(folder) < start)
         return [f"{self.root}/{folder}" for folder in older if _number(folder) not in full]
@@ -101,7 +102,8 @@ class Editions:
         yield edition
         page = self._last_page()
         page += len(self._page(page).names(EDITION_PREFIX)) >= _MARKERS_PER_PAGE
-        marker = ".".join(filter(None, (_folder(number), "-".join([kind, *map(str, spares)]), tag)))
+        kind_and_spares = "-".join([kind, *map(str, spares)])
+        marker = ".".join(filter(None, (_folder(number), kind_and_spares, tag)))
         Location(self.spark, f"{self._page(page).path}/{marker}").touch()
         _log.info("published %s", edition.path)
 
