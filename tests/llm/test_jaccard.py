@@ -8,7 +8,7 @@ import pytest
 from tests.brute_force import components
 from tests.compare import rows
 from tests.llm.samples import ODD_TEXTS, prose, texts_table, with_clutter
-from waypost.llm import incidence
+from waypost.llm import incidence, jaccard
 from waypost.llm.incidence import Similarity
 from waypost.llm.jaccard import drop_near_duplicates, near_duplicate_groups, overlap_counts
 
@@ -70,6 +70,33 @@ def test_groups_and_links_equal_those_of_all_pairs(
     assert rows(found) == by_all_pairs(texts, similarity)
 
 
+@pytest.mark.parametrize("block_entries", [300, 3_000])
+def test_one_document_stays_of_each_group_of_all_pairs(spark, block_entries):
+    texts = tangled_corpus()
+    kept = drop_near_duplicates(texts_table(spark, texts), block_entries=block_entries)
+    roots = {root for _, _, root, _ in by_all_pairs(texts, Similarity())}
+    assert rows(kept, "doc_id") == [(root,) for root in sorted(roots)]
+
+
+def test_a_crowd_of_near_copies_takes_about_one_tile_per_block(spark, monkeypatch):
+    pick, tile_counts, multiply = random.Random(2), [], jaccard._multiply_tiles
+    body, ends = prose(pick, 200), [prose(pick, 4) for _ in range(40)]
+    crowd = [f"{opening} {body} {ending}" for opening in ends for ending in ends]
+    # This pair shares 204 of its 256 shingles with one of the crowd, just too few for a link.
+    outsiders = [f"{crowd[0]} {prose(pick, 52)}"] * 2
+
+    def counting(tiles, *arguments):
+        tile_counts.append(tiles.count())
+        return multiply(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard, "_multiply_tiles", counting)
+    blocks = 50
+    docs = texts_table(spark, crowd + outsiders)
+    kept = drop_near_duplicates(docs, block_entries=256 * len(crowd) // blocks)
+    assert rows(kept, "doc_id") == [(0,), (len(crowd),)]
+    assert sum(tile_counts) <= 3 * blocks
+
+
 def test_the_threshold_itself_links_and_odd_ids_and_columns_are_survived(spark):
     words = prose(random.Random(1), 105).split()
     whole, at_80, at_79 = " ".join(words[:104]), " ".join(words[:84]), " ".join(words[21:104])

@@ -4,14 +4,17 @@ The product of that matrix with its transpose holds the overlap of every two doc
 follow from the sizes of the sets discard nearly all of it unseen: rows that share too little with
 the whole corpus, and pairs of row blocks that agree in none of their rows' rarest columns. The
 remaining tiles are multiplied exactly, and each reports a spanning forest instead of its pairs.
+
+Counting links takes every tile within a group. Finding only the groups does not: a few tiles join
+up a crowd of near copies, and its blocks then need not meet one another again.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waypost.llm.arrays import offsets_of, owners_of, ranges
@@ -28,7 +31,8 @@ _LEAST_ROW_WEIGHT = 256
 _DENSE_SHARE = 1 / 4096
 _PANEL_CELLS = 1 << 22
 
-_PREFIXES = pa.schema(dict.fromkeys(["shingle", "block", "weight", "size", "reach"], pa.int64()))
+_BLOCK = ("block", "weight", "crowd")
+_PREFIXES = pa.schema(dict.fromkeys(["shingle", *_BLOCK, "size", "reach"], pa.int64()))
 _FOREST = pa.schema(dict.fromkeys(["doc_id", "root", "links"], pa.int64()))
 
 
@@ -47,55 +51,112 @@ def near_duplicate_groups(
     """
     with Scratch(WIDE_ROW_OPTIONS) as scratch:
         rows = incidence_rows(one_per_id(docs.select("doc_id", "text")), similarity, scratch)
-        members = scratch.store(_row_blocks(rows, block_entries))
+        members = scratch.store(_row_blocks(_kinds(rows), rows, block_entries))
         tiles = scratch.store(_possible_tiles(members, similarity))
         forest = scratch.store(_multiply_tiles(tiles, members, similarity, block_entries))
         return materialize(_label_documents(rows, members, forest, similarity))
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns."""
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_entries: int = 1 << 18
+) -> DataFrame:
+    """Keep the smallest id of each group of `near_duplicate_groups`, with all its columns.
+
+    No links are counted, so the tiles multiplied for a crowd of near copies grow with its size and
+    not with the square of it.
+    """
     docs = one_per_id(docs)
-    groups = near_duplicate_groups(docs, similarity)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    with Scratch(WIDE_ROW_OPTIONS) as scratch:
+
+        def multiply(tiles: DataFrame, members: DataFrame) -> DataFrame:
+            forest = _multiply_tiles(scratch.store(tiles), members, similarity, block_entries)
+            return scratch.store(forest)
+
+        rows = incidence_rows(docs.select("doc_id", "text"), similarity, scratch)
+        members, forests = scratch.store(_row_blocks(_kinds(rows), rows, block_entries)), []
+        if not (tree := _tree_tiles(members)).isEmpty():
+            forests.append(multiply(tree, members))
+            kinds = _in_crowds(members, forests[0], block_entries)
+            members = scratch.replace(members, _row_blocks(kinds, members, block_entries))
+        forests.append(multiply(_possible_tiles(members, similarity), members))
+        groups = _label_documents(rows, members, reduce(DataFrame.union, forests), similarity)
+        copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
     return docs.join(copies, "doc_id", "left_anti")
 
 
-def _row_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
-    """One row per ``kind`` that may link, dealt into blocks of bounded ``weight``."""
+def _kinds(rows: DataFrame) -> DataFrame:
+    """One row per ``kind`` that may link. None is known to belong to a ``crowd`` yet."""
     possible = rows.where(F.col("landmark").isNotNull())
-    kinds = possible.groupBy("kind", "landmark", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    return possible.groupBy("kind", "landmark", "n_shingles").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        F.lit(None).cast("bigint").alias("crowd"),
     )
-    weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_ROW_WEIGHT)))
-    parts = F.ceil(weight / block_entries)
+
+
+def _total_weight() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(_LEAST_ROW_WEIGHT)))
+
+
+def _row_blocks(kinds: DataFrame, rows: DataFrame, block_entries: int) -> DataFrame:
+    """Deal ``kinds`` into blocks of bounded ``weight``, with their shingles from ``rows``.
+
+    The blocks of one landmark form a binary tree, in which all but the root have a ``parent``.
+    """
+    parts = F.ceil(_total_weight() / block_entries)
     landmarks = kinds.groupBy("landmark").agg(
         parts.alias("parts"),
-        F.ceil(weight / parts).alias("weight"),
+        F.ceil(_total_weight() / parts).alias("weight"),
         (F.count("*") > 1).alias("has_company"),
     )
-    block = F.xxhash64("landmark", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    placed = lookup(kinds, landmarks, ["landmark"]).withColumn("block", block)
-    return placed.drop("landmark", "parts").join(possible.select("doc_id", "shared"), "doc_id")
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    parent = F.when(part > 0, F.xxhash64("landmark", F.shiftright(part, 1)))
+    placed = lookup(kinds, landmarks, ["landmark"]).withColumns(
+        {"block": F.xxhash64("landmark", part), "parent": parent}
+    )
+    return placed.drop("parts").join(rows.select("doc_id", "shared").dropna(), "doc_id")
+
+
+def _tree_tiles(members: DataFrame) -> DataFrame:
+    """``host, guest, weight`` for each block and its parent; no block is in more than three."""
+    tiles = members.select("parent", "block", "weight").dropna().distinct()
+    return tiles.toDF("host", "guest", "weight")
+
+
+def _in_crowds(members: DataFrame, forest: DataFrame, block_entries: int) -> DataFrame:
+    """The kinds again. A group in ``forest`` that outgrows a block is a crowd, dealt on its own."""
+    kinds = members.select("kind", "landmark", "n_shingles", "doc_id", "copies")
+    grouped = kinds.join(_components(forest), "doc_id", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id"))
+    large = F.when(_total_weight() > block_entries, F.xxhash64("component")).alias("crowd")
+    marked = lookup(grouped, grouped.groupBy("component").agg(large).dropna(), ["component"])
+    return marked.withColumn("landmark", F.coalesce("crowd", "landmark")).drop("component")
+
+
+def _components(forest: DataFrame) -> DataFrame:
+    edges = forest.select("doc_id", "root").toDF("src", "dst")
+    return connected_components(edges).toDF("doc_id", "component")
 
 
 def _possible_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """``host, guest, weight``: the pairs of blocks that may hold a link; the guest is the lighter.
 
     If a shingle is the rarest that two rows have in common, they overlap at most in it and those
-    after it. That bounds the size of the partner, and rules one out after a short prefix.
+    after it. That bounds the size of the partner, and rules one out after a short prefix. Links
+    within a crowd would join nothing new, so its own tiles are left out.
     """
     prefixes = (
         map_batches(members, partial(_list_prefixes, similarity), _PREFIXES)
-        .groupBy("shingle", "weight", "block")
+        .groupBy("shingle", *_BLOCK)
         .agg(F.min("size").alias("size"), F.max("reach").alias("reach"))
     )
     may_link = F.expr(
         "host.shingle = guest.shingle AND host.size <= guest.reach AND guest.size <= host.reach "
-        "AND (guest.weight, guest.block) < (host.weight, host.block)"
+        "AND (guest.weight, guest.block) < (host.weight, host.block) "
+        "AND (host.crowd = guest.crowd) IS NOT TRUE"
     )
     between = prefixes.alias("host").join(prefixes.hint("merge").alias("guest"), may_link)
-    within = members.where("has_company").select("block", "block", "weight")
+    within = members.where("has_company AND crowd IS NULL").select("block", "block", "weight")
     pairs = between.select("host.block", "guest.block", "guest.weight")
     names = "host", "guest", "weight"
     return pairs.toDF(*names).union(within.toDF(*names)).distinct()
@@ -111,8 +172,8 @@ def _list_prefixes(
         owner = owners_of(lengths)
         reach = similarity.largest_partner(sizes[owner], shared[owner] - ranges(0, lengths))
         shingles = np.concatenate([row[:length] for row, length in zip(rows, lengths)])
-        blocks, weights = (batch[name].take(owner) for name in ("block", "weight"))
-        yield pa.record_batch([shingles, blocks, weights, sizes[owner], reach], schema=_PREFIXES)
+        blocks = (batch[name].take(owner) for name in _BLOCK)
+        yield pa.record_batch([shingles, *blocks, sizes[owner], reach], schema=_PREFIXES)
 
 
 def _unpack_rows(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
@@ -139,6 +200,8 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """For each linked row of a tile: a ``root`` for its group there, and its number of links."""
     is_host = tile["side"].to_numpy() == "host"
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
+    if not len(hosts):
+        return _FOREST.empty_table()
     rows = _unpack_rows(tile)
     ids, sizes, copies, blocks = (
         tile[name].to_numpy() for name in ("doc_id", "n_shingles", "copies", "block")
@@ -204,14 +267,13 @@ def _connected_rows(
 def _label_documents(
     rows: DataFrame, members: DataFrame, forest: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    components = connected_components(forest.select("doc_id", "root").toDF("src", "dst"))
     # Two documents of one kind overlap in exactly their shared shingles.
     overlap = F.length("shared") / np.int64().itemsize
     alike = 100 * overlap >= similarity.min_percent * (2 * F.col("n_shingles") - overlap)
     links = F.zeroifnull("links") + F.when(F.col("alike"), F.col("copies") - 1).otherwise(0)
     linked_kinds = (
         members.select("kind", "doc_id", "copies", alike.alias("alike"))
-        .join(components.toDF("doc_id", "component"), "doc_id", "left")
+        .join(_components(forest), "doc_id", "left")
         .join(forest.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .select("kind", F.coalesce("component", "doc_id").alias("component"), links.alias("links"))
         .where(F.col("links") > 0)
