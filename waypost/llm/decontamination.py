@@ -82,12 +82,12 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_chars: int = 1 << 19
 ) -> DataFrame:
     """The documents that `flag_contaminated` finds clean, with all their columns."""
     docs = one_per_id(docs)
-    leaked = flag_contaminated(docs, benchmark, rule).where("contaminated").select("doc_id")
-    return docs.join(materialize(leaked), "doc_id", "left_anti")
+    leaks = _find_leaks(docs.select("doc_id", "text"), benchmark, rule, block_chars)
+    return docs.join(materialize(leaks.select("doc_id")), "doc_id", "left_anti")
 
 
 def _find_leaks(

@@ -66,8 +66,23 @@ def judge_documents(
     domain has no rate and is judged alone. Ids follow `one_per_id`, other columns are ignored, and
     an empty table gives an empty result.
     """
-    domain = F.col(domain) if isinstance(domain, str) else domain
-    docs = one_per_id(docs.select("doc_id", "text", domain.alias("domain")))
+    return _judge(one_per_id(_with_domain(docs, domain)), rules)
+
+
+def drop_low_quality(
+    docs: DataFrame, domain: Column | str = "source", rules: QualityRules = QualityRules()
+) -> DataFrame:
+    """The documents that `judge_documents` keeps, with all their columns."""
+    docs = one_per_id(docs)
+    rejected = _judge(_with_domain(docs, domain), rules).where(~F.col("kept")).select("doc_id")
+    return docs.join(materialize(rejected), "doc_id", "left_anti")
+
+
+def _with_domain(docs: DataFrame, domain: Column | str) -> DataFrame:
+    return docs.select("doc_id", "text", domain).toDF("doc_id", "text", "domain")
+
+
+def _judge(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = materialize(
         docs.select("doc_id", "domain", F.inline(F.array(text_counts(F.col("text")))))
     ).withColumns({"base_failed": rules.base_failed(), "rule_failed": rules.any_failed()})
@@ -88,15 +103,6 @@ def judge_documents(
     )
 
 
-def drop_low_quality(
-    docs: DataFrame, domain: Column | str = "source", rules: QualityRules = QualityRules()
-) -> DataFrame:
-    """The documents that `judge_documents` keeps, with all their columns."""
-    docs = one_per_id(docs)
-    rejected = judge_documents(docs, domain, rules).where(~F.col("kept")).select("doc_id")
-    return docs.join(materialize(rejected), "doc_id", "left_anti")
-
-
 def fit_prior(hosts: DataFrame) -> BetaPrior:
     """Fit a beta distribution to rows of ``documents, failures`` by the method of moments.
 
