@@ -21,7 +21,7 @@ from waypost.llm.tasks import map_batches, rows_to_batch, small_batches
 from waypost.llm.token_ids import Encoder, default_tokenizer_path, shared_encoder
 
 ID_BYTES = 4
-_TEXT_PER_BATCH = 8 << 20
+_TEXT_PER_BATCH = 4 << 20
 _PIECES_PER_BATCH = 1024
 _PIECES = pa.schema(
     {

@@ -54,7 +54,13 @@ def map_batches(
 ) -> DataFrame:
     """Stream each partition through ``work``."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches), from_arrow_schema(schema))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        # The worker outlives its task, and Arrow would hold on to what the task has freed.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
 def map_groups(

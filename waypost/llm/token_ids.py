@@ -91,6 +91,8 @@ class Encoder:
         learnt = [self._tokenize(new.slice(start, _FRAGMENTS_PER_CALL)) for start in starts]
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, *learnt])
+        # The outgrown copies are too small to be used again.
+        pa.default_memory_pool().release_unused()
         return self._known_ids.take(places)
 
     def _tokenize(self, fragments: pa.Array) -> pa.ListArray:
