@@ -24,23 +24,27 @@ _STARTS = 4
 _STEPS_PER_START = 30
 
 
-def fit_centres(points: DataFrame, count: int, tolerance_m: float = 1_000) -> list[Point]:
+def fit_centres(
+    points: DataFrame, count: int, tolerance_m: float = 1_000, max_scans: int = 300
+) -> list[Point]:
     """Latitude and longitude of ``count`` centres, or of one per distinct point if those are fewer.
 
-    Every centre is the nearest for some point and lies within ``tolerance_m`` of their mean.
+    Every centre is the nearest for some point and lies within ``tolerance_m`` of their mean. It is
+    an error if they have not settled so after ``max_scans`` of the points.
     """
     vectors = points.select(*(value.alias(axis) for axis, value in _millimetres().items()))
     cells, weights = _density_map(vectors, count * _MAP_CELLS_PER_REGION)
     if not len(cells):
         return []
     centres = _starting_centres(cells, weights, min(count, len(cells)))
-    while True:
+    for _ in range(max_scans):
         means, all_used = _lloyd_step(vectors, centres)
         if all_used and np.linalg.norm(means - centres, axis=1).max() <= tolerance_m * _MM_PER_M:
             x, y, z = centres.T
             degrees = np.degrees([np.arctan2(z, np.hypot(x, y)), np.arctan2(y, x)])
             return [tuple(centre) for centre in degrees.T.tolist()]
         centres = means
+    raise RuntimeError(f"the centres have not settled to {tolerance_m} m after {max_scans} scans")
 
 
 def with_nearest_centre(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
