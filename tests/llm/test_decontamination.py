@@ -1,3 +1,5 @@
+"""All items and documents, the damaged quotes included, are made up for the tests."""
+
 import random
 import re
 
@@ -13,29 +15,48 @@ def fold(text):
     return " ".join(re.findall(r"[^\W_]+", (text or "").lower()))
 
 
-def fewest_edits(passage, text):
-    """The edit distance to the closest substring, by the whole table."""
-    letters, columns = np.array(list(map(ord, text))), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for letter in passage:
-        below = costs + 1
-        below[1:] = np.minimum(below[1:], costs[:-1] + (letters != ord(letter)))
-        costs = np.minimum.accumulate(below - columns) + columns
-    return costs.min()
+def fewest_edits(item, text):
+    """Each length, and the least distance of any stretch so long to the text, by whole tables."""
+    letters, columns = np.array(list(map(ord, text))), np.arange(len(text) + 1, dtype=np.int16)
+    wanted = np.array(list(map(ord, item)))
+    costs = np.zeros((len(item) + 1, len(text) + 1), np.int16)
+    for length in range(1, len(item) + 1):
+        above = costs[:-1]
+        below = above + 1
+        differs = letters != wanted[length - 1 :, None]
+        below[:, 1:] = np.minimum(below[:, 1:], above[:, :-1] + differs)
+        costs = np.minimum.accumulate(below - columns, axis=1) + columns
+        yield length, costs.min()
 
 
 def by_full_alignment(texts, items, rule):
     for doc_id, text in enumerate(map(fold, texts)):
         for item_id, item in enumerate(map(fold, items)):
-            spare = max(len(item) - rule.passage_chars, 0)
-            starts = [*range(0, spare, rule.stride), spare]
-            edits = min(fewest_edits(item[s : s + rule.passage_chars], text) for s in starts)
-            if len(item) >= rule.min_chars and edits <= rule.edits(len(item) - spare):
-                yield doc_id, item_id, edits
+            shortest = max(min(len(item), rule.passage_chars), rule.min_chars)
+            for length, edits in fewest_edits(item, text):
+                if edits > rule.edits(len(item)):
+                    break
+                if length >= shortest and edits <= rule.edits(length):
+                    yield doc_id, item_id, edits
+                    break
+
+
+def leaks_in(spark, texts, items, rule):
+    benchmark = corpus_table(spark, "benchmark", enumerate(items))
+    flagged = flag_contaminated(texts_table(spark, texts), benchmark, rule).collect()
+    return sorted((row.doc_id, leak.item_id, leak.edits) for row in flagged for leak in row.leaks)
+
+
+def unspaced(seed, length):
+    return prose(random.Random(seed), length).replace(" ", "")[:length]
+
+
+def misspelt(text, places):
+    return "".join("q" if at in places else letter for at, letter in enumerate(text))
 
 
 @pytest.mark.parametrize(
-    ("rule", "block_chars"), [(LeakRule(), 1 << 19), (LeakRule(50, 30, 15, 4, 20), 300)]
+    ("rule", "block_chars"), [(LeakRule(), 1 << 19), (LeakRule(50, 15, 4, 20), 300)]
 )
 def test_the_filter_loses_no_match_of_a_full_alignment(spark, rule, block_chars):
     pick = random.Random(0)
@@ -61,6 +82,29 @@ def test_the_filter_loses_no_match_of_a_full_alignment(spark, rule, block_chars)
     assert 40 < sum(row.contaminated for row in flagged) < 140
 
 
+@pytest.mark.parametrize(("rule", "length"), [(LeakRule(), 50), (LeakRule(passage_chars=100), 100)])
+def test_a_partial_quote_is_found_at_every_offset(spark, rule, length):
+    item, budget = unspaced(3, 160), rule.edits(length)
+    quotes = [item[start : start + length] for start in range(len(item) - length + 1)]
+    places = range(9, length, 11)
+    texts = [misspelt(quote, places[:count]) for count in (budget, budget + 1) for quote in quotes]
+    found = leaks_in(spark, texts, [item], rule)
+    assert found == [(doc_id, 0, budget) for doc_id in range(len(quotes))]
+    assert found == list(by_full_alignment(texts, [item], rule))
+
+
+def test_a_longer_quote_has_the_budget_of_its_own_length(spark):
+    item = unspaced(4, 160)
+    texts = [misspelt(item[13 : 13 + length], range(26, 30)) for length in (57, 58)]
+    assert leaks_in(spark, texts, [item], LeakRule()) == [(1, 0, 4)]
+
+
+def test_insertions_before_the_first_shared_gram_are_found_on_every_diagonal(spark):
+    item = unspaced(5, 50)
+    texts = [f"{'x' * lead}{item[:8]}qqq{item[8:]}" for lead in range(64)]
+    assert leaks_in(spark, texts, [item], LeakRule()) == [(n, 0, 3) for n in range(64)]
+
+
 def test_a_leak_is_located_at_the_end_of_a_very_long_text(spark):
     pick = random.Random(1)
     item, lead = prose(pick, 40), f"🦖 …  {prose(pick, 100_000)} "

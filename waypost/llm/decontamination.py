@@ -2,8 +2,9 @@
 
 An edit destroys at most q of a passage's q-grams and moves the later ones by at most one place. So
 a match of m characters with k edits shares at least m + 1 - q(k + 1) q-grams with the passage, all
-within k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals,
-and only bands that reach this bound are aligned. The filter loses no match.
+within k + 1 neighbouring diagonals. Shared q-grams are counted per item in overlapping bands of
+diagonals, and only the passages that reach this bound within a band are aligned, at whatever offset
+of the item they start. The filter loses no match.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +25,7 @@ from waypost.workspace import materialize
 
 _TEXT_PER_BATCH = 1 << 17
 _HITS_PER_STEP = 1 << 20
-_BANDS_PER_STEP = 1 << 13
+_PASSAGES_PER_STEP = 1 << 13
 _NO_CHARACTER = 0xFFFFFFFF
 _MATCHES = pa.schema(dict.fromkeys(["doc_id", "item_id", "start", "end", "edits"], pa.int64()))
 
@@ -33,22 +34,31 @@ _MATCHES = pa.schema(dict.fromkeys(["doc_id", "item_id", "start", "end", "edits"
 class LeakRule:
     """What counts as a leak, after folding case and turning all else between words into a space.
 
-    An item is cut into passages of ``passage_chars`` that start ``stride`` apart, the last at its
-    end; a shorter item is one passage. A passage has leaked if a document holds it with edits to at
-    most ``edit_percent`` of its characters. Items under ``min_chars`` are too short to count.
+    A passage is any stretch of ``passage_chars`` or more of an item, wherever it starts; a shorter
+    item is one passage. A passage has leaked if a document holds it with edits to at most
+    ``edit_percent`` of its characters. Items under ``min_chars`` are too short to count.
     """
 
-    passage_chars: int = 100
-    stride: int = 20
+    passage_chars: int = 50
     edit_percent: int = 7
     q: int = 10
     min_chars: int = 30
 
     def __post_init__(self) -> None:
-        lengths = np.arange(self.min_chars, self.passage_chars + 1)
-        if min(self.q, self.stride, len(lengths)) < 1 or self.shared_grams(lengths).min() < 1:
+        if self.q < 1 or not 1 <= self.min_chars <= self.passage_chars:
+            raise ValueError("q-grams and min_chars must be positive, and fit into a passage")
+        if self.shared_grams(np.arange(self.min_chars, self.lengths()[-1] + 1)).min() < 1:
             raise ValueError("the edit budget must leave every passage at least one whole q-gram")
 
+    def lengths(self) -> list[int]:
+        """The passage lengths that need trying: any leaked passage contains one of these.
+
+        One of twice the least length has a half within the budget, and below that only the
+        shortest length with each number of edits matters.
+        """
+        longer = range(self.passage_chars + 1, 2 * self.passage_chars)
+        return [self.passage_chars, *(n for n in longer if self.edits(n) > self.edits(n - 1))]
+
     def edits(self, length: np.ndarray | int) -> np.ndarray | int:
         return length * self.edit_percent // 100
 
@@ -135,27 +145,29 @@ class _Folded:
 
 
 class _PassageIndex:
-    """The q-grams of a block of items, each with the passages and places that it occurs at."""
+    """The q-grams of a block of items, each with the items and places that it occurs at."""
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         folded = _Folded(items["text"])
-        sizes = folded.ends - folded.starts
-        spare = np.maximum(sizes - rule.passage_chars, 0)
-        counts = np.where(sizes >= rule.min_chars, -(-spare // rule.stride) + 1, 0)
-        item = owners_of(counts)
+        item = np.flatnonzero(folded.ends - folded.starts >= rule.min_chars)
         self.rule = rule
         self.characters = folded.characters
         self.item_ids = items["item_id"].combine_chunks().take(item)
-        self.starts = folded.starts[item] + np.minimum(ranges(0, counts) * rule.stride, spare[item])
-        self.lengths = np.minimum(sizes, rule.passage_chars)[item]
-        self.needed = rule.shared_grams(self.lengths)
-
-        gram_counts = self.lengths - rule.q + 1
+        self.starts, self.sizes = folded.starts[item], (folded.ends - folded.starts)[item]
+        # A row for each passage length, and a column for each item.
+        self.lengths = np.minimum.outer(rule.lengths(), self.sizes)
+        self.needed = rule.shared_grams(self.lengths).min(axis=0)
+        longest = rule.lengths()[-1]
+        self.longest_match = longest + rule.edits(longest)
+        # Bands start this far apart and are twice as wide, so one of them holds any match whole.
+        self.band_step = rule.edits(longest) + 1
+
+        gram_counts = self.sizes - rule.q + 1
         grams = folded.grams(rule.q)[ranges(self.starts, gram_counts)]
         order = np.argsort(grams)
         firsts, self.hit_counts = runs(grams[order])
         self.grams, self.first_hits = grams[order[firsts]], firsts
-        self.passages = owners_of(gram_counts)[order].astype(np.int32)
+        self.items = owners_of(gram_counts)[order].astype(np.int32)
         self.places = ranges(0, gram_counts)[order].astype(np.int32)
         self._shift = 64 - (32 * len(self.grams) + 1).bit_length()
         self._present = np.zeros(1 << 64 - self._shift, bool)
@@ -165,7 +177,7 @@ class _PassageIndex:
         """The positions of indexed q-grams that lie thick enough for a match, and their numbers."""
         positions = np.flatnonzero(self._present.take((grams >> self._shift).view(np.int64)))
         needed = int(self.needed.min())
-        reach = self.rule.passage_chars + self.rule.edits(self.rule.passage_chars) - self.rule.q
+        reach = self.longest_match - self.rule.q
         ends = positions[needed - 1 :]
         thick = np.flatnonzero(ends - positions[: len(ends)] <= reach)
         cover = np.zeros(len(positions) + 1, np.int32)
@@ -180,69 +192,115 @@ class _PassageIndex:
 def _search(index: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     passages: _PassageIndex = index.value
     for batch in small_batches(batches, _TEXT_PER_BATCH):
-        if not len(passages.lengths):
+        if not len(passages.sizes):
             continue
         folded = _Folded(batch["text"])
-        for bands in _promising_bands(passages, folded):
-            text, passage, _ = bands
-            edits, ends = _align(passages, folded, *bands)
-            lengths = passages.lengths[passage]
-            columns = [
-                batch["doc_id"].take(text),
-                passages.item_ids.take(passage),
-                folded.original(text, ends - lengths),
-                folded.original(text, ends - 1) + 1,
-                edits,
-            ]
-            matches = pa.record_batch(columns, schema=_MATCHES)
-            yield matches.filter(edits <= passages.rule.edits(lengths))
-
-
-def _band_step(rule: LeakRule) -> int:
-    """Bands start this far apart and are twice as wide, so one of them holds any match whole."""
-    return rule.edits(rule.passage_chars) + 1
-
-
-def _promising_bands(index: _PassageIndex, folded: _Folded) -> Iterator[np.ndarray]:
-    """Arrays of text, passage and lowest diagonal for the bands that meet the lemma's bound."""
-    step = _band_step(index.rule)
+        for hits in _banded_hits(passages, folded):
+            for candidates in _promising_passages(passages, *hits):
+                text, item, start, end, edits = _matches(passages, folded, candidates)
+                columns = [
+                    batch["doc_id"].take(text),
+                    passages.item_ids.take(item),
+                    folded.original(text, start),
+                    folded.original(text, end - 1) + 1,
+                    edits,
+                ]
+                if len(text):
+                    yield pa.record_batch(columns, schema=_MATCHES)
+
+
+def _banded_hits(index: _PassageIndex, folded: _Folded) -> Iterator[np.ndarray]:
+    """Sorted arrays of text, item, band and place in the item, for the q-grams that they share.
+
+    Each lies in two bands. Bands with too few for any passage of their item are left out.
+    """
     positions, numbers = index.shared_positions(folded.grams(index.rule.q))
     counts = index.hit_counts[numbers]
-    texts = np.searchsorted(folded.starts, positions, "right") - 1
     for first, length in zip(*runs(offsets_of(counts)[:-1] // _HITS_PER_STEP)):
         # Steps overlap by the length of a match.
-        part = slice(first, first + length + index.rule.passage_chars + step)
-        hits = ranges(index.first_hits[numbers[part]], counts[part])
-        strips = (np.repeat(positions[part], counts[part]) - index.places[hits]) // step
-        keys = np.stack([np.repeat(texts[part], counts[part]), index.passages[hits], strips])
-        keys = keys[:, np.lexsort(keys[::-1])]
-        heads, shared = runs(*keys)
-        bands = keys[:, heads]
-        adjoining = (np.diff(bands) == [[0], [0], [1]]).all(axis=0)
-        shared[:-1] += shared[1:] * adjoining
-        bands = bands[:, shared >= index.needed[bands[1]]] * [[1], [1], [step]]
-        for start in range(0, bands.shape[1], _BANDS_PER_STEP):
-            yield bands[:, start : start + _BANDS_PER_STEP]
+        part = slice(first, first + length + index.longest_match)
+        hits = np.tile(ranges(index.first_hits[numbers[part]], counts[part]), 2)
+        at = np.tile(np.repeat(positions[part], counts[part]), 2)
+        item, place = index.items[hits], index.places[hits]
+        band = (at - place) // index.band_step
+        band[: len(band) // 2] -= 1
+        pairs = band * len(index.sizes) + item
+        _, pair, shared = np.unique(pairs, return_inverse=True, return_counts=True)
+        kept = np.flatnonzero(shared[pair] >= index.needed[item])
+        text = np.searchsorted(folded.starts, at[kept], "right") - 1
+        keys = np.stack([text, item[kept], band[kept], place[kept]])
+        yield keys[:, np.lexsort(keys[::-1])]
+
+
+def _promising_passages(
+    index: _PassageIndex, text: np.ndarray, item: np.ndarray, band: np.ndarray, place: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Arrays of text, item, offset, length and lowest diagonal that meet the lemma's bound.
+
+    Each hit stands for the passages in which it is the first of its band, so none comes twice.
+    """
+    heads, shared = runs(text, item, band)
+    after_previous = np.roll(place, 1) + 1
+    after_previous[heads] = 0
+    lengths = index.lengths[:, item]
+    last_needed = np.arange(len(place)) + index.rule.shared_grams(lengths) - 1
+    reaching_it = place.take(last_needed, mode="clip") + index.rule.q - lengths
+    earliest = np.maximum(after_previous, reaching_it)
+    counts = np.minimum(place, index.sizes[item] - lengths) - earliest + 1
+    possible = (counts > 0) & (last_needed < np.repeat(heads + shared, shared))
+    hits = np.nonzero(possible)[1]
+    lengths, earliest, counts = lengths[possible], earliest[possible], counts[possible]
+    for first, size in zip(*runs(offsets_of(counts)[:-1] // _PASSAGES_PER_STEP)):
+        part = slice(first, first + size)
+        hit, length = (np.repeat(values[part], counts[part]) for values in (hits, lengths))
+        offset = ranges(earliest[part], counts[part])
+        yield np.stack([text[hit], item[hit], offset, length, band[hit] * index.band_step + offset])
+
+
+def _matches(
+    index: _PassageIndex, folded: _Folded, candidates: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Text, item, first start, last end and fewest edits of the candidates within the budget."""
+    text, item, offset, lengths, low = candidates
+    edits, ends = _align(index, folded, text, index.starts[item] + offset, lengths, low)
+    found = np.flatnonzero(edits <= index.rule.edits(lengths))
+    found = found[np.lexsort([item[found], text[found]])]
+    heads, _ = runs(text[found], item[found])
+    return (
+        text[found[heads]],
+        item[found[heads]],
+        np.minimum.reduceat((ends - lengths)[found], heads),
+        np.maximum.reduceat(ends[found], heads),
+        np.minimum.reduceat(edits[found], heads),
+    )
 
 
 def _align(
-    index: _PassageIndex, folded: _Folded, text: np.ndarray, passage: np.ndarray, low: np.ndarray
+    index: _PassageIndex,
+    folded: _Folded,
+    text: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    low: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The fewest edits that fit each passage into its band, and where that alignment ends.
 
     All bands advance together, one character of the passage at a time; a row per diagonal.
     """
-    width, lengths = 2 * _band_step(index.rule), index.lengths[passage]
-    longest = int(lengths.max())
+    width, longest = 2 * index.band_step, int(lengths.max())
     places = low + np.arange(longest + width)[:, None]
     inside = (places >= folded.starts[text]) & (places < folded.ends[text])
     seen = np.where(inside, folded.characters.take(places, mode="clip"), _NO_CHARACTER)
-    wanted = index.characters.take(index.starts[passage] + np.arange(longest)[:, None], mode="clip")
-    diagonals = np.arange(width, dtype=np.int32)[:, None]
-    costs = np.zeros((width, len(low)), np.int32)
+    wanted = index.characters.take(starts + np.arange(longest)[:, None], mode="clip")
+    gaps = [1 << power for power in range((width - 1).bit_length())]
+    last_rows = set(np.unique(lengths - 1).tolist())
+    costs = final = np.zeros((width, len(low)), np.min_scalar_type(longest + width))
     for row in range(longest):
         following = costs + (seen[row : row + width] != wanted[row])
         np.minimum(following[:-1], costs[1:] + 1, out=following[:-1])
-        following = np.minimum.accumulate(following - diagonals) + diagonals
-        costs = np.where(row < lengths, following, costs)
-    return costs.min(axis=0), low + lengths + costs.argmin(axis=0)
+        for gap in gaps:
+            np.minimum(following[gap:], following[:-gap] + gap, out=following[gap:])
+        costs = following
+        if row in last_rows:
+            final = np.where(row < lengths, costs, final)
+    return final.min(axis=0).astype(np.int64), low + lengths + final.argmin(axis=0)
