@@ -98,6 +98,28 @@ def test_one_host_may_use_several_layouts(spark):
     assert found == [text for _, text in cases]
 
 
+@pytest.mark.parametrize(("cohort_bytes", "n_notices"), [(10_000, 1), (10_000, 3), (200, 1)])
+def test_a_rare_layout_loses_its_notices_in_any_cohort(spark, cohort_bytes, n_notices):
+    pick = random.Random(0)
+    notices = [prose(pick, 40) for _ in range(n_notices)]
+    cases = list(site(NAMED_LAYOUTS[0], 100))
+    for number in range(6):
+        title, body, notice = prose(pick, 4), prose(pick, 60), notices[number % n_notices]
+        html = f"<div class=u><h1>{title}</h1><p>{body}</p></div><div class=v><p>{notice}</p></div>"
+        cases.append((html, f"{title}\n\n{body}"))
+    pages = [("http://big.example/", html) for html, _ in cases]
+    assert texts_of(spark, pages, cohort_bytes=cohort_bytes) == [text for _, text in cases]
+
+
+def test_a_paragraph_that_articles_in_different_cohorts_share_stays(spark):
+    pick = random.Random(1)
+    bodies = [prose(pick, 60) for _ in range(10)]
+    stories = [(prose(pick, 4), body) for body in [*bodies, bodies[0]]]
+    page = "<div class=u><h1>{}</h1><p>{}</p></div>"
+    pages = [("http://big.example/", page.format(*story)) for story in stories]
+    assert texts_of(spark, pages, cohort_bytes=10) == ["\n\n".join(story) for story in stories]
+
+
 def test_mismatches_become_slots_options_and_repeats():
     pages = [
         "<h1>Books</h1><dl><dt>A<dd>1<dt>B<dd>2</dl><ul><li>x<li>y</ul>",

@@ -6,7 +6,7 @@ changing prose gathers, less the furniture inside it.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 
 from waypost.llm.furniture import declared_furniture
 from waypost.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, Node, has_tag, unlinked_length
@@ -14,26 +14,29 @@ from waypost.llm.wrappers import Term, infer_wrapper
 
 # Shares of changing prose: below which an element is template or a side matter, below which all
 # pages count as copies of one another, and from which one child stands for its parent.
-_FAIR_SHARE = 0.25
-_COPIES_SHARE = 0.05
+FAIR_SHARE = 0.25
+COPIES_SHARE = 0.05
 _DOMINANT_SHARE = 0.55
 
 
 class Site:
-    """A wrapper, with the amount of text in each term and how much of that is changing prose."""
+    """A wrapper, with the amount of text in each term and how much of that is changing prose.
 
-    def __init__(self, pages: list[Node]):
+    ``template`` has the runs of text that further pages of the host have shown to be no prose.
+    """
+
+    def __init__(self, pages: list[Node], template: Container[Node] = ()):
         terms = infer_wrapper(pages).walk()
         self._terms = {node: term for term in terms for node in term.matches}
         self._furniture = {node for page in pages for node in declared_furniture(page)}
         self._stories: dict[Node, tuple[str, ...]] = {}
         for nodes in map(Node.walk, pages):
-            self._stories |= dict.fromkeys(nodes, _story(nodes))
+            self._stories |= dict.fromkeys(nodes, story_of(nodes))
         self._size: Counter[Term] = Counter()
         self._prose: Counter[Term] = Counter()
         self._in_records: Counter[Term] = Counter()
         self._titled: set[Term] = set()
-        self._weigh_slots([term for term in terms if term.label == TEXT])
+        self._weigh_slots([term for term in terms if term.label == TEXT], template)
         for term in reversed(terms):
             self._sum_up(term)
 
@@ -42,7 +45,7 @@ class Site:
         article = self._declared(main, "article") or self._narrow(main)
         return self._blocks(article, article.markup.tag not in ("#page", "html", "body"))
 
-    def _weigh_slots(self, slots: list[Term]) -> None:
+    def _weigh_slots(self, slots: list[Term], template: Container[Node]) -> None:
         """Count each distinct text once, as prose if it is unlinked and belongs to one story.
 
         It does not if another story has it in the same slot, or most stories have it anywhere.
@@ -52,12 +55,14 @@ class Site:
         most = max(len(set(self._stories.values())) / 2, 2)
         for slot in slots:
             here = self._stories_per_text(slot.matches)
-            for text, linked in {node.text: node.linked for node in slot.matches}.items():
+            for text, run in {node.text: node for node in slot.matches}.items():
                 self._size[slot] += len(text)
-                unlinked[slot] += len(text) - linked
+                if run in template:
+                    continue
+                unlinked[slot] += len(text) - run.linked
                 if here[text] == 1 and anywhere[text] <= most:
-                    self._prose[slot] += len(text) - linked
-        if self._prose.total() <= _COPIES_SHARE * unlinked.total():
+                    self._prose[slot] += len(text) - run.linked
+        if self._prose.total() <= COPIES_SHARE * unlinked.total():
             self._prose = unlinked
 
     def _stories_per_text(self, runs: Iterable[Node]) -> Counter[str]:
@@ -77,7 +82,7 @@ class Site:
             self._titled.add(term)
 
     def _is_template(self, term: Term) -> bool:
-        return self._prose[term] < _FAIR_SHARE * self._size[term]
+        return self._prose[term] < FAIR_SHARE * self._size[term]
 
     def _weight(self, node: Node) -> float:
         """The prose that elements in this place usually have, leaving out lists of records."""
@@ -101,7 +106,7 @@ class Site:
         if not found:
             return None
         best = max(found, key=lambda node: (self._has_title(node), unlinked_length(node.walk())))
-        is_weighty = self._weight(best) >= _FAIR_SHARE * self._weight(top)
+        is_weighty = self._weight(best) >= FAIR_SHARE * self._weight(top)
         return best if is_weighty or has_tag(best.walk(), "h1") else None
 
     def _narrow(self, node: Node) -> Node:
@@ -120,7 +125,7 @@ class Site:
         """Running text and titles, and those boxes that carry the weight or continue the text."""
         total = sum(map(self._weight, children))
         boxes = [child for child in children if _is_box(child) and self._weight(child)]
-        weighty = [box for box in boxes if self._weight(box) >= _FAIR_SHARE * total]
+        weighty = [box for box in boxes if self._weight(box) >= FAIR_SHARE * total]
         has_dominant = any(self._weight(box) >= _DOMINANT_SHARE * total for box in weighty)
         carriers = weighty if has_dominant else [*weighty, *filter(_continues_text, boxes)]
         labels = {self._terms[box].label for box in carriers}
@@ -164,7 +169,7 @@ def _is_record(term: Term) -> bool:
     return not any(map(_continues_text, term.matches))
 
 
-def _story(nodes: list[Node]) -> tuple[str, ...]:
+def story_of(nodes: list[Node]) -> tuple[str, ...]:
     """Pages that agree in their titles and longest text are taken to show the same article."""
     titles = (run.text for node in nodes if node.markup.tag == "h1" for run in node.children)
     return max((node.text for node in nodes), key=len), *titles

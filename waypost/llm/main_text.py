@@ -3,16 +3,18 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from waypost.llm.article_slots import Site
+from waypost.llm.host_templates import placed_runs, template_texts
 from waypost.llm.html_blocks import Node, parse_page
-from waypost.llm.tasks import map_groups
+from waypost.llm.tasks import map_groups, ship_library
 from waypost.llm.words import as_strings
 from waypost.llm.wrappers import infer_wrapper
 from waypost.operators.keyed import lookup
 from waypost.workspace import materialize
 
-# More pages than this teach a wrapper nothing new, so a cohort has about so many at most.
+# One task aligns a cohort in memory, so a cohort has about so many pages at most.
 _COHORT_PAGES = 128
 _TEXTS = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 _WRAPPERS = pa.schema({"host": pa.string(), "n_pages": pa.int64(), "wrapper": pa.string()})
@@ -23,14 +25,19 @@ def extract_main_text(pages: DataFrame, cohort_bytes: int = 2 << 20) -> DataFram
 
     The text is the article's blocks in page order, joined by blank lines, with character references
     decoded and white space collapsed. A large host is dealt into cohorts of about 128 pages or
-    ``cohort_bytes`` of html, each with a wrapper of its own, so every page is aligned.
+    ``cohort_bytes`` of html, each with a wrapper of its own, so every page is aligned. Its
+    template texts are found over all its pages, and made known to each cohort that has them.
 
     Null or empty html gives an empty text, and broken or long html is read to its end. The only
     page of a host is judged by its markup and links alone, and URLs without a host count as one
     host. Of equally good articles the first wins. Null ids and repeated rows are kept, other
     columns are ignored, and an empty table gives an empty result.
     """
-    return map_groups(_cohorts(pages, cohort_bytes), ["host", "cohort"], _extract, _TEXTS)
+    ship_library(pages.sparkSession)
+    dealt = _cohorts(pages, cohort_bytes)
+    template = template_texts(dealt.where(F.col("cohorts") > 1))
+    cohorts = dealt.groupBy("host", "cohort").cogroup(template.groupBy("host", "cohort"))
+    return cohorts.applyInArrow(_extract, from_arrow_schema(_TEXTS))
 
 
 def host_wrappers(pages: DataFrame, cohort_bytes: int = 2 << 20) -> DataFrame:
@@ -50,7 +57,7 @@ def _cohorts(pages: DataFrame, cohort_bytes: int) -> DataFrame:
     counts = pages.groupBy("host").agg(F.ceil(size / cohort_bytes).alias("cohorts"))
     large_hosts = materialize(counts.where(F.col("cohorts") > 1))
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    return lookup(pages, large_hosts, ["host"]).withColumn("cohort", cohort).drop("cohorts")
+    return lookup(pages, large_hosts, ["host"]).withColumn("cohort", cohort)
 
 
 def _parse_distinct(htmls: list[str]) -> dict[str, Node]:
@@ -58,9 +65,11 @@ def _parse_distinct(htmls: list[str]) -> dict[str, Node]:
     return {html: parse_page(html) for html in sorted(set(htmls), key=lambda h: (-len(h), h))}
 
 
-def _extract(cohort: pa.Table) -> pa.Table:
+def _extract(cohort: pa.Table, template: pa.Table) -> pa.Table:
     htmls = as_strings(cohort["html"])
     pages = _parse_distinct(htmls)
-    site = Site(list(pages.values()))
+    known = set(zip(template["place"].to_pylist(), template["text"].to_pylist()))
+    runs = {run for page in pages.values() for run, key in placed_runs(page) if key in known}
+    site = Site(list(pages.values()), runs)
     texts = {html: "\n\n".join(site.article_blocks(page)) for html, page in pages.items()}
     return pa.table([cohort["page_id"], cohort["url"], [texts[h] for h in htmls]], schema=_TEXTS)

@@ -89,17 +89,17 @@ def _absorb(term: Term, stretch: _Stretch) -> None:
             _match(part, node)
 
 
-def _label(node: Node) -> str:
+def label_of(node: Node) -> str:
     """An unnamed layout tag says nothing alone, so it matches only with the tokens after it."""
     if node.markup.label in _LAYOUT_TAGS and node.children:
-        return f"{node.markup.label} {_label(node.children[0])}"
+        return f"{node.markup.label} {label_of(node.children[0])}"
     return node.markup.label
 
 
 def _stretches(nodes: list[Node], known: list[Label]) -> Iterator[_Stretch]:
     """Fold repeats: of one label, of a group that follows itself, or of a group already known."""
-    runs = [list(run) for _, run in groupby(nodes, _label)]
-    labels = tuple(_label(run[0]) for run in runs)
+    runs = [list(run) for _, run in groupby(nodes, label_of)]
+    labels = tuple(label_of(run[0]) for run in runs)
     groups = {label for label in known if isinstance(label, tuple)}
     start = 0
     while start < len(runs):
