@@ -6,8 +6,9 @@ from itertools import combinations
 import pytest
 
 from tests import brute_force
-from tests.compare import in_order, rows
+from tests.compare import in_order, rows, settings
 from tests.samples import frame
+from tests.work import steps_of
 from waypost.operators.similarity import similar_keys, within_edits
 
 
@@ -50,3 +51,12 @@ def test_every_pair_with_similar_trigrams_is_found(spark, threshold, miss_chance
     found = similar_keys(key_table(spark, keys * 2), ["group"], threshold, miss_chance)
     assert expected
     assert rows(found) == in_order(expected)
+
+
+@pytest.mark.parametrize("count", [500, 2_000])
+def test_a_task_holds_a_bounded_number_of_signatures_however_many_keys_there_are(spark, count):
+    keys = spark.range(count).selectExpr("'x' as group", "md5(string(id)) as key")
+    with settings(spark, {"spark.waypost.taskRows": "4000"}):
+        steps = steps_of(lambda: similar_keys(keys, ["group"], 0.7))
+    assert max(step.rows for step in steps) > 30 * count
+    assert max(step.rows / step.tasks for step in steps) <= 4_000

@@ -112,21 +112,44 @@ def prefilter(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(wanted, key_hash(table, keys.columns) == F.col("_wanted"), "left_semi")
 
 
+def partitioned_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], tasks: int
+) -> DataFrame:
+    """An inner join in so many ``tasks``, for sides that were multiplied and have no hot key.
+
+    A task holds only its share of the ``table``, and the ``rows`` stream past it. Nothing is
+    broadcast or sorted, however small Spark takes a side to be.
+    """
+    share = table.repartition(tasks, *keys).hint("shuffle_hash")
+    return rows.repartition(tasks, *keys).join(share, list(keys))
+
+
 def salted_join(
-    probes: DataFrame, members: DataFrame, keys: Sequence[str], part_rows: int = 2_000
+    probes: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    part_rows: int = 2_000,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner join in which both sides may have many rows of one key.
 
     The work on such a key is a product, which adaptive execution cannot tell from its bytes. So a
     key's ``members`` are dealt into parts of about ``part_rows``, and its ``probes`` go to each
     part. Neither side is broadcast, because size estimates miss rows that were multiplied.
+    Given a number of ``tasks``, the parts meet in a `partitioned_join`.
     """
+
+    def joined(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        if tasks:
+            return partitioned_join(left, right, on, tasks)
+        return left.join(right.hint("merge"), list(on))
+
     fraction = min(1.0, _SAMPLED_ROWS_PER_PART / part_rows)
     needed = F.ceil(F.count("*") / (part_rows * fraction)).alias("_parts")
     sizes = members.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg(needed)
     crowded = materialize(sizes.where(F.col("_parts") > 1))
     if crowded.isEmpty():
-        return probes.join(members.hint("merge"), list(keys))
+        return joined(probes, members, keys)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(crowded, list(keys), "left").withColumn("_salt", salt).drop("_parts")
@@ -134,4 +157,4 @@ def salted_join(
     parts = F.coalesce("_parts", F.lit(1))
     repeated = salted(probes, F.explode(F.sequence(F.lit(0), parts - 1)))
     dealt = salted(members, F.pmod(F.xxhash64(*members.columns), parts))
-    return repeated.join(dealt.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return joined(repeated, dealt, [*keys, "_salt"]).drop("_salt")

@@ -5,11 +5,12 @@ import math
 from collections.abc import Sequence
 from itertools import combinations, pairwise, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.text import trigrams
-from waypost.operators.keyed import lookup, salted_join
+from waypost.operators.keyed import partitioned_join, salted_join
+from waypost.session import task_count
 from waypost.workspace import materialize
 
 _INTACT_SEGMENTS = 3
@@ -74,18 +75,28 @@ def similar_keys(
     """
     distinct = keys.select(*by, "key").distinct()
     numbered = materialize(distinct.withColumn("key_no", F.monotonically_increasing_id()))
-    signed = materialize(_band_signatures(numbered, by, *_banding(min_similarity, miss_chance)))
-    sides = (signed.withColumnRenamed("key_no", name) for name in ("a_no", "b_no"))
-    pairs = salted_join(*sides, ["signature"]).where("a_no < b_no").drop("signature").distinct()
+    bands, minima = _banding(min_similarity, miss_chance)
+    key_count = numbered.count()
+    tasks = task_count(keys.sparkSession, key_count * bands)
+    signed = _band_signatures(numbered.repartition(tasks, "key_no"), by, bands, minima)
+    shared = materialize(_shared_signatures(signed.repartition(tasks, "signature")))
+
+    meetings = shared.agg(F.sum("others")).first()[0] or 0
+    tasks = task_count(keys.sparkSession, key_count + meetings)
+    sides = (shared.select("signature", F.col("key_no").alias(name)) for name in ("a_no", "b_no"))
+    met = salted_join(*sides, ["signature"], tasks=tasks).where("a_no < b_no").drop("signature")
+    pairs = met.repartition(tasks, "a_no", "b_no").distinct()
     texts = numbered.select("key_no", F.struct(F.struct(*by).alias("group"), "key"))
     for side in ("a", "b"):
-        pairs = lookup(pairs, texts.toDF(f"{side}_no", side), [f"{side}_no"], "inner")
+        pairs = partitioned_join(pairs, texts.toDF(f"{side}_no", side), [f"{side}_no"], tasks)
 
-    # The generator keeps the filter from being evaluated a second time within the join.
-    sets = F.inline(F.array(F.struct(trigrams("a.key").alias("x"), trigrams("b.key").alias("y"))))
+    # The generator keeps both filters out of the join. There the similarity would be evaluated a
+    # second time, and the groups would become a join key, which overrides the number of tasks.
+    sets = trigrams("a.key").alias("x"), trigrams("b.key").alias("y")
+    together = (F.col("a.group") == F.col("b.group")).alias("together")
     return (
-        pairs.where(F.col("a.group") == F.col("b.group"))
-        .select("a", "b", sets)
+        pairs.select("a", "b", F.inline(F.array(F.struct(*sets, together))))
+        .where("together")
         .select(
             "a.group.*",
             F.least("a.key", "b.key").alias("key_a"),
@@ -111,8 +122,7 @@ def _band_signatures(numbered: DataFrame, by: Sequence[str], bands: int, minima:
     """``key_no, signature`` for each band. Hashes are seeded by the group, so groups never meet."""
     least = (F.min(F.xxhash64("hash", F.lit(number))) for number in range(minima))
     return (
-        numbered.repartition("key_no")
-        .withColumn("trigram", F.explode(trigrams("key")))
+        numbered.withColumn("trigram", F.explode(trigrams("key")))
         .withColumn("gram", F.xxhash64(*by, "trigram"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("hash", F.xxhash64("gram", "band"))
@@ -120,3 +130,9 @@ def _band_signatures(numbered: DataFrame, by: Sequence[str], bands: int, minima:
         .agg(F.xxhash64(*least).alias("signature"))
         .drop("band")
     )
+
+
+def _shared_signatures(signed: DataFrame) -> DataFrame:
+    """The few rows whose signature ``others`` have too; the rest can be part of no pair."""
+    others = F.count("*").over(Window.partitionBy("signature")) - 1
+    return signed.withColumn("others", others).where(F.col("others") > 0)

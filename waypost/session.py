@@ -1,10 +1,14 @@
 """The Spark settings that the jobs are tuned for."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+TASK_ROWS_SETTING = "spark.waypost.taskRows"
+_DEFAULT_TASK_ROWS = 500_000
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -46,6 +50,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy and give each about `TASK_ROWS_SETTING` rows at most.
+
+    Spark sizes a task by the bytes that it reads, which says little if it then multiplies its rows.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    return max(math.ceil(rows / task_rows), spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give one of Spark's own settings another value within a block."""
