@@ -5,6 +5,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.compare import query, rows
 from tests.samples import at, candidate, frame, response, table, write_tables
+from tests.work import steps_of
 from waypost.definitions import sql_definition
 from waypost.jobs import matching
 from waypost.plans import free_form
@@ -52,6 +53,37 @@ def test_each_method_finds_the_right_spot(spark):
     ]
 
 
+def town_landmarks(spark, towns):
+    calls = [
+        (number, f"{town}, {region}", at(), response(candidate(10.0 + number, locality=town)))
+        for number, (town, region) in enumerate(towns)
+    ]
+    return free_form.landmarks(table(spark, "geocode_responses", calls))
+
+
+def test_a_town_may_be_misspelt_only_in_its_own_state(spark):
+    known = town_landmarks(spark, [("Elmwood", "AL"), ("Elmwoods", "AK"), ("Ashby", "AL")])
+    expected = {
+        "Elmwood, AK": "elmwoods",
+        "Elmwood, AZ": "elmwood",
+        "Elmwod, AZ": None,
+        "Emlwood, AL": "elmwood",
+        "Elm wood, AL": "elmwood",
+        "Ashb, AL": "ashby",
+        "Ash, AL": None,
+    }
+    located = free_form.locate(frame(spark, "address string", zip(expected)), known)
+    assert dict(rows(located, "address", "town")) == expected
+
+
+def test_neither_spellings_nor_readings_are_broadcast(spark):
+    towns = [(f"Lake {start}{vowel}wood Village", "AL") for start in "BCDFGH" for vowel in "aeiou"]
+    known = town_landmarks(spark, towns)
+    addresses = frame(spark, "address string", [(f"Old Mill, {town}, AL",) for town, _ in towns])
+    steps = steps_of(lambda: free_form.locate(addresses, known))
+    assert max(step.rows for step in steps if step.name == "BroadcastExchange") < 5 * len(towns)
+
+
 def test_every_unasked_address_gets_one_row(spark, tmp_path):
     data_dir = write_tables(tmp_path, **awkward_tables(seed=4))
     unasked = query(data_dir, sql_definition("unasked_addresses")).select(["address", "records"])

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from waypost.functions import geocoder, streets
 from waypost.functions.geo import distance_m, is_valid_point, wrap_longitude
-from waypost.operators.keyed import latest, lookup
+from waypost.operators.keyed import latest, lookup, partitioned_join
 from waypost.operators.ordered import median_points
 from waypost.plans.answers import resolved_answers
 from waypost.plans.road_positions import OFFSET, TOWN, best_positions
+from waypost.session import task_count
 from waypost.workspace import materialize
 
 _MIN_LETTERS_FOR_TYPO = 5
+_READING = ("asked_region", "town_text")
 
 
 def landmarks(lookups: DataFrame) -> DataFrame:
@@ -101,20 +103,48 @@ def _recognised_towns(parsed: DataFrame, towns: DataFrame) -> DataFrame:
         F.col("region").alias("asked_region"),
         F.inline(streets.town_readings(F.col("body"), most_words)),
     )
-    candidates = lookup(
-        _spellings(readings, "town_text"), _spellings(towns, "town"), ["spelling"], "inner"
-    )
+    # Spark would estimate the readings by the size of the addresses, and might broadcast them.
+    candidates = lookup(readings, _towns_meant(readings, towns).hint("merge"), _READING, "inner")
     in_region = F.col("asked_region") == F.col("region")
     exact = F.col("town_text") == F.col("town")
     preference = [in_region, F.length("town"), exact, "landmarks", *TOWN, "street"]
-    best = latest(candidates.where(in_region | exact), ["address"], preference)
+    best = latest(candidates, ["address"], preference)
     return best.select("address", *TOWN, "middle", "street")
 
 
-def _spellings(rows: DataFrame, column: str) -> DataFrame:
+def _towns_meant(readings: DataFrame, towns: DataFrame) -> DataFrame:
+    """Per `_READING`: the ``towns`` of just that name, and those spelt nearly so in its state."""
+    texts = _numbered(readings.select(*_READING).distinct(), "text_no")
+    towns = _numbered(towns, "town_no")
+    tasks = task_count(towns.sparkSession, _letters(texts, "town_text") + _letters(towns, "town"))
+
+    def hashed(rows: DataFrame, number: str, region: str, text: str) -> DataFrame:
+        spelt = rows.withColumn("spelling", F.explode(_spellings(text)))
+        return spelt.select(number, F.xxhash64(region, "spelling").alias("hash"))
+
+    sides = hashed(texts, "text_no", *_READING), hashed(towns, "town_no", *TOWN)
+    pairs = partitioned_join(*sides, ["hash"], tasks).drop("hash").distinct()
+    near = lookup(lookup(pairs, texts, ["text_no"], "inner"), towns, ["town_no"], "inner").where(
+        (F.col("asked_region") == F.col("region"))
+        & (F.col("town_text") != F.col("town"))
+        & F.arrays_overlap(_spellings("town_text"), _spellings("town"))
+    )
+    same = lookup(texts.withColumn("town", F.col("town_text")), towns, ["town"], "inner")
+    return near.unionByName(same).drop("text_no", "town_no")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _letters(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(F.length(column))).first()[0] or 0
+
+
+def _spellings(column: str) -> Column:
     text = F.col(column)
     tolerant = F.when(F.length(text) >= _MIN_LETTERS_FOR_TYPO, streets.one_letter_off(text))
-    return rows.withColumn("spelling", F.explode(tolerant.otherwise(F.array(text))))
+    return tolerant.otherwise(F.array(text))
 
 
 def holdout_errors(lookups: DataFrame, known_until: datetime) -> DataFrame:
