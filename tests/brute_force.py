@@ -16,6 +16,23 @@ def whole_metres(points, others):
     return np.floor(distances(points, others) + 0.5).astype(int)
 
 
+def metres_to_arc(points, start, end):
+    """Whole metres from each of ``points`` to the great-circle arc between two ends."""
+
+    def unit(places):
+        lat, lng = np.radians(places).T
+        return np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], -1)
+
+    to_ends = whole_metres(points, [start, end]).min(axis=1)
+    if start == end:
+        return to_ends
+    spots, (a, b) = unit(points), unit([start, end])
+    pole = np.cross(a, b - a) / np.linalg.norm(np.cross(a, b - a))
+    abreast = (spots @ np.cross(pole, a) > 0) & (spots @ np.cross(pole, b) < 0)
+    to_circle = np.floor(6_371_000 * np.arcsin(np.abs(spots @ pole)) + 0.5).astype(int)
+    return np.where(abreast, to_circle, to_ends)
+
+
 def components(edges):
     """Map every node of ``edges`` to the lowest node connected to it."""
     parent = {}

@@ -1,87 +1,159 @@
 """The nearest great-circle arc to each point, at any density of points and arcs.
 
-Points are summed up in ever smaller cells. A cell inherits the arcs of its parent and keeps those
-that can still be the nearest to one of its points, so in a crowded town few arcs reach each point.
+A point is measured against the arcs of its cell. A cell crowded with both is divided first: each
+part inherits its arcs and keeps those that can still be the nearest to one of its points. Pairs are
+reduced in the task that forms them, so they are never sorted, shuffled or stored as a whole.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.geo import EARTH_RADIUS_M, cartesian
 from waypost.operators.grid import AXES, CELL, TIE_MARGIN_M, Box, cell_of, cells_touching, length
 from waypost.operators.keyed import lookup, salted_join
+from waypost.operators.ordered import in_ranges
 from waypost.workspace import Scratch, materialize
 
 # Each side divides the one before it.
-_CELL_SIDES_M = (16_384, 1_024, 64, 4)
+_CELL_SIDES_M = (16_384, 4_096, 1_024, 256, 64, 16, 4)
+# Measuring each point against this many arcs is cheaper than dividing its cell.
+_FEW_ARCS = 64
+# Leaves 25 bits of a bigint for metres, enough for half the way around the globe.
+_RANK_BITS = 38
 
 Vector = Sequence[Column]
 
 
-def nearest_arcs(points: DataFrame, arcs: DataFrame, radius_m: int) -> DataFrame:
+def nearest_arcs(
+    points: DataFrame, arcs: DataFrame, radius_m: int, crowd: int = 2_048
+) -> DataFrame:
     """``lat, lng, label, distance_m`` for the distinct points within ``radius_m`` of an arc.
 
     ``arcs`` have a sortable ``label`` and their ends ``start`` and ``end`` as ``lat, lng`` structs.
-    Distances are whole metres, and ties go to the lowest label.
+    Distances are whole metres, and ties go to the lowest label. Only cells with more than ``crowd``
+    points are divided, which changes no result.
     """
-    ends = {end: _as_struct(cartesian(f"{end}.lat", f"{end}.lng")) for end in ("start", "end")}
-    arcs = arcs.groupBy("start", "end").agg(F.min("label").alias("label")).withColumns(ends)
+    ends = {
+        f"{end}_{axis}": value
+        for end in ("start", "end")
+        for axis, value in cartesian(f"{end}.lat", f"{end}.lng").items()
+    }
+    arcs = arcs.groupBy("start", "end").agg(F.min("label").alias("label"))
     with Scratch() as scratch:
-        points = scratch.store(points.select("lat", "lng").distinct().withColumns(cartesian()))
-        outer = _CELL_SIDES_M[0]
-        candidates = scratch.store(cells_touching(arcs, _surroundings(radius_m), outer))
-        for side in _CELL_SIDES_M[1:]:
-            inherited = _occupied_cells(points, side, outer).join(candidates.hint("merge"), [*CELL])
-            candidates, outer = scratch.replace(candidates, _contenders(inherited, radius_m)), side
-        pairs = salted_join(candidates, points.withColumns(cell_of(outer)), CELL)
-        metres = F.floor(_distance_to_arc(_vector()) + 0.5).alias("distance_m")
-        best = pairs.groupBy("lat", "lng").agg(F.min(F.struct(metres, "label")).alias("best"))
-        found = best.select("lat", "lng", "best.label", "best.distance_m")
-        return materialize(found.where(F.col("distance_m") <= radius_m))
+        arcs = scratch.store(_ranked(arcs))
+        lines = arcs.withColumns(ends).select("rank", *ends)
+        candidates = scratch.store(cells_touching(lines, _surroundings(radius_m), _CELL_SIDES_M[0]))
+        points = scratch.store(points.select("lat", "lng").distinct())
+        sides = _divide_crowds(scratch, candidates, points, radius_m, crowd)
+        found = _closest(salted_join(*sides, ["side", *CELL]))
+        within = found.where(F.col("distance_m") <= radius_m)
+        labelled = lookup(within, arcs.select("rank", "label"), ["rank"])
+        return materialize(labelled.select("lat", "lng", "label", "distance_m"))
+
+
+def _ranked(arcs: DataFrame) -> DataFrame:
+    """Add a ``rank`` that rises with the label. Gaps let each range be numbered on its own."""
+    ranged, ascending = in_ranges(arcs, [], ["label", "start", "end"])
+    longest = ranged.groupBy(ascending.block).count().agg(F.max("count")).first()[0] or 0
+    position = F.row_number().over(Window.partitionBy(ascending.block).orderBy(*ascending.order))
+    return ranged.withColumn("rank", ascending.block.cast("bigint") * longest + position)
 
 
 def _surroundings(radius_m: int) -> Box:
     """A box around all that is near an arc, which bulges out from the line between its ends."""
-    start, end = _vector("start."), _vector("end.")
+    start, end = _vector("start_"), _vector("end_")
     bulge = length(_minus(end, start)) ** 2 / (4 * EARTH_RADIUS_M)
     between = Box(list(map(F.least, start, end)), list(map(F.greatest, start, end)))
     return between.grown(bulge + radius_m + TIE_MARGIN_M)
 
 
-def _occupied_cells(points: DataFrame, side: int, outer: int) -> DataFrame:
-    """Per ``inner`` cell: its parent `CELL`, one of its points, and how far the others can be."""
+def _divide_crowds(
+    scratch: Scratch, candidates: DataFrame, points: DataFrame, radius_m: int, crowd: int
+) -> list[DataFrame]:
+    """The candidate arcs and the points, by the ``side`` and `CELL` in which they are to meet."""
+    settled = {}
+    for side, inner in pairwise((*_CELL_SIDES_M, None)):
+        located = points.withColumns(cartesian()).withColumns(cell_of(side))
+        settled[side] = candidates, located
+        if not inner or (crowded := scratch.store(_crowded(candidates, located, crowd))).isEmpty():
+            break
+        settled[side] = [lookup(rows, crowded, CELL, "left_anti") for rows in settled[side]]
+        arcs, inside = (lookup(rows, crowded, CELL, "left_semi") for rows in (candidates, located))
+        points = scratch.store(inside.select("lat", "lng"))
+        candidates = scratch.store(_contenders(arcs, _occupied_cells(inside, inner), radius_m))
+    levels = ([t.withColumn("side", F.lit(side)) for t in both] for side, both in settled.items())
+    return [reduce(DataFrame.unionByName, tables) for tables in zip(*levels)]
+
+
+def _crowded(candidates: DataFrame, points: DataFrame, crowd: int) -> DataFrame:
+    """The cells with many points and many arcs. In all others the pairs grow only linearly."""
+
+    def fuller(rows: DataFrame, limit: int) -> DataFrame:
+        return rows.groupBy(*CELL).count().where(F.col("count") > limit).drop("count")
+
+    return fuller(points, crowd).join(fuller(candidates, _FEW_ARCS), [*CELL])
+
+
+def _occupied_cells(points: DataFrame, side: int) -> DataFrame:
+    """Per ``inner`` cell: its parent `CELL`, a spot amid its points, and how far they can be."""
+    middle = [(F.min(axis) + F.max(axis)) / 2 for axis in AXES]
+    on_ground = (part * EARTH_RADIUS_M / length(middle) for part in middle)
     extent = length([F.max(axis) - F.min(axis) for axis in AXES])
     return (
-        points.withColumns({"inner": _as_struct(cell_of(side)), **cell_of(outer)})
-        .groupBy("inner", *CELL)
-        .agg(F.min(F.struct(*AXES)).alias("sample"), (extent + TIE_MARGIN_M).alias("spread"))
+        points.groupBy(_as_struct(cell_of(side)), *CELL)
+        .agg(*on_ground, extent / 2 + TIE_MARGIN_M)
+        .toDF("inner", *CELL, *AXES, "spread")
     )
 
 
-def _contenders(inherited: DataFrame, radius_m: int) -> DataFrame:
-    """Keep the arcs that some point of the inner cell may be as near to as to any other."""
-    measured = inherited.withColumn("metres", _distance_to_arc(_vector("sample.")))
-    closest = measured.groupBy("inner").agg(F.min("metres").alias("closest"))
-    enough = F.least(F.col("closest") + F.col("spread"), F.lit(radius_m))
-    kept = lookup(measured, closest, ["inner"]).where(F.col("metres") - F.col("spread") <= enough)
-    return kept.select("inner.*", "start", "end", "label")
+def _contenders(arcs: DataFrame, cells: DataFrame, radius_m: int) -> DataFrame:
+    """Keep the arcs that some point of the inner cell may be as near to as to any other.
 
+    The pairs are formed twice, which is cheaper than shuffling them to their cell's least distance.
+    """
+
+    def measured(spots: DataFrame) -> DataFrame:
+        return _with_metres(lookup(arcs, spots.hint("merge"), CELL, "inner"))
 
-def _distance_to_arc(point: Vector) -> Column:
-    """Metres to the arc's great circle if the point is abreast of it, else to its nearer end."""
-    start, end = _vector("start."), _vector("end.")
-    from_start, from_end = _minus(point, start), _minus(point, end)
-    normal = _cross(start, _minus(end, start))
+    bounded = measured(cells).groupBy(*cells.columns).agg(F.min("metres").alias("closest"))
+    enough = F.least(F.col("closest") + F.col("spread"), F.lit(radius_m))
+    # The generator keeps the filter out of the join, where the formula's parts would be repeated.
+    contends = F.explode(F.array(F.col("metres") - F.col("spread") <= enough))
+    kept = measured(bounded).withColumn("contends", contends).where("contends")
+    return kept.select("inner.*", *arcs.drop(*CELL).columns)
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """Per point: its least ``distance_m``, and the lowest ``rank`` among the arcs that near."""
+    # One number is aggregated by hashing, while a struct would have all pairs sorted first.
+    packed = F.shiftleft(F.floor(F.col("metres") + 0.5), _RANK_BITS) + F.col("rank")
+    best = _with_metres(pairs).groupBy("lat", "lng").agg(F.min(packed).alias("best"))
+    parts = {"distance_m": F.shiftright("best", _RANK_BITS), "rank": F.col("best") % 2**_RANK_BITS}
+    return best.withColumns(parts).drop("best")
+
+
+def _with_metres(pairs: DataFrame) -> DataFrame:
+    """Add ``metres`` to the arc's great circle if the point is abreast, else to its nearer end."""
+    point, start, end = _vector(), _vector("start_"), _vector("end_")
+    vectors = {
+        "from_start_": _minus(point, start),
+        "from_end_": _minus(point, end),
+        "normal_": _cross(start, _minus(end, start)),
+    }
+    parts = {name + axis: part for name in vectors for axis, part in zip(AXES, vectors[name])}
+    from_start, from_end, normal = map(_vector, vectors)
     past_start = _dot(_cross(start, from_start), normal) > 0
     before_end = _dot(_cross(end, from_end), normal) < 0
     height = F.abs(_dot(from_start, normal)) / length(normal)
     chord = F.least(length(from_start), length(from_end))
     angle = F.when(past_start & before_end, F.asin(height / EARTH_RADIUS_M))
-    return EARTH_RADIUS_M * angle.otherwise(2 * F.asin(chord / (2 * EARTH_RADIUS_M)))
+    metres = EARTH_RADIUS_M * angle.otherwise(2 * F.asin(chord / (2 * EARTH_RADIUS_M)))
+    return pairs.withColumns(parts).withColumn("metres", metres).drop(*parts)
 
 
 def _vector(prefix: str = "") -> Vector:
