@@ -3,8 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.compare import assert_matches_definition, rows
+from tests.compare import assert_matches_definition, plan_of, rows
 from tests.samples import (
     BASE,
     at,
@@ -151,6 +152,55 @@ def test_a_rerun_in_place_survives_stops_and_shows_only_its_own_places(
         assert places == [("AK", 1, "Egg"), ("AL", 1, "The Egg"), ("TX", 1, "n")]
 
 
+def test_a_rerun_in_place_parses_the_log_and_numbers_the_harvest_once(spark, data_dir, monkeypatch):
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        plans.append(plan_of(frame))
+        start(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    build.rerun_catalog_in_place(spark, data_dir)
+    assert sum("response#" in plan for plan in plans) == 1
+    assert sum("last_no#" in plan for plan in plans) == 1
+
+
+def test_a_rerun_in_place_keeps_the_outcome_of_odd_lines_and_answers(spark, data_dir, out_dir):
+    # These lines and answers are made up, and some are damaged on purpose.
+    addresses = ["partial", "cut off", "no county", "no county", "withdrawn", "unanswered", ""]
+    no_county = (11, "no county", at(1), response(candidate(counties=())))
+    deliver(
+        data_dir,
+        detail_lines=[
+            *((1, "AL", 10 * n, f"u|{n}|{address}") for n, address in enumerate(addresses, 1)),
+            (1, "AL", 5, None),
+        ],
+        geocode_responses=[
+            (10, "partial", at(1), response(candidate(counties=["Oak"], omit="formatted_address"))),
+            no_county,
+            no_county,
+            (12, "cut off", at(1), response(candidate())[:-9]),
+            (13, "withdrawn", at(1), response(candidate())),
+            (14, "withdrawn", at(2), response()),
+            (15, "unanswered", at(1), None),
+            (16, None, at(1), response(candidate())),
+            (17, "", at(1), response(candidate())),
+        ],
+    )
+    places = build.rerun_catalog_in_place(spark, data_dir, out_dir).where("state_code = 'AL'")
+    assert rows(places, "row_no", "name", "county") == [
+        (1, "3", "Oak"),
+        (2, "4", "Oak"),
+        (3, "The Egg", "Elm County"),
+    ]
+    assert rows(read_published(spark, out_dir, "geocoded", "rejects"), "line_no", "reason") == [
+        *((number, "not_found") for number in (1, 2, 5, 6)),
+        (7, "invalid_address"),
+        (9, "not_found"),
+        (10, "invalid_address"),
+    ]
+
+
 def test_a_resume_extracts_only_the_pages_that_it_lacks(spark, data_dir, monkeypatch):
     given, page_fields = [], harvest.page_fields
     monkeypatch.setattr(harvest, "page_fields", lambda *a: given.append(a[0]) or page_fields(*a))

@@ -6,7 +6,7 @@ from waypost.functions.markup import DEFAULT_MARKERS, Markers
 from waypost.jobs.cleanup import clean_store
 from waypost.jobs.geocoding import csv_places, geocode_lines, publish_outcomes
 from waypost.jobs.harvest import detail_store, listing_store
-from waypost.plans import catalog, details, listings
+from waypost.plans import answers, catalog, details, listings
 from waypost.plans.pages import page_fields
 from waypost.sources.editions import job_output, read_published
 from waypost.sources.place_csv import read_place_csv
@@ -59,7 +59,8 @@ def build_catalog_through_files(
     if not detail_files.editions.tagged("cleaned"):
         clean_store(detail_files, tag="cleaned")
     if not geocoded.tagged("geocoded"):
-        geocode_lines(detail_files.read(), lookups, geocoded, tag="geocoded")
+        known = answers.current_answers(lookups)
+        geocode_lines(detail_files.read(), known, geocoded, tag="geocoded")
 
     outcomes = read_published(spark, out_dir, "geocoded", "outcomes")
     return csv_places(outcomes).withColumnRenamed("line_no", "record_no")
@@ -83,18 +84,21 @@ def rerun_catalog_in_place(
     out_dir = output_folder(spark, out_dir)
     files, geocoded = detail_store(spark, out_dir), job_output(spark, out_dir, "geocoded")
     harvested, cleaned, done = (f"{step}-{run}" for step in ("harvested", "cleaned", "geocoded"))
+    known = answers.located_answers(lookups)
 
     if not files.exists():
         files.seed(materialize(details.as_state_files(read_table(spark, data_dir, "detail_lines"))))
     if not geocoded.exists():
-        geocode_lines(files.read(), lookups, geocoded)
+        # This run geocodes twice, so the parsed log is worth storing.
+        known = materialize(known)
+        geocode_lines(files.read(), known, geocoded)
     if not files.editions.tagged(harvested):
         lines = materialize(details.format_lines(details.harvest(sites, states, crawl, markers)))
-        files.append(materialize(details.as_state_files(lines)), harvested)
+        files.append(details.as_state_files(lines), harvested, consecutive=True)
     if not files.editions.tagged(cleaned):
         clean_store(files, cleaned)
     if not geocoded.tagged(done):
-        geocode_lines(files.read(), lookups, geocoded, done)
+        geocode_lines(files.read(), known, geocoded, done)
     return read_place_csv(spark, geocoded.root)
 
 

@@ -43,12 +43,13 @@ def publish_outcomes(
     return stored
 
 
-def geocode_lines(
-    lines: DataFrame, lookups: DataFrame, output: Editions, tag: str = ""
-) -> DataFrame:
-    """Resolve detail lines with inherited areas, and publish them with the places as CSV."""
+def geocode_lines(lines: DataFrame, known: DataFrame, output: Editions, tag: str = "") -> DataFrame:
+    """Resolve detail lines with inherited areas, and publish them with the places as CSV.
+
+    ``known`` holds one flat answer per address; see `waypost.plans.answers`.
+    """
     records = details.parse_lines(lines).drop("field_count")
-    outcomes = places.resolve(records, answers.current_answers(lookups), carry_forward=True)
+    outcomes = places.resolve(records, known, carry_forward=True)
     return publish_outcomes(outcomes, output, as_csv=True, tag=tag)
 
 
@@ -67,7 +68,8 @@ def geocode_detail_files(
     """
     lines = read_lines(spark, data_dir, "detail_lines", lines_path)
     lookups = read_table(spark, data_dir, "geocode_responses")
-    return csv_places(geocode_lines(lines, lookups, job_output(spark, out_dir, "geocoded")))
+    known = answers.current_answers(lookups)
+    return csv_places(geocode_lines(lines, known, job_output(spark, out_dir, "geocoded")))
 
 
 def resolve_places(

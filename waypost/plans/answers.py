@@ -66,6 +66,15 @@ def resolved_answers(lookups: DataFrame) -> DataFrame:
     return current_answers(lookups).where(is_resolved())
 
 
+def located_answers(lookups: DataFrame) -> DataFrame:
+    """The ``status`` and `PLACE_FIELDS` of the `current_answers` that have any of those fields.
+
+    The others make no place and pass on no area, so a record fares as if it had no answer.
+    """
+    located = current_answers(lookups).where(F.col("lat").isNotNull())
+    return located.select("address", "status", *PLACE_FIELDS)
+
+
 def answer_table(lookups: DataFrame) -> DataFrame:
     """One row for every address ever asked, answered or not, with values only if resolved."""
     version = [F.col("response").isNotNull(), *LOOKUP_ORDER]

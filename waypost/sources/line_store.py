@@ -88,13 +88,17 @@ class LineStore:
             self._write(lines, edition)
         return edition
 
-    def append(self, lines: DataFrame, tag: str = "") -> DataFrame:
+    def append(self, lines: DataFrame, tag: str = "", consecutive: bool = False) -> DataFrame:
         """Add ``lines`` after the last line of their files, in ``line_no`` order.
 
         Returns them with their number in the store; the one they came with is in ``source_no``.
+        ``consecutive`` promises that they are numbered 1, 2, 3 and so on in each file. They are
+        then not counted again and are computed only once, so they need not be a stored table.
         """
         with self._changing(CHANGES, tag) as edition:
-            appended = self._after_the_end(lines.select(*RECORD_KEYS, self.column))
+            appended = self._after_the_end(lines.select(*RECORD_KEYS, self.column), consecutive)
+            if consecutive:
+                appended = materialize(appended)
             self._write(appended, edition)
         return appended.select(*RECORD_KEYS, "source_no", self.column)
 
@@ -117,11 +121,15 @@ class LineStore:
         lines = lookup(lines, replaced.agg(F.max("since").alias("since")), FILE_KEYS)
         return lines.where(F.col("edition") >= F.zeroifnull("since"))
 
-    def _after_the_end(self, lines: DataFrame) -> DataFrame:
+    def _after_the_end(self, lines: DataFrame, consecutive: bool = False) -> DataFrame:
         live = self.editions.live()
         stored = self._current(LAYOUTS[self.layout].numbers(self.editions, live), live)
         ends = stored.groupBy(*FILE_KEYS).agg(F.max("line_no").alias("last_no"))
-        ranked = lookup(number_rows(lines, line_order(FILE_KEYS), "rank"), ends, FILE_KEYS)
+        if consecutive:
+            counted = lines.withColumn("rank", F.col("line_no"))
+        else:
+            counted = number_rows(lines, line_order(FILE_KEYS), "rank")
+        ranked = lookup(counted, ends, FILE_KEYS)
         number = F.zeroifnull("last_no") + F.col("rank")
         renumbered = ranked.withColumns({"line_no": number, "source_no": F.col("line_no")})
         return renumbered.drop("rank", "last_no")
