@@ -40,6 +40,19 @@ def test_every_pair_within_the_edit_limit_is_found(spark, max_edits):
     assert rows(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("crowd", [0, 100])
+def test_null_empty_and_repeated_keys_fare_alike_in_small_and_crowded_groups(spark, crowd):
+    odd = [("x", "main"), ("x", "main"), ("x", ""), ("x", None), (None, "main")]
+    others = [("x", f"far away {number}") for number in range(crowd)]
+    found = within_edits(key_table(spark, odd + others), key_table(spark, odd), ["group"], 2)
+    assert rows(found) == [("x", "", "", 0), ("x", "main", "main", 0)]
+
+
+def test_edits_are_found_without_groups(spark):
+    found = within_edits(key_table(spark, [("x", "man")]), key_table(spark, [("y", "main")]), [], 1)
+    assert rows(found) == [("man", "main", 1)]
+
+
 @pytest.mark.parametrize(("threshold", "miss_chance"), [(0.7, 0.001), (0.5, 1e-6), (1.0, 0.5)])
 def test_every_pair_with_similar_trigrams_is_found(spark, threshold, miss_chance):
     keys = sorted({*garbled(3, "abcdef", 500), ("x", "aaa"), ("x", "aaaa"), ("x", "aaab")})

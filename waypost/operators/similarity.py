match_misspelt_addresses: shuffle only likely matches

Symptom: Matching shuffled 242 MB for 0.04 GB of input.
Evidence: 80 MB were signature rows, made even for addresses whose digits leave a handful of candidates; 62 MB moved every known point twice, though few ever match.
Fix: Narrow the candidates first. Digit groups with up to 64 unknown addresses are compared directly, only crowded groups get signatures, and the latest spelling is picked for matched keys alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 664 s, shuffle 2.95 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.82 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 319 -> 285 MB; at 6 GB of input CPU 3091 -> 3008 s, shuffle 18.91 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 5.09 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 737 -> 638 s, shuffle 2.95 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.82 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 319 -> 285 MB.

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from waypost.functions.text import trigrams
-from waypost.operators.keyed import partitioned_join, salted_join
+from waypost.operators.keyed import lookup, partitioned_join, restrict, salted_join
 from waypost.session import task_count
 from waypost.workspace import materialize
 
 _INTACT_SEGMENTS = 3
+# Comparing a target with so many queries takes the place of shuffling its signatures and theirs.
+_MAX_DIRECT_QUERIES = 64
 _MAX_BANDS = 40
 _MAX_MINIMA_PER_BAND = 16
 
@@ -23,18 +25,39 @@ def within_edits(
 ) -> DataFrame:
     """All pairs of a query ``key`` and a target ``key`` that are at most ``max_edits`` apart.
 
-    Returns ``by, key, match, edits``. A target is cut into ``max_edits + 3`` segments, of which
-    any match leaves three intact. Those three together are the signature, so a common word alone
-    never makes two keys candidates.
+    Returns ``by, key, match, edits``. Where a group has few queries, each of its targets is
+    compared with them all. Only crowded groups are searched by signatures, which multiply the rows.
+    Both sides are read more than once, so they should be stored tables.
     """
-    segments = max_edits + _INTACT_SEGMENTS
-    probes = _signatures(queries.select(*by, "key"), segments, max_edits)
-    index = _signatures(targets.select(*by, "key"), segments, 0).withColumnRenamed("key", "match")
-    candidates = salted_join(probes, index, ["signature", *by])
+    queries, targets = queries.select(*by, "key"), targets.select(*by, "key")
+    if by:
+        sizes = queries.groupBy(*by).agg(F.count("*").alias("_queries"))
+        crowded = materialize(sizes.where(F.col("_queries") > _MAX_DIRECT_QUERIES).select(*by))
+        few = lookup(queries, crowded, by, "left_anti")
+        direct = lookup(targets.withColumnRenamed("key", "match"), few, by, "inner")
+        members = materialize(restrict(targets, crowded).distinct())
+        signed = _signature_pairs(restrict(queries, crowded), members, by, max_edits)
+        candidates = direct.unionByName(signed)
+    else:
+        candidates = _signature_pairs(queries, targets, by, max_edits)
     edits = F.levenshtein("key", "match", max_edits).alias("edits")
     return candidates.select(*by, "key", "match", edits).where(F.col("edits") >= 0).distinct()
 
 
+def _signature_pairs(
+    queries: DataFrame, targets: DataFrame, by: Sequence[str], max_edits: int
+) -> DataFrame:
+    """``by, key, match`` for the queries and targets that share a signature.
+
+    A target is cut into ``max_edits + 3`` segments, of which any match leaves three intact. Those
+    three together are the signature, so a common word alone never makes two keys candidates.
+    """
+    segments = max_edits + _INTACT_SEGMENTS
+    probes = _signatures(queries, segments, max_edits)
+    index = _signatures(targets, segments, 0).withColumnRenamed("key", "match")
+    return salted_join(probes, index, ["signature", *by]).drop("signature")
+
+
 def _alignments(segments: int, max_edits: int) -> list[dict]:
     """The ways in which three intact segments can have moved, with the key's growth in length."""
     moves = range(-max_edits, max_edits + 1)

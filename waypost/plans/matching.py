@@ -48,11 +48,13 @@ def misspelt_matches(unasked: DataFrame, known: DataFrame, max_edits: int) -> Da
     """For `unasked_addresses`, the nearest spelling with the same digits among `known_points`."""
     numbers = digits("key")
     unasked = materialize(unasked.withColumn("digits", numbers))
-    spellings = materialize(_by_key(known).withColumn("digits", numbers))
+    points = known.select("address", *LOOKUP_ORDER, "lat", "lng")
+    keyed = points.withColumn("key", address_key("address"))
+    spellings = materialize(keyed.withColumn("digits", numbers))
     queries = unasked.select("digits", "key").distinct()
-    relevant = restrict(spellings, queries.select("digits"))
-    pairs = within_edits(queries, relevant, ["digits"], max_edits).drop("digits")
-    options = lookup(pairs, spellings.withColumnRenamed("key", "match"), ["match"], "inner")
+    pairs = materialize(within_edits(queries, spellings, ["digits"], max_edits).drop("digits"))
+    relevant = restrict(spellings.drop("digits"), pairs.select(F.col("match").alias("key")))
+    options = lookup(pairs, _by_key(relevant).withColumnRenamed("key", "match"), ["match"], "inner")
     best = latest(options, ["key"], [-F.col("edits"), *LOOKUP_ORDER])
     matched = lookup(unasked.select("address", "key"), best, ["key"], "inner")
     return matched.select("address", "matched_address", "edits", "lat", "lng")
