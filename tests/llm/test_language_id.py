@@ -2,12 +2,15 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import rows
 from tests.llm.samples import texts_table, with_clutter
 from tests.samples import frame
-from waypost.llm import jobs
+from waypost.llm import jobs, language_id
+from waypost.llm.arrays import gram_hashes
 from waypost.llm.corpus import read_corpus_table
 from waypost.llm.language_id import CharacterGrams, predict_languages, train_language_model
 
@@ -72,3 +75,30 @@ def test_ties_and_empty_tables(spark):
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="fewer feature bits"):
         trained(spark, [("a", name) for name in "xyz"], grams=CharacterGrams(bits=24))
+
+
+@pytest.mark.parametrize("orders", [(1, 2, 3, 4), (2, 3, 7), (4, 1, 1)])
+@pytest.mark.parametrize("bits", [3, 17, 30])
+def test_a_batch_counts_like_its_texts_hashed_one_by_one(orders, bits):
+    odd = [None, "", "a", "12 ?!", "Ab, ab é", "Ab, ab é", "日本語", None]
+    for texts in (odd, odd[:2], odd[2:3], []):
+        expected = Counter()
+        for row, text in enumerate(texts):
+            words = re.findall(r"[^\W\d_]+", (text or "").lower())
+            letters = np.array([*map(ord, "\0".join(["", *words, ""]) if words else "")], np.uint64)
+            for order in orders:
+                expected.update((row, int(h) >> 64 - bits) for h in gram_hashes(letters, order))
+        found = CharacterGrams(orders, bits).count(pa.array(texts, pa.string()))
+        assert list(zip(*found)) == sorted((*cell, count) for cell, count in expected.items())
+
+
+def test_training_sums_by_language_without_counting_each_text(monkeypatch):
+    grams = CharacterGrams()
+    batch = pa.record_batch({"text": ["ab ab", None, "b", "ab ab", "", "1"], "lang": [*"yxxyzz"]})
+    expected = Counter()
+    for row, feature, count in zip(*grams.count(batch["text"])):
+        expected["xyz".index(batch["lang"][row].as_py()), feature] += count
+    monkeypatch.delattr(CharacterGrams, "count")
+    totals = pa.Table.from_batches(language_id._count_features(grams, [*"xyz"], [batch]))
+    found = sorted(zip(*totals.to_pydict().values()))
+    assert found == sorted((*cell, count) for cell, count in expected.items())

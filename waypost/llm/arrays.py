@@ -31,6 +31,15 @@ def gram_hashes(items: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+def longer_gram_hashes(shorter: np.ndarray, items: np.ndarray, length: int) -> np.ndarray:
+    """`gram_hashes` for ``length`` in one step, from the ``shorter`` ones for ``length - 1``."""
+    hashes = shorter[:-1] + items[length - 1 :]
+    # A hash is seeded with its length, so the seed grows too, by what the earlier steps make of 1.
+    hashes += int(_FIRST_MULTIPLIER) * int(GOLDEN) ** (length - 1) % 2**64
+    hashes *= GOLDEN
+    return hashes
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where lists of these ``lengths`` start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -1,6 +1,5 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -10,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waypost.llm.arrays import gram_hashes, owners_of, runs
+from waypost.llm.arrays import gram_hashes, longer_gram_hashes, owners_of, runs
 from waypost.llm.tasks import add_columns, map_batches, small_batches
 from waypost.llm.words import as_strings, code_points, folding_table
 
@@ -35,24 +34,50 @@ class CharacterGrams:
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse text-by-feature matrix as rows, features and counts, sorted by row."""
-        points, offsets = code_points([f" {text}" for text in as_strings(texts)])
-        letters = folding_table(digits=False).take(points)
-        rows = owners_of(np.diff(offsets))
-        kept = letters != 0
-        has_letter = np.logical_or.reduceat(kept, offsets[:-1])
-        kept[1:] |= letters[:-1] != 0
-        kept[offsets[:-1]] = has_letter
-        cell_type = np.uint32 if len(texts) << self.bits < 1 << 32 else np.uint64
-        letters, rows = letters[kept].astype(np.uint64), (rows[kept] << self.bits).astype(cell_type)
-        cells = []
+        cells = np.concatenate(list(self.cells(texts, np.arange(len(texts)), len(texts))))
+        cells.sort()
+        starts, counts = runs(cells)
+        distinct = cells.take(starts).astype(np.int64)
+        used = np.searchsorted(distinct, len(texts) << self.bits)
+        return distinct[:used] >> self.bits, distinct[:used] & (1 << self.bits) - 1, counts[:used]
+
+    def cells(self, texts: pa.Array, rows: np.ndarray, spare_row: int) -> Iterator[np.ndarray]:
+        """For each order, where its n-grams fall in a flattened row-by-feature matrix.
+
+        Each text counts in its one of ``rows``. N-grams that run into the next text fall in
+        ``spare_row``, which must be the last.
+        """
+        letters, offsets = _folded_letters(texts)
+        cell_type = np.uint32 if spare_row << self.bits < 1 << 32 else np.uint64
+        row_starts = (rows.astype(cell_type) << self.bits).take(owners_of(np.diff(offsets)))
+        for order, hashes in self._hashes(letters):
+            cells = (hashes >> 64 - self.bits).astype(cell_type)
+            cells += row_starts[: len(cells)]
+            astride = offsets[:, None] - np.arange(1, order)
+            cells[astride[(astride >= 0) & (astride < len(cells))]] = spare_row << self.bits
+            yield cells
+
+    def _hashes(self, letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        previous, hashes = None, None
         for order in self.orders:
-            features = (gram_hashes(letters, order) >> 64 - self.bits).astype(cell_type)
-            first, last = rows[: len(features)], rows[order - 1 :]
-            cells.append((features | first)[first == last])
-        ordered = np.sort(np.concatenate(cells))
-        starts, counts = runs(ordered)
-        distinct = ordered[starts].astype(np.int64)
-        return distinct >> self.bits, distinct & (1 << self.bits) - 1, counts
+            if previous == order - 1:
+                hashes = longer_gram_hashes(hashes, letters, order)
+            else:
+                hashes = gram_hashes(letters, order)
+            previous = order
+            yield order, hashes
+
+
+def _folded_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The letters of all texts, with a 0 around and between the words, and the texts' offsets."""
+    points, offsets = code_points([f" {text}" for text in as_strings(texts)])
+    letters = folding_table(digits=False).take(points)
+    kept = letters != 0
+    has_letter = np.logical_or.reduceat(kept, offsets[:-1])
+    kept[1:] |= letters[:-1] != 0
+    kept[offsets[:-1]] = has_letter
+    positions = np.flatnonzero(kept)
+    return letters.take(positions).astype(np.uint64), np.searchsorted(positions, offsets)
 
 
 @dataclass(frozen=True, eq=False)
@@ -129,13 +154,11 @@ def _count_features(
     grams: CharacterGrams, languages: list[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     numbers = {language: number for number, language in enumerate(languages)}
-    totals = defaultdict(partial(np.zeros, 1 << grams.bits, np.int64))
+    totals = np.zeros((len(languages) + 1, 1 << grams.bits), np.int64)
     for batch in small_batches(batches, _TEXT_PER_BATCH):
-        rows, features, counts = grams.count(batch["text"])
-        labels = batch["lang"].to_pylist()
-        for start, length in zip(*runs(rows)):
-            own = slice(start, start + length)
-            totals[numbers[labels[rows[start]]]][features[own]] += counts[own]
-    for language, counts in totals.items():
+        rows = np.array([numbers[label] for label in batch["lang"].to_pylist()])
+        for cells in grams.cells(batch["text"], rows, len(languages)):
+            np.add.at(totals.ravel(), cells, 1)
+    for language, counts in enumerate(totals[:-1]):
         seen = np.flatnonzero(counts)
         yield pa.record_batch([np.full(len(seen), language), seen, counts[seen]], schema=_COUNTS)
